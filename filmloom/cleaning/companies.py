@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.cleaning.conversion import convert_types
-from filmloom.cleaning.nested import nested_value
+from filmloom.cleaning.nested import decode_nested
 from filmloom.operators.picking import last_per_key
 
 _ITEMS = "array<struct<id:variant,name:string,logo_path:string,origin_country:string>>"
@@ -13,9 +13,9 @@ _ITEMS = "array<struct<id:variant,name:string,logo_path:string,origin_country:st
 def company_mentions(raw: DataFrame) -> DataFrame:
     """One row for each company with an integer id in the list of each raw row with a usable film id."""
     films = convert_types(raw.select("row_id", "fetched_at", "id", "production_companies"))
-    items = F.try_variant_get(nested_value(films, "production_companies"), "$", _ITEMS)
+    items = F.try_variant_get("production_companies", "$", _ITEMS)
     return (
-        films.where(F.isnotnull("id"))
+        decode_nested(films.where(F.isnotnull("id")), ["production_companies"])
         .select("id", "fetched_at", "row_id", F.posexplode(items).alias("list_index", "company"))
         .where(F.schema_of_variant("company.id") == "BIGINT")
         .selectExpr(

@@ -17,18 +17,21 @@ def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return fresh.unionByName(kept.withColumn("action", F.lit("kept")))
 
 
-def upsert(raw: DataFrame, catalog_dir: str, first_fill: DataFrame, min_filled: int = rules.MIN_FILLED) -> DataFrame:
+def upsert(
+    raw: DataFrame, catalog_dir: str, first_fill: DataFrame | None = None, min_filled: int = rules.MIN_FILLED
+) -> DataFrame:
     """Clean a raw batch, merge it into the catalogue kept in `catalog_dir`, and return the new version.
 
-    `first_fill` is what the catalogue holds if nothing has been published there yet. The merged table is
-    written beside the current one and published only after its keys are checked, so a run that stops or
-    fails leaves the earlier catalogue in force, and can simply be repeated.
+    If nothing has been published there yet, the catalogue starts as `first_fill`, or else empty. The
+    merged table is written beside the current one and published only after its keys are checked, so a run
+    that stops or fails leaves the earlier catalogue in force, and can simply be repeated.
     """
     catalog = VersionedTable(raw.sparkSession, catalog_dir)
+    batch = rules.clean(raw, min_filled=min_filled)
     if catalog.latest_version() is None:
-        catalog.replace(first_fill.select(*schemas.CATALOG, F.lit("kept").alias("action")), 0, check_keys)
-    batch = materialize(rules.clean(raw, min_filled=min_filled))
-    return catalog.replace(merge(catalog.read(), batch), catalog.latest_version() + 1, check_keys)
+        start = batch.limit(0) if first_fill is None else first_fill
+        catalog.replace(start.select(*schemas.CATALOG, F.lit("kept").alias("action")), 0, check_keys)
+    return catalog.replace(merge(catalog.read(), materialize(batch)), catalog.latest_version() + 1, check_keys)
 
 
 def check_keys(catalog: DataFrame) -> None:

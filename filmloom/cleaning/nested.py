@@ -1,10 +1,11 @@
 """Reducing a film's nested values to names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from filmloom.functions.columns import let
 from filmloom.functions.literals import parse_literal
 from filmloom.functions.text import SEPARATOR
 
@@ -19,16 +20,20 @@ def flatten_nested(films: DataFrame) -> DataFrame:
     A column can hold real nested values or their text; both give the same names.
     """
     flatten = {COLLECTION: collection_name, **dict.fromkeys(NAME_LISTS, joined_names)}
-    return films.withColumns(
-        {name: flatten[name](nested_value(films, name)) for name in NESTED_COLUMNS if name in films.columns}
-    )
+    present = [name for name in NESTED_COLUMNS if name in films.columns]
+    return decode_nested(films, present).withColumns({name: flatten[name](F.col(name)) for name in present})
 
 
-def nested_value(films: DataFrame, name: str) -> Column:
-    """A nested column as a variant, so that an item of the wrong shape spoils only itself."""
-    if isinstance(films.schema[name].dataType, ArrayType | MapType | StructType):
-        return F.to_variant_object(name)
-    return parse_literal(F.col(name).cast("string"))
+def decode_nested(films: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn nested columns, or their text, into variants, in which an item of the wrong shape spoils only itself."""
+    texts = [name for name in columns if not isinstance(films.schema[name].dataType, ArrayType | MapType | StructType)]
+    films = films.withColumns({name: F.to_variant_object(name) for name in columns if name not in texts})
+    if not texts:
+        return films
+    # Decoding the cells as one list puts the large decoding expression into the plan just once.
+    cells = F.array(*(F.col(name).cast("string") for name in texts))
+    parsed = films.withColumn("_parsed", F.transform(cells, parse_literal))
+    return parsed.withColumns({name: F.get("_parsed", index) for index, name in enumerate(texts)}).drop("_parsed")
 
 
 def collection_name(value: Column) -> Column:
@@ -42,8 +47,7 @@ def joined_names(value: Column) -> Column:
     An item without a name gives its English name, as languages written in other scripts often need.
     """
     items = F.try_variant_get(value, "$", "array<struct<name:string,english_name:string>>")
-    joined = F.array_join(F.transform(items, _name_of), SEPARATOR)
-    return let(joined, _unless_empty)
+    return _unless_empty(F.array_join(F.transform(items, _name_of), SEPARATOR))
 
 
 def _name_of(item: Column) -> Column:
@@ -51,4 +55,4 @@ def _name_of(item: Column) -> Column:
 
 
 def _unless_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))

@@ -13,6 +13,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this test can be pushed down to the files."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with a costly value computed once per row however often `body` looks at it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def explode_with_size(items: Column, name: str) -> Column:
+    """Generate one row per item of a list, with the item as `name` and the list's length as `size`."""
+    sized = let(items, lambda known: F.arrays_zip(known, F.array_repeat(F.size(known), F.size(known))))
+    return F.inline(sized).alias(name, "size")

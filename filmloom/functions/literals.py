@@ -38,8 +38,7 @@ def parse_literal(text: Column) -> Column:
 
     `True` and `False` are read as missing values, like `None`: no nested field of a film is a flag.
     """
-    with_json_escapes = F.when(text.contains("\\"), _rewrite_escapes(text)).otherwise(text)
-    as_json = F.regexp_replace(with_json_escapes, _UP_TO_KEYWORD, "$1null")
+    as_json = let(F.when(text.contains("\\"), _rewrite_escapes(text)).otherwise(text), _rewrite_keywords)
     # The JSON reader stops after one value. Reaching a mark behind it shows that no junk follows.
     marked = F.concat(F.lit("["), as_json, F.lit(f',"{_END_MARK}"]'))
     value = let(F.from_json(marked, "array<variant>", _JSON_OPTIONS), _before_end_mark)
@@ -51,6 +50,11 @@ def _before_end_mark(values: Column) -> Column:
     return F.when(is_whole, F.get(values, 0))
 
 
+def _rewrite_keywords(text: Column) -> Column:
+    may_have_one = text.contains("None") | text.contains("True") | text.contains("False")
+    return F.when(may_have_one, F.regexp_replace(text, _UP_TO_KEYWORD, "$1null")).otherwise(text)
+
+
 def _rewrite_escapes(text: Column) -> Column:
     for python_escape, json_escape in _ESCAPES.items():
         text = F.regexp_replace(text, python_escape, json_escape)

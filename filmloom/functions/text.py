@@ -13,12 +13,16 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPA
 
 def strip(text: ColumnOrName) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a list of characters is slow, and a look at two bytes spares nearly all names from it.
+    first_byte, last_byte = (F.substring(text.cast("binary"), position, 1) for position in (1, -1))
+    is_bare = (F.least(first_byte, last_byte) > b" ") & (F.greatest(first_byte, last_byte) <= b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return strip(text) == ""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def split_names(cell: ColumnOrName) -> Column:

@@ -51,21 +51,17 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0.0))
 
 
-def fixed_point_parts(amount: Column) -> tuple[Column, Column]:
-    """An amount as a decimal with twelve places, and as a double only where it is too large for that.
+def split_totals(amount: Column) -> Column:
+    """Aggregate: the sum as a struct of a `coarse` and a `fine` part, each 0 if there are no amounts.
 
-    Decimals add up to the same value in any order and can be taken out of a total again without drift.
+    The coarse parts are multiples of 1/1024, which doubles add up without error in any order. All the
+    rounding falls on the tiny fine parts, so such totals can be compared to the dollar, or subtracted.
     """
-    fixed = amount.try_cast("decimal(28,12)")
-    return fixed, F.when(F.isnull(fixed), amount)
+    coarse = F.rint(amount * 1024) / 1024
+    return F.struct(total(coarse).alias("coarse"), total(amount - coarse).alias("fine"))
 
 
-def from_parts(fixed: Column, oversized: Column) -> Column:
-    """Put sums of `fixed_point_parts` together again as a double; missing parts count as 0."""
-    return F.coalesce(fixed.cast("double"), F.lit(0.0)) + F.coalesce(oversized, F.lit(0.0))
-
-
-def exact_total(amount: Column) -> Column:
-    """Aggregate: like `total`, but groups with the same amounts tie exactly, whatever their row order."""
-    fixed, oversized = fixed_point_parts(amount)
-    return from_parts(F.sum(fixed), F.sum(oversized))
+def precise_total(amount: Column) -> Column:
+    """Aggregate: like `total`, but not thrown off by the order in which very many rows are added."""
+    parts = split_totals(amount)
+    return parts["coarse"] + parts["fine"]

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmloom import schemas
 from filmloom.ingest import credits, extraction, outcomes, payloads, planning
-from filmloom.ingest.services import RecordedService
+from filmloom.ingest.services import recorded_run
 from filmloom.sources.tables import read_table, write_table
 from filmloom.workspace import materialize, output_folder
 
 
-def recorded_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
-    """The folder's id list, and a service that answers from its call log."""
-    return read_table(spark, data_dir, "fetch_requests"), RecordedService(read_table(spark, data_dir, "api_responses"))
-
-
 def extract_films(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the id list into the raw film table, one row per successful request, and save it as CSV."""
     return extraction.extract(*recorded_run(spark, data_dir), output_folder(spark, output_dir))

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.ingest.policy import RetryPolicy
+from filmloom.sources.tables import read_table
 
 
 class FilmService(Protocol):
@@ -25,3 +26,8 @@ class RecordedService:
 
     def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
         return self.calls.where(F.col("endpoint") == endpoint)
+
+
+def recorded_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
+    """A data folder's id list, and a service that answers from the folder's call log."""
+    return read_table(spark, data_dir, "fetch_requests"), RecordedService(read_table(spark, data_dir, "api_responses"))

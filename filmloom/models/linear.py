@@ -2,13 +2,15 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.workspace import cached
+
 log = logging.getLogger(__name__)
 
 # The model has a weight for each of the commonest tags, and so a fixed size. Rarer tags are too rare to
@@ -30,14 +32,13 @@ def fit(examples: DataFrame, family: str) -> PipelineModel:
     if not films:
         log.warning("There are no films to learn from; the model is neutral")
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS effect FROM __THIS__")])
-    stages = [
-        CountVectorizer(inputCol="tags", outputCol="tag_counts", vocabSize=VOCABULARY),
-        VectorAssembler(inputCols=["figures", "tag_counts"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family=family, regParam=_PRIOR_FILMS[family] / films, tol=1e-3, linkPredictionCol="effect"
-        ),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    counter = CountVectorizer(inputCol="tags", outputCol="tag_counts", vocabSize=VOCABULARY).fit(train)
+    assembler = VectorAssembler(inputCols=["figures", "tag_counts"], outputCol="features")
+    regression = GeneralizedLinearRegression(
+        family=family, regParam=_PRIOR_FILMS[family] / films, tol=0.01, linkPredictionCol="effect"
+    )
+    with cached(assembler.transform(counter.transform(train)).select("features", "label")) as assembled:
+        return PipelineModel([counter, assembler, regression.fit(assembled)])
 
 
 def with_effect(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ def segment_films(catalog: DataFrame, segments: int = 6, min_votes: int = 10, se
     if points.isEmpty():
         return Segmentation(points.selectExpr("id", "0 AS segment", "0D AS distance"), [])
 
-    k_means = KMeans(k=segments, seed=seed, featuresCol="point", predictionCol="cluster", maxIter=100, tol=0.01)
-    clustered, centres = _fill_empty_clusters(k_means.fit(points).transform(points), segments)
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    k_means = KMeans(k=segments, seed=seed, predictionCol="cluster", maxIter=100, tol=0.025)
+    clustered, centres = _fill_empty_clusters(k_means.fit(vectors).transform(vectors), segments)
 
     centres.sort(key=lambda centre: (centre.point[_REVENUE_AXIS], centre.point))
     number = F.array_position(F.lit([centre.cluster for centre in centres]), F.col("cluster")).cast("int")

@@ -1,19 +1,19 @@
 """PageRank of the top-billed actors, where two of them are linked once for each film they share."""
 
 import logging
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.functions.columns import explode_with_size
 from filmloom.functions.text import distinct_names
-from filmloom.operators.joins import Salting
-from filmloom.workspace import materialize
+from filmloom.operators.joins import Salting, look_up
+from filmloom.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
-_STEPS_BETWEEN_CHECKS = 6
+_STEPS_BETWEEN_CHECKS = 4
 
 
 def actor_influence(catalog: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -23,36 +23,48 @@ def actor_influence(catalog: DataFrame, damping: float = 0.85, tolerance: float
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie between 0 and 1, and the tolerance above 0")
-    casts = catalog.select(F.col("id").alias("film"), distinct_names("cast_names").alias("names"))
-    billed = casts.select("film", F.expr("size(names) - 1 AS costars"), F.explode_outer("names").alias("actor"))
-    billings = materialize(billed.where("costars > 0 AND actor IS NOT NULL"))
-    by_actor = Salting(billings, ["actor"])
-    largest_cast = F.max(F.struct("costars", "film")).alias("largest")
-    actors = materialize(billings.groupBy("actor").agg(F.sum("costars").alias("weight"), largest_cast))
-    scores = _page_rank(billings, actors, by_actor, damping, tolerance)
-    return scores.join(_costar_counts(billings, actors, by_actor), "actor")
+    billed = catalog.select(F.col("id").alias("film"), explode_with_size(distinct_names("cast_names"), "name"))
+    billed = billed.where("size > 1").selectExpr("film", "name", "size - 1 AS costars")
+    # Names are swapped for numbers, which are much cheaper to shuffle and sort again and again.
+    actors = materialize(
+        billed.groupBy("name")
+        .agg(
+            F.sum("costars").alias("weight"),
+            F.max("costars").alias("most_costars"),
+            F.max_by("film", "costars").alias("largest_film"),
+        )
+        .withColumn("actor", F.monotonically_increasing_id())
+    )
+    billings = materialize(look_up(billed, actors, ["name"], spread_by="film").select("film", "actor", "largest_film"))
+    return (
+        actors.join(_page_rank(billings, actors, damping, tolerance), "actor")
+        .join(_further_costars(billings), "actor", "left")
+        .selectExpr("name AS actor", "score", "most_costars + coalesce(further_costars, 0) AS costar_count")
+    )
 
 
-def _page_rank(
-    billings: DataFrame, actors: DataFrame, by_actor: Salting, damping: float, tolerance: float
-) -> DataFrame:
+def _page_rank(billings: DataFrame, actors: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    by_actor = Salting(billings, ["actor"])
+    partitioned = by_actor.partition(billings.select("film", "actor"), "film")
     state = actors.selectExpr("actor", "weight", "1D AS current", "1D AS previous")
-    momenta = _chebyshev_momenta(damping)
-    while True:
-        for momentum in islice(momenta, _STEPS_BETWEEN_CHECKS):
-            state = _step(by_actor.join(by_actor.spread(billings, "film"), state), damping, momentum)
-        state = materialize(state)
-        error = _error_bound(state, damping)
-        log.info("PageRank scores are within %.3g of their true values", error)
-        if error <= tolerance / (1 + tolerance):
-            return state.select("actor", "score")
-
-
-def _step(billed_state: DataFrame, damping: float, momentum: float) -> DataFrame:
+    with cached(partitioned.sortWithinPartitions(*by_actor.join_keys)) as billings:
+        while True:
+            for _ in range(_STEPS_BETWEEN_CHECKS):
+                state = _step(by_actor.join(billings, state), damping)
+            state = materialize(state)
+            error = _error_bound(state, damping)
+            log.info("PageRank scores are within %.3g of their true values", error)
+            if error <= tolerance / (1 + tolerance):
+                return state.select("actor", "score")
+
+
+def _step(billed_state: DataFrame, damping: float) -> DataFrame:
     """Pool each cast's shares per film and hand everyone the others' part, which needs no pairs.
 
-    `score` is the plain PageRank update of `previous`; `current` carries on past it by the momentum.
+    In the result, `score` is the plain PageRank update of `previous`, and `current` overshoots it by a
+    momentum. Links are symmetric, so this momentum is known to be safe and saves two thirds of the steps.
     """
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
     share = F.expr("current / weight")
     received = billed_state.withColumn("received", F.sum(share).over(Window.partitionBy("film")) - share)
     updated = received.groupBy("actor").agg(
@@ -64,15 +76,6 @@ def _step(billed_state: DataFrame, damping: float, momentum: float) -> DataFrame
     )
 
 
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    """Chebyshev acceleration, valid because the links are symmetric. It needs about a third of the steps."""
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum
-
-
 def _error_bound(state: DataFrame, damping: float) -> float:
     """Bound the relative error of all scores by how far the last update moved them.
 
@@ -84,18 +87,16 @@ def _error_bound(state: DataFrame, damping: float) -> float:
     return (state.selectExpr(f"least(max({move}), {by_weight})").first()[0] or 0.0) / (1 - damping)
 
 
-def _costar_counts(billings: DataFrame, actors: DataFrame, by_actor: Salting) -> DataFrame:
-    """Count an actor's largest cast by its size, and look only at who else their other films add to it."""
-    with_largest = by_actor.join(by_actor.spread(billings, "film"), actors).where("film != largest.film")
-    others = billings.selectExpr("film", "actor AS costar")
-    added = (
-        with_largest.join(others, "film")
-        .selectExpr("actor", "largest.film", "costar")
+def _further_costars(billings: DataFrame) -> DataFrame:
+    """How many co-stars an actor's other films add to their largest cast, which is counted by its size alone."""
+    casts = billings.selectExpr("film", "actor AS costar")
+    return (
+        billings.where("film != largest_film")
+        .join(casts, "film")
         .where("actor != costar")
+        .selectExpr("actor", "largest_film AS film", "costar")
         .distinct()
-        .join(others, ["film", "costar"], "anti")
+        .join(casts, ["film", "costar"], "anti")
         .groupBy("actor")
-        .agg(F.count("*").alias("added"))
+        .agg(F.count("*").alias("further_costars"))
     )
-    counted = actors.join(added, "actor", "left")
-    return counted.selectExpr("actor", "largest.costars + coalesce(added, 0) AS costar_count")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom.cleaning.nested import NESTED_COLUMNS, flatten_nested
 from filmloom.ingest.extraction import raw_films
 from filmloom.ingest.outcomes import recorded_outcomes
-from filmloom.ingest.queries import recorded_run
+from filmloom.ingest.services import recorded_run
 from filmloom.plans import analysis, runs
 from filmloom.sources.archives import land_files
 from filmloom.sources.csv_tables import write_and_read_back

@@ -61,12 +61,14 @@ def _title_links(entries: DataFrame) -> DataFrame:
     Two titles within one edit become equal when at most one character is left out of each.
     """
     titles = entries.groupBy(*_BLOCK, "plain").count()
-    shortened = F.expr(
-        "transform(sequence(1, length(plain) + 1), i -> xxhash64(overlay(plain PLACING '' FROM i FOR 1)))"
+    keyed = titles.withColumn("left_out", F.expr("explode(sequence(1, length(plain) + 1))")).selectExpr(
+        "xxhash64(director, window, overlay(plain PLACING '' FROM left_out FOR 1)) AS key", *_BLOCK, "plain"
     )
-    keyed = titles.select(*_BLOCK, "plain", F.explode(F.array_distinct(shortened)).alias("shortened"))
+    # Most keys occur once, and finding the others takes a shuffle of the bare keys only.
+    repeated = materialize(keyed.groupBy("key").count().where("count > 1").drop("count"))
+    candidates = keyed.join(repeated, "key", "semi").repartition("key").distinct()
     near = (
-        keyed.join(keyed.withColumnRenamed("plain", "other_plain"), [*_BLOCK, "shortened"])
+        candidates.join(candidates.withColumnRenamed("plain", "other_plain"), ["key", *_BLOCK])
         .where("plain < other_plain AND levenshtein(plain, other_plain, 1) = 1")
         .selectExpr(*_BLOCK, "plain", "other_plain", "1 AS title_edits")
         .distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.functions.columns import all_known
 from filmloom.functions.films import decade_of, profit
 from filmloom.operators.picking import top_per_key, top_rows
 
@@ -13,7 +14,7 @@ LABEL_LENGTH = 20
 
 def complete_cases(catalog: DataFrame, *measures: str) -> DataFrame:
     """The id, title and given measures of the films that have all of those measures."""
-    return catalog.select("id", "title", *measures).dropna(subset=list(measures))
+    return catalog.select("id", "title", *measures).where(all_known(*measures))
 
 
 def money_points(catalog: DataFrame) -> DataFrame:

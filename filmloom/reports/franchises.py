@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.films import film_type, roi_percent
-from filmloom.functions.values import exact_total, total, two_places
+from filmloom.functions.values import precise_total, total, two_places
 from filmloom.operators.ordering import look_back, sort_into_slices
 from filmloom.operators.quantiles import exact_quantiles
 from filmloom.reports.rankings import top_by_revenue
@@ -44,7 +44,7 @@ def top_franchises(catalog: DataFrame, length: int = 10) -> DataFrame:
             F.count("*").alias("movie_count"),
             total("budget_musd").alias("total_budget_musd"),
             F.avg("budget_musd").alias("mean_budget_musd"),
-            exact_total(F.col("revenue_musd")).alias("total_revenue_musd"),
+            precise_total(F.col("revenue_musd")).alias("total_revenue_musd"),
             F.avg("revenue_musd").alias("mean_revenue_musd"),
             F.avg("vote_average").alias("mean_rating"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.functions.columns import let
+from filmloom.functions.columns import all_known, explode_with_size, let
 from filmloom.functions.films import decade_of
 from filmloom.functions.text import distinct_names
 from filmloom.functions.values import total
@@ -15,7 +15,7 @@ ALL, UNKNOWN = "(all)", "(unknown)"
 def yearly_box_office(catalog: DataFrame) -> DataFrame:
     """Mean and total budget and revenue per release year, over the films that have both amounts."""
     return (
-        catalog.dropna(subset=["release_date", "budget_musd", "revenue_musd"])
+        catalog.where(all_known("release_date", "budget_musd", "revenue_musd"))
         .groupBy(F.year("release_date").alias("year"))
         .agg(
             F.avg("budget_musd").alias("avg_budget"),
@@ -65,11 +65,8 @@ def genre_yearly_growth(catalog: DataFrame, averaged_years: int = 5) -> DataFram
 
 def company_market_share(catalog: DataFrame) -> DataFrame:
     """Each company's share of every year's revenue, and of the year before. Co-productions are split evenly."""
-    portions = let(
-        distinct_names("production_companies"),
-        lambda names: F.transform(names, lambda name: F.struct(name, F.col("revenue_musd") / F.size(names))),
-    )
-    credits = _earners(catalog).select("year", F.inline(portions).alias("company", "portion"))
+    producers = explode_with_size(distinct_names("production_companies"), "company")
+    credits = _earners(catalog).select("*", producers).selectExpr("year", "company", "revenue_musd / size AS portion")
     companies = credits.groupBy("year", "company").agg(
         F.count("*").alias("movie_count"), F.sum("portion").alias("credited_revenue_musd")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.documents import TOP_BILLED
 from filmloom.functions.text import distinct_names, split_names, strip
-from filmloom.functions.values import exact_total, fixed_point_parts, from_parts, total
+from filmloom.functions.values import precise_total, split_totals, total
 from filmloom.ingest.credits import latest_credits
 from filmloom.operators.joins import look_up
 from filmloom.reports.rankings import top_by_revenue
@@ -17,7 +17,7 @@ def top_directors(catalog: DataFrame, length: int = 10) -> DataFrame:
     credits = catalog.select(F.explode(split_names("director")).alias("name"), "revenue_musd", "vote_average")
     directors = credits.groupBy(strip("name").alias("director")).agg(
         F.count("*").alias("movie_count"),
-        exact_total(F.col("revenue_musd")).alias("total_revenue_musd"),
+        precise_total(F.col("revenue_musd")).alias("total_revenue_musd"),
         F.avg("vote_average").alias("mean_rating"),
     )
     return top_by_revenue(directors, "director", length)
@@ -47,13 +47,7 @@ def director_track_record(catalog: DataFrame) -> DataFrame:
 def partnerships(catalog: DataFrame, min_films: int = 2) -> DataFrame:
     """Directors and top-billed actors who share at least `min_films`, and how they do together and apart."""
     credits = _by_director(catalog, "cast_names")
-    # The rating apart is a difference of two large sums, so those are kept in fixed point.
-    fixed, oversized = fixed_point_parts(F.col("vote_average"))
-    credits = credits.withColumns({"fixed": fixed, "oversized": oversized})
-    ratings = F.expr(
-        "struct(count(vote_average) AS n, zeroifnull(sum(fixed)) AS fixed, zeroifnull(sum(oversized)) AS oversized)"
-    )
-
+    ratings = F.struct(F.count("vote_average").alias("rated"), split_totals(F.col("vote_average")).alias("total"))
     careers = credits.groupBy("director").agg(F.count("*").alias("all_films"), ratings.alias("overall"))
     pairs = (
         credits.withColumn("actor", F.explode(distinct_names("cast_names")))
@@ -67,11 +61,11 @@ def partnerships(catalog: DataFrame, min_films: int = 2) -> DataFrame:
         )
         .where(F.col("movie_count") >= min_films)
     )
-    apart = from_parts(F.expr("overall.fixed - together.fixed"), F.expr("overall.oversized - together.oversized"))
+    apart = F.expr("(overall.total.coarse - together.total.coarse) + (overall.total.fine - together.total.fine)")
     return look_up(materialize(pairs), careers, ["director"], spread_by="actor").select(
         *("director", "actor", "movie_count", "total_revenue_musd", "mean_rating"),
         F.expr("movie_count / all_films AS director_share"),
-        F.try_divide(apart, F.expr("overall.n - together.n")).alias("mean_rating_apart"),
+        F.try_divide(apart, F.expr("overall.rated - together.rated")).alias("mean_rating_apart"),
     )
 
 

@@ -1,6 +1,9 @@
 """A short list of related films for every film."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import distinct_names, words
@@ -8,89 +11,97 @@ from filmloom.operators.joins import look_up
 from filmloom.operators.picking import top_per_key
 from filmloom.workspace import materialize
 
-# How much a shared trait of each kind counts, and how many of a film's rarest traits of that kind define it.
-TRAIT_KINDS = {
-    "director": (1.0, 2),
-    "actor": (1.0, 5),
-    "genre": (1.0, 3),
-    "keyword": (0.5, 3),
-}
+
+class TraitKind(NamedTuple):
+    """Where traits come from, how much a shared one counts, and how many of a film's rarest ones define it."""
+
+    name: str
+    traits: Callable[[], Column]
+    importance: float
+    defining: int
+
+
+TRAIT_KINDS = (
+    TraitKind("director", lambda: distinct_names("director"), importance=1.0, defining=2),
+    TraitKind("actor", lambda: distinct_names("cast_names"), importance=1.0, defining=5),
+    TraitKind("genre", lambda: distinct_names("genres"), importance=1.0, defining=3),
+    TraitKind("keyword", lambda: F.array_distinct(words("overview")), importance=0.5, defining=3),
+)
 
 
 def related_films(catalog: DataFrame, length: int = 5) -> DataFrame:
-    """For every film its `length` most related films by `place`, with a `score` and what they share.
+    """For every film its `length` most related films by `place`, with a `score` and the kinds of trait `shared`.
 
     A film is described by its defining traits: directors, actors, genres and the most telling words of its
     whole overview. What a trait weighs is learned from the catalogue: the rarer, the more. Two films are
     as related as the two weightiest traits they share, and the more popular film wins among equals. Films
     that share nothing score 0, so even a film without traits gets a list.
 
-    Under that measure the lists are exact, and no films are compared pairwise: whoever is related to a
-    film through a pair of traits is outranked by the most popular films that have the same pair.
+    Under that measure the lists are exact, yet no films are compared pairwise. A *bond* is a set of up to
+    two traits, and whoever is related to a film by a bond is outranked by that bond's most popular films.
     """
-    bonds = _bonds(materialize(_profiles(catalog)))
+    bonds = _bonds(materialize(_defining_traits(catalog)), catalog)
     # One more than the list length, because a film can be among the leaders of its own bonds.
-    leading = top_per_key(bonds, ["shared"], [F.desc_nulls_last("popularity"), "id"], length + 1)
-    leaders = (
-        leading.groupBy("shared")
-        .agg(F.collect_list(F.struct("popularity", F.bitwise_not("id").alias("flipped_id"))).alias("leaders"))
-        .where("size(leaders) > 1")
+    leaders = _leaders(bonds, length + 1)
+    offers = look_up(bonds.drop("popularity"), leaders, ["bond"], spread_by="id")
+    # A bond with a full set of leaders fills the list by itself, so all weaker bonds are moot.
+    enough = F.max(F.when(F.size("leaders") > length, F.col("score")).otherwise(0.0)).over(Window.partitionBy("id"))
+    related = (
+        offers.withColumn("enough", enough)
+        .where("score >= enough")
+        .select("id", "score", "kinds", F.inline("leaders").alias("related_id", "popularity"))
+        .where("id != related_id")
+        .groupBy("id", "related_id", "popularity")
+        .agg(F.max(F.struct("score", "kinds")).alias("bond"))
     )
-    offers = look_up(bonds.drop("popularity"), leaders, ["shared"], spread_by="id")
-    # The descending sort puts lower ids first because their bits are flipped.
-    gathered = offers.groupBy("id").agg(
-        F.expr(
-            """sort_array(flatten(collect_list(transform(
-                   filter(leaders, leader -> ~leader.flipped_id != id),
-                   leader -> struct(score, leader.popularity, leader.flipped_id, shared)))), false) AS offers"""
-        )
+    order = [F.desc("bond.score"), F.desc_nulls_last("popularity"), "related_id"]
+    shared = (F.when(F.getbit("bond.kinds", F.lit(bit)) == 1, kind.name) for bit, kind in enumerate(TRAIT_KINDS))
+    return top_per_key(related, ["id"], order, length).select(
+        "id", "place", "related_id", "bond.score", F.concat_ws(" and ", *shared).alias("shared")
     )
-    best = F.slice(F.array_distinct("offers.flipped_id"), 1, length)
+
+
+def _defining_traits(catalog: DataFrame) -> DataFrame:
+    """One row per film and defining `trait`, a 64-bit hash, with its `weight` and a bit for its kind."""
+    lists = F.array(*(kind.traits() for kind in TRAIT_KINDS))
+    traits = materialize(
+        catalog.select("id", "popularity", F.posexplode(lists).alias("kind", "names"))
+        .withColumn("name", F.explode("names"))
+        .select("id", "popularity", "kind", F.xxhash64("kind", "name").alias("trait"))
+    )
+    # A trait that only one film has relates it to nothing.
+    frequencies = materialize(traits.groupBy("trait").count().where("count > 1"))
+    rarity = F.ln((catalog.agg(F.count("*")).scalar() + 1) / F.col("count"))
+    importance = F.get(F.lit([kind.importance for kind in TRAIT_KINDS]), "kind")
     return (
-        gathered.select("id", "offers", F.posexplode(best).alias("index", "flipped_id"))
-        .withColumn("offer", F.expr("element_at(offers, int(array_position(offers.flipped_id, flipped_id)))"))
-        .selectExpr("id", "index + 1 AS place", "~flipped_id AS related_id", "offer.score", "offer.shared")
+        look_up(traits, frequencies, ["trait"], spread_by="id")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("id", "kind").orderBy("count", "trait")))
+        .where(F.col("rank") <= F.get(F.lit([kind.defining for kind in TRAIT_KINDS]), "kind"))
+        .select("id", "popularity", "trait", (importance * rarity).alias("weight"), F.expr("1 << kind AS kinds"))
     )
 
 
-def _profiles(catalog: DataFrame) -> DataFrame:
-    """Each film's `popularity` and defining `traits` with their weights, sorted by name."""
-    names = {
-        "director": distinct_names("director"),
-        "actor": distinct_names("cast_names"),
-        "genre": distinct_names("genres"),
-        "keyword": F.array_distinct(words("overview")),
-    }
-    lists = catalog.withColumns(names).unpivot("id", list(names), "kind", "names")
-    traits = materialize(lists.select("id", "kind", F.explode("names").alias("name")))
+def _bonds(traits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each film's bonds. A trait is paired with each one before it and with no trait; the empty bond is 0."""
+    earlier = Window.partitionBy("id").orderBy("trait").rowsBetween(Window.unboundedPreceding, -1)
+    nothing = F.expr("struct(0L AS trait, 0D AS weight, 0 AS kinds)")
+    partners = F.array_append(F.collect_list(F.struct("trait", "weight", "kinds")).over(earlier), nothing)
+    return (
+        traits.withColumn("partners", partners)
+        .withColumn("other", F.explode("partners"))
+        .selectExpr(
+            "id",
+            "popularity",
+            "trait ^ other.trait AS bond",
+            "weight + other.weight AS score",
+            "kinds | other.kinds AS kinds",
+        )
+        .union(catalog.selectExpr("id", "popularity", "0L", "0D", "0"))
+    )
 
-    importance = F.create_map(*(F.lit(v) for kind, (weight, _) in TRAIT_KINDS.items() for v in (kind, weight)))
-    rarity = F.ln((catalog.agg(F.count("*")).scalar() + 1) / F.col("count"))
-    # A trait that only one film has relates it to nothing.
-    shared = traits.groupBy("kind", "name").count().where("count > 1")
-    weights = shared.select("kind", "name", (importance[F.col("kind")] * rarity).alias("weight"))
 
-    weighted = look_up(traits, weights, ["kind", "name"], spread_by="id").groupBy("id").agg(
-        F.expr("sort_array(collect_list(struct(weight, kind, name)), false) AS weighted")
-    )
-    defining = ", ".join(
-        f"slice(filter(weighted, t -> t.kind = '{kind}'), 1, {count})" for kind, (_, count) in TRAIT_KINDS.items()
-    )
-    profiles = weighted.selectExpr(
-        "id",
-        f"sort_array(transform(concat({defining}), t -> struct(t.kind || ': ' || t.name AS name, t.weight))) AS traits",
-    )
-    return catalog.select("id", "popularity").join(profiles, "id", "left")
-
-
-def _bonds(profiles: DataFrame) -> DataFrame:
-    """Everything through which a film can be related to another: two of its traits, one, or none."""
-    return profiles.withColumn("traits", F.coalesce("traits", F.array())).selectExpr(
-        "id",
-        "popularity",
-        """inline(concat(
-               array(struct('' AS shared, 0D AS score)),
-               transform(traits, one -> struct(one.name AS shared, one.weight AS score)),
-               flatten(transform(traits, (one, i) -> transform(slice(traits, 1, i), other -> struct(
-                   other.name || '|' || one.name AS shared, other.weight + one.weight AS score))))))""",
-    )
+def _leaders(bonds: DataFrame, length: int) -> DataFrame:
+    """The most popular films of each bond that at least two films have."""
+    leading = top_per_key(bonds, ["bond"], [F.desc_nulls_last("popularity"), "id"], length)
+    leaders = F.collect_list(F.struct("id", "popularity")).over(Window.partitionBy("bond"))
+    return leading.withColumn("leaders", leaders).where("place = 2").select("bond", "leaders")

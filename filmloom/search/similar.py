@@ -1,8 +1,9 @@
 """Pairs of films made by largely the same people."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.functions.columns import explode_with_size
 from filmloom.functions.text import distinct_names
 from filmloom.operators.joins import look_up, pair_up
 from filmloom.workspace import materialize
@@ -15,16 +16,18 @@ def similar_by_people(catalog: DataFrame, min_similarity: float = 0.5, min_peopl
     enough must share one of their first few people (prefix filtering). Films meet only through those, so
     a star who is in a third of the catalogue brings no films together.
     """
-    teams = materialize(_teams(catalog, min_people))
-    size = F.col("size")
+    size = F.col("film.size")
     share = min_similarity / (1 + min_similarity)
     smallest_partner = F.greatest(_round_up(size * min_similarity), F.lit(min_people))
-    smaller = _by_rare_person(teams, _round_up(2 * size * share), "small")
-    larger = _by_rare_person(teams, _round_up((size + smallest_partner) * share), "large")
+    # A person can be the rarest of an overlap only if enough busier people follow to complete it.
+    entries = _entries(catalog, min_people)
+    as_larger = materialize(entries.where(F.col("from_here") >= _round_up((size + smallest_partner) * share)))
+    as_smaller = as_larger.where(F.col("from_here") >= _round_up(2 * size * share))
 
     shared = F.array_intersect("small.people", "large.people")
+    small, large = as_smaller.selectExpr("person", "film AS small"), as_larger.selectExpr("person", "film AS large")
     return (
-        pair_up(smaller, larger, ["person"], spread_by="small.id")
+        pair_up(small, large, ["person"], spread_by="small.id")
         .where("(small.size, small.id) < (large.size, large.id)")
         # A pair can meet through several people; it is reported for the rarest only.
         .where(F.get(shared, 0) == F.col("person"))
@@ -40,28 +43,25 @@ def similar_by_people(catalog: DataFrame, min_similarity: float = 0.5, min_peopl
     )
 
 
-def _teams(catalog: DataFrame, min_people: int) -> DataFrame:
-    """Each film's number of people, and those who are in other films too, rarest first."""
+def _entries(catalog: DataFrame, min_people: int) -> DataFrame:
+    """One row per `film` and `person` of it who is in other films too.
+
+    The film lists those people from rarest to busiest; `from_here` counts this one and the ones after.
+    """
     people = F.array_union(distinct_names("cast_names"), distinct_names("director"))
-    members = (
-        catalog.select("id", F.col("belongs_to_collection").alias("franchise"), people.alias("people"))
-        .select("id", "franchise", F.size("people").alias("size"), F.explode_outer("people").alias("person"))
-        .where((F.col("size") >= min_people) & F.isnotnull("person"))
-    )
-    members = materialize(members)
+    members = materialize(
+        catalog.select("id", F.col("belongs_to_collection").alias("franchise"), explode_with_size(people, "person"))
+    ).where(F.col("size") >= min_people)
     recurring = members.groupBy("person").agg(F.count("*").alias("films")).where("films > 1")
+
+    rarest_first = Window.partitionBy("id").orderBy("films", "person")
+    whole_film = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         look_up(members, recurring, ["person"], spread_by="id")
-        .groupBy("id", "franchise", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("films", "person")))["person"].alias("people"))
+        .withColumns({"people": F.collect_list("person").over(whole_film), "rank": F.row_number().over(rarest_first)})
+        .selectExpr("person", "size(people) - rank + 1 AS from_here", "struct(id, franchise, size, people) AS film")
     )
 
 
-def _by_rare_person(teams: DataFrame, least_overlap: Column, name: str) -> DataFrame:
-    """Enter each film under all its people but the `least_overlap - 1` busiest, who can't suffice alone."""
-    rarest = F.slice("people", 1, F.greatest(F.size("people") - least_overlap + 1, F.lit(0)))
-    return teams.select(F.explode(rarest).alias("person"), F.struct(*teams.columns).alias(name))
-
-
 def _round_up(count: Column) -> Column:
-    return F.ceil(count - 1e-9).cast("int")
+    return F.ceil(count - 1e-9)

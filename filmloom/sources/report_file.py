@@ -68,7 +68,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 def _lines_of_table(table: DataFrame, shown: list[str], section_no: int) -> DataFrame:
     line_no = F.col("place") if "place" in table.columns else F.monotonically_increasing_id()
-    record = F.to_csv(F.struct(*map(quoted, shown)), DIALECT)
+    # `to_csv` fails on a record that is one empty field, so a spare field is put in front and cut off again.
+    record = F.substr(F.to_csv(F.struct(F.lit(0), *map(quoted, shown)), DIALECT), F.lit(len("0,") + 1))
     # Quoting the first field keeps a record from passing for a heading or for the empty line before one.
     line = F.regexp_replace(record, r"\A(?:=== [^,]*+|\z)", '"$0"')
     return nested_to_json(table).select(

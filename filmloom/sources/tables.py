@@ -1,5 +1,8 @@
 """The Parquet tables of a data folder, each stored as `<name>.parquet`."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,12 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(table_path(data_dir, name)))
 
 
+def requests_for(spark: SparkSession, film_ids: Sequence[int]) -> DataFrame:
+    """A list of film ids as the table that extraction takes, in the list's order."""
+    requests = {"request_id": range(1, len(film_ids) + 1), "film_id": film_ids}
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in requests.items()}))
+
+
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `<folder>/<name>.parquet`, replacing an earlier table of that name; return it as written."""
     path = table_path(folder, name)

@@ -1,13 +1,13 @@
 """Reading the film tables as streams."""
 
-import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.location import Location
-from filmloom.sources.tables import read_table
+from filmloom.sources.tables import read_table, table_path
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -19,15 +19,24 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay_table(spark: SparkSession, data_dir: str, table: str, inbox: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in about so many batches, to backfill a live table.
 
-    The rows are dealt, unchanged and in no order of time, into files in `inbox`. If that has been done
-    before, the same files are used again, so a stopped replay can be resumed.
+    A table with enough files is streamed where it lies. Otherwise its rows are dealt, unchanged and in no
+    order of time, into files in `inbox`. Those are used again if present, so a stopped replay can resume.
     """
     rows = read_table(spark, data_dir, table)
-    if not Location(spark, f"{inbox}/_SUCCESS").exists():
-        dealt = rows.withColumn("share", F.monotonically_increasing_id() % batches)
-        dealt.write.partitionBy("share").parquet(inbox, mode="overwrite")
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    if not files:
+    folder = table_path(data_dir, table) if len(rows.inputFiles()) >= batches else _deal(rows, inbox, batches)
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return watch_folder(spark, folder, table, max(1, files // batches))
+
+
+def _deal(rows: DataFrame, inbox: str, shares: int) -> str:
+    spark = rows.sparkSession
+    for name in Location(spark, inbox).names():
+        if Location(spark, f"{inbox}/{name}/_complete").exists():
+            return f"{inbox}/{name}"
+    folder = f"{inbox}/{uuid.uuid4().hex}"
+    rows.withColumn("share", F.monotonically_increasing_id() % shares).write.partitionBy("share").parquet(folder)
+    if not any(name.startswith("share=") for name in Location(spark, folder).names()):
         # One empty file makes one empty batch, which publishes the empty table.
-        rows.limit(0).write.parquet(inbox, mode="append")
-    return watch_folder(spark, inbox, table, max(1, math.ceil(files / batches)))
+        rows.write.parquet(f"{folder}/share=0")
+    Location(spark, f"{folder}/_complete").make_empty_file()
+    return folder

@@ -11,6 +11,7 @@ from filmloom.ingest.policy import FOUND, NOT_FOUND, verdict
 from filmloom.operators.joins import look_up
 from filmloom.sources.versioned import VersionedTable
 from filmloom.streaming.live_table import LiveTable
+from filmloom.workspace import cached
 
 
 class FetchHealth(LiveTable):
@@ -69,11 +70,8 @@ class FailureBursts(LiveTable):
         )
         if self.table.latest_version(before=version) is not None:
             spans = spans.unionByName(self.table.read(before=version))
-        bursts = self._merge(spans).persist()
-        try:
+        with cached(self._merge(spans)) as bursts:
             self.table.replace(self._with_requests_hit(bursts, self.failures.read(before=version + 1)), version)
-        finally:
-            bursts.unpersist()
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """Join up spans that overlap or nearly touch. Only an untouched burst keeps its `requests_hit`."""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from filmloom.cleaning.conversion import convert_values
 from filmloom.cleaning.rules import is_usable
-from filmloom.functions.values import fixed_point_parts, from_parts
 from filmloom.operators.picking import first_per_key, last_per_key, top_per_key
 from filmloom.sources.versioned import VersionedTable
 from filmloom.streaming.live_table import LiveTable
@@ -41,7 +40,7 @@ class YearlyBoxOffice(LiveTable):
     def read(self) -> DataFrame:
         figures = []
         for amount in ("budget", "revenue"):
-            total = from_parts(F.col(f"{amount}_fixed"), F.col(f"{amount}_oversized"))
+            total = F.expr(f"double({amount}_fixed) + {amount}_oversized")
             figures += [(total / F.col("movie_count")).alias(f"avg_{amount}"), total.alias(f"total_{amount}")]
         return self.table.read().select("year", "movie_count", *figures)
 
@@ -75,7 +74,11 @@ class DailyMostPopular(LiveTable):
 
 
 def _ledger_entries(films: DataFrame, sign: int) -> DataFrame:
+    """Amounts go in as decimals. Junk that is too large for one is kept apart, where it can't swamp the rest."""
     entries = {"movie_count": F.lit(sign)}
-    for amount in ("budget", "revenue"):
-        entries[f"{amount}_fixed"], entries[f"{amount}_oversized"] = fixed_point_parts(F.col(f"{amount}_musd") * sign)
+    for name in ("budget", "revenue"):
+        amount = F.col(f"{name}_musd") * sign
+        fixed = amount.try_cast("decimal(28,12)")
+        entries[f"{name}_fixed"] = F.zeroifnull(fixed)
+        entries[f"{name}_oversized"] = F.when(F.isnull(fixed), amount).otherwise(0.0)
     return films.where(F.isnotnull("year")).withColumns(entries).select("year", *entries)

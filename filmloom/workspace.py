@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +52,12 @@ def checkpoint(table: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(table.sparkSession))
     return table.checkpoint()
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors while it is read again and again. Lost parts are simply recomputed."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()

@@ -24,6 +24,8 @@ TITLES = [
     *("Salt Road", "salt road!", "Salt Roads", "Salt Toad", "Sált Road", "Alt Road", "NA", "None", "", " ", "A", "B"),
     *('"Quoted", he said', "Two\r\nlines", "Ends in CR\r", "=== A HEADING ===", "🎞🌙" * 12, "𐐀lt Road", "#1\\"),
 ]
+FRANCHISES = ["Road Saga", "Road Saga", "road saga", "", " ", "B"]
+AMOUNTS = [0, 1, 2_500_000, 90_000_000]
 PROSE = ["A long road.", "N/A", " N/A ", "No Data", "Unknown", "unknown", "", "\N{EM SPACE}\t", 'One, "two",\n\nthree']
 JUNK_NUMBERS = ["0", "-0", " 0.0 ", "NaN", "3d", "1,000", "1e999", "", "+.5", "1e3", "-5", "7.", "٣", "1\n"]
 JUNK_DATES = ["2020-2-29", "2021-02-29", "2020", "0000-01-01", " 2020-01-01", "1500-1-1", "2020-01-01T00:00:00", ""]
@@ -54,13 +56,14 @@ class _Maker(random.Random):
         return self.maybe("|".join(self.some(pool, most)))
 
     def catalog_row(self, film_id: int) -> dict:
-        released = date(self.choice([1969, 1994, 1995, 1999, 2021]), 12, 1) + timedelta(self.choice([0, 0, 1, 31, 32, 63]))
+        december = date(self.choice([1969, 1994, 1995, 1999, 2021]), 12, 1)
+        released = december + timedelta(days=self.choice([0, 0, 1, 31, 32, 63]))
         return {
             "id": film_id,
             "title": self.choice(TITLES),
             "release_date": self.maybe(released),
             "genres": self.joined(GENRES, 6),
-            "belongs_to_collection": self.maybe(self.choice(["Road Saga", "Road Saga", "road saga", "", " ", "B"]), 0.4),
+            "belongs_to_collection": self.maybe(self.choice(FRANCHISES), 0.4),
             "budget_musd": self.figure(10.0, 9.99, 40.0, 1e-6),
             "revenue_musd": self.figure(10.0, 120.5, 33.333333),
             "production_companies": self.joined(["Big Studio", "Small & Co", " Big Studio", ""], 3),
@@ -94,7 +97,7 @@ class _Maker(random.Random):
             "spoken_languages": items(name=["ルカ", ""], english_name=["Balithish", ""]),
             "origin_country": self.some(["XA"], 1),
             "adult": False,
-            **{name: self.choice([0, 1, 2_500_000, 90_000_000]) for name in ("budget", "revenue", "runtime", "vote_count")},
+            **{name: self.choice(AMOUNTS) for name in ("budget", "revenue", "runtime", "vote_count")},
             **{name: self.choice([0, 6.5, 7, 8.25]) for name in ("popularity", "vote_average")},
             **{name: self.choice(PROSE) for name in ("overview", "tagline")},
         }
@@ -118,7 +121,8 @@ class _Maker(random.Random):
         row[self.choice(["budget", "revenue", "runtime", "vote_count", "cast_size"])] = self.choice(JUNK_NUMBERS)
         spoiled = self.choice(["genres", "belongs_to_collection", "production_companies", "homepage"])
         text = row[spoiled] or ""
-        row[spoiled] = self.choice([text[:-1], f"{text}]", f"[3, 'x', {text}]", text[1:-1].split("}, ")[0] + "}", "nan"])
+        first_item = text[1:-1].split("}, ")[0] + "}"
+        row[spoiled] = self.choice([text[:-1], f"{text}]", f"[3, 'x', {text}]", first_item, "nan"])
         return row
 
     def calls(self, request: dict) -> list[dict]:
