@@ -17,6 +17,31 @@ def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return fresh.unionByName(kept.withColumn("action", F.lit("kept")))
 
 
+def merge_impact(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What `merge` would do to the films it replaces: per column, the values `filled`, `cleared` and `altered`.
+
+    A batch row overwrites even with nulls, so many cleared values are a reason to look at the batch first.
+    """
+    compared = [name for name in schemas.CATALOG if name != "id"]
+    cells = (
+        f"struct('{name}' AS column_name, old.{name} IS NULL AS was_null, new.{name} IS NULL AS is_null, "
+        f"old.{name} != new.{name} AS differs)"
+        for name in compared
+    )
+    return (
+        stored.alias("old")
+        .join(batch.alias("new"), "id")
+        .selectExpr(f"inline(array({', '.join(cells)}))")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("movie_count"),
+            F.expr("count_if(was_null AND NOT is_null) AS filled"),
+            F.expr("count_if(is_null AND NOT was_null) AS cleared"),
+            F.count_if("differs").alias("altered"),
+        )
+    )
+
+
 def upsert(
     raw: DataFrame, catalog_dir: str, first_fill: DataFrame | None = None, min_filled: int = rules.MIN_FILLED
 ) -> DataFrame:

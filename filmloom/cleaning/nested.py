@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from filmloom.functions.literals import parse_literal
 from filmloom.functions.text import SEPARATOR
+from filmloom.operators.parallelism import use_idle_cores
 
 COLLECTION = "belongs_to_collection"
 NAME_LISTS = ("genres", "production_companies", "production_countries", "spoken_languages")
@@ -32,7 +33,7 @@ def decode_nested(films: DataFrame, columns: Sequence[str]) -> DataFrame:
         return films
     # Decoding the cells as one list puts the large decoding expression into the plan just once.
     cells = F.array(*(F.col(name).cast("string") for name in texts))
-    parsed = films.withColumn("_parsed", F.transform(cells, parse_literal))
+    parsed = use_idle_cores(films).withColumn("_parsed", F.transform(cells, parse_literal))
     return parsed.withColumns({name: F.get("_parsed", index) for index, name in enumerate(texts)}).drop("_parsed")
 
 
@@ -41,13 +42,13 @@ def collection_name(value: Column) -> Column:
     return F.try_variant_get(value, "$.name", "string")
 
 
-def joined_names(value: Column) -> Column:
+def joined_names(value: Column, separator: str = SEPARATOR) -> Column:
     """The non-empty names in a list of objects, joined in order; null if there are none.
 
     An item without a name gives its English name, as languages written in other scripts often need.
     """
     items = F.try_variant_get(value, "$", "array<struct<name:string,english_name:string>>")
-    return _unless_empty(F.array_join(F.transform(items, _name_of), SEPARATOR))
+    return _unless_empty(F.array_join(F.transform(items, _name_of), separator))
 
 
 def _name_of(item: Column) -> Column:

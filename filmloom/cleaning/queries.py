@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom import schemas
 from filmloom.cleaning import companies, conversion, jobs, merging, nested, rules
 from filmloom.sources.archives import land_files
-from filmloom.sources.tables import read_as_stored, read_table, write_table
+from filmloom.sources.tables import read_as_stored, read_catalog, read_table, write_table
 from filmloom.workspace import materialize, output_folder
 
 
@@ -47,10 +47,15 @@ def reclean_saved_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the cleaned raw films into a stored copy of the catalogue: new ids go in, known ones are replaced."""
-    raw, catalog = read_table(spark, data_dir, "raw_films"), read_table(spark, data_dir, "film_catalog")
+    raw, catalog = read_table(spark, data_dir, "raw_films"), read_catalog(spark, data_dir)
     return merging.upsert(raw, f"{output_folder(spark, output_dir)}/catalog", first_fill=catalog)
 
 
+def upsert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column the stored values that merging the raw films would fill, clear or alter."""
+    return merging.merge_impact(read_catalog(spark, data_dir), rules.clean(read_table(spark, data_dir, "raw_films")))
+
+
 def company_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save and return the production companies by id, and save which films each one worked on."""
     folder = output_folder(spark, output_dir)

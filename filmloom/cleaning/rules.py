@@ -38,12 +38,13 @@ def clean(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int =
 
 def assess(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int = MIN_FILLED) -> DataFrame:
     """Convert each row and note the first rule that it breaks by itself as `_fault`. Works on streams."""
-    typed = conversion.money_in_millions(conversion.convert_types(conversion.drop_unused_columns(raw)))
+    flat = flatten_nested(conversion.drop_unused_columns(raw))
+    typed = conversion.money_in_millions(conversion.convert_types(flat))
     zeros = {
         count: F.expr(f"bigint({name} <=> 0)" if name in typed.columns else "0L")
         for count, name in _ZERO_COUNTS.items()
     }
-    films = flatten_nested(conversion.null_placeholders(conversion.null_unknown_zeros(typed.withColumns(zeros))))
+    films = conversion.null_placeholders(conversion.null_unknown_zeros(typed.withColumns(zeros)))
     counted = [name for name in films.columns if name not in (*BOOKKEEPING, *order)]
     filled = F.expr(" + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in counted)]))
     return films.withColumn("_filled", filled).withColumn("_fault", _first_fault(films.columns, min_filled))

@@ -98,6 +98,18 @@ UNION ALL
 SELECT {CATALOG_COLUMNS}, 'kept' FROM ({CATALOG_SQL}) ANTI JOIN batch USING (id)
 """
 
+MERGE_IMPACT_SQL = f"WITH fresh AS MATERIALIZED ({CLEAN_FILMS_SQL}), stored AS ({CATALOG_SQL})" + "UNION ALL".join(
+    f"""
+    SELECT '{column}' AS column_name, count(*) AS movie_count,
+        count(fresh.{column}) FILTER (stored.{column} IS NULL) AS filled,
+        count(stored.{column}) FILTER (fresh.{column} IS NULL) AS cleared,
+        count(*) FILTER (stored.{column} != fresh.{column}) AS altered
+    FROM stored JOIN fresh USING (id) HAVING count(*) > 0
+    """
+    for column in schemas.CATALOG
+    if column != "id"
+)
+
 COMPANY_DIRECTORY_SQL = f"""
 WITH lists AS (
     SELECT {whole_number("id")} AS film_id, fetched_at, row_id,

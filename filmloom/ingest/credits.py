@@ -35,6 +35,25 @@ def credit_rows(credits: DataFrame) -> DataFrame:
     )
 
 
+def person_directory(rows: DataFrame) -> DataFrame:
+    """One row per person id of the `credit_rows`: their commonest spelling, and their films by kind of work."""
+    known = rows.where(F.isnotnull("person_id"))
+    spellings = known.where(F.isnotnull("name")).groupBy("person_id", "name").count()
+    names = spellings.groupBy("person_id").agg(
+        F.expr("min(struct(-count, name)).name AS name"), F.count("*").alias("name_count")
+    )
+    per_film = known.groupBy("person_id", "film_id").agg(
+        F.bool_or(F.col("credit_kind") == "cast").alias("acted"),
+        F.bool_or(F.col("credit_kind") == "crew").alias("crewed"),
+        F.bool_or("is_director").alias("directed"),
+    )
+    careers = per_film.groupBy("person_id").agg(
+        F.count("*").alias("movie_count"),
+        *(F.count_if(work).alias(f"{work}_count") for work in ("acted", "crewed", "directed")),
+    )
+    return names.join(careers, "person_id", "right").fillna(0, "name_count")
+
+
 def refresh_credits(catalog: DataFrame, credits: DataFrame) -> DataFrame:
     """The catalogue with its four credit columns taken from each film's newest document, if it has one.
 

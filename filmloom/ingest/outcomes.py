@@ -18,6 +18,7 @@ from filmloom.ingest.policy import (
 )
 from filmloom.ingest.services import FilmService
 from filmloom.location import Location
+from filmloom.operators.parallelism import use_idle_cores
 from filmloom.workspace import materialize
 
 _STORED = (
@@ -36,7 +37,8 @@ def decide(asked: DataFrame, calls: DataFrame, policy: RetryPolicy = DEFAULT_POL
     settled = F.when(F.isnotnull("verdict"), attempt)
     last_used = F.coalesce(settled, F.when(attempt == policy.max_attempts, attempt))
     answers = (
-        calls.where(policy.allows(attempt))
+        use_idle_cores(calls)
+        .where(policy.allows(attempt))
         .withColumn("verdict", verdict())
         .groupBy("request_id", "endpoint")
         .agg(

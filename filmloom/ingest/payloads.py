@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmloom import schemas
 from filmloom.functions.documents import is_json_object, parse_details, top_level_values
 from filmloom.ingest.policy import DETAILS, ENDPOINTS
+from filmloom.operators.parallelism import use_idle_cores
 from filmloom.workspace import checkpoint
 
 
@@ -31,7 +32,8 @@ def schema_drift(calls: DataFrame) -> DataFrame:
     """For every top-level key of each endpoint: whether it is expected, how often it occurs, and when."""
     values = F.col("values")
     documents = (
-        calls.where(F.col("endpoint").isin(*ENDPOINTS) & (F.col("status_code") == 200))
+        use_idle_cores(calls)
+        .where(F.col("endpoint").isin(*ENDPOINTS) & (F.col("status_code") == 200))
         .withColumn("values", top_level_values(F.when(is_json_object("body"), F.col("body"))))
         # Only the keys, and whether their values are null, go through the shuffle that removes repeats.
         .withColumn("entries", F.map_entries(F.transform_values(values, lambda _, value: F.isnull(value))))

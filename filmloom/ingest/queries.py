@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmloom import schemas
 from filmloom.ingest import credits, extraction, outcomes, payloads, planning
 from filmloom.ingest.services import recorded_run
-from filmloom.sources.tables import read_table, write_table
+from filmloom.sources.tables import read_catalog, read_table, write_table
 from filmloom.workspace import materialize, output_folder
 
 
@@ -35,7 +35,7 @@ def resume_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def refetch_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the films without a recent successful fetch, most popular first, and save them as an id list."""
-    catalog, calls = read_table(spark, data_dir, "film_catalog"), read_table(spark, data_dir, "api_responses")
+    catalog, calls = read_catalog(spark, data_dir), read_table(spark, data_dir, "api_responses")
     plan = planning.films_to_refetch(catalog, calls)
     write_table(planning.as_requests(plan), output_folder(spark, output_dir), "refetch_requests")
     return plan
@@ -59,9 +59,16 @@ def flatten_credits(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(rows, output_folder(spark, output_dir), "credits")
 
 
+def person_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save and return every person's usual name and film counts, to put names to the ids in other reports."""
+    rows = credits.credit_rows(read_table(spark, data_dir, "film_credits"))
+    needed = materialize(rows.select("person_id", "film_id", "name", "credit_kind", "is_director"))
+    return write_table(credits.person_directory(needed), output_folder(spark, output_dir), "people")
+
+
 def refresh_catalog_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the catalogue with cast and directors from the newest credits, and tell what changed."""
-    catalog, documents = read_table(spark, data_dir, "film_catalog"), read_table(spark, data_dir, "film_credits")
+    catalog, documents = read_catalog(spark, data_dir), read_table(spark, data_dir, "film_credits")
     refreshed = credits.refresh_credits(catalog, documents)
     written = write_table(refreshed, output_folder(spark, output_dir), "refreshed_catalog")
     return written.select("id", *schemas.CREDIT_COLUMNS, "credits_at", "changed")

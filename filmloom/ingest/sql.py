@@ -141,6 +141,16 @@ SELECT film_id, 'crew', place::INT, member.id, member.name, NULL, member.job, me
 FROM (SELECT film_id, unnest(crew_members) AS member, generate_subscripts(crew_members, 1) AS place FROM latest)
 """
 
+PERSON_DIRECTORY_SQL = f"""
+SELECT person_id, first(name ORDER BY uses DESC, name) FILTER (name IS NOT NULL) AS name,
+    count(DISTINCT name) AS name_count, count(DISTINCT film_id) AS movie_count,
+    count(DISTINCT film_id) FILTER (credit_kind = 'cast') AS acted_count,
+    count(DISTINCT film_id) FILTER (credit_kind = 'crew') AS crewed_count,
+    count(DISTINCT film_id) FILTER (is_director) AS directed_count
+FROM (SELECT *, count(*) OVER (PARTITION BY person_id, name) AS uses FROM ({CREDIT_ROWS_SQL}))
+WHERE person_id IS NOT NULL GROUP BY person_id
+"""
+
 REFRESHED_CREDITS_SQL = f"""
 WITH fresh AS (SELECT film_id AS id, {_CREDIT_COLUMNS}, fetched_at AS credits_at FROM ({LATEST_CREDITS_SQL}))
 SELECT fresh.*, {" OR ".join(f"fresh.{c} IS DISTINCT FROM stored.{c}" for c in schemas.CREDIT_COLUMNS)} AS changed

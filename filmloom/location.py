@@ -1,6 +1,9 @@
 """Paths on any file system that Spark is set up to reach: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -18,6 +21,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """List what lies directly in the folder; a missing folder is empty."""
         if not self.exists():
@@ -51,3 +57,13 @@ def require_input(spark: SparkSession, path: str) -> None:
     """Stop a job before it starts work if its input isn't there."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"Input not found: {path}")
+
+
+def input_files(table: DataFrame) -> Sequence[str]:
+    """The files behind a table. The list stays in the JVM, so even a very long one is cheap to count."""
+    return table._jdf.inputFiles()
+
+
+def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The size of some `input_files`."""
+    return sum(Location(spark, unquote(uri)).size() for uri in uris)

@@ -1,11 +1,12 @@
-"""Turning repeated fetches of a film into its versions."""
+"""What repeated fetches tell about how a film changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.cleaning.conversion import convert_values
+from filmloom.cleaning.rules import is_usable
 from filmloom.operators.ordering import look_back, sort_into_slices
-from filmloom.operators.picking import last_per_key
+from filmloom.operators.picking import last_per_key, top_rows
 from filmloom.workspace import checkpoint
 
 TRACKED = ("title", "status", "revenue_musd", "vote_count", "vote_average")
@@ -44,3 +45,23 @@ def change_history(raw: DataFrame) -> DataFrame:
         "fetched_at AS valid_to",
         "fetches_before - coalesce(ended.fetches_before, 0) AS fetch_count",
     )
+
+
+def trending_films(raw: DataFrame, length: int = 20) -> DataFrame:
+    """The released films that gained votes fastest between their first and last fetch, at least a day apart."""
+    rows = convert_values(raw.select("row_id", "fetched_at", "id", "title", "status", "vote_count"))
+    fetch = F.struct("fetched_at", "row_id", "title", "vote_count")
+    counted = rows.where(is_usable() & (F.col("vote_count") >= 0))
+    rising = (
+        counted.groupBy("id")
+        .agg(F.min(fetch).alias("earliest"), F.max(fetch).alias("latest"))
+        .selectExpr(
+            "id",
+            "latest.title",
+            "latest.vote_count - earliest.vote_count AS votes_gained",
+            "bigint(latest.fetched_at - earliest.fetched_at) / 86400 AS days_observed",
+        )
+        .where("votes_gained > 0 AND days_observed >= 1")
+        .withColumn("votes_per_day", F.expr("votes_gained / days_observed"))
+    )
+    return top_rows(rising, [F.desc("votes_per_day"), "id"], length)

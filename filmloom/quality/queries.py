@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.quality import duplicates, history, profile, validation
-from filmloom.sources.tables import read_as_stored, read_table, write_table
+from filmloom.quality import duplicates, history, profile, spellings, validation
+from filmloom.sources.tables import read_as_stored, read_catalog, read_table, write_table
 from filmloom.workspace import output_folder
 
 
@@ -26,4 +26,14 @@ def film_change_history(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find films that are probably listed under two ids, and so count twice in every report."""
-    return duplicates.duplicate_listings(read_table(spark, data_dir, "film_catalog"))
+    return duplicates.duplicate_listings(read_catalog(spark, data_dir))
+
+
+def trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the twenty films that gained votes fastest between their first and their latest fetch."""
+    return history.trending_films(read_table(spark, data_dir, "raw_films"))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find names spelled in several ways, which split one director, company or genre in the reports."""
+    return spellings.name_variants(read_catalog(spark, data_dir))

@@ -3,6 +3,7 @@
 from filmloom import schemas
 from filmloom.cleaning.sql import CONVERTED_ROWS_SQL
 from filmloom.functions.sql import CATALOG_SQL, strip, stripped_names
+from filmloom.reports.sql import NAME_INDEX_SQL
 
 COLUMN_PROFILE_SQL = f"""
 WITH counted AS (
@@ -69,3 +70,24 @@ WHERE days_apart <= 31 AND (
     list_contains(a.shortened, b.plain) OR list_contains(b.shortened, a.plain)
     OR list_bool_or([pair[1] = pair[2] FOR pair IN list_zip(a.shortened, b.shortened)]))
 """
+
+TRENDING_FILMS_SQL = f"""
+WITH gains AS (
+    SELECT id, last(title ORDER BY fetched_at, row_id) AS title,
+        last(vote_count ORDER BY fetched_at, row_id) - first(vote_count ORDER BY fetched_at, row_id) AS votes_gained,
+        date_sub('second', min(fetched_at), max(fetched_at)) / 86400 AS days_observed,
+        votes_gained / days_observed AS votes_per_day
+    FROM ({CONVERTED_ROWS_SQL})
+    WHERE id IS NOT NULL AND title IS NOT NULL AND status = 'Released' AND vote_count >= 0 GROUP BY id
+)
+SELECT (row_number() OVER (ORDER BY votes_per_day DESC, id))::INT AS place, *
+FROM gains WHERE votes_gained > 0 AND days_observed >= 1 QUALIFY place <= 20
+"""
+
+# Lower case and composed form stand in for Unicode collation, which also equates rarer look-alikes.
+NAME_VARIANTS_SQL = f"""
+SELECT *, first(name) OVER alike AS usual_name, first(movie_count) OVER alike AS usual_count
+FROM (SELECT list_name, name, count(DISTINCT id) AS movie_count FROM ({NAME_INDEX_SQL}) WHERE name != '' GROUP BY ALL)
+WINDOW alike AS (PARTITION BY list_name, lower(upper(nfc_normalize(name))) ORDER BY movie_count DESC, name)
+QUALIFY name != usual_name
+"""

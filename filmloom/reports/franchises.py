@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.functions.columns import ColumnOrName, all_known
 from filmloom.functions.films import film_type, roi_percent
+from filmloom.functions.text import distinct_names
 from filmloom.functions.values import precise_total, total, two_places
 from filmloom.operators.ordering import look_back, sort_into_slices
 from filmloom.operators.quantiles import exact_quantiles
@@ -54,12 +56,9 @@ def top_franchises(catalog: DataFrame, length: int = 10) -> DataFrame:
 
 def installments(catalog: DataFrame) -> DataFrame:
     """Number each franchise's dated films in release order; compare each with the one before and the first."""
-    films = catalog.selectExpr(
-        "id", "belongs_to_collection AS franchise", "release_date", "vote_average", "revenue_musd"
-    ).where("franchise IS NOT NULL AND release_date IS NOT NULL")
     film = F.struct("release_date", "id", "vote_average", "revenue_musd")
     compared = look_back(
-        sort_into_slices(films, ["release_date", "id"], keys=["franchise"]),
+        _in_release_order(catalog, "vote_average", "revenue_musd"),
         ["franchise"],
         earlier_films=(F.sum, F.lit(1)),
         previous=(F.max, film),
@@ -76,6 +75,32 @@ def installments(catalog: DataFrame) -> DataFrame:
     )
 
 
+def sequel_continuity(catalog: DataFrame) -> DataFrame:
+    """Whether keeping the team pays: sequels by how many top-billed actors and whether a director returned.
+
+    Each sequel is compared with the installment before it. `outgrossed_share` is the fraction that earned
+    more than that film, among those where both revenues are known.
+    """
+    team = [distinct_names("cast_names").alias("actors"), distinct_names("director").alias("directors")]
+    film = F.struct("release_date", "id", "actors", "directors", "vote_average", "revenue_musd")
+    ordered = _in_release_order(catalog, *team, "vote_average", "revenue_musd")
+    sequels = look_back(ordered, ["franchise"], previous=(F.max, film)).where(F.isnotnull("previous"))
+    return sequels.groupBy(
+        F.size(F.array_intersect("actors", "previous.actors")).alias("returning_actors"),
+        F.arrays_overlap("directors", "previous.directors").alias("director_returned"),
+    ).agg(
+        F.count("*").alias("sequel_count"),
+        F.expr("avg(vote_average - previous.vote_average) AS mean_rating_change"),
+        F.expr("avg(int(revenue_musd > previous.revenue_musd)) AS outgrossed_share"),
+    )
+
+
+def _in_release_order(catalog: DataFrame, *wanted: ColumnOrName) -> DataFrame:
+    dated = catalog.where(all_known("belongs_to_collection", "release_date"))
+    films = dated.select(F.col("belongs_to_collection").alias("franchise"), "release_date", "id", *wanted)
+    return sort_into_slices(films, ["release_date", "id"], keys=["franchise"])
+
+
 def _class_means(catalog: DataFrame) -> DataFrame:
     means = (two_places(F.avg(name)).alias(name) for name in COMPARED_MEANS)
     return catalog.groupBy(film_type().alias("type")).agg(*means, F.count("*").alias("movie_count"))

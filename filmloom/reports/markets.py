@@ -7,7 +7,9 @@ from filmloom.functions.columns import all_known, explode_with_size, let
 from filmloom.functions.films import decade_of
 from filmloom.functions.text import distinct_names
 from filmloom.functions.values import total
+from filmloom.operators.joins import look_up
 from filmloom.operators.picking import top_per_key
+from filmloom.workspace import materialize
 
 ALL, UNKNOWN = "(all)", "(unknown)"
 
@@ -81,6 +83,25 @@ def company_market_share(catalog: DataFrame) -> DataFrame:
     )
 
 
+def release_competition(catalog: DataFrame, days: int = 14) -> DataFrame:
+    """For each dated film and genre of it, the rivals of that genre released within `days` either side.
+
+    `revenue_share` is the film's part of what it and its rivals earned. No film is paired with its
+    rivals: the genre's daily totals are summed over the period, and the film itself is taken out.
+    """
+    earned = F.when(F.col("revenue_musd") > 0, F.col("revenue_musd")).alias("earned")
+    films = catalog.where(F.isnotnull("release_date")).select(
+        "id", F.explode(distinct_names("genres")).alias("genre"), "release_date", earned
+    )
+    daily = films.groupBy("genre", "release_date").agg(F.count("*").alias("films"), F.sum("earned").alias("revenue"))
+    # A genre's window holds one row per calendar day.
+    period = Window.partitionBy("genre").orderBy(F.unix_date("release_date")).rangeBetween(-days, days)
+    around = daily.withColumns({"in_period": F.sum("films").over(period), "market": F.sum("revenue").over(period)})
+    return look_up(films, materialize(around), ["genre", "release_date"], spread_by="id").selectExpr(
+        "id", "genre", "in_period - 1 AS rivals", "films - 1 AS same_day_rivals", "earned / market AS revenue_share"
+    )
+
+
 def market_rollup(catalog: DataFrame) -> DataFrame:
     """Films, revenue and rating by genre, country and decade, with `(all)` subtotals in every dimension.
 

@@ -37,6 +37,11 @@ def rank_films_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_rated_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each decade's ten best films by a rating that is trusted in proportion to its votes."""
+    return rankings.best_rated_per_decade(read_catalog(spark, data_dir))
+
+
 def franchise_vs_standalone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare franchise and standalone films on revenue, median return, budget, popularity and rating."""
     return franchises.franchise_vs_standalone(read_catalog(spark, data_dir))
@@ -62,6 +67,11 @@ def franchise_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     return franchises.installments(read_catalog(spark, data_dir))
 
 
+def sequel_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether sequels do better when the leading actors and the director return."""
+    return franchises.sequel_continuity(read_catalog(spark, data_dir))
+
+
 def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten directors with the highest total revenue, crediting each co-director in full."""
     return people.top_directors(read_catalog(spark, data_dir))
@@ -102,6 +112,11 @@ def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.company_market_share(read_catalog(spark, data_dir))
 
 
+def release_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each film's rivals of the same genre within two weeks of its release, and its share of their take."""
+    return markets.release_competition(read_catalog(spark, data_dir))
+
+
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate films, revenue and rating by genre, country and decade, with all subtotals."""
     return markets.market_rollup(read_catalog(spark, data_dir))

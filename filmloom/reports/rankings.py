@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.columns import quoted
-from filmloom.functions.films import film_type, profit, roi_percent
+from filmloom.functions.films import decade_of, film_type, profit, roi_percent
 from filmloom.functions.values import two_places
 from filmloom.operators.picking import top_per_key, top_rows
 
@@ -91,6 +91,25 @@ def best_and_worst(
     return ranked.select("category", "place", "id", *SHOWN_COLUMNS)
 
 
+def best_rated_per_decade(catalog: DataFrame, length: int = 10, prior_votes: int = 100) -> DataFrame:
+    """Each decade's best films by a rating that is trusted in proportion to its votes.
+
+    Every film is given `prior_votes` further votes at the catalogue's mean rating. Unlike a vote floor,
+    this doesn't let a 10 from a dozen friends beat a 9 from thousands. Ratings outside 0 to 10 are ignored.
+    """
+    rated = catalog.where("vote_count > 0 AND vote_average BETWEEN 0 AND 10")
+    mean_rating = rated.agg(F.avg("vote_average")).scalar()
+    trust = F.col("vote_count") / (F.col("vote_count") + float(prior_votes))
+    weighted = rated.where(F.isnotnull("release_date")).withColumns(
+        {
+            "decade": decade_of(F.year("release_date")),
+            "weighted_rating": mean_rating + trust * (F.col("vote_average") - mean_rating),
+        }
+    )
+    ranked = top_per_key(weighted, ["decade"], [F.desc("weighted_rating"), "id"], length)
+    return ranked.select("decade", "place", "id", "title", "vote_average", "vote_count", "weighted_rating")
+
+
 def top_by_revenue(groups: DataFrame, name_column: str, length: int) -> DataFrame:
     """Place groups by `total_revenue_musd` to the dollar, then by name; round their figures to two places."""
     ranked = top_rows(groups, [F.rint(F.col("total_revenue_musd") * 1e6).desc(), name_column], length)

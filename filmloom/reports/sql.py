@@ -69,6 +69,17 @@ SELECT (row_number() OVER (ORDER BY runtime DESC, id))::INT AS place, id, title,
 FROM films WHERE vote_count >= 100 AND runtime IS NOT NULL QUALIFY place <= 10
 """
 
+BEST_RATED_PER_DECADE_SQL = f"""{_FILMS},
+rated AS (
+    SELECT *, (vote_count * vote_average + 100 * avg(vote_average) OVER ()) / (vote_count + 100) AS weighted_rating
+    FROM films WHERE vote_count > 0 AND vote_average BETWEEN 0 AND 10
+)
+SELECT year // 10 * 10 AS decade,
+    (row_number() OVER (PARTITION BY decade ORDER BY weighted_rating DESC, id))::INT AS place,
+    id, title, vote_average, vote_count, weighted_rating
+FROM rated WHERE year IS NOT NULL QUALIFY place <= 10
+"""
+
 FRANCHISE_VS_STANDALONE_SQL = f"""{_FILMS}
 SELECT type, {two_places("avg(revenue_musd)")} AS revenue_musd, {two_places("median(roi_percent)")} AS roi_percent,
     {two_places("avg(budget_musd)")} AS budget_musd, {two_places("avg(popularity)")} AS popularity,
@@ -103,6 +114,20 @@ FROM films WHERE type = 'Franchise' AND release_date IS NOT NULL
 WINDOW series AS (PARTITION BY belongs_to_collection ORDER BY release_date, id)
 """
 
+SEQUEL_CONTINUITY_SQL = f"""{_FILMS},
+teams AS (
+    SELECT *, {distinct_names("cast_names")} AS actors, {distinct_names("director")} AS directors
+    FROM films WHERE type = 'Franchise' AND release_date IS NOT NULL
+), sequels AS (
+    SELECT *, lag(teams) OVER (PARTITION BY belongs_to_collection ORDER BY release_date, id) AS previous FROM teams
+)
+SELECT len(list_intersect(actors, previous.actors))::INT AS returning_actors,
+    list_has_any(directors, previous.directors) AS director_returned, count(*) AS sequel_count,
+    avg(vote_average - previous.vote_average) AS mean_rating_change,
+    avg((revenue_musd > previous.revenue_musd)::INT) AS outgrossed_share
+FROM sequels WHERE previous.id IS NOT NULL GROUP BY ALL
+"""
+
 TOP_DIRECTORS_SQL = f"""{_FILMS}
 SELECT (row_number() OVER (ORDER BY {_BY_REVENUE}, name))::INT AS place, name AS director, count(*) AS movie_count,
     {two_places("coalesce(sum(revenue_musd), 0)")} AS total_revenue_musd,
@@ -186,6 +211,16 @@ SELECT shares.*, earlier.market_share AS previous_share
 FROM shares LEFT JOIN shares earlier ON earlier.company = shares.company AND earlier.year = shares.year - 1
 """
 
+RELEASE_COMPETITION_SQL = f"""{_FILMS}
+SELECT film.id, film.genre, count(*) FILTER (other.id != film.id) AS rivals,
+    count(*) FILTER (other.id != film.id AND other.release_date = film.release_date) AS same_day_rivals,
+    max(film.revenue_musd) FILTER (film.revenue_musd > 0)
+        / sum(other.revenue_musd) FILTER (other.revenue_musd > 0) AS revenue_share
+FROM genre_films film JOIN genre_films other
+    ON film.genre = other.genre AND other.release_date BETWEEN film.release_date - 14 AND film.release_date + 14
+GROUP BY film.id, film.genre
+"""
+
 MARKET_ROLLUP_SQL = f"""{_FILMS},
 listed AS (
     SELECT *, {distinct_names("genres")} AS genre_list, {distinct_names("production_countries")} AS country_list

@@ -33,8 +33,7 @@ def search_actor_director(
 
 def run_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stored searches in one job. Those with an invalid pattern are logged and find nothing."""
-    searches, _ = saved.load_searches(read_table(spark, data_dir, "saved_searches"))
-    return saved.run_searches(read_catalog(spark, data_dir), searches)
+    return saved.run_saved_searches(read_catalog(spark, data_dir), read_table(spark, data_dir, "saved_searches"))
 
 
 def search_full_cast(spark: SparkSession, data_dir: str, name: str = criteria.EXAMPLE_GENRE_ACTOR) -> DataFrame:

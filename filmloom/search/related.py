@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.text import distinct_names, words
 from filmloom.operators.joins import look_up
+from filmloom.operators.parallelism import use_idle_cores
 from filmloom.operators.picking import top_per_key
 from filmloom.workspace import materialize
 
@@ -65,7 +66,8 @@ def _defining_traits(catalog: DataFrame) -> DataFrame:
     """One row per film and defining `trait`, a 64-bit hash, with its `weight` and a bit for its kind."""
     lists = F.array(*(kind.traits() for kind in TRAIT_KINDS))
     traits = materialize(
-        catalog.select("id", "popularity", F.posexplode(lists).alias("kind", "names"))
+        use_idle_cores(catalog)
+        .select("id", "popularity", F.posexplode(lists).alias("kind", "names"))
         .withColumn("name", F.explode("names"))
         .select("id", "popularity", "kind", F.xxhash64("kind", "name").alias("trait"))
     )

@@ -8,7 +8,6 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import islice
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.columns import quoted
 from filmloom.operators.ordering import number_rows
+from filmloom.operators.parallelism import use_idle_cores
 from filmloom.search.criteria import DEFAULT_SORT, PATTERN_FLAGS, Search
 from filmloom.workspace import materialize
 
@@ -24,26 +24,37 @@ log = logging.getLogger(__name__)
 SEARCHES_PER_SCAN = 500
 
 
-def load_searches(saved_searches: DataFrame) -> tuple[dict[int, Search], dict[int, str]]:
-    """The usable searches by id, and what is wrong with each of the others, which is also logged."""
-    usable, invalid = {}, {}
-    for row in saved_searches.toLocalIterator():
-        search = _search_of(row)
-        if problem := _pattern_problem(saved_searches.sparkSession, search):
-            log.warning("Saved search %s is skipped: %s", row.search_id, problem)
-            invalid[row.search_id] = problem
-        else:
-            usable[row.search_id] = search
-    return usable, invalid
+def run_saved_searches(catalog: DataFrame, saved_searches: DataFrame, per_scan: int = SEARCHES_PER_SCAN) -> DataFrame:
+    """The results of all stored searches; see `run_searches`. The films are scanned once for each batch."""
+    results = (run_searches(catalog, batch) for batch in search_batches(saved_searches, per_scan))
+    return reduce(DataFrame.union, results)
 
 
-def match_searches(films: DataFrame, searches: Mapping[int, Search], per_scan: int = SEARCHES_PER_SCAN) -> DataFrame:
+def search_batches(saved_searches: DataFrame, size: int = SEARCHES_PER_SCAN) -> Iterator[dict[int, Search]]:
+    """The stored searches by id, fetched at most `size` at a time. There is always at least one batch.
+
+    A search with an invalid pattern is logged and left out.
+    """
+    remaining = saved_searches
+    while True:
+        rows = remaining.orderBy("search_id").take(size + 1)
+        batch = {}
+        for row in rows[:size]:
+            search = _search_of(row)
+            if problem := _pattern_problem(saved_searches.sparkSession, search):
+                log.warning("Saved search %s is skipped: %s", row.search_id, problem)
+            else:
+                batch[row.search_id] = search
+        yield batch
+        if len(rows) <= size:
+            return
+        remaining = saved_searches.where(F.col("search_id") >= rows[size].search_id)
+
+
+def match_searches(films: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
     """Repeat each film for every search that it matches, adding the `search_id`. Works on streams."""
-    scans = []
-    for batch in _batches(searches, per_scan):
-        hits = F.array(*(F.when(search.condition(), search_id) for search_id, search in batch))
-        scans.append(films.withColumn("search_id", F.explode(F.array_compact(hits.cast("array<bigint>")))))
-    return reduce(DataFrame.unionByName, scans)
+    hits = F.array(*(F.when(search.condition(), search_id) for search_id, search in searches.items()))
+    return use_idle_cores(films).withColumn("search_id", F.explode(F.array_compact(hits.cast("array<bigint>"))))
 
 
 def run_searches(catalog: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
@@ -59,7 +70,7 @@ def run_searches(catalog: DataFrame, searches: Mapping[int, Search]) -> DataFram
             users[types[search.sort_by], search.ascending][search.sort_by].append(search_id)
 
     sort_values: list[Column] = []
-    order = []
+    order: list[Column] = []
     for index, ((_, ascending), columns) in enumerate(users.items()):
         choices = (F.when(F.col("search_id").isin(ids), F.col(quoted(name))) for name, ids in columns.items())
         sort_values.append(F.coalesce(*choices).alias(f"sort_{index}"))
@@ -91,11 +102,3 @@ def _pattern_problem(spark: SparkSession, search: Search) -> str | None:
         except IllegalArgumentException as error:
             return f"the {column} pattern {pattern!r} is invalid ({str(error).splitlines()[0]})"
     return None
-
-
-def _batches(searches: Mapping[int, Search], size: int) -> Iterator[list[tuple[int, Search]]]:
-    """At least one batch, so that having no searches still gives a table with the right columns."""
-    remaining = iter(searches.items())
-    yield list(islice(remaining, size))
-    while batch := list(islice(remaining, size)):
-        yield batch

@@ -24,8 +24,8 @@ class _Part(NamedTuple):
 class VersionedTable:
     """Each version is a Parquet folder with all rows (a snapshot) or only new and changed ones.
 
-    A folder counts once its empty marker file exists, so a write that stops midway is never seen. Writing
-    a version a second time, as a restarted stream does, leaves it in the table once. There must be one
+    A folder counts once it is marked as published, so a write that stops midway is never seen. Writing a
+    version a second time, as a restarted stream does, leaves it in the table once. There must be one
     writer at a time. Without `keys`, changes are simply further rows.
     """
 
@@ -85,7 +85,7 @@ class VersionedTable:
         written = self._spark.read.schema(rows.schema).parquet(path)
         if check:
             check(written)
-        Location(self._spark, f"{self._folder}/_published/{name}").make_empty_file()
+        self._written.append((version, OwnFolder(self._spark, f"{self._folder}/_published/{name}")))
         self._schema = rows.schema
         return written
 
@@ -119,7 +119,7 @@ class VersionedTable:
 
     def _remove_own_versions(self, before: int) -> None:
         """Free what this writer wrote before the previous snapshot, which readers may still be using."""
-        for version, folder in self._written:
+        for version, folder in reversed(self._written):
             if version < before:
                 folder.remove()
         self._written = [(version, folder) for version, folder in self._written if version >= before]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.location import Location
+from filmloom.location import Location, input_files
+from filmloom.operators.parallelism import use_idle_cores
 from filmloom.sources.tables import read_table, table_path
 
 
@@ -23,8 +24,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, inbox: str, bat
     order of time, into files in `inbox`. Those are used again if present, so a stopped replay can resume.
     """
     rows = read_table(spark, data_dir, table)
-    folder = table_path(data_dir, table) if len(rows.inputFiles()) >= batches else _deal(rows, inbox, batches)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    folder = table_path(data_dir, table) if len(input_files(rows)) >= batches else _deal(rows, inbox, batches)
+    files = len(input_files(spark.read.schema(rows.schema).parquet(folder)))
     return watch_folder(spark, folder, table, max(1, files // batches))
 
 
@@ -34,7 +35,8 @@ def _deal(rows: DataFrame, inbox: str, shares: int) -> str:
         if Location(spark, f"{inbox}/{name}/_complete").exists():
             return f"{inbox}/{name}"
     folder = f"{inbox}/{uuid.uuid4().hex}"
-    rows.withColumn("share", F.monotonically_increasing_id() % shares).write.partitionBy("share").parquet(folder)
+    dealt = use_idle_cores(rows).withColumn("share", F.monotonically_increasing_id() % shares)
+    dealt.write.partitionBy("share").parquet(folder)
     if not any(name.startswith("share=") for name in Location(spark, folder).names()):
         # One empty file makes one empty batch, which publishes the empty table.
         rows.write.parquet(f"{folder}/share=0")

@@ -38,6 +38,7 @@ STATEMENTS = {
     ingest.parse_detail_payloads: ingest_sql.DETAIL_PAYLOADS_SQL,
     ingest.payload_schema_drift: ingest_sql.SCHEMA_DRIFT_SQL,
     ingest.flatten_credits: ingest_sql.CREDIT_ROWS_SQL,
+    ingest.person_directory: ingest_sql.PERSON_DIRECTORY_SQL,
     ingest.refresh_catalog_credits: ingest_sql.REFRESHED_CREDITS_SQL,
     sources.load_raw_csv: sources_sql.LOADED_RAW_SQL,
     sources.load_catalog_csv: sources_sql.LOADED_CATALOG_SQL,
@@ -49,20 +50,25 @@ STATEMENTS = {
     cleaning.clean_audit: cleaning_sql.CLEAN_AUDIT_SQL,
     cleaning.reclean_saved_files: cleaning_sql.RECLEANED_FILES_SQL,
     cleaning.upsert_catalog: cleaning_sql.MERGED_CATALOG_SQL,
+    cleaning.upsert_impact: cleaning_sql.MERGE_IMPACT_SQL,
     cleaning.company_directory: cleaning_sql.COMPANY_DIRECTORY_SQL,
     quality.raw_column_profile: quality_sql.COLUMN_PROFILE_SQL,
     quality.validate_catalog: quality_sql.CATALOG_FINDINGS_SQL,
     quality.film_change_history: quality_sql.CHANGE_HISTORY_SQL,
+    quality.trending_films: quality_sql.TRENDING_FILMS_SQL,
     quality.duplicate_listings: quality_sql.DUPLICATE_LISTINGS_SQL,
+    quality.name_variants: quality_sql.NAME_VARIANTS_SQL,
     reports.summary_statistics: reports_sql.SUMMARY_STATISTICS_SQL,
     reports.name_index: reports_sql.NAME_INDEX_SQL,
     reports.film_profit_roi: reports_sql.PROFIT_AND_ROI_SQL,
     reports.best_worst_rankings: reports_sql.BEST_AND_WORST_SQL,
     reports.rank_films_by_column: reports_sql.LONGEST_FILMS_SQL,
+    reports.best_rated_per_decade: reports_sql.BEST_RATED_PER_DECADE_SQL,
     reports.franchise_vs_standalone: reports_sql.FRANCHISE_VS_STANDALONE_SQL,
     reports.franchise_metrics_long: reports_sql.FRANCHISE_METRICS_SQL,
     reports.top_franchises: reports_sql.TOP_FRANCHISES_SQL,
     reports.franchise_installments: reports_sql.INSTALLMENTS_SQL,
+    reports.sequel_continuity: reports_sql.SEQUEL_CONTINUITY_SQL,
     reports.top_directors: reports_sql.TOP_DIRECTORS_SQL,
     reports.director_track_record: reports_sql.DIRECTOR_TRACK_RECORD_SQL,
     reports.director_actor_partnerships: reports_sql.PARTNERSHIPS_SQL,
@@ -71,6 +77,7 @@ STATEMENTS = {
     reports.genre_year_leaders: reports_sql.GENRE_YEAR_LEADERS_SQL,
     reports.genre_yearly_growth: reports_sql.GENRE_YEARLY_GROWTH_SQL,
     reports.company_market_share: reports_sql.COMPANY_MARKET_SHARE_SQL,
+    reports.release_competition: reports_sql.RELEASE_COMPETITION_SQL,
     reports.market_rollup: reports_sql.MARKET_ROLLUP_SQL,
     reports.roi_by_genre: reports_sql.ROI_BY_GENRE_SQL,
     reports.roi_distribution_by_genre: reports_sql.ROI_BOX_PLOTS_SQL,

@@ -43,13 +43,12 @@ def test_results_come_in_order(catalog, search, ids):
     assert [(film.place, film.id) for film in search_films(catalog, search).collect()] == list(enumerate(ids, 1))
 
 
-def test_invalid_patterns_are_reported_and_many_searches_take_several_scans(spark, catalog):
+def test_invalid_patterns_are_reported_and_many_searches_take_several_scans(spark, catalog, caplog):
     patterns = {1: "action", 2: "(action", 3: "drama", 4: "*", 5: "fiction"}
     stored = table(spark, "saved_searches", [{"search_id": n, "genre_patterns": [p]} for n, p in patterns.items()])
-    searches, invalid = saved.load_searches(stored)
-    assert list(invalid) == [2, 4] and "'(action'" in invalid[2]
-    found = saved.match_searches(catalog, searches, per_scan=2)
-    assert values_of(found, "search_id", "id") == [(1, 1), (1, 3), (3, 2), (5, 1)]
+    found = saved.run_saved_searches(catalog, stored, per_scan=2)
+    assert values_of(found, "search_id", "place", "id") == [(1, 1, 3), (1, 2, 1), (3, 1, 2), (5, 1, 1)]
+    assert [record.args[0] for record in caplog.records] == [2, 4] and "'(action'" in caplog.text
 
 
 def test_the_full_cast_is_searched_for_plain_text(spark, catalog):
