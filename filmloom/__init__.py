@@ -4,7 +4,45 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+from filmloom.cleaning.jobs import clean_and_save
+from filmloom.cleaning.rules import clean
+from filmloom.ingest.extraction import extract
+from filmloom.plans.analysis import write_analysis, write_chart_tables
+from filmloom.plans.runs import full_run
+from filmloom.reports.franchises import franchise_vs_standalone, top_franchises
+from filmloom.reports.people import top_directors
+from filmloom.reports.rankings import best_and_worst, rank_films, with_returns
+from filmloom.reports.summary import summary_statistics
+from filmloom.search.criteria import Search, search_films
+from filmloom.session import session_builder
+from filmloom.sources.csv_tables import write_csv
+from filmloom.sources.saved_files import load_catalog, load_raw
+from filmloom.sources.tables import read_table
+from filmloom.workspace import materialize
+
+__all__ = [
+    "Search",
+    "best_and_worst",
+    "clean",
+    "clean_and_save",
+    "extract",
+    "franchise_vs_standalone",
+    "full_run",
+    "load_catalog",
+    "load_raw",
+    "materialize",
+    "rank_films",
+    "read_table",
+    "search_films",
+    "session_builder",
+    "summary_statistics",
+    "top_directors",
+    "top_franchises",
+    "with_returns",
+    "write_analysis",
+    "write_chart_tables",
+    "write_csv",
+]
 
 # The few helpers that run inside tasks travel with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,7 @@ from filmloom.cleaning.rules import MIN_FILLED
 from filmloom.ingest.extraction import extract
 from filmloom.ingest.live import HttpTransport, LiveService
 from filmloom.ingest.policy import RetryPolicy
-from filmloom.ingest.services import FilmService, RecordedService
+from filmloom.ingest.services import FilmService, RecordedService, ResumedService
 from filmloom.location import require_input
 from filmloom.plans import runs
 from filmloom.plans.analysis import ReportSettings, write_chart_tables
@@ -56,11 +56,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     source = (requests, _service(spark, options), options.output)
     policy = _gather(RetryPolicy, options)
     if options.stop_after == "extract":
-        return extract(*source, policy, options.waves)
+        return extract(*source, policy)
     if options.stop_after == "clean":
-        _, catalog = runs.fetch_and_clean(*source, policy, options.min_filled, options.waves)
+        _, catalog = runs.fetch_and_clean(*source, policy, options.min_filled)
         return catalog
-    return runs.full_run(*source, _gather(ReportSettings, options), policy, options.min_filled, options.waves)
+    return runs.full_run(*source, _gather(ReportSettings, options), policy, options.min_filled)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -137,10 +137,10 @@ def _add_fetch_options(run: argparse.ArgumentParser) -> None:
     answers = run.add_mutually_exclusive_group(required=True)
     answers.add_argument("--service-url", help="the base address of the film service")
     answers.add_argument("--recorded-calls", metavar="PARQUET", help="a call log to answer from instead")
+    run.add_argument("--resume-from", metavar="PARQUET", help="the call log of a stopped run that is to be finished")
     run.add_argument("--credential-variable", default="FILM_SERVICE_KEY", help="where executors find the service's key")
     run.add_argument("--calls-per-second", type=float, default=LiveService.calls_per_second)
     run.add_argument("--fetch-tasks", type=int, default=LiveService.tasks)
-    run.add_argument("--waves", type=int, default=1, help="parts in which answers are fetched and stored")
     run.add_argument("--stop-after", choices=["extract", "clean"])
     _add_fields(run, RetryPolicy)
 
@@ -157,9 +157,11 @@ def _gather[Settings](settings: type[Settings], options: argparse.Namespace) ->
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> FilmService:
     if options.recorded_calls:
-        return RecordedService(_read(spark, options.recorded_calls))
-    transport = HttpTransport(options.service_url, options.credential_variable)
-    return LiveService(transport, f"{options.output}/calls", options.calls_per_second, tasks=options.fetch_tasks)
+        service = RecordedService(_read(spark, options.recorded_calls))
+    else:
+        transport = HttpTransport(options.service_url, options.credential_variable)
+        service = LiveService(transport, f"{options.output}/calls", options.calls_per_second, tasks=options.fetch_tasks)
+    return ResumedService(_read(spark, options.resume_from), service) if options.resume_from else service
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

@@ -33,18 +33,14 @@ def raw_films(outcomes: DataFrame) -> DataFrame:
 
 
 def extract(
-    requests: DataFrame,
-    service: FilmService,
-    output_dir: str,
-    policy: RetryPolicy = DEFAULT_POLICY,
-    waves: int = 1,
+    requests: DataFrame, service: FilmService, output_dir: str, policy: RetryPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Fetch the requested films, save them as CSV in `<output_dir>/raw`, and return them.
 
     Ids that fail are counted and left out. The answers are kept in `<output_dir>/outcomes`, so running
     again after a stop asks only for what is still missing; see `fetch_outcomes`.
     """
-    outcomes = fetch_outcomes(requests, service, f"{output_dir}/outcomes", policy, waves)
+    outcomes = fetch_outcomes(requests, service, f"{output_dir}/outcomes", policy)
     films = materialize(raw_films(outcomes))
     path = write_csv(films, output_dir, "raw")
     log.info("Extracted films to %s: %s", path, audit_outcomes(outcomes).first().asDict())

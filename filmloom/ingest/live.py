@@ -1,6 +1,7 @@
 """Calling the real film service from the executors, within one request rate for the whole job."""
 
 import json
+import math
 import os
 import threading
 import time
@@ -82,7 +83,7 @@ class Pacer:
         with self._lock:
             turn = max(self._next_turn, time.monotonic())
             self._next_turn = turn + self._interval
-        time.sleep(max(0.0, turn - time.monotonic()))
+        _pause(turn - time.monotonic())
 
 
 @dataclass(frozen=True)
@@ -91,6 +92,8 @@ class LiveService:
 
     Each task gets an equal share of `calls_per_second`, retries included, and keeps up to
     `connections_per_task` calls open, so that slow answers and waits don't leave its share unused.
+    A stop loses about `seconds_per_wave` of fetching at most.
+
     Leave `spark.speculation` off: a second copy of a task would call the service too.
     """
 
@@ -100,10 +103,16 @@ class LiveService:
     timeout_seconds: float = 10
     tasks: int = 4
     connections_per_task: int = 8
+    seconds_per_wave: float = 300
+
+    @property
+    def requests_per_wave(self) -> int:
+        return math.ceil(self.calls_per_second * self.seconds_per_wave)
 
     def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
         layout = StructType.fromDDL(schemas.ddl(schemas.CALLS))
-        wanted = requests.select("request_id", "film_id").where(F.isnotnull("film_id"))
+        first_attempt = F.col("next_attempt") if "next_attempt" in requests.columns else F.lit(1)
+        wanted = requests.select("request_id", "film_id", first_attempt.alias("attempt")).where(F.isnotnull("film_id"))
         fetch = partial(self._fetch_all, endpoint, policy.waits, to_arrow_schema(layout))
         path = f"{self.log_folder}/{endpoint}-{uuid.uuid4().hex}"
         wanted.repartition(self.tasks, "request_id").mapInArrow(fetch, layout).write.parquet(path)
@@ -120,8 +129,8 @@ class LiveService:
 
     def _fetch_one(self, endpoint: str, waits: list[float], pacer: Pacer, request: dict) -> list[dict]:
         calls = []
-        for attempt, wait in enumerate(waits, start=1):
-            time.sleep(wait)
+        for attempt in range(request["attempt"], len(waits) + 1):
+            _pause(waits[attempt - 1])
             pacer.wait_for_turn()
             sent_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
             status, body = self.transport(ROUTES[endpoint].format(request["film_id"]), self.timeout_seconds)
@@ -132,6 +141,11 @@ class LiveService:
         return calls
 
 
+def _pause(seconds: float) -> None:
+    if seconds > 0:
+        time.sleep(seconds)
+
+
 def _is_json_object(body: str | None) -> bool:
     try:
         # `int` refuses NaN and Infinity, which are not JSON and which the stored log is not read with.

@@ -73,22 +73,17 @@ def recorded_outcomes(requests: DataFrame, calls: DataFrame, policy: RetryPolicy
 
 
 def fetch_outcomes(
-    requests: DataFrame,
-    service: FilmService,
-    folder: str,
-    policy: RetryPolicy = DEFAULT_POLICY,
-    waves: int = 1,
+    requests: DataFrame, service: FilmService, folder: str, policy: RetryPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Ask for all details, then for the credits of the films found, and store the outcomes in `folder`.
 
-    Outcomes already stored there are not asked for again, so a stopped run goes on where it was. Each
-    endpoint is worked off in `waves` parts that are stored one by one, which bounds what a stop can lose.
-    To fetch the same requests afresh, use a new folder.
+    Outcomes are stored wave by wave and those already there are not asked for again, so a stopped run
+    goes on where it was. To fetch the same requests afresh, use a new folder.
     """
     requests = requests.select("request_id", "film_id")
-    details = _fetch_endpoint(requests, DETAILS, service, folder, policy, waves)
+    details = _fetch_endpoint(requests, DETAILS, service, folder, policy)
     found = details.where(F.col("outcome") == FOUND).select("request_id", "film_id")
-    return details.unionByName(_fetch_endpoint(found, CREDITS, service, folder, policy, waves))
+    return details.unionByName(_fetch_endpoint(found, CREDITS, service, folder, policy))
 
 
 def audit_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -115,7 +110,7 @@ def whole_seconds(seconds_by_attempt: list[float], attempt: Column) -> Column:
 
 
 def _fetch_endpoint(
-    requests: DataFrame, endpoint: str, service: FilmService, folder: str, policy: RetryPolicy, waves: int
+    requests: DataFrame, endpoint: str, service: FilmService, folder: str, policy: RetryPolicy
 ) -> DataFrame:
     spark = requests.sparkSession
     path = f"{folder}/{endpoint}"
@@ -123,6 +118,7 @@ def _fetch_endpoint(
     unasked = requests
     if resuming:
         unasked = materialize(_match(requests, spark.read.schema(_STORED).parquet(path), "anti"))
+    waves = unasked.count() // service.requests_per_wave + 1 if service.requests_per_wave else 1
     for wave in range(waves):
         part = unasked.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
         outcomes = decide(part.withColumn("endpoint", F.lit(endpoint)), service.ask(part, endpoint, policy), policy)

@@ -6,15 +6,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.ingest.policy import RetryPolicy
+from filmloom.ingest.policy import RetryPolicy, verdict
 from filmloom.sources.tables import read_table
 
 
 class FilmService(Protocol):
+    @property
+    def requests_per_wave(self) -> int | None:
+        """About how many requests to make before storing their outcomes; None if asking again costs nothing."""
+
     def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
         """A call log (`schemas.CALLS`) that holds the attempts for these `(request_id, film_id)` rows.
 
-        Reading the result must not call the service again.
+        A `next_attempt` column, if there is one, tells where to begin. Reading the result must not call
+        the service again.
         """
 
 
@@ -23,11 +28,38 @@ class RecordedService:
     """Answers from the call log of an earlier run, which need no waiting. Use it to reprocess a run."""
 
     calls: DataFrame
+    requests_per_wave = None
 
     def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
         return self.calls.where(F.col("endpoint") == endpoint)
 
 
+@dataclass(frozen=True)
+class ResumedService:
+    """Finishes a run of which only the call log is left: `service` makes just the attempts still due."""
+
+    calls: DataFrame
+    service: FilmService
+
+    @property
+    def requests_per_wave(self) -> int | None:
+        return self.service.requests_per_wave
+
+    def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
+        logged = self.calls.where((F.col("endpoint") == endpoint) & policy.allows(F.col("attempt")))
+        logged = logged.join(requests.select("request_id"), "request_id", "semi")
+        progress = logged.groupBy("request_id").agg(
+            F.max("attempt").alias("highest"), F.count(verdict()).alias("settled")
+        )
+        due = (
+            requests.join(progress, "request_id", "left")
+            .fillna(0, ["highest", "settled"])
+            .where((F.col("settled") == 0) & (F.col("highest") < policy.max_attempts))
+            .selectExpr("request_id", "film_id", "highest + 1 AS next_attempt")
+        )
+        return logged.unionByName(self.service.ask(due, endpoint, policy))
+
+
 def recorded_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
     """A data folder's id list, and a service that answers from the folder's call log."""
     return read_table(spark, data_dir, "fetch_requests"), RecordedService(read_table(spark, data_dir, "api_responses"))

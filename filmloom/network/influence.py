@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from filmloom.functions.columns import explode_with_size
 from filmloom.functions.text import distinct_names
 from filmloom.operators.joins import Salting, look_up
-from filmloom.workspace import cached, materialize
+from filmloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_STEPS_BETWEEN_CHECKS = 4
+_STEPS_BETWEEN_CHECKS = 6
 
 
 def actor_influence(catalog: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -29,6 +29,7 @@ def actor_influence(catalog: DataFrame, damping: float = 0.85, tolerance: float
     actors = materialize(
         billed.groupBy("name")
         .agg(
+            F.count("*").alias("films"),
             F.sum("costars").alias("weight"),
             F.max("costars").alias("most_costars"),
             F.max_by("film", "costars").alias("largest_film"),
@@ -45,17 +46,18 @@ def actor_influence(catalog: DataFrame, damping: float = 0.85, tolerance: float
 
 def _page_rank(billings: DataFrame, actors: DataFrame, damping: float, tolerance: float) -> DataFrame:
     by_actor = Salting(billings, ["actor"])
-    partitioned = by_actor.partition(billings.select("film", "actor"), "film")
-    state = actors.selectExpr("actor", "weight", "1D AS current", "1D AS previous")
-    with cached(partitioned.sortWithinPartitions(*by_actor.join_keys)) as billings:
-        while True:
-            for _ in range(_STEPS_BETWEEN_CHECKS):
-                state = _step(by_actor.join(billings, state), damping)
-            state = materialize(state)
-            error = _error_bound(state, damping)
-            log.info("PageRank scores are within %.3g of their true values", error)
-            if error <= tolerance / (1 + tolerance):
-                return state.select("actor", "score")
+    spread = by_actor.spread(billings.select("film", "actor"), "film")
+    # Scores roughly follow the number of films, which makes that a good first guess.
+    guess = 1 - damping + damping * F.col("films") / (actors.agg(F.avg("films")).first()[0] or 1)
+    state = actors.select("actor", "weight", guess.alias("current"), guess.alias("previous"))
+    while True:
+        for _ in range(_STEPS_BETWEEN_CHECKS):
+            state = _step(by_actor.join(spread, state), damping)
+        state = materialize(state)
+        error = _error_bound(state, damping)
+        log.info("PageRank scores are within %.3g of their true values", error)
+        if error <= tolerance / (1 + tolerance):
+            return state.select("actor", "score")
 
 
 def _step(billed_state: DataFrame, damping: float) -> DataFrame:

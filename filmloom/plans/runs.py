@@ -23,13 +23,12 @@ def fetch_and_clean(
     output_dir: str,
     policy: RetryPolicy = DEFAULT_POLICY,
     min_filled: int = MIN_FILLED,
-    waves: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Go from film ids to the catalogue. The raw and the clean table are both saved, and returned.
 
     Cleaning gets the fetched values and not the saved CSV, so a title such as `NA` survives.
     """
-    raw = extract(requests, service, output_dir, policy, waves)
+    raw = extract(requests, service, output_dir, policy)
     return raw, clean_and_save(raw, output_dir, min_filled, order=["request_id"])
 
 
@@ -40,10 +39,9 @@ def full_run(
     settings: ReportSettings = DEFAULT_SETTINGS,
     policy: RetryPolicy = DEFAULT_POLICY,
     min_filled: int = MIN_FILLED,
-    waves: int = 1,
 ) -> DataFrame:
     """Extract, clean and analyse; list the 14 outputs with the rows found on reading each one back."""
-    raw, catalog = fetch_and_clean(requests, service, output_dir, policy, min_filled, waves)
+    raw, catalog = fetch_and_clean(requests, service, output_dir, policy, min_filled)
     listing = write_analysis(catalog, output_dir, settings).selectExpr("name AS output_name", "row_count", "path")
     for name, table in (("clean", catalog), ("raw", raw)):
         path = f"{output_dir}/{name}"

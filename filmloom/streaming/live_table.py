@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and storing each batch exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from filmloom.session import is_local
 from filmloom.sources.versioned import VersionedTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STARTING = threading.Lock()
 
 
 class LiveTable(ABC):
@@ -75,11 +77,12 @@ class LiveTable(ABC):
 @contextmanager
 def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open, just for as long as a stream needs to copy them."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in open_keys:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)

@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from filmloom.operators import joins
 from filmloom.session import session_builder
-from tests.support import settings
+from tests.support import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -31,14 +30,6 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Treat a few rows the way a cluster treats many: several slices, no automatic broadcasts, salted keys."""
-    monkeypatch.setattr(joins, "HOT_IN_LOOKUP", 8)
-    monkeypatch.setattr(joins, "HOT_IN_PAIRING", 2)
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with settings(spark, large):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with treated_as_large(spark):
         yield

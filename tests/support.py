@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmloom import schemas
+from filmloom.operators import joins
 
 
 @contextmanager
@@ -27,6 +29,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Treat a few rows the way a cluster treats many: several slices, no automatic broadcasts, salted keys."""
+    large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with settings(spark, large), mock.patch.multiple(joins, HOT_IN_LOOKUP=8, HOT_IN_PAIRING=2):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows in the layout of a stored table; columns that a row doesn't name are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schemas.ddl(schemas.TABLES[name]))))

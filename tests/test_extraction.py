@@ -15,6 +15,7 @@ from filmloom.ingest.extraction import extract
 from filmloom.ingest.live import HttpTransport, LiveService
 from filmloom.ingest.outcomes import fetch_outcomes, recorded_outcomes
 from filmloom.ingest.policy import RetryPolicy
+from filmloom.ingest.services import ResumedService
 from filmloom.sources.tables import requests_for
 from tests.support import catalog_of, table, values_of
 
@@ -25,6 +26,7 @@ MADE_UP_KEY = "not a/real key"
 class CountingService:
     """Knows every film but number 2, notes what it is asked, and can break down at some point."""
 
+    requests_per_wave = 5
     breaks_after: int | None = None
     asked: list[list[tuple[str, int]]] = field(default_factory=list)
 
@@ -46,9 +48,9 @@ def test_a_restart_asks_only_for_what_is_missing(spark, tmp_path, caplog):
     requests = requests_for(spark, range(1, 9))
     first, second = CountingService(breaks_after=3), CountingService()
     with pytest.raises(ConnectionError):
-        extract(requests, first, str(tmp_path), waves=2)
+        extract(requests, first, str(tmp_path))
     with caplog.at_level(logging.INFO, "filmloom"):
-        films = extract(requests, second, str(tmp_path), waves=2)
+        films = extract(requests, second, str(tmp_path))
 
     found = [1, 3, 4, 5, 6, 7, 8]
     once_each = [("credits", film) for film in found] + [("details", film) for film in range(1, 9)]
@@ -117,6 +119,19 @@ def test_the_live_service_retries_with_growing_waits(spark, tmp_path):
     assert all(waited >= wanted for waited, wanted in zip(waits, [0.1, 0.2, 0.4], strict=True))
 
 
+def test_a_resumed_run_makes_only_the_attempts_still_due(spark, tmp_path):
+    made = [(1, "details", 1, 200), (1, "credits", 1, 200), (2, "details", 1, 200), (3, "details", 2, 503)]
+    made += [(4, "details", 4, 503), (5, "details", 1, 404)]
+    log = [dict(zip(("request_id", "endpoint", "attempt", "status_code"), call), body="{}") for call in made]
+    live = LiveService(lambda route, timeout: (200, "{}"), str(tmp_path / "calls"), calls_per_second=1000)
+    service = ResumedService(table(spark, "api_responses", log), live)
+
+    films = extract(requests_for(spark, range(6)), service, str(tmp_path), RetryPolicy(first_wait_seconds=0))
+    assert values_of(films, "request_id") == [(1,), (2,), (3,), (6,)]
+    due = [(2, "credits", 1), (3, "credits", 1), (3, "details", 3), (6, "credits", 1), (6, "details", 1)]
+    assert values_of(read_calls(spark, tmp_path / "calls"), "request_id", "endpoint", "attempt") == due
+
+
 def test_all_tasks_together_keep_to_the_rate(spark, tmp_path):
     service = LiveService(lambda route, timeout: (200, "{}"), str(tmp_path), calls_per_second=40, tasks=4)
     calls = service.ask(requests_for(spark, range(120)), "details", RetryPolicy())

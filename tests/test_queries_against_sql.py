@@ -1,5 +1,6 @@
 """Every query whose result can be stated exactly is compared with its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,7 +24,7 @@ from filmloom.sources import sql as sources_sql
 from filmloom.streaming import queries as streaming
 from filmloom.streaming import sql as streaming_sql
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, settings, write_data_dir
+from tests.support import assert_matches_sql, settings, treated_as_large, write_data_dir
 
 STATEMENTS = {
     plans.fetch_and_clean: plans_sql.FETCHED_CATALOG_SQL,
@@ -114,36 +115,33 @@ ROUNDED = (
     reports.top_directors,
 )
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> Path:
-    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> Path:
-    return write_data_dir(tmp_path_factory.mktemp("empty"))
-
 
 def check(spark, query, data_dir: Path) -> None:
     slack = 0.0101 if query in ROUNDED else 1e-9
     assert_matches_sql(query(spark, str(data_dir)), STATEMENTS[query], data_dir, slack)
 
 
-@each_query
-def test_on_sample_tables(spark, data_root, query):
-    check(spark, query, data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request, spark, data_root, tmp_path_factory):
+    if request.param == "sample":
+        yield data_root / "sf0.01"
+    elif request.param == "empty":
+        yield write_data_dir(tmp_path_factory.mktemp("empty"))
+    else:
+        # The tables span a night on which the clocks of this zone jump.
+        with treated_as_large(spark), settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+            yield write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@each_query
-def test_on_awkward_tables_split_like_large_ones(spark, awkward_dir, as_if_large, query):
-    # The tables span a night on which the clocks of this zone jump.
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, query, awkward_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir):
+    """Start the checks of all selected queries, a few at a time: on small tables each one mostly waits."""
+    selected = (item.callspec.params["query"] for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(check, spark, query, data_dir) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(checks, query):
+    checks[query].result()
