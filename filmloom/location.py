@@ -67,3 +67,15 @@ def input_files(table: DataFrame) -> Sequence[str]:
 def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
     """The size of some `input_files`."""
     return sum(Location(spark, unquote(uri)).size() for uri in uris)
+
+
+def replaceable_output(spark: SparkSession, folder: str, name: str, parts: tuple[str, ...] = ("part-",)) -> str:
+    """The path `<folder>/<name>` for an output, after making sure that it holds nothing but an earlier one.
+
+    `parts` says how the names of such an output's files begin; hidden files and markers don't count.
+    """
+    path = f"{folder}/{name}"
+    foreign = [entry for entry in Location(spark, path).names() if not entry.startswith((*parts, "_", "."))]
+    if foreign:
+        raise FileExistsError(f"Won't replace {path}: it holds {foreign[0]}, which no job wrote there")
+    return path

@@ -19,7 +19,7 @@ def train_revenue_forecast(catalog: DataFrame, first_test_year: int = FIRST_TEST
     films = catalog.where(F.isnotnull("release_date") & (F.col("budget_musd") >= MIN_REAL_BUDGET_MUSD))
     label = F.ln("revenue_musd") - F.ln("budget_musd")
     examples = _split_by_year(_before_release(films), label, first_test_year)
-    model = linear.fit(examples, "gaussian")
+    model = linear.fit(examples, linear.for_numbers)
     estimates = _revenue(model, examples).select("id", "data_role", "revenue_musd", "predicted_revenue_musd")
     return Trained(model, estimates, _log_error(estimates, "predicted_revenue_musd", "revenue_musd"))
 
@@ -34,7 +34,7 @@ def train_break_even(catalog: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
     films = catalog.where("release_date IS NOT NULL AND budget_musd > 0")
     broke_even = F.expr("revenue_musd >= budget_musd")
     examples = _split_by_year(_before_release(films), broke_even.cast("double"), first_test_year)
-    model = linear.fit(examples, "binomial")
+    model = linear.fit(examples, linear.for_yes_or_no)
     estimates = _chance(model, examples).select("id", "data_role", broke_even.alias("broke_even"), "probability")
 
     tests = estimates.where("data_role = 'test'").selectExpr("double(broke_even) AS label", "probability")
@@ -60,7 +60,7 @@ def train_budget_estimate(catalog: DataFrame) -> Trained:
     inputs = {"data_role": role, "label": F.ln(budget), "tags": features.tags(), "figures": figures}
     examples = materialize(catalog.withColumns(inputs).select("id", "budget_musd", *inputs))
 
-    model = linear.fit(examples, "gaussian")
+    model = linear.fit(examples, linear.for_numbers)
     estimates = linear.with_effect(model, examples).selectExpr(
         "id",
         "data_role",

@@ -5,6 +5,18 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.text import distinct_names
 
+# The rough size of each figure for an ordinary film. A film without the figure starts out as ordinary.
+TYPICAL = {
+    "budget_musd": 10,
+    "revenue_musd": 20,
+    "runtime": 100,
+    "cast_size": 10,
+    "crew_size": 5,
+    "vote_count": 50,
+    "popularity": 5,
+    "vote_average": 6,
+}
+
 
 def tags() -> Column:
     """A film's genres, companies and language as one list, each name marked with where it came from."""
@@ -17,10 +29,10 @@ def tags() -> Column:
 
 def production_figures() -> list[Column]:
     """What is known before release, apart from the budget."""
-    decades_since_2000 = F.expr("coalesce(greatest(least((year(release_date) - 2000) / 10, 10), -10), 0)")
+    decades_since_2000 = F.expr("greatest(least((coalesce(year(release_date), 2000) - 2000) / 10, 10), -10)")
     return [
         F.isnotnull("belongs_to_collection").cast("double"),
-        F.when(F.isnotnull("release_date"), decades_since_2000).otherwise(0.0),
+        decades_since_2000,
         *(figure for name in ("runtime", "cast_size", "crew_size") for figure in log_and_flag(name)),
     ]
 
@@ -31,5 +43,5 @@ def reception_figures() -> list[Column]:
 
 
 def log_and_flag(name: str) -> list[Column]:
-    """The logarithm of a positive figure, and a flag that lets a model learn what to assume without one."""
-    return [F.expr(f"coalesce(ln({name}), 0)"), F.expr(f"if({name} > 0, 0D, 1D)")]
+    """How far a positive figure is from typical, in logarithms, and a flag for films that have no such figure."""
+    return [F.expr(f"coalesce(ln({name} / {TYPICAL[name]}), 0)"), F.expr(f"if({name} > 0, 0D, 1D)")]

@@ -1,11 +1,13 @@
-"""The regularised linear model that all money estimates share."""
+"""The regularised linear models that all money estimates share."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,27 @@ from filmloom.workspace import cached
 
 log = logging.getLogger(__name__)
 
-# The model has a weight for each of the commonest tags, and so a fixed size. Rarer tags are too rare to
-# learn from and count as average.
+# A model has a weight for each of the commonest tags, and so a fixed size. Other tags count as average.
 VOCABULARY = 500
 
-# Every weight is pulled towards 0 as if this many further films had shown no effect.
-_PRIOR_FILMS = {"gaussian": 10.0, "binomial": 4.0}
 
+def for_numbers(films: int) -> Estimator:
+    """Ridge regression. Every weight is pulled towards 0 as if ten further films had shown no effect.
 
-def fit(examples: DataFrame, family: str) -> PipelineModel:
+    Features are not standardised, since that would all but free the rarest tags from the pull.
+    """
+    return LinearRegression(regParam=10 / films, standardization=False, solver="normal", predictionCol="effect")
+
+
+def for_yes_or_no(films: int) -> Estimator:
+    """Logistic regression, with a like pull on the weights."""
+    return LogisticRegression(regParam=4 / films, standardization=False, tol=1e-3, probabilityCol="")
+
+
+def fit(examples: DataFrame, estimator_for: Callable[[int], Estimator]) -> PipelineModel:
     """Learn `label` from the `tags` and `figures` of the rows whose `data_role` is `train`.
 
-    `family` is `gaussian` for a number or `binomial` for a yes or no. Without any such rows the model
-    gives every film an `effect` of 0.
+    Without any such rows the model gives every film an `effect` of 0.
     """
     train = _with_vector(examples.where("data_role = 'train'")).select("tags", "figures", "label")
     films = train.count()
@@ -34,17 +44,15 @@ def fit(examples: DataFrame, family: str) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS effect FROM __THIS__")])
     counter = CountVectorizer(inputCol="tags", outputCol="tag_counts", vocabSize=VOCABULARY).fit(train)
     assembler = VectorAssembler(inputCols=["figures", "tag_counts"], outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family=family, regParam=_PRIOR_FILMS[family] / films, tol=0.01, linkPredictionCol="effect"
-    )
     with cached(assembler.transform(counter.transform(train)).select("features", "label")) as assembled:
-        return PipelineModel([counter, assembler, regression.fit(assembled)])
+        return PipelineModel([counter, assembler, estimator_for(films).fit(assembled)])
 
 
 def with_effect(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the model's `effect`, a logarithm or log-odds, held to a range whose exponential is finite."""
     scored = model.transform(_with_vector(examples))
-    return scored.withColumn("effect", F.expr("greatest(least(effect, 30), -30)"))
+    effect = F.col("effect") if "effect" in scored.columns else vector_to_array(F.col("rawPrediction"))[1]
+    return scored.withColumn("effect", F.greatest(F.least(effect, F.lit(30.0)), F.lit(-30.0)))
 
 
 def _with_vector(examples: DataFrame) -> DataFrame:

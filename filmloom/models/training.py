@@ -7,6 +7,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.location import replaceable_output
+
 log = logging.getLogger(__name__)
 
 
@@ -24,7 +26,8 @@ class Trained(NamedTuple):
 
     def save(self, folder: str, name: str) -> "Trained":
         """Store the model as `<folder>/<name>`, for `PipelineModel.load`; an earlier one is replaced."""
-        self.model.write().overwrite().save(f"{folder}/{name}")
+        path = replaceable_output(self.estimates.sparkSession, folder, name, parts=("metadata", "stages"))
+        self.model.write().overwrite().save(path)
         return self
 
 

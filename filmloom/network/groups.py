@@ -12,8 +12,8 @@ from filmloom.workspace import materialize
 def collaboration_groups(credits: DataFrame) -> DataFrame:
     """Every person's group of people linked by chains of shared films, named by its lowest person id."""
     # Linking everyone in a film to one of them connects the same people as linking all pairs.
-    stars = teams(credits, CAST, CREW).selectExpr("array_min(people) AS source", "explode(people) AS target")
-    edges = materialize(stars)
+    anchored = teams(credits, CAST, CREW).withColumn("source", F.array_min("people"))
+    edges = materialize(anchored.select("source", F.explode("people").alias("target")))
     # Exactly one edge of each film is a loop, so counting loops counts each film once.
     films = edges.where("source = target").groupBy(F.col("source").alias("node")).count()
     people = materialize(connected_components(edges).join(films, "node", "left"))

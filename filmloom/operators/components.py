@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         shared = nodes.where("size(hubs) > 1")
         if shared.isEmpty():
             break
-        links = shared.select(_leading_hub().alias("source"), F.explode("hubs.hub").alias("target"))
+        links = shared.withColumn("source", _leading_hub()).select("source", F.explode("hubs.hub").alias("target"))
         edges = links.where("source != target").distinct()
 
     labels = passes.pop().select("node", _leading_hub().alias("component"))

@@ -7,6 +7,7 @@ from filmloom.operators.joins import look_up, pair_up
 from filmloom.workspace import materialize
 
 _BLOCK = ["director", "window"]
+_MOST_PIECES = 64
 
 
 def duplicate_listings(catalog: DataFrame, max_days_apart: int = 31) -> DataFrame:
@@ -56,14 +57,9 @@ def _entries_with_neighbours(catalog: DataFrame, max_days_apart: int) -> DataFra
 
 
 def _title_links(entries: DataFrame) -> DataFrame:
-    """The plain titles of a block that are one edit apart, and those that several films share.
-
-    Two titles within one edit become equal when at most one character is left out of each.
-    """
+    """The plain titles of a block that are one edit apart, and those that several films share."""
     titles = entries.groupBy(*_BLOCK, "plain").count()
-    keyed = titles.withColumn("left_out", F.expr("explode(sequence(1, length(plain) + 1))")).selectExpr(
-        "xxhash64(director, window, overlay(plain PLACING '' FROM left_out FOR 1)) AS key", *_BLOCK, "plain"
-    )
+    keyed = _with_keys(titles)
     # Most keys occur once, and finding the others takes a shuffle of the bare keys only.
     repeated = materialize(keyed.groupBy("key").count().where("count > 1").drop("count"))
     candidates = keyed.join(repeated, "key", "semi").repartition("key").distinct()
@@ -74,3 +70,20 @@ def _title_links(entries: DataFrame) -> DataFrame:
         .distinct()
     )
     return near.union(titles.where("count > 1").selectExpr(*_BLOCK, "plain", "plain", "0"))
+
+
+def _with_keys(titles: DataFrame) -> DataFrame:
+    """Key each title by what is left when a piece is cut out of it, for every piece.
+
+    Two titles within one edit are equal once the edited piece is gone. A piece is one character, or in a
+    long title a few, so that there are never many keys. To meet a long title that is one character
+    shorter, a title is also cut where that one would be, and one character wider.
+    """
+    own, shorter = (F.expr(f"int(greatest(ceil((length(plain) - {less}) / {_MOST_PIECES}), 1))") for less in (0, 1))
+    wider = F.when(shorter > 1, shorter + 1).otherwise(1)
+    cuts = F.array_distinct(F.array(F.struct(own, own), F.struct(shorter, wider)))
+    return (
+        titles.select("*", F.inline(cuts).alias("stride", "width"))
+        .withColumn("start", F.expr("explode(sequence(1, length(plain) + 1, stride))"))
+        .selectExpr("xxhash64(director, window, overlay(plain, '', start, width)) AS key", *_BLOCK, "plain")
+    )

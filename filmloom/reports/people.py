@@ -74,18 +74,22 @@ def actor_scorecard(catalog: DataFrame, credits: DataFrame) -> DataFrame:
 
     An actor listed twice in a film counts once, by the first entry.
     """
-    casts = latest_credits(credits, F.col("cast_members.id").alias("ids"), F.col("cast_members.name").alias("names"))
-    films = catalog.join(casts, F.col("id") == F.col("film_id"))
-    roles = films.withColumn("person_id", F.explode(F.array_distinct(F.array_compact("ids")))).withColumn(
-        "billing", F.expr("int(array_position(ids, person_id))")
-    )
-    best = F.min(
-        F.expr("struct(revenue_musd IS NULL, -revenue_musd, id, element_at(names, billing) AS name)")
+    entries = F.arrays_zip(F.col("cast_members.id").alias("person_id"), F.col("cast_members.name").alias("name"))
+    casts = latest_credits(credits, entries.alias("entries")).withColumnRenamed("film_id", "id")
+    # The rows are partitioned by film already, so finding first entries takes no further shuffle.
+    entry_no = F.row_number().over(Window.partitionBy("id", "person_id").orderBy("index"))
+    roles = (
+        casts.join(catalog.select("id", "revenue_musd", "vote_average", "release_date"), "id")
+        .select("*", F.posexplode("entries").alias("index", "entry"))
+        .select("id", "revenue_musd", "vote_average", "release_date", "index", "entry.*")
+        .withColumn("entry_no", entry_no)
+        .where("person_id IS NOT NULL AND entry_no = 1")
     )
+    best = F.min(F.expr("struct(revenue_musd IS NULL, -revenue_musd, id, name)"))
     return roles.groupBy("person_id").agg(
         best["name"].alias("name"),
         F.count("*").alias("movie_count"),
-        F.count_if(F.col("billing") <= TOP_BILLED).alias("top_billed_count"),
+        F.count_if(F.col("index") < TOP_BILLED).alias("top_billed_count"),
         total("revenue_musd").alias("total_revenue_musd"),
         F.avg("vote_average").alias("mean_rating"),
         F.min("release_date").alias("first_release"),

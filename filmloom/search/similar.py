@@ -44,20 +44,21 @@ def similar_by_people(catalog: DataFrame, min_similarity: float = 0.5, min_peopl
 
 
 def _entries(catalog: DataFrame, min_people: int) -> DataFrame:
-    """One row per `film` and `person` of it who is in other films too.
+    """One row per `film` and `person` of it who is in other films too. People are given as numbers.
 
     The film lists those people from rarest to busiest; `from_here` counts this one and the ones after.
     """
     people = F.array_union(distinct_names("cast_names"), distinct_names("director"))
     members = materialize(
-        catalog.select("id", F.col("belongs_to_collection").alias("franchise"), explode_with_size(people, "person"))
+        catalog.select("id", F.col("belongs_to_collection").alias("franchise"), explode_with_size(people, "name"))
     ).where(F.col("size") >= min_people)
-    recurring = members.groupBy("person").agg(F.count("*").alias("films")).where("films > 1")
+    recurring = members.groupBy("name").agg(F.count("*").alias("films")).where("films > 1")
+    numbered = materialize(recurring.withColumn("person", F.monotonically_increasing_id()))
 
     rarest_first = Window.partitionBy("id").orderBy("films", "person")
     whole_film = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        look_up(members, recurring, ["person"], spread_by="id")
+        look_up(members, numbered, ["name"], spread_by="id")
         .withColumns({"people": F.collect_list("person").over(whole_film), "rank": F.row_number().over(rarest_first)})
         .selectExpr("person", "size(people) - rank + 1 AS from_here", "struct(id, franchise, size, people) AS film")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from filmloom.functions.columns import quoted
-from filmloom.location import require_input
+from filmloom.location import replaceable_output, require_input
 
 # Spark's defaults escape quotes with a backslash and trim values, which other tools don't expect.
 DIALECT = {
@@ -28,7 +28,7 @@ def write_csv(table: DataFrame, folder: str, name: str) -> str:
 
     An earlier table of that name is replaced. Nothing else in the folder is touched.
     """
-    path = f"{folder}/{name}"
+    path = replaceable_output(table.sparkSession, folder, name)
     nested_to_json(table).write.options(**DIALECT).csv(path, mode="overwrite", header=True)
     return path
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.columns import quoted
+from filmloom.location import replaceable_output
 from filmloom.operators.ordering import number_rows
 from filmloom.sources.csv_records import fields, read_records
 from filmloom.sources.csv_tables import DIALECT, nested_to_json
@@ -38,7 +39,7 @@ def write_report(spark: SparkSession, sections: Mapping[str, object], folder: st
     layout = pa.schema({"section_no": pa.int32(), "line_no": pa.int64(), "line": pa.string()})
     openings = spark.createDataFrame(pa.Table.from_pylist(fixed_lines, layout))
     lines = checkpoint(reduce(DataFrame.unionByName, table_lines, openings))
-    path = f"{folder}/{name}"
+    path = replaceable_output(spark, folder, name)
     lines.orderBy("section_no", "line_no").select("line").write.mode("overwrite").text(path)
     return path
 

@@ -64,7 +64,7 @@ def cell_columns(names: Iterable[str]) -> list[Column]:
 
 def column_names(cells: DataFrame) -> list[str]:
     """The names found in the header of any file with records, sorted."""
-    names = cells.select("header").distinct().select(F.explode("header").alias("name")).distinct()
+    names = cells.select("header").distinct().select(F.explode_outer("header").alias("name")).distinct()
     found = [row.name for row in names.orderBy("name").take(_MOST_COLUMNS + 1)]
     if len(found) > _MOST_COLUMNS:
         raise ValueError(f"The files name more than {_MOST_COLUMNS} columns; do they lack headers?")

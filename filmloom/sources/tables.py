@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.functions.columns import quoted
+from filmloom.location import replaceable_output
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,7 +39,7 @@ def requests_for(spark: SparkSession, film_ids: Sequence[int]) -> DataFrame:
 
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `<folder>/<name>.parquet`, replacing an earlier table of that name; return it as written."""
-    path = table_path(folder, name)
+    path = replaceable_output(table.sparkSession, folder, f"{name}.parquet")
     table.write.parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 

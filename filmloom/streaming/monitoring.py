@@ -11,7 +11,6 @@ from filmloom.ingest.policy import FOUND, NOT_FOUND, verdict
 from filmloom.operators.joins import look_up
 from filmloom.sources.versioned import VersionedTable
 from filmloom.streaming.live_table import LiveTable
-from filmloom.workspace import cached
 
 
 class FetchHealth(LiveTable):
@@ -51,6 +50,7 @@ class FailureBursts(LiveTable):
         super().__init__(spark, folder)
         self.max_gap = max_gap
         self.failures = VersionedTable(spark, f"{folder}/failures")
+        self.merged = VersionedTable(spark, f"{folder}/merged")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         failed = stream.where("status_code IS NULL OR status_code NOT IN (200, 404)")
@@ -70,8 +70,8 @@ class FailureBursts(LiveTable):
         )
         if self.table.latest_version(before=version) is not None:
             spans = spans.unionByName(self.table.read(before=version))
-        with cached(self._merge(spans)) as bursts:
-            self.table.replace(self._with_requests_hit(bursts, self.failures.read(before=version + 1)), version)
+        bursts = self.merged.replace(self._merge(spans), version)
+        self.table.replace(self._with_requests_hit(bursts, self.failures.read(before=version + 1)), version)
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """Join up spans that overlap or nearly touch. Only an untouched burst keeps its `requests_hit`."""

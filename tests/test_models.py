@@ -13,9 +13,9 @@ from tests.awkward_tables import awkward_tables
 from tests.support import catalog_of, table, values_of
 
 
-@pytest.fixture(scope="module")
-def catalog(spark, data_root):
-    return read_catalog(spark, str(data_root / "sf0.1"))
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def catalog(request, spark, data_root):
+    return read_catalog(spark, str(data_root / request.param))
 
 
 def by_role(estimates, catalog, *columns):
@@ -47,7 +47,9 @@ def test_break_even_chances_rank_well_and_are_calibrated(catalog, tmp_path):
     train, test = by_role(trained.estimates, catalog)
     outcome, chance = test.broke_even.to_numpy(bool), test.probability.to_numpy()
     roc_area = np.mean(chance[outcome][:, None] > chance[~outcome])
-    assert roc_area >= 0.64 and trained.quality["roc_area"] == pytest.approx(roc_area, abs=0.01)
+    # Over a hundred test films the area is uncertain by about 0.05, too much to hold it to a close bar.
+    assert roc_area >= (0.64 if len(test) >= 500 else 0.55)
+    assert trained.quality["roc_area"] == pytest.approx(roc_area, abs=0.01)
     assert np.mean((chance - outcome) ** 2) < np.mean((train.broke_even.mean() - outcome) ** 2)
 
     unreleased = catalog.drop("revenue_musd", "vote_count", "vote_average", "popularity")

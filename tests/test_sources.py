@@ -39,6 +39,15 @@ def test_other_tools_read_written_csv_and_a_second_write_replaces_the_first(spar
     assert neighbour.read_text() == "keep me"
 
 
+def test_a_folder_with_other_files_in_it_is_not_replaced(spark, tmp_path):
+    precious = tmp_path / "raw" / "films.csv"
+    precious.parent.mkdir()
+    precious.write_text("id\n1\n")
+    with pytest.raises(FileExistsError, match="films.csv"):
+        write_csv(spark.range(1), str(tmp_path), "raw")
+    assert precious.exists()
+
+
 def test_landed_files_are_unchanged(spark, tmp_path):
     texts = {-1: "", 2: "id\r\n1", 30: 'title\n"é\r\n"\n'}
     archive = table(spark, "raw_csv_files", [{"file_id": n, "file_text": text} for n, text in texts.items()])

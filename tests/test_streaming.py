@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from filmloom.sources.tables import write_table
 from filmloom.streaming import queries, sql
-from filmloom.streaming.feeds import watch_folder
+from filmloom.streaming.feeds import replay_table, watch_folder
 from filmloom.streaming.films import CleanCatalog, ExtractedFilms, LatestFigures, SearchAlerts
 from filmloom.streaming.monitoring import FailureBursts, FetchHealth
 from filmloom.streaming.reports import DailyMostPopular, YearlyBoxOffice
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, values_of, write_data_dir
+from tests.support import arrow_table, assert_matches_sql, table, values_of, write_data_dir
 
 NOON = datetime(2025, 3, 1, 12)
 
@@ -26,9 +27,9 @@ def feed(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def land(job, table, rows, **options):
-        pq.write_table(arrow_table(table, rows), inbox / f"{next(numbers)}.parquet")
-        return job(spark, str(tmp_path / "live"), **options).catch_up(watch_folder(spark, str(inbox), table))
+    def land(job, name, rows, **options):
+        pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
+        return job(spark, str(tmp_path / "live"), **options).catch_up(watch_folder(spark, str(inbox), name))
 
     return land
 
@@ -81,6 +82,18 @@ def test_a_late_failure_joins_two_bursts(feed):
     assert after((2, 60)) == [(1, 1), (4, 2)]
 
 
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_table_of_one_file_or_many_is_replayed_whole_in_several_batches(spark, tmp_path, files):
+    rows = table(spark, "raw_films", [raw_row(n) for n in range(50)])
+    write_table(rows.repartition(files), str(tmp_path), "raw_films")
+    batches = []
+    stream = replay_table(spark, str(tmp_path), "raw_films", str(tmp_path / "inbox"))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(values_of(batch)))
+    writer.option("checkpointLocation", str(tmp_path / "offsets")).trigger(availableNow=True).start().awaitTermination()
+    assert len(batches) >= 3 and sorted(row for batch in batches for row in batch) == values_of(rows)
+    assert (tmp_path / "inbox").exists() == (files == 1)
+
+
 @pytest.mark.parametrize(
     ("job", "query", "statement"),
     [
