@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from filmloom import schemas
 from filmloom.ingest.policy import CREDITS, DETAILS, RetryPolicy
 
+# Where the service offers each document, below its base address.
 ROUTES = {DETAILS: "/movie/{}", CREDITS: "/movie/{}/credits"}
 
 # Takes a route and a timeout in seconds; gives the status and body, or two Nones if no answer came.

@@ -102,10 +102,12 @@ def audit_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def has_outcome(endpoint: str, outcome: str) -> Column:
+    """Whether an outcome row is of this endpoint and ended this way."""
     return (F.col("endpoint") == endpoint) & (F.col("outcome") == outcome)
 
 
 def whole_seconds(seconds_by_attempt: list[float], attempt: Column) -> Column:
+    """The list's entry for an attempt, which counts from 1, rounded to seconds."""
     return F.try_element_at(F.lit([round(seconds) for seconds in seconds_by_attempt]), attempt)
 
 
@@ -118,15 +120,22 @@ def _fetch_endpoint(
     unasked = requests
     if resuming:
         unasked = materialize(_match(requests, spark.read.schema(_STORED).parquet(path), "anti"))
-    waves = unasked.count() // service.requests_per_wave + 1 if service.requests_per_wave else 1
-    for wave in range(waves):
-        part = unasked.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
-        outcomes = decide(part.withColumn("endpoint", F.lit(endpoint)), service.ask(part, endpoint, policy), policy)
+    for wave in _waves(unasked, service.requests_per_wave):
+        outcomes = decide(wave.withColumn("endpoint", F.lit(endpoint)), service.ask(wave, endpoint, policy), policy)
         outcomes.drop("last_recorded").write.parquet(path, mode="append")
     stored = spark.read.schema(_STORED).parquet(path)
     return _match(stored, requests, "semi") if resuming else stored
 
 
+def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
+    """Divide all the requests into parts of about the given size."""
+    if size is None:
+        return [requests]
+    waves = requests.count() // size + 1
+    wave = F.pmod(F.xxhash64("request_id"), F.lit(waves))
+    return [requests.where(wave == number) for number in range(waves)]
+
+
 def _match(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """Compare requests by their film too, so that a changed id list isn't served another film's answers."""
     others = others.selectExpr("request_id AS other_request", "film_id AS other_film")

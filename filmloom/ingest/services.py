@@ -47,7 +47,6 @@ class ResumedService:
 
     def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
         logged = self.calls.where((F.col("endpoint") == endpoint) & policy.allows(F.col("attempt")))
-        logged = logged.join(requests.select("request_id"), "request_id", "semi")
         progress = logged.groupBy("request_id").agg(
             F.max("attempt").alias("highest"), F.count(verdict()).alias("settled")
         )

@@ -23,9 +23,11 @@ def distinct_people(catalog: DataFrame, credits: DataFrame) -> DataFrame:
     """
     years = catalog.where(F.isnotnull("release_date")).selectExpr("id AS film_id", "year(release_date) AS year")
     lists = (F.coalesce(f"{members}.id", F.array()).alias(name) for members, name in ((CAST, "actors"), (CREW, "crew")))
-    documents = look_up(credits.select("film_id", "fetched_at", *lists), years, ["film_id"], spread_by="fetched_at")
+    # Copies of one document differ only in where they are read, so that is what spreads them.
+    documents = credits.select("film_id", *lists, F.spark_partition_id().alias("partition"))
     yearly = (
-        documents.select("year", F.inline_outer(F.arrays_zip("actors", "crew")))
+        look_up(documents, years, ["film_id"], spread_by="partition")
+        .select("year", F.inline_outer(F.arrays_zip("actors", "crew")))
         .groupBy("year")
         .agg(*(F.hll_sketch_agg(name, _PRECISION).alias(name) for name in ("actors", "crew")))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.columns import ColumnOrName
 from filmloom.location import require_input
+from filmloom.operators.joins import look_up
 from filmloom.operators.ordering import POSITION, SLICE, look_back
 from filmloom.workspace import materialize
 
@@ -75,5 +76,4 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         )
     )
     headers = records.where("record_no = 0").select("file_path", fields("record").alias("header"))
-    # Stored, the headers have a known size, so Spark broadcasts them if they are small enough.
-    return records.join(materialize(headers), "file_path")
+    return look_up(records, materialize(headers), ["file_path"], spread_by="record_no")

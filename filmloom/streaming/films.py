@@ -1,4 +1,4 @@
-"""Tables with one row per film or request. Spark's state store remembers the row that currently wins."""
+"""Live tables with one row per film, request or alert. A batch writes only the rows that it changes."""
 
 from collections.abc import Mapping
 
@@ -117,6 +117,17 @@ class SearchAlerts(LiveTable):
         searched = ["genres", "cast_names", "director", "vote_average"]
         films = flatten_nested(usable.select("id", "title", "fetched_at", "row_id", *searched))
         matches = match_searches(films, self.searches)
-        hits = matches.selectExpr(*self.keys, "title", "fetched_at AS first_matched_at", "row_id")
-        unknown = hits.join(self.catalog.select("id"), "id", "anti")
-        return first_per_key(unknown, self.keys, ["first_matched_at", "row_id"]).drop("row_id")
+        return matches.selectExpr(*self.keys, "title", "fetched_at AS first_matched_at", "row_id")
+
+    def store(self, changes: DataFrame, version: int) -> None:
+        # Reducing the matches first keeps a much-fetched film from crowding one task of the joins.
+        earliest = first_per_key(changes, self.keys, ["first_matched_at", "row_id"])
+        alerts = earliest.join(self.catalog.select("id"), "id", "anti")
+        if self.table.latest_version(before=version) is not None:
+            known = self.table.read(before=version).selectExpr(*self.keys, "(first_matched_at, row_id) AS known")
+            alerts = alerts.join(known, list(self.keys), "left")
+            alerts = alerts.where("known IS NULL OR (first_matched_at, row_id) < known")
+        self.table.upsert(alerts.select(*changes.columns), version)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("row_id")

@@ -38,6 +38,12 @@ class LiveTable(ABC):
         """Bring the table up to date with one batch of changes."""
         self.table.upsert(changes, version)
 
+    def with_earlier_rows(self, rows: DataFrame, version: int) -> DataFrame:
+        """The given rows together with all that the table held before this version."""
+        if self.table.latest_version(before=version) is None:
+            return rows
+        return self.table.read(before=version).select(*rows.columns).union(rows)
+
     def read(self) -> DataFrame:
         """The table as of the last finished batch. Other applications may read it while the stream runs."""
         return self.table.read()

@@ -9,33 +9,55 @@ from pyspark.sql import functions as F
 from filmloom import schemas
 from filmloom.ingest.policy import FOUND, NOT_FOUND, verdict
 from filmloom.operators.joins import look_up
+from filmloom.operators.picking import first_per_key
 from filmloom.sources.versioned import VersionedTable
 from filmloom.streaming.live_table import LiveTable
 
 
+def new_calls(stream: DataFrame) -> DataFrame:
+    """Each call once, in the batch that first brings it.
+
+    A stream's `dropDuplicates` would shuffle every copy of a call to one task. An aggregation merges the
+    copies beforehand, and the times of the first and the latest batch tell whether a call is new.
+    """
+    stamped = stream.withColumn("first_batch", F.current_timestamp())
+    calls = first_per_key(stamped, schemas.CALL_KEY, ["first_batch"], latest_batch=F.max("first_batch"))
+    return calls.where("first_batch = latest_batch").drop("first_batch", "latest_batch")
+
+
 class FetchHealth(LiveTable):
     """Calls, good answers, errors, throttling, retries and latency per endpoint and clock hour."""
 
-    keys = ("hour_start", "endpoint")
-
     def changes(self, stream: DataFrame) -> DataFrame:
-        # Bodies are judged where they are read; only the verdict is shuffled.
-        calls = stream.select(*schemas.CALL_KEY, "sent_at", "elapsed_ms", "status_code", verdict().alias("verdict"))
-        hours = (
-            calls.dropDuplicates(list(schemas.CALL_KEY))
-            .groupBy(F.window("sent_at", "1 hour"), "endpoint")
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if(F.col("verdict") == FOUND).alias("found"),
-                F.count_if(F.col("verdict") == NOT_FOUND).alias("not_found"),
-                F.count_if(F.isnull("verdict")).alias("errors"),
-                F.count_if(F.col("status_code") == 429).alias("throttled"),
-                F.count_if(F.col("attempt") > 1).alias("retries"),
-                F.avg("elapsed_ms").alias("mean_elapsed_ms"),
-                F.max("elapsed_ms").alias("max_elapsed_ms"),
-            )
+        # Bodies are examined where they are read; only the verdict is shuffled.
+        return new_calls(
+            stream.select(*schemas.CALL_KEY, "sent_at", "elapsed_ms", "status_code", verdict().alias("verdict"))
         )
-        return hours.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
+
+    def store(self, changes: DataFrame, version: int) -> None:
+        addends = {
+            "calls": F.lit(1),
+            "found": F.col("verdict").eqNullSafe(FOUND),
+            "not_found": F.col("verdict").eqNullSafe(NOT_FOUND),
+            "errors": F.isnull("verdict"),
+            "throttled": F.col("status_code").eqNullSafe(429),
+            "retries": F.col("attempt") > 1,
+            "timed": F.isnotnull("elapsed_ms"),
+            "total_ms": F.col("elapsed_ms"),
+        }
+        entries = changes.select(
+            F.window("sent_at", "1 hour")["start"].alias("hour_start"),
+            "endpoint",
+            *(addend.cast("bigint").alias(name) for name, addend in addends.items()),
+            F.col("elapsed_ms").alias("longest_ms"),
+        )
+        hours = self.with_earlier_rows(entries, version).groupBy("hour_start", "endpoint")
+        totals = (F.sum(name).alias(name) for name in addends)
+        self.table.replace(hours.agg(*totals, F.max("longest_ms").alias("longest_ms")), version)
+
+    def read(self) -> DataFrame:
+        latency = {"mean_elapsed_ms": F.try_divide("total_ms", "timed"), "max_elapsed_ms": F.col("longest_ms")}
+        return self.table.read().withColumns(latency).drop("timed", "total_ms", "longest_ms")
 
 
 class FailureBursts(LiveTable):
@@ -54,8 +76,7 @@ class FailureBursts(LiveTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         failed = stream.where("status_code IS NULL OR status_code NOT IN (200, 404)")
-        calls = failed.select(*schemas.CALL_KEY, "sent_at").dropDuplicates(list(schemas.CALL_KEY))
-        return calls.withColumn("slot", self._slot("sent_at"))
+        return new_calls(failed.select(*schemas.CALL_KEY, "sent_at")).withColumn("slot", self._slot("sent_at"))
 
     def store(self, changes: DataFrame, version: int) -> None:
         spans = (
@@ -68,9 +89,7 @@ class FailureBursts(LiveTable):
             )
             .selectExpr("endpoint", "started_at", "ended_at", "failures", "bigint(null) AS requests_hit")
         )
-        if self.table.latest_version(before=version) is not None:
-            spans = spans.unionByName(self.table.read(before=version))
-        bursts = self.merged.replace(self._merge(spans), version)
+        bursts = self.merged.replace(self._merge(self.with_earlier_rows(spans, version)), version)
         self.table.replace(self._with_requests_hit(bursts, self.failures.read(before=version + 1)), version)
 
     def _merge(self, spans: DataFrame) -> DataFrame:

@@ -31,10 +31,11 @@ class YearlyBoxOffice(LiveTable):
     def store(self, changes: DataFrame, version: int) -> None:
         changed = self.films.upsert(changes, version)
         entries = _ledger_entries(changed, sign=1)
-        if self.table.latest_version(before=version) is not None:
+        if self.films.latest_version(before=version) is not None:
             replaced = self.films.read(before=version).join(changed.select("id"), "id", "semi")
-            entries = entries.union(_ledger_entries(replaced, sign=-1)).union(self.table.read(before=version))
-        totals = entries.groupBy("year").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
+            entries = entries.union(_ledger_entries(replaced, sign=-1))
+        years = self.with_earlier_rows(entries, version).groupBy("year")
+        totals = years.agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
         self.table.replace(totals.where("movie_count > 0"), version)
 
     def read(self) -> DataFrame:
@@ -63,9 +64,7 @@ class DailyMostPopular(LiveTable):
         )
 
     def store(self, changes: DataFrame, version: int) -> None:
-        if self.table.latest_version(before=version) is not None:
-            changes = self.table.read(before=version).drop("place").unionByName(changes)
-        ordered = changes.withColumn("negated", -F.col("peak_popularity"))
+        ordered = self.with_earlier_rows(changes, version).withColumn("negated", -F.col("peak_popularity"))
         peaks = first_per_key(ordered, ["fetch_day", "id"], ["negated", "row_id"]).drop("negated")
         self.table.replace(top_per_key(peaks, ["fetch_day"], [F.desc("peak_popularity"), "id"], self.length), version)
 

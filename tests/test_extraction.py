@@ -19,6 +19,7 @@ from filmloom.ingest.services import ResumedService
 from filmloom.sources.tables import requests_for
 from tests.support import catalog_of, table, values_of
 
+# Made up for the tests; it opens nothing.
 MADE_UP_KEY = "not a/real key"
 
 
