@@ -22,8 +22,19 @@ def flatten_nested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_raw_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type each raw row's id, figures and date, with null for junk, unknown zeros and placeholder text."""
     return conversion.convert_values(read_table(spark, data_dir, "raw_films")).select(
-        *("row_id", "id", "release_date", "budget_musd", "revenue_musd", "runtime", "popularity"),
-        *("vote_average", "vote_count", "cast_size", "crew_size", "overview", "tagline"),
+        "row_id",
+        "id",
+        "release_date",
+        "budget_musd",
+        "revenue_musd",
+        "runtime",
+        "popularity",
+        "vote_average",
+        "vote_count",
+        "cast_size",
+        "crew_size",
+        "overview",
+        "tagline",
     )
 
 

@@ -106,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__.strip("_"), help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         for path in paths:
-            added.add_argument(path)
+            added.add_argument(path, type=_folder)
         added.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         return added
 
@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see `filmloom list`")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="the folder for the result, as Parquet, and for the query's other files")
+    query.add_argument("--output", type=_folder, help="where the result, as Parquet, and any other files go")
     return parser
 
 
@@ -164,6 +164,10 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> FilmService:
     return ResumedService(_read(spark, options.resume_from), service) if options.resume_from else service
 
 
+def _folder(path: str) -> str:
+    return path.rstrip("/") or path
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
     require_input(spark, path)
     return nan_to_null(spark.read.parquet(path))

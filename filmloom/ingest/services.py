@@ -11,6 +11,8 @@ from filmloom.sources.tables import read_table
 
 
 class FilmService(Protocol):
+    """Anything that can answer a whole table of requests."""
+
     @property
     def requests_per_wave(self) -> int | None:
         """About how many requests to make before storing their outcomes; None if asking again costs nothing."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.text import distinct_names, words
 from filmloom.models.training import Trained, held_out_by_id
+from filmloom.operators.parallelism import use_idle_cores
 from filmloom.workspace import materialize
 
 # The model has a weight per genre for each of the commonest words, however large the catalogue is.
@@ -21,7 +22,8 @@ def train_genre_suggester(catalog: DataFrame) -> Trained:
     A film teaches each of its genres an equal part of its words. Every fifth id is held out, and a
     suggestion counts as right if it is one of the film's genres.
     """
-    films = catalog.where(F.isnotnull("overview")).select("id", _words(), distinct_names("genres").alias("genres"))
+    described = use_idle_cores(catalog).where(F.isnotnull("overview"))
+    films = described.select("id", _words(), distinct_names("genres").alias("genres"))
     role = F.when(F.size("genres") > 0, held_out_by_id()).otherwise("unlabelled")
     examples = materialize(films.withColumn("data_role", role))
     model = _fit(examples.where("data_role = 'train'"))

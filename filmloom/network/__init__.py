@@ -1 +1 @@
-"""People as a network. Films are the links between them, so a cast is never expanded into its pairs."""
+"""People as a network. Labels, distances and scores travel through the films, not between pairs of people."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with this many rows is worth spreading when each of them finds one partner, or many partners.
-HOT_IN_LOOKUP = 500_000
+HOT_IN_LOOKUP = 20_000
 HOT_IN_PAIRING = 500
 
 # Only the hottest keys are spread. Any key beyond them holds less than a thousandth of the rows.

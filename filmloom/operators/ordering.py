@@ -48,7 +48,8 @@ def number_rows(
     if not keys:
         shifts = F.broadcast(shifts)  # One row per shuffle partition.
     place = (F.col(POSITION) + F.col("_shift")).alias("place")
-    return sliced.join(shifts, [*keys, SLICE]).select(place, *map(quoted, rows.columns), *sizes)
+    others = (quoted(name) for name in rows.columns if name != "place")
+    return sliced.join(shifts, [*keys, SLICE]).select(place, *others, *sizes)
 
 
 def look_back(sliced: DataFrame, keys: Sequence[str], **running: Running) -> DataFrame:

@@ -27,8 +27,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], length: int) -> DataFrame:
     """The first `length` rows, led by their `place` from 1. Each task hands on only its own best rows."""
     _check_length(length)
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(length).select(place.alias("place"), "*")
+    place = F.row_number().over(Window.orderBy(*order))  # Applied after the cut, so to few rows.
+    others = (quoted(name) for name in rows.columns if name != "place")
+    return rows.orderBy(*order).limit(length).select(place.alias("place"), *others)
 
 
 def top_per_key(

@@ -33,7 +33,13 @@ def genre_year_leaders(catalog: DataFrame, length: int = 3) -> DataFrame:
     earners = _earners_by_genre(catalog)
     leaders = top_per_key(earners, ["genre", "year"], [F.desc("revenue_musd"), "id"], length)
     return leaders.join(_genre_years(earners), ["genre", "year"]).selectExpr(
-        *("genre", "year", "place", "id", "title", "revenue_musd", "movie_count"),
+        "genre",
+        "year",
+        "place",
+        "id",
+        "title",
+        "revenue_musd",
+        "movie_count",
         "revenue_musd / total_revenue_musd AS revenue_share",
     )
 

@@ -63,7 +63,11 @@ def partnerships(catalog: DataFrame, min_films: int = 2) -> DataFrame:
     )
     apart = F.expr("(overall.total.coarse - together.total.coarse) + (overall.total.fine - together.total.fine)")
     return look_up(materialize(pairs), careers, ["director"], spread_by="actor").select(
-        *("director", "actor", "movie_count", "total_revenue_musd", "mean_rating"),
+        "director",
+        "actor",
+        "movie_count",
+        "total_revenue_musd",
+        "mean_rating",
         F.expr("movie_count / all_films AS director_share"),
         F.try_divide(apart, F.expr("overall.rated - together.rated")).alias("mean_rating_apart"),
     )

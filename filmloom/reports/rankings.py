@@ -27,8 +27,15 @@ CATEGORIES = {
 }
 
 SHOWN_COLUMNS = (
-    *("title", "release_date", "budget_musd", "revenue_musd", "profit_musd", "roi_percent"),
-    *("vote_average", "vote_count", "popularity"),
+    "title",
+    "release_date",
+    "budget_musd",
+    "revenue_musd",
+    "profit_musd",
+    "roi_percent",
+    "vote_average",
+    "vote_count",
+    "popularity",
 )
 
 _BUCKETS = 1024
@@ -58,7 +65,7 @@ def rank_films(
         films = films.where(condition if isinstance(condition, Column | str) else condition(films))
     value = F.col(quoted(column))
     ranked = top_rows(films.where(F.isnotnull(value)), [value.asc() if ascending else value.desc(), "id"], length)
-    shown = [name for name in display_columns or films.columns if name in films.columns]
+    shown = [name for name in display_columns or films.columns if name in films.columns and name != "place"]
     return ranked.select("place", *map(quoted, shown))
 
 

@@ -17,10 +17,11 @@ def similar_by_people(catalog: DataFrame, min_similarity: float = 0.5, min_peopl
     a star who is in a third of the catalogue brings no films together.
     """
     size = F.col("film.size")
+    # Two films are similar enough if their overlap is at least this share of their two sizes together.
     share = min_similarity / (1 + min_similarity)
     smallest_partner = F.greatest(_round_up(size * min_similarity), F.lit(min_people))
-    # A person can be the rarest of an overlap only if enough busier people follow to complete it.
     entries = _entries(catalog, min_people)
+    # A person can be the rarest of an overlap only if enough busier people follow to complete it.
     as_larger = materialize(entries.where(F.col("from_here") >= _round_up((size + smallest_partner) * share)))
     as_smaller = as_larger.where(F.col("from_here") >= _round_up(2 * size * share))
 

@@ -12,6 +12,7 @@ from filmloom.location import replaceable_output
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table, as one file or as a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 

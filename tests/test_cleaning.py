@@ -36,8 +36,11 @@ def test_a_bad_first_row_loses_the_id_and_every_dropped_row_has_a_reason(spark):
     assert values_of(rules.clean(raw), "id") == [(2,)]
     assert values_of(rules.clean(raw, min_filled=9), "id") == [(2,), (3,)]
     assert values_of(rules.rejected_rows(raw), "row_id", "reason", "raw.id") == [
-        *((0, "missing_title", "1"), (1, "duplicate", "1.0"), (3, "too_sparse", "3")),
-        *((4, "not_released", "4"), (5, "missing_id", "5.5")),
+        (0, "missing_title", "1"),
+        (1, "duplicate", "1.0"),
+        (3, "too_sparse", "3"),
+        (4, "not_released", "4"),
+        (5, "missing_id", "5.5"),
     ]
 
 

@@ -111,9 +111,15 @@ def test_the_live_service_retries_with_growing_waits(spark, tmp_path):
     requests = requests_for(spark, [1, 2, 3, 4, 5, None])
     outcomes = fetch_outcomes(requests, service, str(tmp_path / "outcomes"), RetryPolicy(first_wait_seconds=0.1))
     assert values_of(outcomes, "request_id", "endpoint", "outcome", "attempts") == [
-        *((1, "credits", "found", 1), (1, "details", "found", 1), (2, "details", "not_found", 1)),
-        *((3, "credits", "found", 1), (3, "details", "found", 3), (4, "details", "failed", 4)),
-        *((5, "credits", "not_found", 1), (5, "details", "found", 1), (6, "details", "failed", 4)),
+        (1, "credits", "found", 1),
+        (1, "details", "found", 1),
+        (2, "details", "not_found", 1),
+        (3, "credits", "found", 1),
+        (3, "details", "found", 3),
+        (4, "details", "failed", 4),
+        (5, "credits", "not_found", 1),
+        (5, "details", "found", 1),
+        (6, "details", "failed", 4),
     ]
     times = [sent_at for (sent_at,) in values_of(read_calls(spark, tmp_path / "calls").where("film_id = 4"), "sent_at")]
     waits = [(later - earlier).total_seconds() for earlier, later in zip(times, times[1:])]

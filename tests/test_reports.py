@@ -46,6 +46,7 @@ def test_ranking_parameters(spark):
     catalog = catalog_of(spark, [{"runtime": runtime} for runtime in (90.0, None, 80.0, 80.0, 70.0)])
     shortest = rankings.rank_films(catalog, "runtime", True, 2, lambda films: films.runtime > 75, ["absent", "id"])
     assert shortest.collect() == [(1, 3), (2, 4)]
+    assert rankings.rank_films(shortest, "id").collect() == [(1, 4), (2, 3)]
     with pytest.raises(ValueError, match="box_office"):
         rankings.rank_films(catalog, "box_office")
 

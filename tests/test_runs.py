@@ -67,10 +67,21 @@ def test_a_failing_chart_table_does_not_stop_the_others(spark, data_root, tmp_pa
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
-        *(("full_catalog_run", 14), ("chart_datasets", 5), ("robust_popularity_trend", 1), ("scatter_sample", 0)),
-        *(("actor_influence", 0), ("collaboration_communities", 0), ("more_like_this", 0), ("film_segments", 0)),
-        *(("approx_busiest_actors", 0), ("approx_distinct_people", 0), ("approx_franchise_median_roi", 0)),
-        *(("forecast_revenue", 0), ("predict_break_even", 0), ("impute_missing_budgets", 0), ("suggest_genres", 0)),
+        ("full_catalog_run", 14),
+        ("chart_datasets", 5),
+        ("robust_popularity_trend", 1),
+        ("scatter_sample", 0),
+        ("actor_influence", 0),
+        ("collaboration_communities", 0),
+        ("more_like_this", 0),
+        ("film_segments", 0),
+        ("approx_busiest_actors", 0),
+        ("approx_distinct_people", 0),
+        ("approx_franchise_median_roi", 0),
+        ("forecast_revenue", 0),
+        ("predict_break_even", 0),
+        ("impute_missing_budgets", 0),
+        ("suggest_genres", 0),
     ],
 )
 def test_queries_without_sql_on_empty_tables(spark, tmp_path, name, rows):
@@ -105,3 +116,8 @@ def test_named_queries_are_listed_and_save_their_result(spark, data_root, tmp_pa
     assert "Rank the ten directors" in capsys.readouterr().out
     cli.main(["query", "top_directors", str(data_root / "sf0.001"), "--output", str(tmp_path)])
     assert len(pq.read_table(tmp_path / "top_directors.parquet")) == 10
+
+
+def test_every_named_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in cli.named_queries() if f"| `{name}` |" not in documented] == []

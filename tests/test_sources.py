@@ -101,9 +101,14 @@ def test_report_text_and_reading_it_back(spark, tmp_path):
         "\n=== TOTAL ===\n12\n"
     )
     assert values_of(read_report(spark, path)) == [
-        *(("BEST", 0, ["title", "score"]), ("BEST", 1, [" a", "1.5"]), ("BEST", 2, ["b,\nc", ""])),
-        *(("LOOKALIKES", 0, ["title"]), ("LOOKALIKES", 1, ["=== BEST ==="]), ("LOOKALIKES", 2, [""])),
-        *(("NOTHING", 0, ["a", "b"]), ("TOTAL", 1, ["12"])),
+        ("BEST", 0, ["title", "score"]),
+        ("BEST", 1, [" a", "1.5"]),
+        ("BEST", 2, ["b,\nc", ""]),
+        ("LOOKALIKES", 0, ["title"]),
+        ("LOOKALIKES", 1, ["=== BEST ==="]),
+        ("LOOKALIKES", 2, [""]),
+        ("NOTHING", 0, ["a", "b"]),
+        ("TOTAL", 1, ["12"]),
     ]
 
 
