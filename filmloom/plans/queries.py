@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.cleaning.nested import NESTED_COLUMNS, flatten_nested
 from filmloom.ingest.extraction import raw_films
-from filmloom.ingest.outcomes import recorded_outcomes
+from filmloom.ingest.outcomes import fetch_outcomes
 from filmloom.ingest.services import recorded_run
 from filmloom.plans import analysis, runs
 from filmloom.sources.archives import land_files
 from filmloom.sources.csv_tables import write_and_read_back
 from filmloom.sources.report_file import read_report, write_report
 from filmloom.sources.tables import read_as_stored, read_catalog, read_table
-from filmloom.workspace import materialize, output_folder
+from filmloom.workspace import output_folder
 
 
 def fetch_and_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,9 +27,9 @@ def full_catalog_run(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def save_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the extracted films as CSV, and return the text and names that cleaning finds in the files."""
-    requests, service = recorded_run(spark, data_dir)
-    films = raw_films(materialize(recorded_outcomes(requests, service.calls)))
-    saved = write_and_read_back(films, output_folder(spark, output_dir), "raw")
+    folder = output_folder(spark, output_dir)
+    films = raw_films(fetch_outcomes(*recorded_run(spark, data_dir), f"{folder}/outcomes"))
+    saved = write_and_read_back(films, folder, "raw")
     text = saved.select("request_id", "id", "title", "overview", "cast_names", "director", *NESTED_COLUMNS)
     return flatten_nested(text)
 
