@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,6 +13,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(table: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {name.lower() for name in table.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def all_known(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this test can be pushed down to the files."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

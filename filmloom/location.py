@@ -36,6 +36,11 @@ class Location:
     def make_empty_file(self) -> None:
         self._system.create(self._path, False).close()
 
+    def rename(self, name: str) -> None:
+        """Give a file another name in the same folder."""
+        if not self._system.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"Could not rename {self.uri} to {name}")
+
 
 class OwnFolder(Location):
     """A folder that this run creates, and therefore the only kind that it may remove."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.operators.joins import look_up
-from filmloom.workspace import materialize
+from filmloom.workspace import Scratch, materialize
 
 _EDGES_PER_CHUNK = 2_000_000
 
@@ -24,24 +24,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     take a logarithmic number of passes, and a node brings one row per chunk of edges into a shuffle,
     whatever its degree. The labels then flow back down the passes.
     """
-    passes: list[DataFrame] = []
-    while True:
-        stars = edges.select("source", "target").mapInArrow(_stars, "node bigint, hub bigint, rank bigint")
-        nodes = materialize(stars.groupBy("node").agg(F.collect_set(F.struct("rank", "hub")).alias("hubs")))
-        passes.append(nodes)
-        shared = nodes.where("size(hubs) > 1")
-        if shared.isEmpty():
-            break
-        links = shared.withColumn("source", _leading_hub()).select("source", F.explode("hubs.hub").alias("target"))
-        edges = links.where("source != target").distinct()
+    with Scratch() as scratch:
+        passes: list[DataFrame] = []
+        while True:
+            stars = edges.select("source", "target").mapInArrow(_stars, "node bigint, hub bigint, rank bigint")
+            nodes = scratch.store(stars.groupBy("node").agg(F.collect_set(F.struct("rank", "hub")).alias("hubs")))
+            passes.append(nodes)
+            shared = nodes.where("size(hubs) > 1")
+            if shared.isEmpty():
+                break
+            links = shared.withColumn("source", _leading_hub()).select("source", F.explode("hubs.hub").alias("target"))
+            edges = links.where("source != target").distinct()
 
-    labels = passes.pop().select("node", _leading_hub().alias("component"))
-    for earlier in reversed(passes):
-        hub_labels = materialize(labels).withColumnRenamed("node", "hub")
-        members = earlier.select("node", _leading_hub().alias("hub"))
-        labelled = look_up(members, hub_labels, ["hub"], spread_by="node", how="left")
-        labels = labelled.select("node", F.coalesce("component", "hub").alias("component"))
-    return labels
+        labels = passes.pop().select("node", _leading_hub().alias("component"))
+        for earlier in reversed(passes):
+            hub_labels = scratch.store(labels).withColumnRenamed("node", "hub")
+            members = earlier.select("node", _leading_hub().alias("hub"))
+            labelled = look_up(members, hub_labels, ["hub"], spread_by="node", how="left")
+            labels = labelled.select("node", F.coalesce("component", "hub").alias("component"))
+        return materialize(labels)
 
 
 def _leading_hub() -> Column:

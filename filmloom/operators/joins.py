@@ -53,14 +53,18 @@ class Salting:
         """Salt the rows and shuffle them on the join keys, into tasks that Spark won't merge again."""
         return self.spread(rows, by).repartition(self._tasks, *self.join_keys)
 
+    def repeat(self, partners: DataFrame) -> DataFrame:
+        """Repeat the partners of a hot key for each of its salts."""
+        if not self._keys_by_salts:
+            return partners
+        return partners.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+
     def join(self, spread_rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
         """Join salted rows to their partners, whose keys must have the same types.
 
         `how` is `inner`, `left`, `semi` or `anti`.
         """
-        if self._keys_by_salts:
-            partners = partners.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
-        return spread_rows.join(partners, self.join_keys, how).drop(_SALT)
+        return spread_rows.join(self.repeat(partners), self.join_keys, how).drop(_SALT)
 
     def _salts(self) -> Column:
         choices = (F.when(self._key_hash.isin(keys), salts) for salts, keys in self._keys_by_salts.items())

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit the jobs. Every job also runs on a session of your own."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +25,16 @@ def is_local(spark: SparkSession) -> bool:
     """Tell whether the session runs in one process rather than on a cluster."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for the actions in a `with` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.location import OwnFolder
-from filmloom.session import is_local
+from filmloom.session import is_local, settings
+
+# A step whose result is on shared storage has no further use for its shuffle files.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder the caller chose for a job's files, or else an unused one that stays after the run."""
-    return chosen or f"{shared_folder(spark)}/filmloom-output-{uuid.uuid4().hex}"
+    return chosen or _unused_path(spark, "output")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create an empty shared folder that is removed when the application ends."""
-    path = f"{shared_folder(spark)}/filmloom-scratch-{uuid.uuid4().hex}"
+    path = _unused_path(spark, "scratch")
     OwnFolder(spark, path).remove_at_exit()
     return path
 
@@ -40,10 +44,42 @@ def materialize(table: DataFrame) -> DataFrame:
 
     Later steps then read only the columns they need, and Spark picks join strategies from its true size.
     """
-    spark = table.sparkSession
-    path = scratch_folder(spark)
-    table.write.parquet(path, mode="append")
-    return spark.read.schema(table.schema).parquet(path)
+    return _write(table, scratch_folder(table.sparkSession))
+
+
+class Scratch:
+    """The stored steps of one job. Each is removed when it is released, at the latest when the `with` block ends.
+
+    What the job returns must not depend on them, so it goes through `materialize`.
+    """
+
+    def __init__(self) -> None:
+        self._stored: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(table for table, _ in self._stored))
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Compute a step once into Parquet, and free the shuffle files that it took."""
+        spark = table.sparkSession
+        path = _unused_path(spark, "scratch")
+        folder = OwnFolder(spark, path)
+        folder.remove_at_exit()
+        with settings(spark, _FREE_SHUFFLE_FILES):
+            stored = _write(table, path)
+        self._stored.append((stored, folder))
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of tables that `store` returned; any other table is left alone."""
+        done = {id(table) for table in tables}
+        for table, folder in self._stored:
+            if id(table) in done:
+                folder.remove()
+        self._stored = [entry for entry in self._stored if id(entry[0]) not in done]
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -61,3 +97,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table.persist()
     finally:
         table.unpersist()
+
+
+def _unused_path(spark: SparkSession, kind: str) -> str:
+    return f"{shared_folder(spark)}/filmloom-{kind}-{uuid.uuid4().hex}"
+
+
+def _write(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path, mode="append")
+    return table.sparkSession.read.schema(table.schema).parquet(path)

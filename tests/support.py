@@ -1,7 +1,7 @@
 """Building small tables, and comparing results. All films and people in the tests are made up."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -15,18 +15,7 @@ from pyspark.sql.types import StructType
 
 from filmloom import schemas
 from filmloom.operators import joins
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+from filmloom.session import settings
 
 
 @contextmanager
