@@ -1,27 +1,37 @@
-"""An isolation forest (Liu, Ting and Zhou): points that few random splits set apart are anomalous."""
+"""An isolation forest (Liu, Ting and Zhou): points that few random splits set apart are anomalous.
+
+A plain forest can't tell a point far beyond its sample from one at the sample's edge, and never splits on a feature
+that is constant there. So a point is scored as if it had been in the sample: at every node on its path, it is
+isolated with the chance that a random split would have fallen between it and the node's other points.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
+_POINTS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """All trees' nodes in flat arrays. A leaf is its own child, and `path_lengths` counts what is left unsplit in it."""
+    """All trees' nodes in flat arrays, the roots first. A leaf is its own child, and takes the splits it was spared."""
 
-    roots: np.ndarray
+    trees: int
+    depth: int
+    usual_path: float
     features: np.ndarray
     splits: np.ndarray
     left_children: np.ndarray
-    path_lengths: np.ndarray
-    depth: int
-    usual_path: float
+    steps: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
     @classmethod
     def fit(cls, points: np.ndarray, trees: int = 100, points_per_tree: int = 256, seed: int = 0) -> Self:
         """Grow each tree on its own random subsample of the rows of `points`."""
         generator = np.random.default_rng(seed)
+        points = points.astype(np.float32)
         size = min(points_per_tree, len(points))
         depth_limit = max(size - 1, 1).bit_length()
         queue = [(points[generator.choice(len(points), size, replace=False)], 0) for _ in range(trees)]
@@ -30,27 +40,36 @@ class IsolationForest:
             lows, highs = held.min(axis=0, initial=np.inf), held.max(axis=0, initial=-np.inf)
             varying = np.flatnonzero(lows < highs)
             if depth == depth_limit or not len(varying):
-                nodes.append((0, np.inf, number, depth + _mean_search_path(len(held))))
+                nodes.append((0, np.inf, number, _mean_search_path(len(held) + 1), lows, highs))
                 continue
             feature = varying[generator.integers(len(varying))]
-            split = generator.uniform(lows[feature], highs[feature])
-            nodes.append((feature, split, len(queue), 0.0))
+            split = np.float64(generator.uniform(lows[feature], highs[feature]))
+            nodes.append((feature, split, len(queue), 1.0, lows, highs))
             goes_right = held[:, feature] > split
             queue += [(held[~goes_right], depth + 1), (held[goes_right], depth + 1)]
-        return cls(np.arange(trees), *map(np.array, zip(*nodes)), depth_limit, _mean_search_path(size))
+        return cls(trees, depth_limit, _mean_search_path(size + 1), *(np.array(field).T.copy() for field in zip(*nodes)))
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1: about 0.5 or less for usual points, near 1 for those that are isolated at once."""
         if not self.usual_path:
             return np.full(len(points), 0.5)
-        total = np.zeros(len(points))
-        values, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-        for root in self.roots:
-            nodes = np.full(len(points), root)
-            for _ in range(self.depth):
-                nodes = self.left_children[nodes] + (values[row_starts + self.features[nodes]] > self.splits[nodes])
-            total += self.path_lengths[nodes]
-        return 2 ** (-total / len(self.roots) / self.usual_path)
+        parts = np.array_split(points.astype(np.float32), len(points) // _POINTS_AT_ONCE + 1)
+        totals = [sum(self._path_lengths(root, part.T.copy()) for root in range(self.trees)) for part in parts]
+        return 2 ** (-np.concatenate(totals) / self.trees / self.usual_path)
+
+    def _path_lengths(self, root: int, columns: np.ndarray) -> np.ndarray:
+        """The expected number of splits that isolate each point, given as a column, in one tree."""
+        places = np.arange(columns.shape[1])
+        nodes, together, lengths = np.full(len(places), root), np.ones(len(places)), np.zeros(len(places))
+        for _ in range(self.depth + 1):
+            lows, highs = self.lows.take(nodes, axis=1), self.highs.take(nodes, axis=1)
+            widths = np.maximum(highs, columns) - np.minimum(lows, columns)
+            cut_off = ((widths - (highs - lows)) / np.maximum(widths, np.float32(1e-30))).mean(axis=0)
+            lengths += together * (cut_off + (1 - cut_off) * self.steps[nodes])
+            children = self.left_children[nodes] + (columns[self.features[nodes], places] > self.splits[nodes])
+            together *= (1 - cut_off) * (children != nodes)
+            nodes = children
+        return lengths
 
 
 def _mean_search_path(points: int) -> float:

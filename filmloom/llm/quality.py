@@ -25,7 +25,7 @@ _CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_digits": string.digits,
 }
-STATISTICS = ("n_words", "word_chars", *_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words")
+STATISTICS = ("n_words", "word_chars", *_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words", "n_doubled_words")
 
 _SCORE_DIGITS = 4
 
@@ -34,8 +34,9 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
     """Return `doc_id`, the `STATISTICS` of the whole `text`, and `base_failed` for every row.
 
     `word_chars` counts the code points in words, `n_lines` the lines with a word, and `n_dup_lines` those of them
-    that equal an earlier line. `n_repeat_words` counts the words in windows of five that the text has twice or more.
-    `base_failed` marks texts of under ten words, or with over a fifth of their words in such windows.
+    that equal an earlier line. `n_repeat_words` counts the words in windows of five that the text has twice or more,
+    and `n_doubled_words` those that equal the word before. `base_failed` marks texts of under ten words, or with over
+    a fifth of their words in repeated windows.
     """
     texts = use_idle_cores(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")))
     counted = texts.mapInArrow(_count, ", ".join(f"{name} bigint" for name in ("doc_id", *STATISTICS)))
@@ -45,7 +46,7 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, trees: int = 100, seed: int = 0
+    documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, trees: int = 64, seed: int = 0
 ) -> DataFrame:
     """Return the `rule_statistics` of every row with its `anomaly` score and whether it is `kept`.
 
@@ -96,6 +97,7 @@ def _features() -> list[Column]:
         *(share(name, "word_chars") for name in _CHARACTERS),
         share("n_dup_lines", "n_lines"),
         share("n_repeat_words", "n_words"),
+        share("n_doubled_words", "n_words"),
     ]
 
 
@@ -116,7 +118,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words.sums(pc.utf8_length(vocabulary).to_numpy()[words.values]),
             *(content.sums(np.frombuffer(flagged, np.uint8)) for flagged in flags),
             *_line_counts(texts),
-            _repeated_words(words),
+            *_repeat_counts(words),
         ]
         yield pa.record_batch([chunk["doc_id"], *map(pa.array, counts)], ["doc_id", *STATISTICS])
 
@@ -132,14 +134,16 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(rows, minlength=len(texts)), np.bincount(rows[1:][keys[1:] == keys[:-1]], minlength=len(texts))
 
 
-def _repeated_words(words: Ragged) -> np.ndarray:
+def _repeat_counts(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """How many words of each text lie in a repeated window, and how many equal the word before."""
     rows = words.row_numbers()
+    own_words = rows << 32 | words.values
     starts = np.flatnonzero(rows[: 1 - REPEAT_WINDOW] == rows[REPEAT_WINDOW - 1 :])
-    windows = gram_hashes(scrambled((rows << 32 | words.values).view(np.uint64)), REPEAT_WINDOW)[starts]
+    windows = gram_hashes(scrambled(own_words.view(np.uint64)), REPEAT_WINDOW)[starts]
     order = np.argsort(windows)
     twins = np.flatnonzero(np.diff(windows[order]) == 0)
     repeated = starts[order[np.concatenate([twins, twins + 1])]]
     covered = np.zeros(len(rows), bool)
     for step in range(REPEAT_WINDOW):
         covered[repeated + step] = True
-    return words.sums(covered)
+    return words.sums(covered), words.sums(np.diff(own_words, prepend=-1) == 0)
