@@ -92,8 +92,9 @@ def write_archives(
         writer = archives.select(F.col("archive").cast("string")).write.mode("append")
         writer.options(maxRecordsPerFile=1, compression="none", lineSep=closing_frame).text(folder)
     for name in target.names():
-        if name.startswith("part-"):
-            Location(spark, f"{folder}/{name}").rename(name.removesuffix(".txt") + _SUFFIX)
+        # The first task leaves a file even if it has no pages; an empty one is no archive.
+        if name.startswith("part-") and (file := Location(spark, f"{folder}/{name}")).size():
+            file.rename(name.removesuffix(".txt") + _SUFFIX)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
