@@ -3,107 +3,117 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import distinct_names, words
 from filmloom.operators.joins import look_up
+from filmloom.operators.ordering import number_rows
 from filmloom.operators.parallelism import use_idle_cores
 from filmloom.operators.picking import top_per_key
-from filmloom.workspace import materialize
+from filmloom.workspace import Scratch, materialize
 
 
 class TraitKind(NamedTuple):
-    """Where traits come from, how much a shared one counts, and how many of a film's rarest ones define it."""
+    """Where traits come from, and how much a shared one counts."""
 
     name: str
     traits: Callable[[], Column]
     importance: float
-    defining: int
 
 
 TRAIT_KINDS = (
-    TraitKind("director", lambda: distinct_names("director"), importance=1.0, defining=2),
-    TraitKind("actor", lambda: distinct_names("cast_names"), importance=1.0, defining=5),
-    TraitKind("genre", lambda: distinct_names("genres"), importance=1.0, defining=3),
-    TraitKind("keyword", lambda: F.array_distinct(words("overview")), importance=0.5, defining=3),
+    TraitKind("director", lambda: distinct_names("director"), importance=1.0),
+    TraitKind("actor", lambda: distinct_names("cast_names"), importance=1.0),
+    TraitKind("genre", lambda: distinct_names("genres"), importance=1.0),
+    TraitKind("keyword", lambda: F.array_distinct(words("overview")), importance=0.5),
 )
 
+# A trait is one number, so that lists of them intersect fast: a hash, then its kind, then its weight in hundredths.
+_WEIGHT_BITS, _KIND_BITS = 12, 2
+_SAMPLES_PER_KEY = 3
+_REACH = 2
 
-def related_films(catalog: DataFrame, length: int = 5) -> DataFrame:
-    """For every film its `length` most related films by `place`, with a `score` and the kinds of trait `shared`.
 
-    A film is described by its defining traits: directors, actors, genres and the most telling words of its
-    whole overview. What a trait weighs is learned from the catalogue: the rarer, the more. Two films are
-    as related as the two weightiest traits they share, and the more popular film wins among equals. Films
-    that share nothing score 0, so even a film without traits gets a list.
+def related_films(catalog: DataFrame, length: int = 5, orderings: int = 32) -> DataFrame:
+    """For every film `length` related films by `place`, with a `score` from 0 to 1 and the kinds of trait `shared`.
 
-    Under that measure the lists are exact, yet no films are compared pairwise. A *bond* is a set of up to
-    two traits, and whoever is related to a film by a bond is outranked by that bond's most popular films.
-    """
-    bonds = _bonds(materialize(_defining_traits(catalog)), catalog)
-    # One more than the list length, because a film can be among the leaders of its own bonds.
-    leaders = _leaders(bonds, length + 1)
-    offers = look_up(bonds.drop("popularity"), leaders, ["bond"], spread_by="id")
-    # A bond with a full set of leaders fills the list by itself, so all weaker bonds are moot.
-    enough = F.max(F.when(F.size("leaders") > length, F.col("score")).otherwise(0.0)).over(Window.partitionBy("id"))
-    related = (
-        offers.withColumn("enough", enough)
-        .where("score >= enough")
-        .select("id", "score", "kinds", F.inline("leaders").alias("related_id", "popularity"))
-        .where("id != related_id")
-        .groupBy("id", "related_id", "popularity")
-        .agg(F.max(F.struct("score", "kinds")).alias("bond"))
-    )
-    order = [F.desc("bond.score"), F.desc_nulls_last("popularity"), "related_id"]
-    shared = (F.when(F.getbit("bond.kinds", F.lit(bit)) == 1, kind.name) for bit, kind in enumerate(TRAIT_KINDS))
-    return top_per_key(related, ["id"], order, length).select(
-        "id", "place", "related_id", "bond.score", F.concat_ws(" and ", *shared).alias("shared")
-    )
+    A film's traits are all its directors, actors, genres and overview words. What a trait weighs is learned from the
+    catalogue: the rarer, the more. The score is the weight of all traits that two films share, over the geometric mean
+    of their own weights. The more popular film wins among equals.
 
-
-def _defining_traits(catalog: DataFrame) -> DataFrame:
-    """One row per film and defining `trait`, a 64-bit hash, with its `weight` and a bit for its kind."""
+    Scores are exact, and the search is by weighted MinHash: films are sorted in several `orderings`, each by a few
+    traits drawn from all of theirs in proportion to weight, and neighbours are compared. The closer two films, the
+    surer they meet; among faint likenesses one may stand in for another. The work is linear however common a trait is.
+    """
+    with Scratch() as scratch:
+        films = scratch.store(_profiles(catalog, orderings, scratch))
+        described = films.select("id", F.struct("id", "popularity", "traits", "weight").alias("film"))
+        pairs = (
+            _neighbours(films, length, orderings)
+            .join(described.toDF("first", "a"), "first")
+            .join(described.toDF("second", "b"), "second")
+            .withColumn("common", F.array_intersect("a.traits", "b.traits"))
+        )
+        weight = F.aggregate("common", F.lit(0).cast("bigint"), lambda total, trait: total + _weight(trait))
+        score = F.coalesce(F.try_divide(weight, F.sqrt(F.col("a.weight") * F.col("b.weight"))), F.lit(0.0))
+        kinds = F.transform("common", _kind)
+        shared = (F.when(F.array_contains(kinds, number), kind.name) for number, kind in enumerate(TRAIT_KINDS))
+        both_ways = F.expr("array((a.id, b.id AS related_id, b.popularity), (b.id, a.id AS related_id, a.popularity))")
+        scored = pairs.withColumns({"score": score, "shared": F.concat_ws(" and ", *shared)})
+        order = [F.desc("score"), F.desc_nulls_last("popularity"), "related_id"]
+        ranked = top_per_key(scored.select(F.inline(both_ways), "score", "shared"), ["id"], order, length)
+        return materialize(ranked.select("id", "place", "related_id", "score", "shared"))
+
+
+def _profiles(catalog: DataFrame, orderings: int, scratch: Scratch) -> DataFrame:
+    """Each film's `traits`, their total `weight`, and one of them drawn for each ordering as its `samples`."""
     lists = F.array(*(kind.traits() for kind in TRAIT_KINDS))
-    traits = materialize(
+    unweighted = F.shiftleft(F.shiftleft(F.xxhash64("name"), _KIND_BITS) + F.col("kind"), _WEIGHT_BITS)
+    traits = scratch.store(
         use_idle_cores(catalog)
-        .select("id", "popularity", F.posexplode(lists).alias("kind", "names"))
+        .select("id", F.posexplode(lists).alias("kind", "names"))
         .withColumn("name", F.explode("names"))
-        .select("id", "popularity", "kind", F.xxhash64("kind", "name").alias("trait"))
+        .select("id", unweighted.alias("trait"))
     )
-    # A trait that only one film has relates it to nothing.
-    frequencies = materialize(traits.groupBy("trait").count().where("count > 1"))
     rarity = F.ln((catalog.agg(F.count("*")).scalar() + 1) / F.col("count"))
-    importance = F.get(F.lit([kind.importance for kind in TRAIT_KINDS]), "kind")
-    return (
-        look_up(traits, frequencies, ["trait"], spread_by="id")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("id", "kind").orderBy("count", "trait")))
-        .where(F.col("rank") <= F.get(F.lit([kind.defining for kind in TRAIT_KINDS]), "kind"))
-        .select("id", "popularity", "trait", (importance * rarity).alias("weight"), F.expr("1 << kind AS kinds"))
+    importance = F.get(F.lit([kind.importance for kind in TRAIT_KINDS]), _kind(F.col("trait")))
+    weights = traits.groupBy("trait").count().select("trait", F.ceil(100 * importance * rarity).alias("weight"))
+
+    # The trait whose exponential clock rings first is drawn in proportion to its weight, alike in every film.
+    clocks = (f"-ln((pmod(xxhash64(trait, {n}), 1L << 52) + 1) / pow(2, 52)) / weight" for n in range(orderings))
+    profiles = (
+        look_up(traits, scratch.store(weights), ["trait"], spread_by="id")
+        .groupBy("id")
+        .agg(
+            F.collect_set(F.col("trait") + F.col("weight")).alias("traits"),
+            F.sum("weight").cast("double").alias("weight"),
+            F.array(*(F.expr(f"min_by(trait, {clock})") for clock in clocks)).alias("samples"),
+        )
     )
+    return catalog.select("id", "popularity").join(profiles, "id", "left")
 
 
-def _bonds(traits: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each film's bonds. A trait is paired with each one before it and with no trait; the empty bond is 0."""
-    earlier = Window.partitionBy("id").orderBy("trait").rowsBetween(Window.unboundedPreceding, -1)
-    nothing = F.expr("struct(0L AS trait, 0D AS weight, 0 AS kinds)")
-    partners = F.array_append(F.collect_list(F.struct("trait", "weight", "kinds")).over(earlier), nothing)
+def _neighbours(films: DataFrame, length: int, orderings: int) -> DataFrame:
+    """The pairs that are close in any ordering. The first ordering alone gives every film `length` partners."""
+    draws = (F.get("samples", (F.col("ordering") + step) % orderings) for step in range(_SAMPLES_PER_KEY))
+    keyed = films.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
+    keyed = keyed.select("id", "ordering", F.array(*draws, F.xxhash64("id", "ordering")).alias("key"))
+    placed = number_rows(keyed, ["ordering", "key", "id"])
+    reach = F.when(F.col("ordering") == 0, max(length, _REACH)).otherwise(_REACH)
+    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
     return (
-        traits.withColumn("partners", partners)
-        .withColumn("other", F.explode("partners"))
-        .selectExpr(
-            "id",
-            "popularity",
-            "trait ^ other.trait AS bond",
-            "weight + other.weight AS score",
-            "kinds | other.kinds AS kinds",
-        )
-        .union(catalog.selectExpr("id", "popularity", "0L", "0D", "0"))
+        placed.select(F.col("id").alias("other"), ahead.alias("place"))
+        .join(placed, "place")
+        .where("id != other")
+        .select(F.least("id", "other").alias("first"), F.greatest("id", "other").alias("second"))
+        .distinct()
     )
 
 
-def _leaders(bonds: DataFrame, length: int) -> DataFrame:
-    """The most popular films of each bond that at least two films have."""
-    leading = top_per_key(bonds, ["bond"], [F.desc_nulls_last("popularity"), "id"], length)
-    leaders = F.collect_list(F.struct("id", "popularity")).over(Window.partitionBy("bond"))
-    return leading.withColumn("leaders", leaders).where("place = 2").select("bond", "leaders")
+def _weight(trait: Column) -> Column:
+    return trait.bitwiseAND(2**_WEIGHT_BITS - 1)
+
+
+def _kind(trait: Column) -> Column:
+    return F.shiftright(trait, _WEIGHT_BITS).bitwiseAND(2**_KIND_BITS - 1).cast("int")

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -71,26 +71,36 @@ def test_similar_films_are_exactly_the_similar_pairs(spark, as_if_large, thresho
     assert values_of(similar_by_people(films, threshold, min_people), "id_a", "id_b", "shared_count") == expected
 
 
-def test_related_films_are_exactly_the_best_by_their_two_weightiest_shared_traits(spark, as_if_large):
+def test_related_films_are_scored_on_all_traits_and_are_nearly_always_the_best(spark, as_if_large):
     chance = random.Random(4)
-    pools = [("director", "XYZUVW", 1), ("cast_names", "abcdefghijklmnopqrst", 4), ("genres", "DCW", 2)]
-    pools.append(("overview", "klmnopq", 3))
+    pools = [("director", "XYZUVW", 3), ("cast_names", "abcdefghijklmnopqrst", 7), ("genres", "DCWHT", 4)]
+    pools.append(("overview", "hijklmnopqrstuvwxyz", 9))
     films = [{c: "|".join(chance.sample(pool, chance.randint(0, most))) for c, pool, most in pools} for _ in range(80)]
     films.append({})
     traits = {n: {(c, name) for c in film for name in film[c].split("|") if name} for n, film in enumerate(films, 1)}
     counts = Counter(trait for own in traits.values() for trait in own)
-    weight = {t: math.log((len(films) + 1) / n) * (0.5 if t[0] == "overview" else 1) for t, n in counts.items()}
-
-    def rank(film, other):
-        return -sum(sorted(weight[trait] for trait in traits[film] & traits[other])[-2:]), -(other % 7), other
-
-    best = {film: sorted(rank(film, other) for other in traits if other != film)[:5] for film in traits}
-    catalog = catalog_of(spark, [film | {"popularity": n % 7} for n, film in enumerate(films, 1)])
-    assert values_of(related_films(catalog), "id", "place", "related_id", "score") == [
-        (film, place, other, pytest.approx(-score))
-        for film in best
-        for place, (score, _, other) in enumerate(best[film], 1)
-    ]
+    weight = {t: math.ceil(math.log(82 / n) * (50 if t[0] == "overview" else 100)) for t, n in counts.items()}
+
+    def score(film, other):
+        shared, *own = (sum(map(weight.get, some)) for some in (traits[film] & traits[other], traits[film], traits[other]))
+        return shared and shared / math.sqrt(math.prod(own))
+
+    found = values_of(related_films(catalog_of(spark, films)), "id", "place", "related_id", "score")
+    assert [row[:2] for row in found] == [(film, place) for film in traits for place in range(1, 6)]
+    assert [row[3] for row in found] == pytest.approx([score(film, other) for film, _, other, _ in found])
+    fifth_best = {film: sorted(score(film, other) for other in traits if other != film)[-5] for film in traits}
+    assert sum(found_score >= fifth_best[film] - 1e-9 for film, *_, found_score in found) >= 0.95 * len(found)
+
+
+def test_films_with_nearly_the_same_long_overview_and_team_find_each_other(spark):
+    common = {"director": "Abe|Bo|Cy", "genres": "Drama|War|Crime|Music"}
+    story = " ".join(f"story{n}" for n in range(40))
+    alike = [common | {"overview": f"{story} rare{film}a rare{film}b rare{film}c"} for film in range(3)]
+    decoys = [{"overview": f"rare{n % 3}{'abc'[n // 3]} other{n}"} for n in range(9)]
+    crowd = [{"genres": "Drama", "overview": f"story{n % 40} filler{n} word{n % 7}"} for n in range(600)]
+    best = related_films(catalog_of(spark, alike + decoys + crowd)).where("id <= 3 AND place <= 2")
+    pairs = [(film, other, "director and genre and keyword") for film, other in permutations([1, 2, 3], 2)]
+    assert values_of(best, "id", "related_id", "shared") == pairs
 
 
 def test_related_films_recover_franchises_that_they_were_never_told_about(spark, data_root):
