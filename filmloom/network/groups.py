@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.network.members import CAST, CREW, memberships, teams
 from filmloom.operators.components import connected_components
 from filmloom.operators.joins import Salting, look_up
-from filmloom.workspace import materialize
+from filmloom.workspace import Scratch, materialize
 
 
 def collaboration_groups(credits: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def collaboration_groups(credits: DataFrame) -> DataFrame:
     return look_up(members, groups, ["component"], spread_by="person_id").drop("component")
 
 
-def collaboration_communities(credits: DataFrame, passes: int = 5) -> DataFrame:
+def collaboration_communities(credits: DataFrame) -> DataFrame:
     """Every person's circle of regular collaborators, found by label propagation.
 
     Each film starts as a circle of its own. In every pass, people join the circle that has most of their
@@ -33,22 +33,15 @@ def collaboration_communities(credits: DataFrame, passes: int = 5) -> DataFrame:
 
     A circle is named by its lowest person id. `loyalty` is the share of a person's films that lie in it.
     """
-    members = materialize(memberships(credits, CAST, CREW))
-    by_person = Salting(members, ["person_id"])
-    # Votes are whole numbers so that their sums, and with them the result, don't depend on row order.
-    voters = members.groupBy("person_id").count().where("count > 1")
-    votes = voters.select("person_id", F.expr("ceil(1e6 * (count - 1) / pow(count, 1.5)) AS vote"))
-    links = materialize(by_person.join(by_person.spread(members, "film_id"), votes))
-
-    circles = links.withColumn("circle", F.col("film_id"))
-    for _ in range(max(passes, 1)):
-        chosen = _majority(circles, "person_id", F.lit(1)).select("person_id", "circle")
-        ballots = by_person.join(by_person.spread(links, "film_id"), chosen).repartition("film_id")
-        films = materialize(_majority(ballots, "film_id", F.col("vote")).select("film_id", "circle"))
-        circles = links.join(films, "film_id")
-
-    placed = members.join(films, "film_id", "left").withColumn("circle", F.coalesce("circle", "film_id"))
-    people = materialize(_majority(placed, "person_id", F.lit(1)))
+    with Scratch() as scratch:
+        members = scratch.store(memberships(credits, CAST, CREW))
+        # Votes are whole numbers so that their sums, and with them the result, don't depend on row order.
+        voters = members.groupBy("person_id").count().where("count > 1")
+        votes = voters.select("person_id", F.expr("ceil(1e6 * (count - 1) / pow(count, 1.5)) AS vote"))
+        links = scratch.store(look_up(members, votes, ["person_id"], spread_by="film_id"))
+        films = settle_circles(links, links.selectExpr("film_id", "film_id AS circle").distinct(), scratch)
+        placed = members.join(films, "film_id", "left").withColumn("circle", F.coalesce("circle", "film_id"))
+        people = materialize(_majority(placed, "person_id", F.lit(1)))
     communities = people.groupBy("circle").agg(
         F.min("person_id").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -57,6 +50,26 @@ def collaboration_communities(credits: DataFrame, passes: int = 5) -> DataFrame:
     )
 
 
+def settle_circles(links: DataFrame, films: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pass the films' `circle`s along the `(film_id, person_id, vote)` links until no film moves.
+
+    That must happen: neither half of a pass lowers the total vote of the links that lie within a circle, and a
+    film moves only to raise it, so no state can come back.
+    """
+    by_person = Salting(links, ["person_id"])
+    earlier = films
+    while True:
+        chosen = _majority(links.join(films, "film_id"), "person_id", F.lit(1)).select("person_id", "circle")
+        ballots = by_person.join(by_person.spread(links, "film_id"), chosen).selectExpr("film_id", "circle", "2 * vote")
+        # Half a vote for staying decides ties, and nothing else.
+        ballots = films.selectExpr("film_id", "circle", "1L AS vote").union(ballots).repartition("film_id")
+        elected = scratch.store(_majority(ballots, "film_id", F.col("vote")))
+        scratch.release(earlier)
+        earlier, films = elected, elected.select("film_id", "circle")
+        if elected.where("votes % 2 = 0").isEmpty():
+            return films
+
+
 def _majority(ballots: DataFrame, key: str, vote: Column) -> DataFrame:
     """Each key's `circle` with the most `votes`. Ties go by a hash, which favours no range of ids."""
     tally = ballots.groupBy(key, "circle").agg(F.sum(vote).alias("votes"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.columns import explode_with_size
 from filmloom.functions.text import distinct_names
 from filmloom.operators.joins import Salting, look_up
-from filmloom.workspace import materialize
+from filmloom.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,14 +50,17 @@ def _page_rank(billings: DataFrame, actors: DataFrame, damping: float, tolerance
     # Scores roughly follow the number of films, which makes that a good first guess.
     guess = 1 - damping + damping * F.col("films") / (actors.agg(F.avg("films")).first()[0] or 1)
     state = actors.select("actor", "weight", guess.alias("current"), guess.alias("previous"))
-    while True:
-        for _ in range(_STEPS_BETWEEN_CHECKS):
-            state = _step(by_actor.join(spread, state), damping)
-        state = materialize(state)
-        error = _error_bound(state, damping)
-        log.info("PageRank scores are within %.3g of their true values", error)
-        if error <= tolerance / (1 + tolerance):
-            return state.select("actor", "score")
+    with Scratch() as scratch:
+        while True:
+            earlier = state
+            for _ in range(_STEPS_BETWEEN_CHECKS):
+                state = _step(by_actor.join(spread, state), damping)
+            state = scratch.store(state)
+            scratch.release(earlier)
+            error = _error_bound(state, damping)
+            log.info("PageRank scores are within %.3g of their true values", error)
+            if error <= tolerance / (1 + tolerance):
+                return materialize(state.select("actor", "score"))
 
 
 def _step(billed_state: DataFrame, damping: float) -> DataFrame:

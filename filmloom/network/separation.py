@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.network.members import CAST, memberships
 from filmloom.operators.joins import Salting
-from filmloom.workspace import materialize, scratch_folder
+from filmloom.workspace import Scratch, materialize, scratch_folder
 
 _LEVEL = "person_id bigint, distance int, via_film_id bigint"
 
@@ -16,7 +16,8 @@ def degrees_of_separation(credits: DataFrame) -> DataFrame:
     """Every actor's `distance` from the actor with the most films; null if no chain of films leads there.
 
     `via_film_id` is the lowest film shared with someone one step nearer. The search goes outwards a level
-    at a time, without a limit, and stores each level once.
+    at a time, without a limit. The roles of the films that it has passed through are dropped, so each level
+    works on fewer.
     """
     spark = credits.sparkSession
     roles = materialize(memberships(credits, CAST))
@@ -26,19 +27,19 @@ def degrees_of_separation(credits: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     paths: list[str] = []
     reached = actors.orderBy(F.desc("count"), "person_id").limit(1).withColumn("via_film_id", F.lit(None))
-    for distance in count():
-        paths.append(f"{folder}/{distance}")
-        reached.selectExpr("person_id", f"{distance} AS distance", "bigint(via_film_id)").write.parquet(paths[-1])
-        frontier = spark.read.schema(_LEVEL).parquet(paths[-1])
-        if frontier.isEmpty():
-            break
-        films = by_person.join(by_person.spread(roles, "film_id"), frontier, "semi")
-        # Co-stars of the frontier who have been seen before can only be in the last two levels.
-        recent = spark.read.schema(_LEVEL).parquet(*paths[-2:])
-        reached = (
-            roles.join(films.select("film_id"), "film_id", "semi")
-            .groupBy("person_id")
-            .agg(F.min("film_id").alias("via_film_id"))
-            .join(recent, "person_id", "anti")
-        )
+    with Scratch() as scratch:
+        for distance in count():
+            paths.append(f"{folder}/{distance}")
+            reached.selectExpr("person_id", f"{distance} AS distance", "bigint(via_film_id)").write.parquet(paths[-1])
+            frontier = spark.read.schema(_LEVEL).parquet(paths[-1])
+            if frontier.isEmpty():
+                break
+            open_roles = roles.where("NOT visited").drop("visited") if distance else roles
+            films = by_person.join(by_person.spread(open_roles, "film_id"), frontier, "semi")
+            visited = films.selectExpr("film_id", "true AS visited").distinct()
+            earlier, roles = roles, scratch.store(open_roles.join(visited, "film_id", "left").fillna(False))
+            scratch.release(earlier)
+            # All films of earlier levels are gone, so the only known people in these are the frontier's.
+            co_stars = roles.where("visited").groupBy("person_id").agg(F.min("film_id").alias("via_film_id"))
+            reached = co_stars.join(frontier, "person_id", "anti")
     return actors.select("person_id").join(spark.read.schema(_LEVEL).parquet(*paths), "person_id", "left")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from filmloom.network import estimates, groups, influence, separation
+from filmloom.workspace import Scratch
 from tests.support import catalog_of, table, values_of
 
 
@@ -23,10 +24,19 @@ def credits_of(spark, casts, crews=None):
     return table(spark, "film_credits", documents)
 
 
-def test_separation_follows_a_chain_to_its_end(spark):
+def test_separation_follows_a_chain_to_its_end_over_ever_fewer_roles(spark, monkeypatch):
+    store, sizes = Scratch.store, []
+
+    def counting_store(self, roles):
+        stored = store(self, roles)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counting_store)
     casts = [[0, None], [0], *([n, n + 1] for n in range(9)), [8, 9, 9], [50, 51]]
     expected = [(0, 0, None), *((n, n, n + 2) for n in range(1, 10)), (50, None, None), (51, None, None)]
     assert values_of(separation.degrees_of_separation(credits_of(spark, casts))) == expected
+    assert sizes == [24, 20, 18, 16, 14, 12, 10, 8, 6, 2]
 
 
 def test_influence_solves_the_page_rank_equations(spark, as_if_large):
@@ -61,6 +71,17 @@ def test_communities_are_the_planted_circles_despite_a_star_and_guests(spark, as
     assert regulars.loyalty.mean() > 0.9 and found.loyalty[found.person_id == 1].item() < 0.3
 
 
+def test_settled_circles_gain_nothing_from_further_passes(spark):
+    chance = random.Random(3)
+    pairs = {(film, film // 2 + chance.randrange(12)) for film in range(120) for _ in range(4)}
+    links = spark.createDataFrame([(*pair, 1 + pair[1] % 3) for pair in pairs], "film_id long, person_id long, vote long")
+    with Scratch() as scratch:
+        links = scratch.store(links.coalesce(2))
+        settled = groups.settle_circles(links, links.selectExpr("film_id", "film_id AS circle").distinct(), scratch)
+        assert 1 < settled.select("circle").distinct().count() < 60
+        assert values_of(groups.settle_circles(links, settled, scratch)) == values_of(settled)
+
+
 def test_distinct_people_are_within_five_percent(spark):
     chance = random.Random(8)
     years = [chance.choice([1994, 1995, 2001]) for _ in range(300)] + [1950, None]
