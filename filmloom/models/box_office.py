@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.models import features, linear
 from filmloom.models.training import Trained, held_out_by_id
+from filmloom.sources.tables import filtered
 from filmloom.workspace import materialize
 
 # Budgets under ten thousand dollars are stand-ins rather than facts.
@@ -16,7 +17,7 @@ FIRST_TEST_YEAR = 2020
 
 def train_revenue_forecast(catalog: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Trained:
     """Learn from older films by what factor a film multiplies its budget, and test on the newer ones."""
-    films = catalog.where(F.isnotnull("release_date") & (F.col("budget_musd") >= MIN_REAL_BUDGET_MUSD))
+    films = filtered(catalog, F.isnotnull("release_date") & (F.col("budget_musd") >= MIN_REAL_BUDGET_MUSD))
     label = F.ln("revenue_musd") - F.ln("budget_musd")
     examples = _split_by_year(_before_release(films), label, first_test_year)
     model = linear.fit(examples, linear.for_numbers)
@@ -31,7 +32,7 @@ def forecast_revenue(model: PipelineModel, films: DataFrame) -> DataFrame:
 
 def train_break_even(catalog: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Trained:
     """Learn from older films the chance of earning back the budget, and test on the newer ones."""
-    films = catalog.where("release_date IS NOT NULL AND budget_musd > 0")
+    films = filtered(catalog, "release_date IS NOT NULL AND budget_musd > 0")
     broke_even = F.expr("revenue_musd >= budget_musd")
     examples = _split_by_year(_before_release(films), broke_even.cast("double"), first_test_year)
     model = linear.fit(examples, linear.for_yes_or_no)

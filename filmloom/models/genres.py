@@ -1,8 +1,8 @@
 """Learning genres from overviews."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from filmloom.models.training import Trained, held_out_by_id
 from filmloom.operators.parallelism import use_idle_cores
 from filmloom.workspace import materialize
 
-# The model has a weight per genre for each of the commonest words, however large the catalogue is.
-VOCABULARY = 50_000
+# Every word is hashed to one of so many weights per genre, so none is left out however large the catalogue is.
+WORD_WEIGHTS = 2**17
+# The model lives on one machine. More genres than this are an error, and a sign of a broken column.
+MOST_GENRES = 1000
 
 
 def train_genre_suggester(catalog: DataFrame) -> Trained:
@@ -42,22 +44,24 @@ def suggest_genres(model: PipelineModel, films: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """The overview's words and an empty one, so that there is a vocabulary even if no overview has words."""
-    return F.array_append(words("overview"), "").alias("words")
+    """The hashes of the overview's words, and of an empty one so that there is a feature even without words."""
+    found = F.array_append(words("overview"), "")
+    return F.transform(found, lambda word: F.pmod(F.hash(word), F.lit(WORD_WEIGHTS)).cast("string")).alias("words")
 
 
 def _fit(train: DataFrame) -> PipelineModel:
-    if train.isEmpty():
-        return PipelineModel([SQLTransformer(statement="SELECT *, string(null) AS suggested_genre FROM __THIS__")])
     lessons = train.select("words", F.explode("genres").alias("genre"), (1 / F.size("genres")).alias("weight"))
-    stages = [
-        StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY),
-        NaiveBayes(smoothing=0.2, weightCol="weight"),
-    ]
-    indexer, *classifier = Pipeline(stages=stages).fit(lessons).stages
-    namer = IndexToString(inputCol="prediction", outputCol="suggested_genre", labels=indexer.labels)
-    return PipelineModel([*classifier, namer])
+    genres = sorted(genre for (genre,) in lessons.select("genre").distinct().take(MOST_GENRES + 1))
+    if len(genres) > MOST_GENRES:
+        raise ValueError(f"The catalogue has more than {MOST_GENRES} different genres")
+    if not genres:
+        return PipelineModel([SQLTransformer(statement="SELECT *, string(null) AS suggested_genre FROM __THIS__")])
+    # There is room for every hash. Only those that never occur are left out, as smoothing would spread over them.
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=WORD_WEIGHTS).fit(train)
+    labelled = lessons.withColumn("label", F.array_position(F.lit(genres), F.col("genre")) - 1.0)
+    classifier = NaiveBayes(smoothing=0.2, weightCol="weight").fit(counter.transform(labelled))
+    namer = IndexToString(inputCol="prediction", outputCol="suggested_genre", labels=genres)
+    return PipelineModel([counter, classifier, namer])
 
 
 def _suggest(model: PipelineModel, examples: DataFrame) -> DataFrame:

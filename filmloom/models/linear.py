@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,8 +15,9 @@ from filmloom.workspace import cached
 
 log = logging.getLogger(__name__)
 
-# A model has a weight for each of the commonest tags, and so a fixed size. Other tags count as average.
-VOCABULARY = 500
+# Every tag is hashed to one of so many weights, so none is left out and the model still has a fixed size.
+TAG_WEIGHTS = 2**14
+_OPTIONS = {"standardization": False, "maxIter": 1000}
 
 
 def for_numbers(films: int) -> Estimator:
@@ -24,12 +25,12 @@ def for_numbers(films: int) -> Estimator:
 
     Features are not standardised, since that would all but free the rarest tags from the pull.
     """
-    return LinearRegression(regParam=10 / films, standardization=False, solver="normal", predictionCol="effect")
+    return LinearRegression(regParam=10 / films, solver="l-bfgs", tol=1e-4, predictionCol="effect", **_OPTIONS)
 
 
 def for_yes_or_no(films: int) -> Estimator:
     """Logistic regression, with a like pull on the weights."""
-    return LogisticRegression(regParam=4 / films, standardization=False, tol=1e-3, probabilityCol="")
+    return LogisticRegression(regParam=4 / films, tol=1e-3, probabilityCol="", **_OPTIONS)
 
 
 def fit(examples: DataFrame, estimator_for: Callable[[int], Estimator]) -> PipelineModel:
@@ -42,7 +43,7 @@ def fit(examples: DataFrame, estimator_for: Callable[[int], Estimator]) -> Pipel
     if not films:
         log.warning("There are no films to learn from; the model is neutral")
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS effect FROM __THIS__")])
-    counter = CountVectorizer(inputCol="tags", outputCol="tag_counts", vocabSize=VOCABULARY).fit(train)
+    counter = HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=TAG_WEIGHTS)
     assembler = VectorAssembler(inputCols=["figures", "tag_counts"], outputCol="features")
     with cached(assembler.transform(counter.transform(train)).select("features", "label")) as assembled:
         return PipelineModel([counter, assembler, estimator_for(films).fit(assembled)])

@@ -123,6 +123,16 @@ def test_estimates_stay_in_range_on_odd_catalogues(spark, name):
         assert train(films).estimates.selectExpr(f"bool_and(({condition}) <=> true)").first()[0], train.__name__
 
 
+def test_every_one_of_very_many_companies_is_learned(spark):
+    films = [
+        {"production_companies": f"Studio {n % 1500}", "revenue_musd": 100.0 if n % 2 else 1.0}
+        | {"budget_musd": 10.0, "release_date": date(2000, 1, 1)}
+        for n in range(4500)
+    ]
+    estimates = box_office.train_revenue_forecast(catalog_of(spark, films)).estimates
+    assert estimates.where("if(revenue_musd > 10, predicted_revenue_musd > 12, predicted_revenue_musd < 8)").count() > 4200
+
+
 def test_without_older_films_the_forecast_is_the_budget(spark):
     films = catalog_of(spark, [{"release_date": date(2024, 1, 1), "budget_musd": 5.0}])
     assert box_office.train_revenue_forecast(films).estimates.collect() == [(1, "unlabelled", None, 5.0)]
