@@ -17,7 +17,7 @@ from filmloom.search.criteria import Search, search_films
 from filmloom.session import session_builder
 from filmloom.sources.csv_tables import write_csv
 from filmloom.sources.saved_files import load_catalog, load_raw
-from filmloom.sources.tables import read_table
+from filmloom.sources.tables import filtered, read_table
 from filmloom.workspace import materialize
 
 __all__ = [
@@ -26,6 +26,7 @@ __all__ = [
     "clean",
     "clean_and_save",
     "extract",
+    "filtered",
     "franchise_vs_standalone",
     "full_run",
     "load_catalog",

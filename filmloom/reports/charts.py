@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.columns import all_known
 from filmloom.functions.films import decade_of, profit
 from filmloom.operators.picking import top_per_key, top_rows
+from filmloom.sources.tables import filtered
 
 # Marker areas run from the smallest size, for no votes, to that plus the range, for the most votes.
 SMALLEST_MARKER, MARKER_RANGE = 50, 300
@@ -14,7 +15,7 @@ LABEL_LENGTH = 20
 
 def complete_cases(catalog: DataFrame, *measures: str) -> DataFrame:
     """The id, title and given measures of the films that have all of those measures."""
-    return catalog.select("id", "title", *measures).where(all_known(*measures))
+    return filtered(catalog, all_known(*measures)).select("id", "title", *measures)
 
 
 def money_points(catalog: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from filmloom.functions.text import distinct_names
 from filmloom.functions.values import total
 from filmloom.operators.joins import look_up
 from filmloom.operators.picking import top_per_key
+from filmloom.sources.tables import filtered
 from filmloom.workspace import materialize
 
 ALL, UNKNOWN = "(all)", "(unknown)"
@@ -17,7 +18,7 @@ ALL, UNKNOWN = "(all)", "(unknown)"
 def yearly_box_office(catalog: DataFrame) -> DataFrame:
     """Mean and total budget and revenue per release year, over the films that have both amounts."""
     return (
-        catalog.where(all_known("release_date", "budget_musd", "revenue_musd"))
+        filtered(catalog, all_known("release_date", "budget_musd", "revenue_musd"))
         .groupBy(F.year("release_date").alias("year"))
         .agg(
             F.avg("budget_musd").alias("avg_budget"),

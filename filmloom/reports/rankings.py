@@ -1,6 +1,6 @@
 """Best and worst films. Ties always go to the lower id, so a ranking never depends on row order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from filmloom.functions.columns import quoted
 from filmloom.functions.films import decade_of, film_type, profit, roi_percent
 from filmloom.functions.values import two_places
 from filmloom.operators.picking import top_per_key, top_rows
+from filmloom.sources.tables import Condition, filtered
 
 # Each category's measure and the condition that a film must meet to compete.
 CATEGORIES = {
@@ -51,7 +52,7 @@ def rank_films(
     column: str,
     ascending: bool = False,
     length: int = 10,
-    condition: Column | str | Callable[[DataFrame], Column] | None = None,
+    condition: Condition | None = None,
     display_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The first films by any column, led by their `place`.
@@ -62,7 +63,7 @@ def rank_films(
     if column not in films.columns:
         raise ValueError(f"Can't rank by {column!r}: the table has only {', '.join(films.columns)}")
     if condition is not None:
-        films = films.where(condition if isinstance(condition, Column | str) else condition(films))
+        films = filtered(films, condition)
     value = F.col(quoted(column))
     ranked = top_rows(films.where(F.isnotnull(value)), [value.asc() if ascending else value.desc(), "id"], length)
     shown = [name for name in display_columns or films.columns if name in films.columns and name != "place"]
@@ -104,7 +105,7 @@ def best_rated_per_decade(catalog: DataFrame, length: int = 10, prior_votes: int
     Every film is given `prior_votes` further votes at the catalogue's mean rating. Unlike a vote floor,
     this doesn't let a 10 from a dozen friends beat a 9 from thousands. Ratings outside 0 to 10 are ignored.
     """
-    rated = catalog.where("vote_count > 0 AND vote_average BETWEEN 0 AND 10")
+    rated = filtered(catalog, "vote_count > 0 AND vote_average BETWEEN 0 AND 10")
     mean_rating = rated.agg(F.avg("vote_average")).scalar()
     trust = F.col("vote_count") / (F.col("vote_count") + float(prior_votes))
     weighted = rated.where(F.isnotnull("release_date")).withColumns(

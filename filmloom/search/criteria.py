@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.columns import ColumnOrName, quoted
 from filmloom.operators.ordering import number_rows
+from filmloom.sources.tables import filtered
+from filmloom.workspace import cached
 
 DEFAULT_SORT = "vote_average"
 
@@ -65,7 +67,9 @@ def search_films(catalog: DataFrame, search: Search) -> DataFrame:
     if search.sort_by in catalog.columns:
         direction = F.asc_nulls_last if search.ascending else F.desc_nulls_last
         order.insert(0, direction(quoted(search.sort_by)))
-    return number_rows(catalog.where(search.condition()), order)
+    # Sorting reads its input twice, first for a sample, and the patterns are too costly to run again.
+    with cached(filtered(catalog, search.condition())) as found:
+        return number_rows(found, order)
 
 
 def best_in_genres(catalog: DataFrame, actor: str, genres: Sequence[str] = ("Science Fiction", "Action")) -> DataFrame:

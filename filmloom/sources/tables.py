@@ -1,14 +1,21 @@
 """The Parquet tables of a data folder, each stored as `<name>.parquet`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.functions.columns import quoted
-from filmloom.location import replaceable_output
+from filmloom.location import input_files, replaceable_output
+
+Condition = Column | str | Callable[[DataFrame], Column]
+
+# For each result of `nan_to_null`, the table that it was made from.
+_AS_STORED: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,5 +54,36 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
 
 def nan_to_null(table: DataFrame) -> DataFrame:
     """Make null the only way to say *missing*, as every operator of this package expects."""
-    doubles = [name for name, data_type in table.dtypes if data_type == "double"]
-    return table.withColumns({name: F.expr(f"nanvl({quoted(name)}, null)") for name in doubles})
+    converted = table.withColumns({name: F.expr(f"nanvl({quoted(name)}, null)") for name in _doubles(table)})
+    _AS_STORED[converted] = table
+    return converted
+
+
+def filtered(table: DataFrame, condition: Condition) -> DataFrame:
+    """Like `where`, but on a table straight from a reader, conditions on doubles also reach the files.
+
+    Spark can't push a filter through `nan_to_null`. So the stored values are filtered first, and the converted ones
+    again. A condition that a null can meet would lose NaNs that way, and is only applied afterwards.
+    """
+
+    def applied_to(rows: DataFrame) -> Column | str:
+        return condition if isinstance(condition, Column | str) else condition(rows)
+
+    def meeting(rows: DataFrame) -> DataFrame:
+        return rows.where(applied_to(rows))
+
+    stored, text = _AS_STORED.get(table), str(applied_to(table)).lower()
+    tested = [name for name in _doubles(table) if name.lower() in text]
+    if stored is None or not tested or not len(input_files(stored)):
+        return meeting(table)
+    try:
+        # Spark plans no scan for a condition that it can tell to be false, as here if a null never meets it.
+        if any(len(input_files(meeting(stored.withColumn(name, F.lit(None).cast("double"))))) for name in tested):
+            return meeting(table)
+    except AnalysisException:  # The condition holds columns of `table` itself, rather than their names.
+        return meeting(table)
+    return meeting(nan_to_null(meeting(stored)))
+
+
+def _doubles(table: DataFrame) -> list[str]:
+    return [name for name, data_type in table.dtypes if data_type == "double"]

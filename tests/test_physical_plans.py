@@ -11,7 +11,8 @@ from filmloom.reports import charts, markets, people, rankings, summary
 from filmloom.search.criteria import Search
 from filmloom.search.saved import match_searches
 from filmloom.sources import saved_files
-from filmloom.sources.tables import read_catalog, read_table
+from filmloom.sources.tables import filtered, read_catalog, read_table
+from tests.support import values_of, write_data_dir
 
 
 @pytest.fixture
@@ -38,12 +39,35 @@ def test_cleaning_is_one_scan_one_decoding_and_one_combined_shuffle(spark, data_
     plan = plan_of(rules.clean(read_table(spark, str(data_root / "sf0.001"), "raw_films")))
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), plan.count("from_json(")) == (1, 1, 1)
     assert "partial_min_by" in plan and "homepage" not in plan
+    # The details of the steps are listed from the scan upwards.
+    assert plan.index("from_json(") > plan.index("hashpartitioning(id")
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter(catalog, plan_of):
     plan = plan_of(markets.yearly_box_office(catalog))
     assert "ReadSchema: struct<release_date:date,budget_musd:double,revenue_musd:double>" in plan
-    assert "PushedFilters: [IsNotNull(release_date)" in plan
+    assert pushed(plan) == {f"IsNotNull({name})" for name in ("release_date", "budget_musd", "revenue_musd")}
+
+
+def pushed(plan: str) -> set[str]:
+    return set(re.findall(r"\w+\(.*?\)", re.search(r"PushedFilters: \[(.*)\]|\Z", plan)[1] or ""))
+
+
+def test_conditions_on_doubles_reach_the_files(catalog, plan_of):
+    for condition in ("budget_musd >= 10", F.col("budget_musd") >= 10, lambda films: films.budget_musd >= 10):
+        ranking = rankings.rank_films(catalog, "runtime", condition=condition)
+        assert "GreaterThanOrEqual(budget_musd,10.0)" in pushed(plan_of(ranking))
+    assert "IsNotNull(revenue_musd)" in pushed(plan_of(charts.revenue_vs_budget_points(catalog)))
+    well_rated = filtered(catalog, Search(min_rating=8).condition())
+    assert "GreaterThanOrEqual(vote_average,8.0)" in pushed(plan_of(well_rated))
+
+
+def test_a_pushed_condition_still_takes_nan_for_null(spark, tmp_path):
+    films = [{"id": n, "budget_musd": budget} for n, budget in enumerate([20.0, float("nan"), None, 1.0])]
+    catalog = read_catalog(spark, str(write_data_dir(tmp_path, film_catalog=films)))
+    assert values_of(filtered(catalog, "budget_musd >= 10"), "id") == [(0,)]
+    assert values_of(filtered(catalog, catalog.budget_musd >= 10), "id") == [(0,)]
+    assert values_of(filtered(catalog, "budget_musd < 10 OR budget_musd IS NULL"), "id") == [(1,), (2,), (3,)]
 
 
 def test_rankings_never_sort_the_catalogue(catalog, plan_of):
