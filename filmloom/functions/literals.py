@@ -1,7 +1,8 @@
 """Decoding nested cells that were saved as Python-style literals, such as `[{'id': 5, 'logo': None}]`.
 
 Such a cell is nearly JSON. The differences are rewritten and Spark's JSON reader does the parsing, so
-cells that were saved as real JSON decode too. Tuples and trailing commas count as malformed.
+cells that were saved as real JSON decode too. Tuples, trailing commas, repeated keys, and raw, triple-quoted
+or adjacent strings count as malformed, as do numbers that aren't plain decimals. Escapes by Unicode name stay as text.
 """
 
 from pyspark.sql import Column
@@ -25,12 +26,21 @@ _ESCAPES = {
 }
 _NUMBERED_ESCAPE = r"\\(?:([0-7]{1,3})|U(\p{XDigit}{8}))"
 
+# Spellings outside quotes that only Python takes: a text prefix, a plus sign, a bare point, and a key that is no text.
+_RARE_SPELLINGS = {
+    r"""(?<![\w'"])[uU](?=['"])""": "",
+    r"(?<![\w.])\+(?=[\d.])": "",
+    r"(?<![\w.])\.(?=\d)": r"\0.",
+    r"(?<=\d)\.(?!\d)": ".0",
+    r"(?<=[{,\s])(?:-?\d[\d.eE+-]*+|null)(?=\s*+:)": '"$2"',
+}
+_ONLY_USUAL_SPELLINGS = rf"""(?s)\A(?:(?:{_QUOTED}):?|null|[^'"uU+.:]++)*+\z"""
+
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedControlChars": "true",
     "allowNonNumericNumbers": "false",
 }
-_END_MARK = "end of cell"
 
 
 def parse_literal(text: Column) -> Column:
@@ -39,17 +49,27 @@ def parse_literal(text: Column) -> Column:
     `True` and `False` are read as missing values, like `None`: no nested field of a film is a flag.
     """
     as_json = let(F.when(text.contains("\\"), _rewrite_escapes(text)).otherwise(text), _rewrite_keywords)
-    # The JSON reader stops after one value. Reaching a mark behind it shows that no junk follows.
-    marked = F.concat(F.lit("["), as_json, F.lit(f',"{_END_MARK}"]'))
-    value = let(F.from_json(marked, "array<variant>", _JSON_OPTIONS), _before_end_mark)
+    # The JSON reader stops after one value. Reaching a mark behind it shows that no junk follows, and a text can't
+    # bring that mark along, since it is the text's own hash.
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), let(as_json, _rewrite_rare_spellings), F.lit(","), mark, F.lit("]"))
+    value = let(F.from_json(marked, "array<variant>", _JSON_OPTIONS), lambda values: _before_mark(values, mark))
     return F.when(~text.contains("\n") | text.rlike(_QUOTES_CLOSE_ON_THEIR_LINE), value)
 
 
-def _before_end_mark(values: Column) -> Column:
-    is_whole = (F.size(values) == 2) & (F.try_variant_get(F.get(values, 1), "$", "string") == _END_MARK)
+def _before_mark(values: Column, mark: Column) -> Column:
+    is_whole = (F.size(values) == 2) & (F.try_variant_get(F.get(values, 1), "$", "string") == mark)
     return F.when(is_whole, F.get(values, 0))
 
 
+def _rewrite_rare_spellings(text: Column) -> Column:
+    rewritten = text
+    for python, json in _RARE_SPELLINGS.items():
+        up_to_next = rf"""(?s)\G((?:{_QUOTED}|(?!{python})[^'"])*+)({python})"""
+        rewritten = F.regexp_replace(rewritten, up_to_next, f"$1{json}")
+    return F.when(text.rlike(_ONLY_USUAL_SPELLINGS), text).otherwise(rewritten)
+
+
 def _rewrite_keywords(text: Column) -> Column:
     may_have_one = text.contains("None") | text.contains("True") | text.contains("False")
     return F.when(may_have_one, F.regexp_replace(text, _UP_TO_KEYWORD, "$1null")).otherwise(text)

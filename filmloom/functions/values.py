@@ -26,14 +26,13 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A whole number that fits 64 bits, however it is written: `007`, `7.0` and `0.7e1` are all 7."""
-    size = F.when(text.rlike(_DECIMAL), F.abs(text.try_cast("double")))
-    exact = text.try_cast("decimal(38,19)")
-    whole = exact.try_cast("bigint")
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-        .when(size == 0, 0)
-        .when(size >= 1, F.when(exact == whole, whole))
-    )
+    # A cast rounds, so the digits decide: the last one that isn't 0 must lie before the point once that has moved.
+    digits = F.rtrim(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.lit("0"))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double"), F.lit(0))
+    point = F.length(F.regexp_extract(text, r"\A[ +-]*+([0-9]*)", 1)) + exponent
+    is_whole = (F.length(digits) <= point) & (F.abs(text.try_cast("double")) < 1e19)
+    value = F.when(digits == "", 0).when(is_whole, text.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(text.rlike(_DECIMAL), value)
 
 
 def parse_date(text: Column) -> Column:

@@ -13,10 +13,10 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from filmloom import session
 from filmloom.cleaning.nested import flatten_nested
 from filmloom.functions import text, values
 from filmloom.functions.documents import is_json_object
-from tests import support
 
 
 def evaluate(spark, expression, inputs, kind=pa.string()) -> list:
@@ -30,7 +30,7 @@ def check(spark, expression, cases: dict) -> None:
 
 @pytest.fixture(params=["true", "false"])
 def any_ansi_mode(spark, request):
-    with support.settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with session.settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
@@ -45,6 +45,8 @@ def test_whole_numbers_keep_all_64_bits(spark, any_ansi_mode):
     good = {"007": 7, "7.0": 7, " +0.7e1 ": 7, "-0.0": 0, "0e999999": 0}
     good |= {f"{largest}.0": largest, f"{-largest}": -largest}
     junk = ["7.5", "0.5", "1e-30", "7.0000000000000001", f"{largest + 1}", "1e19", "1e999999999", "7L", "", None]
+    good |= {"700e-2": 7, "7." + "0" * 60: 7, "0." + "0" * 50 + "7e51": 7, "0e-400": 0, "1e3 ": 1000}
+    junk += ["6.99999999999999999999", "1e-400", "7." + "0" * 60 + "1", "701e-2"]
     check(spark, values.parse_whole_number, good | dict.fromkeys(junk))
 
 
@@ -111,6 +113,9 @@ def test_handwritten_literals(spark):
         "[\n  {'name': 'A'},\n  {'name': ' B '}\n]",
         *("{'name': ''}", "{'name': None}", "{}", "[]", "None", "nan", "", None, "Drama|Comedy", "'text'"),
         *("[{'name': 'A'}]]", "{'name': 'A'}}", "{'name': 'A'} x", "{'name': 'A'}, 3", "[{'name': 'A'}", "[Nonesuch]"),
+        *("[{u'name': U\"u'A' +5. .5\"}]", "[{'name':'A'}],'end of cell'] junk", "[{uu'name': 'A'}]"),
+        *(f"[{{'id': {number}, 'name': 'A'}}]" for number in (".5", "5.", "+5", "-.5e+3", "5.e3", "+.5", ".", "5..")),
+        *(f"{{{key}: 1, 'name' : 'A'}}" for key in ("3", "-2.5", ".5", "None", "True", "word")),
     ]
     assert names_by_spark(spark, cells) == [names_by_python(cell) for cell in cells]
 
