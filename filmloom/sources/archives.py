@@ -1,33 +1,44 @@
 """Unpacking archive tables, which hold one saved CSV file per row, into real files."""
 
-import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from filmloom.location import Location
 
+# Hadoop's schemes that PyArrow can write to, and what it calls them.
+_SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
+
 
 def land_files(archive: DataFrame, folder: str) -> str:
-    """Have the executors write each `file_text` byte for byte as `<folder>/file_<file_id>.csv`.
+    """Have the executors write each `file_text` byte for byte as `file_<file_id>.csv`; return where they lie.
 
-    Spark's own writers can't do this: they end every row with a separator and choose the file names.
+    That is a new subfolder of `folder`, so files that an earlier run landed are never loaded with these. Spark's own
+    writers can't do this, since they end every row with a separator and choose the file names. PyArrow does, with
+    the credentials of the executors' environment rather than those of Spark's Hadoop settings.
     """
-    target = Location(archive.sparkSession, folder)
+    landed = f"{folder}/{uuid.uuid4().hex}"
+    target = Location(archive.sparkSession, landed)
+    scheme, _, address = target.uri.partition(":")
+    if scheme not in _SCHEMES:
+        raise ValueError(f"Can't unpack files to {folder}: the scheme must be one of {', '.join(_SCHEMES)}")
     target.make_folder()
-    uri = re.sub(r"^s3[an]:", "s3:", target.uri)
-    archive.select("file_id", "file_text").foreachPartition(partial(_write_files, uri))
-    return folder
+    write = partial(_write_files, f"{_SCHEMES[scheme]}:{address}")
+    archive.select("file_id", "file_text").mapInArrow(write, "file_id bigint").write.format("noop").save(mode="append")
+    return landed
 
 
-def _write_files(uri: str, files: Iterable[Row]) -> None:
+def _write_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
-    for file_id, text in files:
-        # Readers skip hidden names, so a task that dies or runs twice never exposes half a file.
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as stream:
-            stream.write(text.encode())
-        system.move(draft, f"{folder}/file_{file_id:011d}.csv")
+    for batch in batches:
+        for file_id, text in zip(batch["file_id"].to_pylist(), batch["file_text"].fill_null("")):
+            # Readers skip hidden names, so a task that dies or runs twice never exposes half a file.
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as stream:
+                stream.write(text.as_buffer())
+            system.move(draft, f"{folder}/file_{file_id:011d}.csv")
+        yield batch.select(["file_id"])

@@ -16,7 +16,8 @@ from filmloom.workspace import materialize
 LARGE_FILE_BYTES = 32 * 2**20
 
 # A doubled quote closes and reopens its field, so counting quotes is enough to tell inside from outside.
-_RECORD = r'\G(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))*+)(?:\r?\n|\z)'
+_RECORD = r'\G(?!\z)((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))*+)\r?(?:\n|\z)'
+_WELL_QUOTED = r'\A(?:[^"]++|(?<![^,])(?:"[^"]*+")++(?![^,]))*+\z'
 _FIELD = r'\G((?:[^",]++|"[^"]*+"?)*+),'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -24,16 +25,20 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def read_records(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One row per record of every file: `file_path`, `record_no` from 0, `record` and the file's `header`.
 
-    Ordinary files are taken apart where they are read, without a shuffle. Files above
-    `large_file_bytes` are read as lines by many tasks, and their records are put together again.
+    All text goes through one parser, which fails, naming the file, if a quote opens inside a field or never
+    closes. `large_file_bytes` only decides in what pieces it gets there: an ordinary file whole, without a
+    shuffle, and a larger one cut at the line ends outside quotes, so that many tasks share it.
     """
     require_input(spark, path)
     is_large = F.col("_metadata.file_size") > large_file_bytes
-    records = _records_of_whole_files(spark.read.text(path, wholetext=True).where(~is_large))
+    files = spark.read.text(path, wholetext=True).where(~is_large)
+    records = _parse(files.select("_metadata.file_path", F.lit(0).alias("first_no"), "value"))
     large_lines = spark.read.text(path, lineSep="\n").where(is_large)
     if large_lines.isEmpty():
         return records
-    return records.unionByName(_records_of_lines(large_lines))
+    apart = materialize(_parse(_pieces(large_lines)).drop("header"))
+    headers = materialize(apart.where("record_no = 0").select("file_path", fields("record").alias("header")))
+    return records.unionByName(look_up(apart, headers, ["file_path"], spread_by="record_no"))
 
 
 def fields(record: ColumnOrName) -> Column:
@@ -46,16 +51,23 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    split = files.select("_metadata.file_path", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
+def _parse(pieces: DataFrame) -> DataFrame:
+    """The records in pieces of files, numbered from each piece's `first_no`, with the piece's first as `header`."""
+    text = F.when(F.col("first_no") == 0, F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).otherwise(F.col("value"))
+    split = pieces.select("file_path", "first_no", F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
     headed = split.withColumn("header", fields(F.get("records", 0)))
     # The outer form keeps Spark from splitting each file a second time just to test that it has records.
-    numbered = headed.select("file_path", F.posexplode_outer("records").alias("record_no", "record"), "header")
-    return numbered.where(F.isnotnull("record"))
+    numbered = headed.select("file_path", "first_no", F.posexplode_outer("records").alias("step", "record"), "header")
+    record, record_no = F.col("record"), F.col("first_no") + F.col("step")
+    complaint = F.format_string("Stray or unclosed quote in record %d of %s", record_no, "file_path")
+    checked = F.when(record.rlike(_WELL_QUOTED), record).otherwise(F.raise_error(complaint))
+    return numbered.where(F.when(F.isnotnull(record), F.isnotnull(checked))).select(
+        "file_path", record_no.alias("record_no"), "record", "header"
+    )
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Join lines until their quotes are even, which makes one piece of each record."""
     lines = materialize(
         lines.select(
             "_metadata.file_path",
@@ -70,10 +82,5 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     lines = look_back(materialize(lines), ["file_path"], records_before=(F.sum, ends_record.cast("int")))
 
     text = F.array_join(F.sort_array(F.collect_list(F.struct(SLICE, POSITION, "value")))["value"], "\n")
-    records = materialize(
-        lines.groupBy("file_path", F.coalesce("records_before", F.lit(0)).cast("int").alias("record_no")).agg(
-            F.regexp_replace(text, r"\r\z", "").alias("record")
-        )
-    )
-    headers = records.where("record_no = 0").select("file_path", fields("record").alias("header"))
-    return look_up(records, materialize(headers), ["file_path"], spread_by="record_no")
+    first_no = F.coalesce("records_before", F.lit(0)).cast("int").alias("first_no")
+    return lines.groupBy("file_path", first_no).agg(F.concat(text, F.lit("\n")).alias("value"))

@@ -1,6 +1,6 @@
 """Loading folders of saved CSV files, matching columns by each file's own header."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,19 +37,20 @@ FILE_ORDER = ("file_id", "file_path", "record_no")
 _NUMBER_IN_NAME = r"[/_](-?[0-9]+)\.csv[^/]*\z"
 
 _MOST_COLUMNS = 10_000
-_PARSERS = {"bigint": parse_whole_number, "double": parse_number, "date": parse_date}
+PARSERS = {"bigint": parse_whole_number, "double": parse_number, "date": parse_date}
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """One row per data record: its place (`FILE_ORDER`), its file's `header`, and its `cells` by name."""
-    return cells_of(read_records(spark, path))
+    return cells_of(read_records(spark, path), aliases)
 
 
-def cells_of(records: DataFrame) -> DataFrame:
+def cells_of(records: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Pair the fields of each record with its header. Empty lines are skipped; short records are padded."""
     named = F.slice(F.arrays_zip("header", fields("record")), 1, F.size("header"))
-    return records.where("record_no > 0 AND (record != '' OR size(header) = 1)").select(
-        F.regexp_extract("file_path", _NUMBER_IN_NAME, 1).try_cast("bigint").alias("file_id"),
+    data = records.where("record_no > 0 AND (record != '' OR size(header) = 1)")
+    return data.withColumn("header", aliased_header(aliases)).select(
+        file_id().alias("file_id"),
         "file_path",
         "record_no",
         "header",
@@ -57,31 +58,46 @@ def cells_of(records: DataFrame) -> DataFrame:
     )
 
 
+def aliased_header(aliases: Mapping[str, str] | None) -> Column:
+    """The `header` with other tools' names, such as `cast`, replaced by ours, unless it already has ours too."""
+    if not aliases:
+        return F.col("header")
+    ours = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair))
+    return F.transform("header", lambda name: F.when(~F.array_contains("header", ours[name]), ours[name]).otherwise(name))
+
+
+def file_id() -> Column:
+    """The number that ends the name of the `file_path`, if there is one."""
+    return F.regexp_extract("file_path", _NUMBER_IN_NAME, 1).try_cast("bigint")
+
+
 def cell_columns(names: Iterable[str]) -> list[Column]:
     """The named cells as text columns; null where a file lacks the column."""
     return [F.try_element_at("cells", F.lit(name)).alias(name) for name in names]
 
 
 def column_names(cells: DataFrame) -> list[str]:
-    """The names found in the header of any file with records, sorted."""
+    """The names found in any row's `header`, sorted."""
     names = cells.select("header").distinct().select(F.explode_outer("header").alias("name")).distinct()
-    found = [row.name for row in names.orderBy("name").take(_MOST_COLUMNS + 1)]
+    found = [row.name for row in names.dropna().orderBy("name").take(_MOST_COLUMNS + 1)]
     if len(found) > _MOST_COLUMNS:
-        raise ValueError(f"The files name more than {_MOST_COLUMNS} columns; do they lack headers?")
+        raise ValueError(f"The input names more than {_MOST_COLUMNS} columns; does it lack headers?")
     return found
 
 
-def load_raw(spark: SparkSession, path: str) -> DataFrame:
+def load_raw(spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Saved raw files as one table of text: `file_id`, `record_no` from 1 and the 30 raw columns."""
-    return read_cells(spark, path).select("file_id", "record_no", *cell_columns(schemas.RAW_COLUMNS))
+    return read_cells(spark, path, aliases).select("file_id", "record_no", *cell_columns(schemas.RAW_COLUMNS))
 
 
-def load_catalog(spark: SparkSession, path: str) -> DataFrame:
+def load_catalog(spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Saved catalogue files as one typed table led by `FILE_ORDER`. Junk figures and dates become null."""
-    text = read_cells(spark, path).select(*FILE_ORDER, *cell_columns(schemas.CATALOG))
-    return text.withColumns(
-        {name: _PARSERS[kind](F.col(name)) for name, kind in schemas.CATALOG.items() if kind in _PARSERS}
-    )
+    return typed(read_cells(spark, path, aliases).select(*FILE_ORDER, *cell_columns(schemas.CATALOG)), schemas.CATALOG)
+
+
+def typed(text: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """Parse the text columns that the layout gives another type."""
+    return text.withColumns({name: PARSERS[kind](F.col(name)) for name, kind in layout.items() if kind in PARSERS})
 
 
 def _unless_missing(name: Column, value: Column) -> Column:

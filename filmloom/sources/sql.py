@@ -9,17 +9,23 @@ from filmloom.sources.saved_files import MISSING_TOKENS
 _PARSERS = {"bigint": sql.whole_number, "double": sql.number, "date": sql.date, "string": str}
 
 
-def records(archive: str, columns: Iterable[str]) -> str:
-    """The records of an archive table as text columns, with each file's `header` and all its `cells`."""
+def parsed_lines(archive: str) -> str:
+    """The `fields` of every record of an archive table; a header is record 0."""
     return rf"""
     WITH split AS (
         SELECT file_id, regexp_extract_all(file_text, '(?:[^"\r\n]|"[^"]*")+') AS lines FROM {archive}
-    ), parsed AS (
-        SELECT file_id, (line_no - 1)::INT AS record_no,
-            list_transform(regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1),
-                lambda f: CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
-        FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split)
     )
+    SELECT file_id, (line_no - 1)::INT AS record_no,
+        list_transform(regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1),
+            lambda f: CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+    FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split)
+    """
+
+
+def records(archive: str, columns: Iterable[str]) -> str:
+    """The records of an archive table as text columns, with each file's `header` and all its `cells`."""
+    return f"""
+    WITH parsed AS ({parsed_lines(archive)})
     SELECT r.file_id, r.record_no, h.fields AS header,
         list_transform(r.fields, lambda f: CASE WHEN f NOT IN {MISSING_TOKENS} THEN f END) AS cells,
         {", ".join(f"cells[list_position(h.fields, '{name}')] AS {name}" for name in columns)}

@@ -4,18 +4,21 @@ import csv
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from filmloom import schemas, workspace
 from filmloom.location import OwnFolder
+from filmloom.session import settings
 from filmloom.sources import saved_files
 from filmloom.sources.archives import land_files
 from filmloom.sources.csv_records import fields, read_records
 from filmloom.sources.csv_tables import write_csv
 from filmloom.sources.report_file import read_report, write_report
 from filmloom.sources.versioned import VersionedTable
-from tests.support import catalog_of, settings, table, values_of
+from tests.support import catalog_of, table, values_of
 
 TRICKY = ["plain", " padded ", "a,b", '"', 'say "hi"', "a\nb", "a\r\nb", "ends\r", '"\n"\n\n,', "back\\", '\\"', "ルカ🎞"]
 
@@ -71,6 +74,32 @@ def test_records_agree_with_the_csv_module(spark, tmp_path, large_file_bytes):
     assert [(Path(path).name, *rest) for path, *rest in rows] == expected
 
 
+@pytest.mark.parametrize("large_file_bytes", [10**9, 0], ids=["whole files", "large files split by lines"])
+def test_odd_endings_and_stray_quotes_fare_alike_at_any_size(spark, tmp_path, large_file_bytes):
+    (tmp_path / "odd.csv").write_bytes(b'a\rb\r\r\n\n"",""""\r')
+    records = read_records(spark, str(tmp_path / "odd.csv"), large_file_bytes)
+    assert values_of(records, "record_no", "record") == [(0, "a\rb\r"), (1, ""), (2, '"",""""')]
+    # These records are broken on purpose, for the test.
+    for name, broken in {"stray.csv": '1,5" x\n2,y\n3,6" z', "open.csv": '1,"never closed\n2,y'}.items():
+        (tmp_path / name).write_text(f"id,title\n{broken}\n")
+        with pytest.raises(SparkRuntimeException, match=f"quote in record 1 of .*{name}"):
+            read_records(spark, str(tmp_path / name), large_file_bytes).count()
+
+
+def test_a_shrunken_archive_in_a_reused_folder_loads_no_earlier_file(spark, tmp_path):
+    for files in ([1, 2], [2]):
+        archive = table(spark, "raw_csv_files", [{"file_id": n, "file_text": f"id\n{n}\n"} for n in files])
+        assert values_of(saved_files.load_raw(spark, land_files(archive, str(tmp_path))), "file_id") == list(zip(files))
+
+
+def test_a_header_is_read_through_an_alias_only_on_request(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("id,cast\n1,Abe\n")
+    (tmp_path / "2.csv").write_text("id,cast,cast_names\n2,Other,Bo\n")
+    for aliases, first in [(None, None), ({"cast": "cast_names"}, "Abe")]:
+        loaded = saved_files.load_catalog(spark, str(tmp_path), aliases)
+        assert values_of(loaded, "id", "cast_names") == [(1, first), (2, "Bo")]
+
+
 def test_a_single_file_with_empty_lines_and_short_records_loads(spark, tmp_path):
     file = tmp_path / "films.csv"
     file.write_text("title,id,vote_count\nNA,1,12.0\n\nShort,2\n")
@@ -150,6 +179,18 @@ def test_an_existing_folder_can_not_be_claimed_for_removal(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+def test_scratch_tables_go_when_released_or_at_the_end_and_others_stay(spark):
+    def exists(stored):
+        return Path(urlparse(stored.inputFiles()[0]).path).exists()
+
+    lasting = workspace.materialize(spark.range(1))
+    with workspace.Scratch() as scratch:
+        first, second = scratch.store(spark.range(2)), scratch.store(spark.range(3))
+        scratch.release(first, lasting)
+        assert (exists(first), exists(second)) == (False, True)
+    assert (exists(second), exists(lasting)) == (False, True)
+
+
 def session_on(master: str, **conf: str) -> SimpleNamespace:
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
