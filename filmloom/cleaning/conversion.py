@@ -1,5 +1,7 @@
 """Converting raw rows value by value. Every step skips the columns that a table doesn't have."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DatetimeType, IntegralType, NumericType
@@ -34,14 +36,14 @@ def drop_unused_columns(films: DataFrame) -> DataFrame:
     return films.drop(*UNUSED_COLUMNS)
 
 
-def convert_types(films: DataFrame) -> DataFrame:
+def convert_types(films: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Give ids, figures and the release date their types, from text or any other type. Junk becomes null."""
     converters = {
         **dict.fromkeys(_WHOLE_NUMBERS, _as_whole_number),
         **dict.fromkeys(_NUMBERS, _as_number),
         "release_date": _as_date,
     }
-    present = [field for field in films.schema if field.name in converters]
+    present = [field for field in films.schema if field.name in (only or converters)]
     return films.withColumns({f.name: converters[f.name](F.col(f.name), f.dataType) for f in present})
 
 
@@ -57,6 +59,12 @@ def null_unknown_zeros(films: DataFrame) -> DataFrame:
     return films.withColumns({name: F.nullifzero(name) for name in present})
 
 
+def is_zero(raw: DataFrame, figure: str) -> Column:
+    """Whether a figure, in dollars or already in millions, is a number equal to zero; false if the table lacks it."""
+    name = next((name for name in (figure, _IN_MILLIONS.get(figure)) if name in raw.columns), None)
+    return _as_number(F.col(name), raw.schema[name].dataType).eqNullSafe(0) if name else F.lit(False)
+
+
 def null_placeholders(films: DataFrame) -> DataFrame:
     """Turn a blank or placeholder overview or tagline into null. Other text isn't even trimmed."""
 

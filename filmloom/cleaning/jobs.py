@@ -1,7 +1,7 @@
 """Cleaning runs that save their result."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,11 @@ def clean_and_save(
 
     The catalogue that is returned is stored, so any number of reports can read it without cleaning again.
     """
-    firsts = materialize(rules.first_rows(rules.assess(raw, order, min_filled), order))
+    firsts = materialize(rules.assess(rules.first_rows(raw, order), order, min_filled))
     catalog = rules.accepted(firsts, order)
     path = write_csv(catalog, output_dir, "clean")
-    log.info("Cleaned films to %s: %s", path, rules.audit(firsts).first().asDict())
+    # An `Observation` would save this narrow scan, but in Spark 4.1 it leaves the session unable to ship ML models.
+    log.info("Cleaned films to %s: %s", path, firsts.agg(*rules.audit_figures()).first().asDict())
     return catalog
 
 
@@ -36,16 +37,17 @@ def reclean(
     output_dir: str,
     min_filled: int = rules.MIN_FILLED,
     order_column: str | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Clean saved raw CSV files as one table, although their headers differ, and save the catalogue.
 
     The input order is that of the files and their records. Extraction writes its files in parallel, with
     the order in a column: name it (`request_id`) as `order_column`. A file without a status column is
-    exempt from the status rule.
+    exempt from the status rule. `aliases` maps other tools' column names to ours.
     """
-    cells = saved_files.read_cells(spark, input_dir)
+    cells = saved_files.read_cells(spark, input_dir, aliases)
     unknown = [name for name in saved_files.column_names(cells) if name not in (*schemas.RAW_COLUMNS, order_column)]
-    extras = [cell.alias(name) for cell, name in zip(saved_files.cell_columns(unknown), _free_names(unknown))]
+    extras = [cell.alias(name) for cell, name in zip(saved_files.cell_columns(unknown), rules.free_names(unknown))]
     order = list(saved_files.FILE_ORDER)
     if order_column:
         extras.append(parse_whole_number(F.col("cells")[order_column]).alias("row_id"))
@@ -57,15 +59,3 @@ def reclean(
         (~F.array_contains("header", "status")).alias(rules.STATUS_WAIVED),
     )
     return clean_and_save(raw, output_dir, min_filled, order)
-
-
-def _free_names(names: Sequence[str]) -> list[str]:
-    """Add underscores to names that are empty or that Spark, ignoring case, would take for another column."""
-    taken = {"", *schemas.RAW_COLUMNS, *schemas.CATALOG, *rules.BOOKKEEPING}
-    free = []
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        free.append(name)
-    return free

@@ -1,24 +1,21 @@
 """Merging newly cleaned films into the stored catalogue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.cleaning import rules
 from filmloom.sources.versioned import VersionedTable
-from filmloom.workspace import materialize
 
 
-def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """All films of either table, with the `action` taken. A film in the batch replaces its whole stored row."""
+def changed_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's films with the `action` that merging takes. Each replaces the whole stored row of its id."""
     known = stored.select("id", F.lit("updated").alias("action"))
-    fresh = batch.select(*schemas.CATALOG).join(known, "id", "left").fillna("inserted", "action")
-    kept = stored.select(*schemas.CATALOG).join(batch.select("id"), "id", "anti")
-    return fresh.unionByName(kept.withColumn("action", F.lit("kept")))
+    return batch.select(*schemas.CATALOG).join(known, "id", "left").fillna("inserted", "action")
 
 
 def merge_impact(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """What `merge` would do to the films it replaces: per column, the values `filled`, `cleared` and `altered`.
+    """What a merge would do to the films it replaces: per column, the values `filled`, `cleared` and `altered`.
 
     A batch row overwrites even with nulls, so many cleared values are a reason to look at the batch first.
     """
@@ -47,16 +44,24 @@ def upsert(
 ) -> DataFrame:
     """Clean a raw batch, merge it into the catalogue kept in `catalog_dir`, and return the new version.
 
-    If nothing has been published there yet, the catalogue starts as `first_fill`, or else empty. The
-    merged table is written beside the current one and published only after its keys are checked, so a run
-    that stops or fails leaves the earlier catalogue in force, and can simply be repeated.
+    If nothing has been published there yet, the catalogue starts as `first_fill`, or else empty. Only the
+    batch's films are written, and they are published only after their keys are checked, so a run that stops or
+    fails leaves the earlier catalogue in force, and can simply be repeated.
     """
-    catalog = VersionedTable(raw.sparkSession, catalog_dir)
+    catalog = stored_catalog(raw.sparkSession, catalog_dir)
     batch = rules.clean(raw, min_filled=min_filled)
     if catalog.latest_version() is None:
         start = batch.limit(0) if first_fill is None else first_fill
-        catalog.replace(start.select(*schemas.CATALOG, F.lit("kept").alias("action")), 0, check_keys)
-    return catalog.replace(merge(catalog.read(), materialize(batch)), catalog.latest_version() + 1, check_keys)
+        catalog.replace(start.selectExpr(*schemas.CATALOG, "'kept' AS action", "0 AS merged_in"), 0, check_keys)
+    version = catalog.latest_version() + 1
+    catalog.upsert(changed_rows(catalog.read(), batch).withColumn("merged_in", F.lit(version)), version, check_keys)
+    action = F.when(F.col("merged_in") == version, F.col("action")).otherwise("kept")
+    return catalog.read().select(*schemas.CATALOG, action.alias("action"))
+
+
+def stored_catalog(spark: SparkSession, catalog_dir: str) -> VersionedTable:
+    """The table that `upsert` keeps: every film with its last `action` and the version that it was `merged_in`."""
+    return VersionedTable(spark, catalog_dir, ["id"])
 
 
 def check_keys(catalog: DataFrame) -> None:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom import schemas
 from filmloom.cleaning import conversion
 from filmloom.cleaning.nested import flatten_nested
 from filmloom.functions.columns import quoted
@@ -24,8 +25,9 @@ STATUS_WAIVED = "_status_waived"
 # Columns that tell where a row came from or how it fared. They are not film data, so they don't count
 # as filled and stay out of the catalogue.
 _ORIGIN = ("row_id", "fetched_at", "request_id", "file_id", "file_path", "record_no")
-_ZERO_COUNTS = {"_zero_budget": "budget_musd", "_zero_revenue": "revenue_musd", "_zero_runtime": "runtime"}
-BOOKKEEPING = (*_ORIGIN, *_ZERO_COUNTS, STATUS_WAIVED, "_raw", "_filled", "_fault", "_rows")
+_ZERO_COUNTS = {"_zero_budget": "budget", "_zero_revenue": "revenue", "_zero_runtime": "runtime"}
+COUNTS = ("_rows", *_ZERO_COUNTS)
+BOOKKEEPING = (*_ORIGIN, *COUNTS, STATUS_WAIVED, "_raw", "_filled", "_fault", "_parsed")
 
 
 def clean(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int = MIN_FILLED) -> DataFrame:
@@ -33,28 +35,30 @@ def clean(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int =
 
     Rules whose columns are absent are skipped, and unknown film columns are kept after the known ones.
     """
-    return accepted(first_rows(assess(raw, order, min_filled), order), order)
+    assessed = assess(first_rows(raw, order), order, min_filled)
+    # A filter can't be pushed below a generator, where it would decode every cell a second time.
+    return accepted(assessed.select(F.inline_outer(F.array(F.struct("*")))), order)
 
 
-def assess(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int = MIN_FILLED) -> DataFrame:
-    """Convert each row and note the first rule that it breaks by itself as `_fault`. Works on streams."""
-    flat = flatten_nested(conversion.drop_unused_columns(raw))
-    typed = conversion.money_in_millions(conversion.convert_types(flat))
-    zeros = {
-        count: F.expr(f"bigint({name} <=> 0)" if name in typed.columns else "0L")
-        for count, name in _ZERO_COUNTS.items()
-    }
-    films = conversion.null_placeholders(conversion.null_unknown_zeros(typed.withColumns(zeros)))
-    counted = [name for name in films.columns if name not in (*BOOKKEEPING, *order)]
-    filled = F.expr(" + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in counted)]))
-    return films.withColumn("_filled", filled).withColumn("_fault", _first_fault(films.columns, min_filled))
+def counted(raw: DataFrame) -> DataFrame:
+    """Convert only the id of each raw row, and add its `COUNTS`: 1 for the row, and 1 for each figure that is zero."""
+    zeros = {count: conversion.is_zero(raw, name).cast("bigint") for count, name in _ZERO_COUNTS.items()}
+    return conversion.convert_types(conversion.drop_unused_columns(raw), ["id"]).withColumns({"_rows": F.lit(1), **zeros})
 
 
-def first_rows(assessed: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The first assessed row of each id, with the counts over all of its rows that `audit` needs."""
-    if "id" not in assessed.columns:
-        return assessed.withColumn("_rows", F.lit(1))
-    return first_per_key(assessed, ["id"], order, _rows=F.count("*"), **{n: F.sum(n) for n in _ZERO_COUNTS})
+def first_rows(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The first raw row of each id, still undecoded, with the `COUNTS` over all of its rows."""
+    if "id" not in raw.columns:
+        return counted(raw)
+    return first_per_key(counted(raw), ["id"], order, **{name: F.sum(name) for name in COUNTS})
+
+
+def assess(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int = MIN_FILLED) -> DataFrame:
+    """Convert each row and note the first rule that it breaks by itself as `_fault`."""
+    films = conversion.convert_values(flatten_nested(conversion.drop_unused_columns(raw)))
+    values = [name for name in films.columns if name not in (*BOOKKEEPING, *order)]
+    filled = F.expr(" + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in values)]))
+    return films.withColumn("_filled", filled).withColumn("_fault", _first_fault(films.columns, min_filled))
 
 
 def accepted(firsts: DataFrame, order: Sequence[str] = ("row_id",), keep: Sequence[str] = ()) -> DataFrame:
@@ -63,27 +67,37 @@ def accepted(firsts: DataFrame, order: Sequence[str] = ("row_id",), keep: Sequen
     return conversion.in_catalog_order(firsts.where("_fault IS NULL").drop(*dropped))
 
 
-def audit(firsts: DataFrame) -> DataFrame:
-    """One row that accounts for a cleaning run. A removed row counts once, at the first rule that hit it."""
+def audit_figures() -> list[Column]:
+    """Aggregates that account for assessed first rows. A removed row counts once, at the first rule that hit it."""
     rows_in = F.coalesce(F.sum("_rows"), F.lit(0))
     sparse = F.count_if(F.col("_fault") == "too_sparse")
     unreleased = F.count_if(F.col("_fault") == "not_released")
     rows_out = F.count_if(F.isnull("_fault"))
-    return firsts.agg(
+    return [
         rows_in.alias("rows_in"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name.removeprefix("_")) for name in _ZERO_COUNTS),
         (rows_in - sparse - unreleased - rows_out).alias("removed_duplicate_or_invalid"),
         sparse.alias("removed_sparse"),
         unreleased.alias("removed_unreleased"),
         rows_out.alias("rows_out"),
-    )
+    ]
 
 
 def audit_raw(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int = MIN_FILLED) -> DataFrame:
-    """The `audit` of cleaning these rows, shuffling only the verdicts and not the films."""
-    assessed = assess(raw, order, min_filled)
-    needed = [name for name in assessed.columns if name in ("id", "_fault", *_ZERO_COUNTS, *order)]
-    return audit(first_rows(assessed.select(*needed), order))
+    """One row with the `audit_figures` of cleaning these rows."""
+    return assess(first_rows(raw, order), order, min_filled).agg(*audit_figures())
+
+
+def free_names(names: Sequence[str]) -> list[str]:
+    """Add underscores to unknown columns' names that are empty or that Spark, ignoring case, would take for others."""
+    taken = {"", *schemas.RAW_COLUMNS, *schemas.CATALOG, *BOOKKEEPING}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        free.append(name)
+    return free
 
 
 def rejected_rows(raw: DataFrame, min_filled: int = MIN_FILLED) -> DataFrame:

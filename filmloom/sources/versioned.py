@@ -5,12 +5,11 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmloom.location import Location, OwnFolder
-from filmloom.operators.picking import last_per_key
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -64,12 +63,12 @@ class VersionedTable:
             self._remove_own_versions(before=superseded.version)
         return written
 
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Publish new and changed rows, one per key; return them as written.
+    def upsert(self, rows: DataFrame, version: int, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Publish new and changed rows, one per key, unless `check` raises on them; return them as written.
 
         Only these rows are written. Every `compact_every` versions they are folded into a new snapshot.
         """
-        written = self._publish(rows, version, _CHANGES)
+        written = self._publish(rows, version, _CHANGES, check)
         _, changes = self._live_parts(version + 1)
         if len(changes) >= self._compact_every:
             self.replace(self.read(before=version + 1), version)
@@ -111,7 +110,10 @@ class VersionedTable:
         if not self._keys or len(changes) == 1:
             return self._load(*changes)
         versions = (self._load(part).withColumn("_version", F.lit(part.version)) for part in changes)
-        return last_per_key(reduce(DataFrame.unionByName, versions), self._keys, ["_version"]).drop("_version")
+        # A key has at most one row per version, and a window lets a reader of a few columns skip the others.
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
+        aged = reduce(DataFrame.unionByName, versions).withColumn("_age", age)
+        return aged.where("_age = 1").drop("_version", "_age")
 
     def _load(self, *parts: _Part) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read

@@ -11,17 +11,22 @@ from filmloom.cleaning import rules
 from filmloom.cleaning.conversion import convert_values
 from filmloom.cleaning.nested import flatten_nested
 from filmloom.functions.documents import credit_columns, parse_credits, parse_details
-from filmloom.ingest.policy import CREDITS, DEFAULT_POLICY, DETAILS, FOUND, RetryPolicy, verdict
-from filmloom.operators.picking import first_per_key, last_per_key
+from filmloom.ingest.policy import CREDITS, DEFAULT_POLICY, DETAILS, ENDPOINTS, FOUND, RetryPolicy, verdict
+from filmloom.operators.picking import last_per_key
 from filmloom.search.criteria import Search
 from filmloom.search.saved import match_searches
+from filmloom.sources.versioned import VersionedTable
 from filmloom.streaming.live_table import LiveTable
 
 
 class ExtractedFilms(LiveTable):
-    """The raw film table, from a stream of calls in which details and credits arrive in any order."""
+    """The raw film table, from a stream of calls in which details and credits arrive in any order.
 
-    keys = ("request_id",)
+    The deciding answer of each call is stored once, parsed, and `read` pairs them. A late 404 from an earlier attempt
+    takes the place of found details, and so withdraws the film.
+    """
+
+    keys = ("request_id", "endpoint")
 
     def __init__(self, spark: SparkSession, folder: str, policy: RetryPolicy = DEFAULT_POLICY):
         super().__init__(spark, folder)
@@ -31,30 +36,24 @@ class ExtractedFilms(LiveTable):
         def found_body(endpoint: str) -> Column:
             return F.when((F.col("endpoint") == endpoint) & (F.col("verdict") == FOUND), F.col("body"))
 
-        def deciding(endpoint: str, *content: Column | str) -> Column:
-            settles = (F.col("endpoint") == endpoint) & F.isnotnull("verdict")
-            return F.min_by(F.struct("sent_at", *content), F.when(settles, F.col("attempt"))).alias(endpoint)
-
-        calls = (
-            stream.where(self.policy.allows(F.col("attempt")))
+        credits = credit_columns(F.col("lists.cast"), F.col("lists.crew"))
+        return (
+            stream.where(self.policy.allows(F.col("attempt")) & F.col("endpoint").isin(*ENDPOINTS))
             .withColumn("verdict", verdict())
             .withColumns({"film": parse_details(found_body(DETAILS)), "lists": parse_credits(found_body(CREDITS))})
-            .select("*", *credit_columns(F.col("lists.cast"), F.col("lists.crew")))
-        )
-        requests = calls.groupBy("request_id").agg(
-            deciding(DETAILS, "verdict", "film"), deciding(CREDITS, *schemas.CREDIT_COLUMNS)
-        )
-        # A late 404 from an earlier attempt withdraws a film, so requests without one are stored too.
-        return requests.where("details IS NOT NULL AND credits IS NOT NULL").select(
-            "request_id",
-            "details.film.*",
-            *(f"credits.{name}" for name in schemas.CREDIT_COLUMNS),
-            F.greatest("details.sent_at", "credits.sent_at").alias("completed_at"),
-            (F.col("details.verdict") == FOUND).alias("is_found"),
+            .select(*self.keys, "attempt", "sent_at", "verdict", "film", *credits)
         )
 
+    def store(self, changes: DataFrame, version: int) -> None:
+        self.table.upsert(self.new_firsts(changes.where("verdict IS NOT NULL"), ["attempt"], version), version)
+
     def read(self) -> DataFrame:
-        return self.table.read().where("is_found").drop("is_found")
+        answers = self.table.read()
+        details = answers.where((F.col("endpoint") == DETAILS) & (F.col("verdict") == FOUND))
+        credits = answers.where(F.col("endpoint") == CREDITS).drop("film")
+        paired = details.selectExpr("request_id", "film", "sent_at AS found_at").join(credits, "request_id")
+        completed_at = F.greatest("found_at", "sent_at").alias("completed_at")
+        return paired.select("request_id", "film.*", *schemas.CREDIT_COLUMNS, completed_at)
 
 
 class CleanCatalog(LiveTable):
@@ -68,16 +67,24 @@ class CleanCatalog(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, min_filled: int = rules.MIN_FILLED):
         super().__init__(spark, folder)
         self.min_filled = min_filled
+        self.counts = VersionedTable(spark, f"{folder}/counts")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return rules.first_rows(rules.assess(stream, min_filled=self.min_filled))
+        return rules.counted(stream)
+
+    def store(self, changes: DataFrame, version: int) -> None:
+        self.counts.upsert(changes.agg(*(F.sum(name).alias(name) for name in rules.COUNTS)), version)
+        firsts = self.new_firsts(changes.where("id IS NOT NULL").drop(*rules.COUNTS), ["row_id"], version)
+        self.table.upsert(rules.assess(firsts, min_filled=self.min_filled), version)
 
     def read(self) -> DataFrame:
         return rules.accepted(self.table.read(), keep=["row_id"])
 
     def audit(self) -> DataFrame:
-        """Account for all raw rows seen so far; see `rules.audit`."""
-        return rules.audit(self.table.read())
+        """Account for all raw rows seen so far; see `rules.audit_figures`."""
+        faults = self.table.read().select("_fault")
+        counts = self.counts.read(before=self.table.latest_version() + 1).withColumn("_fault", F.lit("only_counted"))
+        return faults.unionByName(counts, allowMissingColumns=True).agg(*rules.audit_figures())
 
 
 class LatestFigures(LiveTable):
@@ -120,14 +127,8 @@ class SearchAlerts(LiveTable):
         return matches.selectExpr(*self.keys, "title", "fetched_at AS first_matched_at", "row_id")
 
     def store(self, changes: DataFrame, version: int) -> None:
-        # Reducing the matches first keeps a much-fetched film from crowding one task of the joins.
-        earliest = first_per_key(changes, self.keys, ["first_matched_at", "row_id"])
-        alerts = earliest.join(self.catalog.select("id"), "id", "anti")
-        if self.table.latest_version(before=version) is not None:
-            known = self.table.read(before=version).selectExpr(*self.keys, "(first_matched_at, row_id) AS known")
-            alerts = alerts.join(known, list(self.keys), "left")
-            alerts = alerts.where("known IS NULL OR (first_matched_at, row_id) < known")
-        self.table.upsert(alerts.select(*changes.columns), version)
+        earliest = self.new_firsts(changes, ["first_matched_at", "row_id"], version)
+        self.table.upsert(earliest.join(self.catalog.select("id"), "id", "anti").select(*changes.columns), version)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("row_id")

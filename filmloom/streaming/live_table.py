@@ -6,9 +6,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.location import Location
+from filmloom.operators.picking import first_per_key
 from filmloom.session import is_local
 from filmloom.sources.versioned import VersionedTable
 
@@ -38,6 +40,15 @@ class LiveTable(ABC):
         """Bring the table up to date with one batch of changes."""
         self.table.upsert(changes, version)
 
+    def new_firsts(self, rows: DataFrame, order: Sequence[str], version: int) -> DataFrame:
+        """Each key's first row of a batch, if it comes before the stored one. Only the table's keys are read."""
+        firsts = first_per_key(rows, self.keys, order)
+        if self.table.latest_version(before=version) is None:
+            return firsts
+        known = self.table.read(before=version).select(*self.keys, F.struct(*order).alias("_known"))
+        is_new = F.isnull("_known") | (F.struct(*order) < F.col("_known"))
+        return firsts.join(known, list(self.keys), "left").where(is_new).drop("_known")
+
     def with_earlier_rows(self, rows: DataFrame, version: int) -> DataFrame:
         """The given rows together with all that the table held before this version."""
         if self.table.latest_version(before=version) is None:

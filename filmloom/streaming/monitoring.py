@@ -65,7 +65,7 @@ class FailureBursts(LiveTable):
 
     Spark's session windows would give each endpoint to one task and need a watermark. Here failures are
     first reduced to one span per *slot* of `max_gap` length, within which they belong together anyway, and
-    only those spans are merged with the known bursts. Bursts that a batch touches are then recounted.
+    only those spans are merged with the bursts that they can reach. Bursts that a batch touches are then recounted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(seconds=60)):
@@ -89,7 +89,9 @@ class FailureBursts(LiveTable):
             )
             .selectExpr("endpoint", "started_at", "ended_at", "failures", "bigint(null) AS requests_hit")
         )
-        bursts = self.merged.replace(self._merge(self.with_earlier_rows(spans, version)), version)
+        known = self.with_earlier_rows(spans, version)
+        is_near = (F.col("ended_at") + F.lit(self.max_gap) >= spans.agg(F.min("started_at")).scalar()).eqNullSafe(True)
+        bursts = self.merged.replace(self._merge(known.where(is_near)).unionByName(known.where(~is_near)), version)
         self.table.replace(self._with_requests_hit(bursts, self.failures.read(before=version + 1)), version)
 
     def _merge(self, spans: DataFrame) -> DataFrame:

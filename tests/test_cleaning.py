@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from filmloom import schemas
@@ -13,7 +14,6 @@ from filmloom.plans.runs import fetch_and_clean
 from filmloom.quality.validation import findings
 from filmloom.sources.csv_tables import nested_to_json
 from filmloom.sources.saved_files import MISSING_TOKENS
-from filmloom.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, catalog_of, rows_of, table, values_of
 
 # With its id and title, such a row has exactly the ten values it needs.
@@ -84,9 +84,9 @@ def test_merging_twice_changes_nothing_and_a_failed_merge_leaves_the_catalogue(s
     folder, stored = str(tmp_path), catalog_of(spark, [{"tagline": "old"}, {"tagline": "stays"}])
     batch = raw_of(spark, {"id": "1"}, {"id": "3"})
     with monkeypatch.context() as broken, pytest.raises(ValueError, match=r"unique.*\[1\]"):
-        broken.setattr(merging, "merge", lambda old, new: old.drop("action").unionByName(new))
+        broken.setattr(merging, "changed_rows", lambda old, new: old.select(*schemas.CATALOG).unionByName(new))
         merging.upsert(batch, folder, stored)
-    assert values_of(VersionedTable(spark, folder).read(), "id", "tagline") == [(1, "old"), (2, "stays")]
+    assert values_of(merging.stored_catalog(spark, folder).read(), "id", "tagline") == [(1, "old"), (2, "stays")]
 
     once = merging.upsert(batch, folder, stored)
     expected = [(1, None, "updated"), (2, "stays", "kept"), (3, None, "inserted")]
@@ -94,6 +94,13 @@ def test_merging_twice_changes_nothing_and_a_failed_merge_leaves_the_catalogue(s
     assert values_of(merging.upsert(batch, folder), *schemas.CATALOG) == values_of(once, *schemas.CATALOG)
 
 
+def test_a_merge_of_one_film_writes_one_row(spark, tmp_path):
+    for film in ("7", "900"):
+        merged = merging.upsert(raw_of(spark, {"id": film}), str(tmp_path), catalog_of(spark, [{}] * 500))
+    assert values_of(merged.groupBy("action").count()) == [("inserted", 1), ("kept", 500)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 500 + 2
+
+
 def test_a_catalogue_can_start_empty(spark, tmp_path):
     assert values_of(merging.upsert(raw_of(spark, {"id": "1"}), str(tmp_path)), "id", "action") == [(1, "inserted")]
 

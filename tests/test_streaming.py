@@ -59,6 +59,24 @@ def test_credits_may_come_first_and_a_late_404_withdraws_the_film(feed):
     assert after("details", 1, 404) == []
 
 
+def test_a_batch_of_duplicates_rewrites_no_film_but_is_counted(spark, feed, tmp_path):
+    feed(CleanCatalog, "raw_films", [raw_row(1), raw_row(2, id="2", status="Planned")], min_filled=3)
+    feed(CleanCatalog, "raw_films", [raw_row(3, budget="0"), raw_row(4, id="2"), raw_row(5, id=None)], min_filled=3)
+    assert stored_rows(tmp_path) == 2
+    assert values_of(CleanCatalog(spark, str(tmp_path / "live")).audit()) == [(5, 1, 0, 0, 3, 0, 1, 1)]
+
+
+def test_repeated_and_later_answers_rewrite_nothing(feed, tmp_path):
+    calls = [{"request_id": 1, "endpoint": name, "status_code": 200, "body": "{}"} for name in ("details", "credits")]
+    for attempts in ([1], [1, 2]):
+        films = feed(ExtractedFilms, "api_responses", [call | {"attempt": n} for call in calls for n in attempts])
+    assert (stored_rows(tmp_path), films.count(), len(films.columns)) == (2, 1, 32)
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in (folder / "live" / "table").rglob("*.parquet"))
+
+
 def test_a_refetch_moves_a_film_and_junk_amounts_leave_no_trace(feed):
     def after(*rows):
         return values_of(feed(YearlyBoxOffice, "raw_films", rows), "year", "movie_count", "total_budget")
