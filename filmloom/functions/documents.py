@@ -35,6 +35,13 @@ def top_level_values(body: ColumnOrName) -> Column:
     return F.from_json(body, "map<string,string>", _STRICT)
 
 
+def new_fields(body: ColumnOrName) -> Column:
+    """The fields of a details document that no raw column is declared for, as a map to their values as JSON text."""
+    values = F.from_json(body, "map<string,variant>", _STRICT)
+    new = F.map_filter(values, lambda name, _: ~name.isin("cast", *schemas.RAW_COLUMNS))
+    return F.map_filter(F.transform_values(new, lambda _, value: F.to_json(value)), lambda _, text: text != "null")
+
+
 def parse_credits(body: ColumnOrName) -> Column:
     """The parts of a credits document that `credit_columns` needs."""
     layout = "cast array<struct<name:string>>, crew array<struct<name:string,job:string>>"

@@ -2,46 +2,78 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
-from filmloom.functions.documents import credit_columns, parse_credits, parse_details
+from filmloom.cleaning.rules import free_names
+from filmloom.functions.documents import credit_columns, new_fields, parse_credits, parse_details
+from filmloom.ingest.fetch_runs import FetchRun
 from filmloom.ingest.outcomes import audit_outcomes, fetch_outcomes, has_outcome
 from filmloom.ingest.policy import CREDITS, DEFAULT_POLICY, DETAILS, FOUND, NOT_FOUND, RetryPolicy
 from filmloom.ingest.services import FilmService
 from filmloom.sources.csv_tables import write_csv
+from filmloom.sources.saved_files import column_names
 from filmloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def raw_films(outcomes: DataFrame) -> DataFrame:
+def raw_films(outcomes: DataFrame, keep_new_fields: bool = False) -> DataFrame:
     """One row per request whose details were found and whose credits didn't fail.
 
-    A film that the service has no credits for stays, with null names and sizes of 0.
+    A film that the service has no credits for stays, with null names and sizes of 0. With `keep_new_fields`,
+    every undeclared field of the details gets a column of JSON text after the others; see `new_field_columns`.
     """
-    details = outcomes.where(has_outcome(DETAILS, FOUND)).select("request_id", "body")
+    details = outcomes.where(has_outcome(DETAILS, FOUND)).select(
+        "request_id", parse_details("body").alias("details"), new_fields("body").alias("new_fields")
+    )
+    extras = _extra_columns(details) if keep_new_fields else []
     credits = (
         outcomes.where(has_outcome(CREDITS, FOUND) | has_outcome(CREDITS, NOT_FOUND))
         .select("request_id", parse_credits("body").alias("credits"))
         .select("request_id", *credit_columns(F.col("credits.cast"), F.col("credits.crew")))
     )
     # Requests are unique, whereas one film can be asked for any number of times.
-    films = details.join(credits, "request_id").withColumn("details", parse_details("body"))
-    return films.select("request_id", "details.*", *schemas.CREDIT_COLUMNS)
+    return details.join(credits, "request_id").select("request_id", "details.*", *schemas.CREDIT_COLUMNS, *extras)
+
+
+def new_field_columns(films: DataFrame) -> dict[str, str]:
+    """The column of each new field in `raw_films`. It has underscores added where Spark would confuse two names."""
+    return {field.metadata["new_field"]: field.name for field in films.schema if "new_field" in field.metadata}
 
 
 def extract(
-    requests: DataFrame, service: FilmService, output_dir: str, policy: RetryPolicy = DEFAULT_POLICY
+    requests: DataFrame,
+    service: FilmService,
+    output_dir: str,
+    policy: RetryPolicy = DEFAULT_POLICY,
+    keep_new_fields: bool = False,
+    finish: bool = True,
 ) -> DataFrame:
     """Fetch the requested films, save them as CSV in `<output_dir>/raw`, and return them.
 
-    Ids that fail are counted and left out. The answers are kept in `<output_dir>/outcomes`, so running
-    again after a stop asks only for what is still missing; see `fetch_outcomes`.
+    Ids that fail are counted and left out. The answers are kept in `<output_dir>/outcomes`, so running again after
+    a stop asks only for what is still missing, and running again after a finished run fetches afresh. A job with
+    further stages turns `finish` off, and calls `finish_run` after its last.
     """
-    outcomes = fetch_outcomes(requests, service, f"{output_dir}/outcomes", policy)
-    films = materialize(raw_films(outcomes))
+    outcomes = fetch_outcomes(requests, service, f"{output_dir}/outcomes", policy, finish=False)
+    films = materialize(raw_films(outcomes, keep_new_fields))
     path = write_csv(films, output_dir, "raw")
     log.info("Extracted films to %s: %s", path, audit_outcomes(outcomes).first().asDict())
+    if finish:
+        finish_run(requests.sparkSession, output_dir)
     return films
+
+
+def finish_run(spark: SparkSession, output_dir: str) -> None:
+    """Mark the folder's extraction as finished, so that the next one doesn't take it up."""
+    FetchRun(spark, f"{output_dir}/outcomes").finish()
+
+
+def _extra_columns(details: DataFrame) -> list[Column]:
+    names = column_names(details.select(F.map_keys("new_fields").alias("header")))
+    return [
+        F.try_element_at("new_fields", F.lit(name)).alias(column, metadata={"new_field": name})
+        for name, column in zip(names, free_names(names))
+    ]

@@ -11,20 +11,22 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmloom import schemas
 from filmloom.ingest.policy import CREDITS, DETAILS, RetryPolicy
+from filmloom.ingest.services import FilmService
+from filmloom.location import Location
 
 # Where the service offers each document, below its base address.
 ROUTES = {DETAILS: "/movie/{}", CREDITS: "/movie/{}/credits"}
@@ -88,12 +90,12 @@ class Pacer:
 
 
 @dataclass(frozen=True)
-class LiveService:
+class LiveService(FilmService):
     """Makes the calls in `tasks` parallel tasks and stores every attempt under `log_folder`.
 
     Each task gets an equal share of `calls_per_second`, retries included, and keeps up to
     `connections_per_task` calls open, so that slow answers and waits don't leave its share unused.
-    A stop loses about `seconds_per_wave` of fetching at most.
+    A restarted run goes on from its own part of the log, so a stop loses `seconds_per_wave` of fetching at most.
 
     Leave `spark.speculation` off: a second copy of a task would call the service too.
     """
@@ -110,6 +112,14 @@ class LiveService:
     def requests_per_wave(self) -> int:
         return math.ceil(self.calls_per_second * self.seconds_per_wave)
 
+    def for_run(self, name: str) -> FilmService:
+        return replace(self, log_folder=f"{self.log_folder}/{name}")
+
+    def earlier_calls(self, spark: SparkSession) -> DataFrame | None:
+        if not Location(spark, self.log_folder).exists():
+            return None
+        return spark.read.schema(schemas.ddl(schemas.CALLS)).parquet(self.log_folder, recursiveFileLookup=True)
+
     def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
         layout = StructType.fromDDL(schemas.ddl(schemas.CALLS))
         first_attempt = F.col("next_attempt") if "next_attempt" in requests.columns else F.lit(1)

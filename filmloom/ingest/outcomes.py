@@ -1,10 +1,12 @@
 """Applying the retry policy to a call log: one outcome per request and endpoint."""
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.ingest.fetch_runs import FetchRun
 from filmloom.ingest.policy import (
     CREDITS,
     DEFAULT_POLICY,
@@ -18,7 +20,7 @@ from filmloom.ingest.policy import (
 )
 from filmloom.ingest.services import FilmService
 from filmloom.location import Location
-from filmloom.workspace import materialize
+from filmloom.workspace import materialize, scratch_folder
 
 _STORED = (
     "request_id bigint, endpoint string, film_id bigint, outcome string, attempts int, "
@@ -71,17 +73,22 @@ def recorded_outcomes(requests: DataFrame, calls: DataFrame, policy: RetryPolicy
 
 
 def fetch_outcomes(
-    requests: DataFrame, service: FilmService, folder: str, policy: RetryPolicy = DEFAULT_POLICY
+    requests: DataFrame, service: FilmService, folder: str, policy: RetryPolicy = DEFAULT_POLICY, finish: bool = True
 ) -> DataFrame:
-    """Ask for all details, then for the credits of the films found, and store the outcomes in `folder`.
+    """Ask for all details, then for the credits of the films found, and store the outcomes as a run in `folder`.
 
-    Outcomes are stored wave by wave and those already there are not asked for again, so a stopped run
-    goes on where it was. To fetch the same requests afresh, use a new folder.
+    An unfinished run is taken up where it stopped: whatever it has stored, or the service has logged for it, is
+    not asked for again. After a finished run everything is fetched afresh. A caller that has more to do with the
+    answers turns `finish` off, and finishes the `FetchRun` itself.
     """
-    requests = requests.select("request_id", "film_id")
-    details = _fetch_endpoint(requests, DETAILS, service, folder, policy)
-    found = details.where(F.col("outcome") == FOUND).select("request_id", "film_id")
-    return details.unionByName(_fetch_endpoint(found, CREDITS, service, folder, policy))
+    run = FetchRun(requests.sparkSession, folder)
+    service = service.for_run(run.name)
+    logged = service.earlier_calls(requests.sparkSession)
+    details = _fetch_endpoint(requests, DETAILS, service, logged, run, policy)
+    credits = _fetch_endpoint(details.where(F.col("outcome") == FOUND), CREDITS, service, logged, run, policy)
+    if finish:
+        run.finish()
+    return details.unionByName(credits)
 
 
 def audit_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -110,31 +117,44 @@ def whole_seconds(seconds_by_attempt: list[float], attempt: Column) -> Column:
 
 
 def _fetch_endpoint(
-    requests: DataFrame, endpoint: str, service: FilmService, folder: str, policy: RetryPolicy
+    requests: DataFrame, endpoint: str, service: FilmService, logged: DataFrame | None, run: FetchRun, policy: RetryPolicy
 ) -> DataFrame:
     spark = requests.sparkSession
-    path = f"{folder}/{endpoint}"
+    path = f"{run.folder}/{endpoint}"
     resuming = Location(spark, path).exists()
-    unasked = requests
+    Location(spark, path).make_folder()
+    unasked = requests.select("request_id", "film_id", F.lit(endpoint).alias("endpoint"))
     if resuming:
-        unasked = materialize(_match(requests, spark.read.schema(_STORED).parquet(path), "anti"))
+        unasked = materialize(_match(unasked, spark.read.schema(_STORED).parquet(path), "anti"))
+    if logged is not None:
+        known = materialize(decide(unasked, _match(logged, unasked, "semi", or_unnamed=True), policy))
+        known = known.withColumn("next_attempt", F.coalesce("last_recorded", F.lit(0)) + 1)
+        is_due = (F.col("outcome") == FAILED) & policy.allows(F.col("next_attempt"))
+        known.where(~is_due).drop("last_recorded", "next_attempt").write.parquet(path, mode="append")
+        unasked = known.where(is_due).select(*unasked.columns, "next_attempt")
     for wave in _waves(unasked, service.requests_per_wave):
-        outcomes = decide(wave.withColumn("endpoint", F.lit(endpoint)), service.ask(wave, endpoint, policy), policy)
+        outcomes = decide(wave, service.ask(wave, endpoint, policy), policy)
         outcomes.drop("last_recorded").write.parquet(path, mode="append")
     stored = spark.read.schema(_STORED).parquet(path)
     return _match(stored, requests, "semi") if resuming else stored
 
 
-def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
-    """Divide all the requests into parts of about the given size."""
+def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """Divide all the requests into parts of about the given size. They are written once, each part to its own files."""
     if size is None:
-        return [requests]
-    waves = requests.count() // size + 1
-    wave = F.pmod(F.xxhash64("request_id"), F.lit(waves))
-    return [requests.where(wave == number) for number in range(waves)]
+        yield requests
+        return
+    spark = requests.sparkSession
+    folder = scratch_folder(spark)
+    dealt = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(requests.count() // size + 1)))
+    dealt.repartition("wave").write.partitionBy("wave").parquet(folder, mode="append")
+    for name in sorted(Location(spark, folder).names()):
+        if name.startswith("wave="):
+            yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
 
 
-def _match(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+def _match(rows: DataFrame, others: DataFrame, how: str, or_unnamed: bool = False) -> DataFrame:
     """Compare requests by their film too, so that a changed id list isn't served another film's answers."""
     others = others.selectExpr("request_id AS other_request", "film_id AS other_film")
-    return rows.join(others, F.expr("request_id = other_request AND film_id <=> other_film"), how)
+    same_film = F.expr("film_id <=> other_film") | (F.isnull("film_id") & or_unnamed)
+    return rows.join(others, F.expr("request_id = other_request") & same_film, how)

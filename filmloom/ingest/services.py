@@ -6,7 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.ingest.policy import RetryPolicy, verdict
+from filmloom import schemas
+from filmloom.ingest.policy import RetryPolicy
 from filmloom.sources.tables import read_table
 
 
@@ -24,9 +25,17 @@ class FilmService(Protocol):
         the service again.
         """
 
+    def for_run(self, name: str) -> "FilmService":
+        """The service as the named run is to use it, which matters if it keeps a log."""
+        return self
+
+    def earlier_calls(self, spark: SparkSession) -> DataFrame | None:
+        """The logged calls that the run need not make again, if there are any."""
+        return None
+
 
 @dataclass(frozen=True)
-class RecordedService:
+class RecordedService(FilmService):
     """Answers from the call log of an earlier run, which need no waiting. Use it to reprocess a run."""
 
     calls: DataFrame
@@ -37,7 +46,7 @@ class RecordedService:
 
 
 @dataclass(frozen=True)
-class ResumedService:
+class ResumedService(FilmService):
     """Finishes a run of which only the call log is left: `service` makes just the attempts still due."""
 
     calls: DataFrame
@@ -48,17 +57,14 @@ class ResumedService:
         return self.service.requests_per_wave
 
     def ask(self, requests: DataFrame, endpoint: str, policy: RetryPolicy) -> DataFrame:
-        logged = self.calls.where((F.col("endpoint") == endpoint) & policy.allows(F.col("attempt")))
-        progress = logged.groupBy("request_id").agg(
-            F.max("attempt").alias("highest"), F.count(verdict()).alias("settled")
-        )
-        due = (
-            requests.join(progress, "request_id", "left")
-            .fillna(0, ["highest", "settled"])
-            .where((F.col("settled") == 0) & (F.col("highest") < policy.max_attempts))
-            .selectExpr("request_id", "film_id", "highest + 1 AS next_attempt")
-        )
-        return logged.unionByName(self.service.ask(due, endpoint, policy))
+        return self.service.ask(requests, endpoint, policy)
+
+    def for_run(self, name: str) -> FilmService:
+        return ResumedService(self.calls, self.service.for_run(name))
+
+    def earlier_calls(self, spark: SparkSession) -> DataFrame:
+        own = self.service.earlier_calls(spark)
+        return self.calls if own is None else self.calls.select(*schemas.CALLS).union(own)
 
 
 def recorded_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:

@@ -1,12 +1,14 @@
 """End-to-end runs. Running one again into the same folder replaces its outputs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import schemas
 from filmloom.cleaning.jobs import clean_and_save
 from filmloom.cleaning.rules import MIN_FILLED
-from filmloom.ingest.extraction import extract
+from filmloom.ingest.extraction import extract, finish_run
 from filmloom.ingest.policy import DEFAULT_POLICY, RetryPolicy
 from filmloom.ingest.services import FilmService
 from filmloom.operators.picking import first_per_key
@@ -23,13 +25,19 @@ def fetch_and_clean(
     output_dir: str,
     policy: RetryPolicy = DEFAULT_POLICY,
     min_filled: int = MIN_FILLED,
+    keep_new_fields: bool = False,
+    finish: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Go from film ids to the catalogue. The raw and the clean table are both saved, and returned.
 
-    Cleaning gets the fetched values and not the saved CSV, so a title such as `NA` survives.
+    Cleaning gets the fetched values and not the saved CSV, so a title such as `NA` survives. See `extract` for
+    the last two arguments.
     """
-    raw = extract(requests, service, output_dir, policy)
-    return raw, clean_and_save(raw, output_dir, min_filled, order=["request_id"])
+    raw = extract(requests, service, output_dir, policy, keep_new_fields, finish=False)
+    catalog = clean_and_save(raw, output_dir, min_filled, order=["request_id"])
+    if finish:
+        finish_run(requests.sparkSession, output_dir)
+    return raw, catalog
 
 
 def full_run(
@@ -39,25 +47,31 @@ def full_run(
     settings: ReportSettings = DEFAULT_SETTINGS,
     policy: RetryPolicy = DEFAULT_POLICY,
     min_filled: int = MIN_FILLED,
+    keep_new_fields: bool = False,
 ) -> DataFrame:
     """Extract, clean and analyse; list the 14 outputs with the rows found on reading each one back."""
-    raw, catalog = fetch_and_clean(requests, service, output_dir, policy, min_filled)
+    raw, catalog = fetch_and_clean(requests, service, output_dir, policy, min_filled, keep_new_fields, finish=False)
     listing = write_analysis(catalog, output_dir, settings).selectExpr("name AS output_name", "row_count", "path")
     for name, table in (("clean", catalog), ("raw", raw)):
         path = f"{output_dir}/{name}"
         saved = read_csv(requests.sparkSession, path, nested_to_json(table).schema)
         listing = saved.agg(F.lit(name), F.count("*"), F.lit(path)).toDF(*listing.columns).union(listing)
+    finish_run(requests.sparkSession, output_dir)
     return listing
 
 
 def analyze_saved(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the standard analysis from saved catalogue CSV files, and return their summary.
 
     The files may overlap: the first record of each id counts. Nothing is fetched or cleaned.
     """
-    records = saved_files.load_catalog(spark, input_dir)
+    records = saved_files.load_catalog(spark, input_dir, aliases)
     firsts = first_per_key(records, ["id"], saved_files.FILE_ORDER).select(*schemas.CATALOG)
     catalog = materialize(firsts).where(F.isnotnull("id"))
     write_analysis(catalog, output_dir, settings)

@@ -15,7 +15,8 @@ from filmloom.ingest.extraction import extract
 from filmloom.ingest.live import HttpTransport, LiveService
 from filmloom.ingest.outcomes import fetch_outcomes, recorded_outcomes
 from filmloom.ingest.policy import RetryPolicy
-from filmloom.ingest.services import ResumedService
+from filmloom.ingest.services import FilmService, ResumedService
+from filmloom.plans import runs
 from filmloom.sources.tables import requests_for
 from tests.support import catalog_of, table, values_of
 
@@ -24,7 +25,7 @@ MADE_UP_KEY = "not a/real key"
 
 
 @dataclass
-class CountingService:
+class CountingService(FilmService):
     """Knows every film but number 2, notes what it is asked, and can break down at some point."""
 
     requests_per_wave = 5
@@ -61,7 +62,7 @@ def test_a_restart_asks_only_for_what_is_missing(spark, tmp_path, caplog):
 
 
 def test_a_changed_id_list_is_not_served_stale_answers(spark, tmp_path):
-    extract(requests_for(spark, [1, 3, 4]), CountingService(), str(tmp_path))
+    extract(requests_for(spark, [1, 3, 4]), CountingService(), str(tmp_path), finish=False)
     service = CountingService()
     films = extract(requests_for(spark, [1, 9]), service, str(tmp_path))
     assert values_of(films, "request_id", "id") == [(1, 1), (2, 9)]
@@ -139,6 +140,51 @@ def test_a_resumed_run_makes_only_the_attempts_still_due(spark, tmp_path):
     assert values_of(read_calls(spark, tmp_path / "calls"), "request_id", "endpoint", "attempt") == due
 
 
+def test_a_stop_after_logging_a_wave_repeats_no_call(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("stopped")
+
+    requests = requests_for(spark, range(20))
+    service = LiveService(lambda route, timeout: (200, "{}"), str(tmp_path / "calls"), calls_per_second=1000)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("filmloom.ingest.outcomes.decide", stop)
+        extract(requests, service, str(tmp_path))
+    assert read_calls(spark, tmp_path / "calls").count() == 20
+    assert extract(requests, service, str(tmp_path)).count() == 20
+    once_each = [(endpoint, film) for endpoint in ("credits", "details") for film in range(20)]
+    assert values_of(read_calls(spark, tmp_path / "calls"), "endpoint", "film_id") == once_each
+
+
+def test_a_run_is_taken_up_until_its_last_stage_is_done_and_then_fetched_afresh(spark, tmp_path, monkeypatch):
+    def titles_after_a_run(title, failing=None):
+        def transport(route, timeout):
+            film = {"id": int(route.split("/")[2]), "title": title, "status": "Released"}
+            return (503, "") if film["id"] == failing else (200, json.dumps(film))
+
+        service = LiveService(transport, str(tmp_path / "calls"), calls_per_second=1000, tasks=1)
+        _, catalog = runs.fetch_and_clean(requests_for(spark, [1, 2]), service, str(tmp_path), RetryPolicy(0), 3)
+        return values_of(catalog, "id", "title")
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(runs, "clean_and_save", None)
+        titles_after_a_run("Old", failing=2)
+    assert titles_after_a_run("Never asked for") == [(1, "Old")]
+    assert titles_after_a_run("New") == [(1, "New"), (2, "New")]
+
+
+def test_each_wave_reads_only_its_own_files(spark, tmp_path):
+    files = []
+
+    class WatchingService(CountingService):
+        def ask(self, requests, endpoint, policy):
+            files.extend(requests.inputFiles())
+            assert spark.read.parquet(*requests.inputFiles()).count() == requests.count() < 12
+            return super().ask(requests, endpoint, policy)
+
+    fetch_outcomes(requests_for(spark, range(10, 22)), WatchingService(), str(tmp_path))
+    assert len(files) == len(set(files)) >= 6
+
+
 def test_all_tasks_together_keep_to_the_rate(spark, tmp_path):
     service = LiveService(lambda route, timeout: (200, "{}"), str(tmp_path), calls_per_second=40, tasks=4)
     calls = service.ask(requests_for(spark, range(120)), "details", RetryPolicy())
