@@ -16,7 +16,7 @@ from filmloom.ingest.live import HttpTransport, LiveService
 from filmloom.ingest.policy import RetryPolicy
 from filmloom.ingest.services import FilmService, RecordedService, ResumedService
 from filmloom.location import require_input
-from filmloom.plans import runs
+from filmloom.plans import migration, runs
 from filmloom.plans.analysis import ReportSettings, write_chart_tables
 from filmloom.session import session_builder
 from filmloom.sources.tables import nan_to_null, requests_for, write_table
@@ -56,11 +56,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     source = (requests, _service(spark, options), options.output)
     policy = _gather(RetryPolicy, options)
     if options.stop_after == "extract":
-        return extract(*source, policy)
+        return extract(*source, policy, options.keep_new_fields)
     if options.stop_after == "clean":
-        _, catalog = runs.fetch_and_clean(*source, policy, options.min_filled)
+        _, catalog = runs.fetch_and_clean(*source, policy, options.min_filled, options.keep_new_fields)
         return catalog
-    return runs.full_run(*source, _gather(ReportSettings, options), policy, options.min_filled)
+    return runs.full_run(*source, _gather(ReportSettings, options), policy, options.min_filled, options.keep_new_fields)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -70,7 +70,8 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _reclean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean a folder of saved raw CSV files into the catalogue."""
-    return jobs.reclean(spark, options.input, options.output, options.min_filled, options.order_column)
+    folders = (options.input, options.output)
+    return jobs.reclean(spark, *folders, options.min_filled, options.order_column, dict(options.alias))
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -81,7 +82,15 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write all reports and chart tables from a folder of saved catalogue CSV files."""
-    return runs.analyze_saved(spark, options.input, options.output, _gather(ReportSettings, options))
+    settings = _gather(ReportSettings, options)
+    return runs.analyze_saved(spark, options.input, options.output, settings, dict(options.alias))
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move folders of raw and catalogue CSV files into Parquet tables, and account for every cell."""
+    aliases = migration.LEGACY_ALIASES | dict(options.alias)
+    account = migration.migrate_archives(spark, options.raw, options.catalog, options.output, aliases)
+    return write_table(account, options.output, "reconciliation")
 
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -115,6 +124,10 @@ def _parser() -> argparse.ArgumentParser:
         add(command, "input", "output") for command in (_clean, _reclean, _upsert, _analyze, _charts)
     )
     _add_fetch_options(run)
+    for loads in (reclean, analyze, add(_migrate, "raw", "catalog", "output")):
+        loads.add_argument(
+            "--alias", nargs=2, action="append", default=[], metavar=("THEIRS", "OURS"), help="a column's two names"
+        )
     for cleans in (run, clean, reclean, upsert):
         cleans.add_argument("--min-filled", type=int, default=MIN_FILLED, help="values that a film must have")
     for reports in (run, analyze):
@@ -137,10 +150,11 @@ def _add_fetch_options(run: argparse.ArgumentParser) -> None:
     answers = run.add_mutually_exclusive_group(required=True)
     answers.add_argument("--service-url", help="the base address of the film service")
     answers.add_argument("--recorded-calls", metavar="PARQUET", help="a call log to answer from instead")
-    run.add_argument("--resume-from", metavar="PARQUET", help="the call log of a stopped run that is to be finished")
+    run.add_argument("--resume-from", metavar="PARQUET", help="the call log of a run that stopped in another folder")
     run.add_argument("--credential-variable", default="FILM_SERVICE_KEY", help="where executors find the service's key")
     run.add_argument("--calls-per-second", type=float, default=LiveService.calls_per_second)
     run.add_argument("--fetch-tasks", type=int, default=LiveService.tasks)
+    run.add_argument("--keep-new-fields", action="store_true", help="give undeclared fields of the details a column")
     run.add_argument("--stop-after", choices=["extract", "clean"])
     _add_fields(run, RetryPolicy)
 

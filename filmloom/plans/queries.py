@@ -6,7 +6,7 @@ from filmloom.cleaning.nested import NESTED_COLUMNS, flatten_nested
 from filmloom.ingest.extraction import raw_films
 from filmloom.ingest.outcomes import fetch_outcomes
 from filmloom.ingest.services import recorded_run
-from filmloom.plans import analysis, runs
+from filmloom.plans import analysis, new_fields, runs
 from filmloom.sources.archives import land_files
 from filmloom.sources.csv_tables import write_and_read_back
 from filmloom.sources.report_file import read_report, write_report
@@ -25,6 +25,11 @@ def full_catalog_run(spark: SparkSession, data_dir: str, output_dir: str | None
     return runs.full_run(*recorded_run(spark, data_dir), output_folder(spark, output_dir))
 
 
+def carry_new_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the fields that the service has newly added in both saved tables, and show what each request brought."""
+    return new_fields.carry_new_fields(*recorded_run(spark, data_dir), output_folder(spark, output_dir))
+
+
 def save_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the extracted films as CSV, and return the text and names that cleaning finds in the files."""
     folder = output_folder(spark, output_dir)

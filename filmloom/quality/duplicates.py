@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.functions.columns import quoted
+from filmloom.operators.components import connected_components
 from filmloom.operators.joins import look_up, pair_up
 from filmloom.workspace import materialize
 
@@ -39,6 +41,43 @@ def duplicate_listings(catalog: DataFrame, max_days_apart: int = 31) -> DataFram
     )
 
 
+def merge_listings(catalog: DataFrame, max_days_apart: int = 31) -> DataFrame:
+    """The catalogue with one row for all films that chains of `duplicate_listings` connect.
+
+    A merged film has the group's lowest id, and in every column the value of the lowest id that has one.
+    `merged_ids` lists the other ids in order. Films without a duplicate pass unchanged, with an empty list.
+    """
+    labels = connected_components(materialize(_spanning_links(catalog, max_days_apart))).toDF("id", "_group")
+    first_known = {
+        name: F.min_by(quoted(name), F.when(F.isnotnull(quoted(name)), F.col("id"))) for name in catalog.columns
+    }
+    first_known["merged_ids"] = F.array_remove(F.sort_array(F.collect_list("id")), F.min("id"))
+    merged = catalog.join(labels, "id").groupBy("_group").agg(*(v.alias(name) for name, v in first_known.items()))
+    single = catalog.join(labels, "id", "anti").withColumn("merged_ids", F.array().cast("array<bigint>"))
+    return merged.drop("_group").unionByName(single)
+
+
+def retired_ids(merged: DataFrame) -> DataFrame:
+    """Each id that `merge_listings` retired, with the id that replaces it."""
+    return merged.select(F.explode("merged_ids").alias("retired_id"), "id")
+
+
+def _spanning_links(catalog: DataFrame, max_days_apart: int) -> DataFrame:
+    """Links that connect the same films as all duplicate pairs do, but grow only with the number of films.
+
+    Films of one title and day are tied to the first of them, which alone meets other days and titles.
+    """
+    entries = materialize(_entries_with_neighbours(catalog, max_days_apart).select(*_BLOCK, "plain", "film.*"))
+    title = [*_BLOCK, "plain"]
+    days = materialize(entries.groupBy(*title, "day").agg(F.min("id").alias("source")))
+    same_day = look_up(entries, days, [*title, "day"], spread_by="id").selectExpr("source", "id AS target")
+    # A title has at most one row for each day of its window.
+    left = days.join(_title_links(entries), title).selectExpr(*_BLOCK, "other_plain AS plain", "day", "source")
+    close = left.join(days.selectExpr(*title, "day AS other_day", "source AS target"), title)
+    close = close.where(F.abs(F.col("day") - F.col("other_day")) <= max_days_apart)
+    return same_day.union(close.select("source", "target")).where("source != target")
+
+
 def _entries_with_neighbours(catalog: DataFrame, max_days_apart: int) -> DataFrame:
     """Enter each film in the windows of its own and the next period, so that close films share a window."""
     plain = F.regexp_replace(F.lower("title"), r"[^\p{L}\p{Nd}]+", "")
@@ -62,9 +101,9 @@ def _title_links(entries: DataFrame) -> DataFrame:
     keyed = _with_keys(titles)
     # Most keys occur once, and finding the others takes a shuffle of the bare keys only.
     repeated = materialize(keyed.groupBy("key").count().where("count > 1").drop("count"))
-    candidates = keyed.join(repeated, "key", "semi").repartition("key").distinct()
+    candidates = materialize(keyed.join(repeated, "key", "semi").distinct())
     near = (
-        candidates.join(candidates.withColumnRenamed("plain", "other_plain"), ["key", *_BLOCK])
+        pair_up(candidates, candidates.withColumnRenamed("plain", "other_plain"), ["key", *_BLOCK], "plain")
         .where("plain < other_plain AND levenshtein(plain, other_plain, 1) = 1")
         .selectExpr(*_BLOCK, "plain", "other_plain", "1 AS title_edits")
         .distinct()

@@ -29,6 +29,14 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_listings(read_catalog(spark, data_dir))
 
 
+def merge_duplicate_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save and return a catalogue with one row for a film listed under several ids, and save which ids retired."""
+    folder = output_folder(spark, output_dir)
+    merged = write_table(duplicates.merge_listings(read_catalog(spark, data_dir)), folder, "merged_catalog")
+    write_table(duplicates.retired_ids(merged), folder, "retired_ids")
+    return merged
+
+
 def trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twenty films that gained votes fastest between their first and their latest fetch."""
     return history.trending_films(read_table(spark, data_dir, "raw_films"))

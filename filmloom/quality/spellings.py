@@ -1,5 +1,7 @@
 """Names that the catalogue spells in more than one way."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,12 @@ def name_variants(catalog: DataFrame) -> DataFrame:
     """The rarer spellings of a name, each with the `usual_name` and the number of films for both.
 
     Reports compare names exactly, so such variants split a director or a genre in two. Spellings belong
-    together if Unicode collation finds them equal apart from case, as it does an accent typed as one code
-    point or as two. Names with different accents stay apart.
+    together if they differ only in case, or in whether an accent is typed as one code point or as two. Names
+    with different accents, scripts, spaces or invisible characters stay apart.
     """
     names = name_index(catalog).where("name != ''")
-    spellings = materialize(names.groupBy("list_name", "name").agg(F.count_distinct("id").alias("movie_count")))
-    spellings = spellings.withColumn("folded", F.collate("name", "UNICODE_CI"))
+    spellings = names.groupBy("list_name", "name").agg(F.count_distinct("id").alias("movie_count"))
+    spellings = materialize(spellings.withColumn("folded", F.arrow_udf(_folded, "string")("name")))
     usual = (
         spellings.groupBy("list_name", "folded")
         .agg(F.min(F.expr("struct(-movie_count AS negated, name)")).alias("usual"), F.count("*").alias("spellings"))
@@ -28,3 +30,8 @@ def name_variants(catalog: DataFrame) -> DataFrame:
         .where("name != usual.name")
         .selectExpr("list_name", "name", "movie_count", "usual.name AS usual_name", "-usual.negated AS usual_count")
     )
+
+
+def _folded(names: pa.Array) -> pa.Array:
+    """Spark has no Unicode normalisation, and its collations also equate scripts and ignore invisible characters."""
+    return pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(names, "NFD")))

@@ -71,6 +71,17 @@ WHERE days_apart <= 31 AND (
     OR list_bool_or([pair[1] = pair[2] FOR pair IN list_zip(a.shortened, b.shortened)]))
 """
 
+MERGED_LISTINGS_SQL = f"""
+WITH RECURSIVE links AS (
+    SELECT unnest([id_a, id_b]) AS source, unnest([id_b, id_a]) AS target FROM ({DUPLICATE_LISTINGS_SQL})
+), reached(id, origin) AS (
+    SELECT id, id FROM film_catalog UNION SELECT target, origin FROM reached JOIN links ON source = id
+)
+SELECT {", ".join(f"first({c} ORDER BY id) FILTER ({c} IS NOT NULL) AS {c}" for c in schemas.CATALOG)},
+    list(id ORDER BY id)[2:] AS merged_ids
+FROM ({CATALOG_SQL}) JOIN (SELECT id, min(origin) AS lowest FROM reached GROUP BY id) USING (id) GROUP BY lowest
+"""
+
 TRENDING_FILMS_SQL = f"""
 WITH gains AS (
     SELECT id, last(title ORDER BY fetched_at, row_id) AS title,

@@ -19,12 +19,13 @@ from filmloom.reports import queries as reports
 from filmloom.reports import sql as reports_sql
 from filmloom.search import queries as search
 from filmloom.search import sql as search_sql
+from filmloom.session import settings
 from filmloom.sources import queries as sources
 from filmloom.sources import sql as sources_sql
 from filmloom.streaming import queries as streaming
 from filmloom.streaming import sql as streaming_sql
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, settings, treated_as_large, write_data_dir
+from tests.support import assert_matches_sql, treated_as_large, write_data_dir
 
 STATEMENTS = {
     plans.fetch_and_clean: plans_sql.FETCHED_CATALOG_SQL,
@@ -58,6 +59,7 @@ STATEMENTS = {
     quality.film_change_history: quality_sql.CHANGE_HISTORY_SQL,
     quality.trending_films: quality_sql.TRENDING_FILMS_SQL,
     quality.duplicate_listings: quality_sql.DUPLICATE_LISTINGS_SQL,
+    quality.merge_duplicate_listings: quality_sql.MERGED_LISTINGS_SQL,
     quality.name_variants: quality_sql.NAME_VARIANTS_SQL,
     reports.summary_statistics: reports_sql.SUMMARY_STATISTICS_SQL,
     reports.name_index: reports_sql.NAME_INDEX_SQL,

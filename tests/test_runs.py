@@ -68,6 +68,7 @@ def test_a_failing_chart_table_does_not_stop_the_others(spark, data_root, tmp_pa
     ("name", "rows"),
     [
         ("full_catalog_run", 14),
+        ("carry_new_fields", 0),
         ("chart_datasets", 5),
         ("robust_popularity_trend", 1),
         ("scatter_sample", 0),
