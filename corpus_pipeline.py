@@ -35,12 +35,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of every group of documents that share 80 percent of their five-word shingles.
 
-    Rows with the same id are one document, of which the row that sorts first stays. Rows without an id can't be
-    told from their copies by any later step, and go. A text that is null or has no word is a group of its own.
+    Rows with the same id are one document, of which one row stays, the same in every run. A row without an id, and
+    a text that is null or has no word, is a group of its own.
     """
-    docs = docs.select(*COLUMNS).where("doc_id IS NOT NULL")
+    docs = docs.select(*COLUMNS)
     copies = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return first_per_key(docs, ["doc_id"], COLUMNS[1:]).join(copies, "doc_id", "anti")
+    named = docs.where("doc_id IS NOT NULL").withColumn("row_hash", F.xxhash64(*COLUMNS))
+    kept = first_per_key(named, ["doc_id"], ["row_hash"]).join(copies, "doc_id", "anti")
+    return kept.select(*COLUMNS).union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ class ByteGru:
         # Units start out with memories of different lengths, from the last letter to the last few words.
         inputs[:, :hidden] += np.linspace(-1, 3, hidden, dtype=np.float32)[:, None]
         inputs[:, :hidden, PADDING] = _SHUT
-        scale = hidden**-0.5
-        return cls(inputs, normal(scale, 2, 3 * hidden, hidden), normal(scale, 2, classes, hidden), normal(0, classes, 1))
+        recurrent, outputs = (normal(hidden**-0.5, 2, rows, hidden) for rows in (3 * hidden, classes))
+        return cls(inputs, recurrent, outputs, normal(0, classes, 1))
 
     @property
     def weights(self) -> list[np.ndarray]:

@@ -88,6 +88,7 @@ def flag_contamination(
 
 def _tokenised(texts: DataFrame) -> DataFrame:
     """Replace `text` by its `words` in lower case and their `templates`."""
+    # Exploding a list of one keeps Spark from copying the costly pattern into every later use of the tokens.
     return (
         texts.withColumn("tokens", F.explode(F.array(F.regexp_extract_all("text", F.lit(_TOKEN), 0))))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
@@ -123,12 +124,13 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     start = F.col("start")
     steps = F.sequence(F.lit(0), F.col("width") - 1)
     slot_steps = F.filter(steps, lambda step: F.get("templates", start + step).isin(NUMBER, NAME, UNIT))
-    slots = F.transform(slot_steps, lambda step: F.struct(step.alias("step"), F.get("words", start + step).alias("value")))
+    values = F.transform(slot_steps, lambda step: F.get("words", start + step))
     template = F.when(2 * F.size("slots") <= F.col("width") + 2, _window_hash("templates", window))
+    keys = F.array_distinct(F.array_compact(F.array(_window_hash("words", window), template)))
     return (
         _at_every_start(items, F.col("width"))
-        .withColumn("slots", slots)
-        .withColumn("key", F.explode(F.array_distinct(F.array_compact(F.array(_window_hash("words", window), template)))))
+        .withColumn("slots", F.arrays_zip(slot_steps.alias("step"), values.alias("value")))
+        .withColumn("key", F.explode(keys))
         .drop("words", "templates")
     )
 

@@ -15,7 +15,11 @@ _POINTS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """All trees' nodes in flat arrays, the roots first. A leaf is its own child, and takes the splits it was spared."""
+    """All trees' nodes in flat arrays, the roots first.
+
+    A leaf is its own child, and its `steps` are the splits that would usually follow. `lows` and `highs` bound each
+    node's points, by feature and node.
+    """
 
     trees: int
     depth: int
@@ -47,7 +51,8 @@ class IsolationForest:
             nodes.append((feature, split, len(queue), 1.0, lows, highs))
             goes_right = held[:, feature] > split
             queue += [(held[~goes_right], depth + 1), (held[goes_right], depth + 1)]
-        return cls(trees, depth_limit, _mean_search_path(size + 1), *(np.array(field).T.copy() for field in zip(*nodes)))
+        fields = (np.array(field).T.copy() for field in zip(*nodes))
+        return cls(trees, depth_limit, _mean_search_path(size + 1), *fields)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1: about 0.5 or less for usual points, near 1 for those that are isolated at once."""

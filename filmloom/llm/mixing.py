@@ -141,9 +141,10 @@ def _tilted(cells: DataFrame, multipliers: np.ndarray, max_copies: int) -> DataF
     below_limit = source.orderBy("tilt")
     at_limit = F.col("source_size") - F.sum("cell_size").over(below_limit)
     tilted_size = F.sum(F.col("cell_size") * F.col("tilt")).over(below_limit)
+    proposed = F.try_divide(F.col("target") - max_copies * at_limit, tilted_size)
     return (
         cells.withColumn("tilt", F.get(F.lit(np.exp(multipliers).tolist()), F.col("stratum")))
-        .withColumn("factor", F.greatest(F.try_divide(F.col("target") - max_copies * at_limit, tilted_size), F.lit(0.0)))
+        .withColumn("factor", F.greatest(proposed, F.lit(0.0)))
         .withColumn("rate", F.least(F.max("factor").over(source) * F.col("tilt"), F.lit(float(max_copies))))
         .drop("tilt", "factor")
     )

@@ -91,20 +91,23 @@ class _Linker:
         shared = self.scratch.store(buckets.where("size > 1").drop("size"))
         members = self.scratch.store(look_up(banded, shared, ["bucket"], spread_by="doc_id"))
 
-        stars = members.selectExpr("pivot AS group", "doc_id", "doc_id AS component", "weight", "doc_id = pivot AS active")
-        first_links = self._compare(stars)
+        first_links = self._compare(
+            members.selectExpr("pivot AS group", "doc_id", "doc_id AS component", "weight", "doc_id = pivot AS active")
+        )
         labels = connected_components(first_links).withColumnRenamed("node", "doc_id")
         labelled = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         return first_links.union(self._compare(_undecided(self.scratch.store(labelled))))
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """Compare the `active` members of each `group` with all its members. Only promising ones get their texts."""
-        tiled = _tiles(self.scratch.store(members.distinct())).join(self.signatures.select("doc_id", "sketch"), "doc_id")
+        sketches = self.signatures.select("doc_id", "sketch")
+        tiled = _tiles(self.scratch.store(members.distinct())).join(sketches, "doc_id")
         verify = partial(_promising, similarity=self.similarity)
         promising = self.scratch.store(_by_tile(tiled).mapInArrow(verify, tiled.schema))
         texts = BlockedBloom(promising.select("doc_id")).screen(self.texts, "doc_id").distinct()
         confirm = partial(_confirmed_links, similarity=self.similarity)
-        return self.scratch.store(_by_tile(promising.join(texts, "doc_id")).mapInArrow(confirm, "source long, target long"))
+        links = _by_tile(promising.join(texts, "doc_id")).mapInArrow(confirm, "source bigint, target bigint")
+        return self.scratch.store(links)
 
 
 def _undecided(members: DataFrame) -> DataFrame:

@@ -30,9 +30,7 @@ from filmloom.workspace import Scratch, materialize
 
 # A passage is a stretch of one text. `variant` tells apart different texts that came with the same id.
 _PASSAGE = {"doc_id": pa.int64(), "variant": pa.int32(), "offset": pa.int32()}
-_RUNS = pa.schema(
-    _PASSAGE | {"anchor": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "hits": pa.int32(), "homes": pa.int32()}
-)
+_RUNS = pa.schema(_PASSAGE | {"anchor": pa.int64()} | dict.fromkeys(["start", "windows", "hits", "homes"], pa.int32()))
 _EXCERPTS = pa.schema({"home": pa.int64(), "is_probe": pa.bool_()} | _PASSAGE | {"content": pa.binary()})
 _FINDINGS = pa.schema(_PASSAGE | {"length": pa.int32(), "content": pa.binary()})
 FINDINGS = from_arrow_schema(_FINDINGS)
@@ -69,6 +67,10 @@ class Windows:
     dtype: type
     symbols_of: Callable[[pa.Array], Ragged]
 
+    @property
+    def symbol_bytes(self) -> int:
+        return np.dtype(self.dtype).itemsize
+
     def symbols(self, contents: pa.Array) -> Ragged:
         """The symbols of whole texts, or of excerpts."""
         is_text = contents.type in (pa.string(), pa.large_string())
@@ -131,32 +133,36 @@ def excerpts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Excerpt]:
 
 
 def shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[Excerpt]]:
-    """Fill shards of about `size` bytes from `by_home`, so that every probe is with all references of its home."""
+    """Fill shards of about `size` bytes from `by_home`, so that every probe is with all references of its home.
+
+    A home's references are repeated in a further shard only after at least as many bytes of its probes.
+    """
     shard: list[Excerpt] = []
     references: list[Excerpt] = []
-    filled = probe_bytes = 0
+    filled = reference_bytes = probe_bytes = 0
     for excerpt in excerpts_of(batches):
         if not shard or excerpt.home != shard[-1].home or excerpt.is_probe < shard[-1].is_probe:
-            references, probe_bytes = [], 0
+            references, reference_bytes, probe_bytes = [], 0, 0
             if filled >= size:
                 yield shard
                 shard, filled = [], 0
-        elif probe_bytes >= size:
+        elif probe_bytes >= max(size, reference_bytes):
             yield shard
-            shard, filled, probe_bytes = list(references), sum(len(kept.content) for kept in references), 0
+            shard, filled, probe_bytes = list(references), reference_bytes, 0
         shard.append(excerpt)
         filled += len(excerpt.content)
         if excerpt.is_probe:
             probe_bytes += len(excerpt.content)
         else:
             references.append(excerpt)
+            reference_bytes += len(excerpt.content)
     if shard:
         yield shard
 
 
 def findings(verdicts: Iterable[Verdict], windows: Windows) -> Iterator[pa.RecordBatch]:
     """Rows of `FINDINGS`: stretches of repeated windows, and, with their content, the probes' other stretches."""
-    width = np.dtype(windows.dtype).itemsize
+    width = windows.symbol_bytes
     rows, size = [], 0
     for (_, is_probe, doc_id, variant, offset, content), repeated in verdicts:
         for start, stop in stretches(repeated):
@@ -191,7 +197,9 @@ def _route(passages: DataFrame, windows: Windows, gram: int, scratch: Scratch) -
     )
     scratch.release(suspects, owners)
     wanted = BlockedBloom(routes.select("doc_id")).screen(passages, "doc_id").join(routes, list(_PASSAGE))
-    excerpts = scratch.store(wanted.mapInArrow(partial(_cut, windows=windows), from_arrow_schema(_EXCERPTS)))
+    excerpts = wanted.mapInArrow(partial(_cut, windows=windows), from_arrow_schema(_EXCERPTS))
+    # Repeated rows can leave passages that start alike and end apart, so the shorter gets runs beyond its end.
+    excerpts = scratch.store(excerpts.where(F.length("content") >= windows.length * windows.symbol_bytes))
     scratch.release(routes)
     return excerpts
 

@@ -20,12 +20,13 @@ NUMBERS = " ".join(map(str, range(20)))
 def test_items_are_found_with_other_slot_values_but_not_with_inconsistent_ones(spark, as_if_large):
     chance = random.Random(12)
     filler = prose(chance, 40)
+    twice = QUESTION.format("Al", "Bo", "Al", "Bo", 1, 2, "km") + QUESTION.format("Cy", "Di", "Cy", "Di", 8, 9, "m")
     clean = (False, None, None)
     cases = [
         (f"{filler} {ORIGINAL} {filler}", (True, 1, False)),
         (ORIGINAL.upper().replace(" ", "!!\n"), (True, 1, False)),
         (QUESTION.format("Émile", "Bo", "Émile", "Bo", "1,200.5", "seven", "km"), (True, 1, True)),
-        (QUESTION.format("Al", "Bo", "Al", "Bo", 1, 2, "km") + QUESTION.format("Cy", "Di", "Cy", "Di", 8, 9, "m"), (True, 1, True)),
+        (twice, (True, 1, True)),
         (QUESTION.format("Al", "Bo", "Cy", "Di", 1, 2, "km"), clean),
         (QUESTION.format("Al", "Al", "Al", "Al", 1, 1, "km"), clean),
         (f"{filler} {ORIGINAL[:44]} {filler}", clean),
@@ -39,8 +40,9 @@ def test_items_are_found_with_other_slot_values_but_not_with_inconsistent_ones(s
         *((text, clean) for text in ODD_TEXTS),
     ]
     rows = [(n or None, text) for n, (text, _) in enumerate(cases)]
-    items = [(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (None, SHORT), (3, NUMBERS), (4, "yes it is"), (5, None), (6, "")]
-    result = flag_contamination(frame(spark, [rows[0], *rows], clashing=True), frame(spark, items, ITEMS, clashing=True))
+    items = [(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (None, SHORT), (3, NUMBERS), (4, "yes it is")]
+    benchmark = frame(spark, [*items, (5, None), (6, "")], ITEMS, clashing=True)
+    result = flag_contamination(frame(spark, [rows[0], *rows], clashing=True), benchmark)
     found = values_of(result, "doc_id", "contaminated", "item_id", "reparameterised", "_verdict", "n_items", "coverage")
     assert [row[:5] for row in found[1:]] == [(n or None, *verdict, "mine") for n, (_, verdict) in enumerate(cases)]
     assert found[0] == found[1] and found[0][5:] == (2, 1.0)

@@ -72,4 +72,5 @@ def test_odd_sketches_estimate_high_similarities_closely():
 def test_the_bands_hardly_ever_miss_a_pair_at_the_threshold(percent):
     similarity = Similarity(percent=percent)
     assert (1 - (percent / 100) ** similarity.band_rows) ** similarity.band_count <= 1e-6
-    assert similarity.bands(minhash_samples(similarity.shingle_sets(pa.array(["a"])))).shape == (1, similarity.band_count)
+    samples = minhash_samples(similarity.shingle_sets(pa.array(["a"])))
+    assert similarity.bands(samples).shape == (1, similarity.band_count)

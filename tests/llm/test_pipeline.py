@@ -35,20 +35,21 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
         assert tuple(result.columns) == corpus_pipeline.COLUMNS
         before, rows = {row[0] for row in rows}, values_of(result)
         lost.append(before - {row[0] for row in rows})
-    assert lost == [{100, 101}, {None, 102, 103}, {105}, {106}]
+    assert lost == [{100, 101}, {102, 103}, {105}, {106}]
     shortened = f"{opening}\n\n{ending}\n"
-    assert [row[1] for row in rows] == [*clean, shortened, planted[107]]
+    assert [row[1] for row in rows] == [clean[6], *clean, shortened, planted[107]]
     assert rows[-2] == (104, shortened, "en", None, len(shortened))
 
-    mixed = values_of(corpus_pipeline.mix_sources(spark, frame(spark, rows[:-2], DOCUMENTS, True), folder), "source")
+    mixed = values_of(corpus_pipeline.mix_sources(spark, frame(spark, rows[1:-2], DOCUMENTS, True), folder), "source")
     assert mixed.count(("s0",)) == 2 * 23 and abs(len(mixed) - 1.5 * 45) <= 0.5
 
 
 def test_later_stages_pass_rows_of_nulls(spark, tmp_path):
-    rows = [(1, None, None, None, None), (2, "", None, None, None), (3, "word", None, None, None)]
+    rows = [(1, None, None, None, None), (2, "", None, None, None), (None, "word", None, None, None)]
     folder = data_dir(tmp_path, benchmark=frame(spark, [(None, None)], ITEMS))
     for _, stage in corpus_pipeline.STAGES[1:]:
-        assert set(values_of(stage(spark, frame(spark, rows, DOCUMENTS), folder), *corpus_pipeline.COLUMNS)) == set(rows)
+        result = stage(spark, frame(spark, rows, DOCUMENTS), folder)
+        assert set(values_of(result, *corpus_pipeline.COLUMNS)) == set(rows)
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):

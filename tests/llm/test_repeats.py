@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, data_dir, edited, frame, prose, words
 
 
 def removed_marks(rows: list[tuple], symbols_of: Callable, width: int, within: bool) -> list[np.ndarray]:
-    """Which symbols of each row lie in a window that is also in an earlier document, or, `within`, earlier in its own."""
+    """Each row's symbols in a window that is also in an earlier document, or, `within`, earlier in its own."""
 
     def windows(doc_id: int | None, symbols: Sequence) -> list[tuple]:
         starts = range(len(symbols) - width + 1) if doc_id is not None else ()
@@ -94,8 +94,8 @@ def test_repeated_bytes(spark, tmp_path):
 def assert_spans(result, rows: list[tuple], marks: list[np.ndarray]) -> None:
     found = result.select("doc_id", "removed_spans", "_spans", "`a.b`", "shortened").collect()
     assert {row[2:] for row in found} == {("mine",) * 3}
-    assert {row.doc_id: tuple(map(tuple, row.removed_spans)) for row in found} == {
-        doc_id: spans_of(removed) for (doc_id, _), removed in zip(rows, marks)
+    assert {(row.doc_id, tuple(map(tuple, row.removed_spans))) for row in found} == {
+        (doc_id, spans_of(removed)) for (doc_id, _), removed in zip(rows, marks)
     }
 
 
@@ -109,7 +109,7 @@ def test_passages_in_many_small_shards_and_a_small_broadcast(spark, as_if_large)
 def test_bytes_in_many_small_shards(spark, as_if_large):
     rows = dense_corpus()
     with mock.patch.multiple(passages, _WINDOWS_AT_ONCE=37, _SYMBOLS_PER_HOME=50):
-        result = remove_repeated_bytes(frame(spark, rows, clashing=True), 26, shard_bytes=400)
+        result = remove_repeated_bytes(frame(spark, rows * 3, clashing=True), 26, shard_bytes=400)
     assert_spans(result, rows, removed_marks(rows, utf8, 26, within=True))
 
 

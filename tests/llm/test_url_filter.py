@@ -14,6 +14,7 @@ RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("allow
 
 def test_the_longest_rule_decides_and_otherwise_the_list(spark, as_if_large):
     long_path = "/x" * 200_000
+    respelled = "https://WWW.bad.example:443//p/?b=2&utm_source=x&a=1#top"
     cases = [
         ("http://A.Example.NET/en/1?q=/de/", "a.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://example.net/EN/#/en/", "example.net", "/EN/", "net/", "block"),
@@ -22,7 +23,7 @@ def test_the_longest_rule_decides_and_otherwise_the_list(spark, as_if_large):
         ("http://planet/", "planet", "/", None, "allow"),
         ("x://Ü.tie/a\nb://c", "Ü.tie", "/a\nb://c", "tie/", "block"),
         (f"http://b.example{long_path}", "b.example", long_path, None, "allow"),
-        *[("https://WWW.bad.example:443//p/?b=2&utm_source=x&a=1#top", "www.bad.example:443", "//p/", None, "block")] * 20,
+        *[(respelled, "www.bad.example:443", "//p/", None, "block")] * 20,
         ("https://bad.example/p?a=1", "bad.example", "/p", None, "allow"),
         *((url, "", "", None, "allow") for url in (None, "", "example.net/en/")),
     ]

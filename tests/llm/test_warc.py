@@ -11,6 +11,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from filmloom.llm import queries
+from filmloom.llm.__main__ import main
 from filmloom.llm.warc import read_archives, write_archives
 from tests.llm.corpus import ODD_TEXTS, data_dir, frame, prose
 from tests.support import values_of
@@ -84,3 +85,11 @@ def test_small_payloads_can_stay_responses_and_no_pages_give_no_archives(spark,
     write_archives(frame(spark, [], PAGES), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
     assert not list((tmp_path / "none").glob("*.warc.zst"))
+
+
+def test_the_command_saves_the_archives_and_their_listing(spark, data_root, tmp_path):
+    main(["archived_pages", str(data_root / "sf0.001"), str(tmp_path)])
+    pages = spark.read.parquet(str(data_root / "sf0.001" / "pages.parquet"))
+    listing = spark.read.parquet(str(tmp_path / "archived_pages.parquet"))
+    assert values_of(listing, "page_id", "url") == values_of(pages, "page_id", "url")
+    assert list((tmp_path / "archives").glob("*.warc.zst"))
