@@ -43,7 +43,8 @@ def clean(raw: DataFrame, order: Sequence[str] = ("row_id",), min_filled: int =
 def counted(raw: DataFrame) -> DataFrame:
     """Convert only the id of each raw row, and add its `COUNTS`: 1 for the row, and 1 for each figure that is zero."""
     zeros = {count: conversion.is_zero(raw, name).cast("bigint") for count, name in _ZERO_COUNTS.items()}
-    return conversion.convert_types(conversion.drop_unused_columns(raw), ["id"]).withColumns({"_rows": F.lit(1), **zeros})
+    rows = conversion.convert_types(conversion.drop_unused_columns(raw), ["id"])
+    return rows.withColumns({"_rows": F.lit(1), **zeros})
 
 
 def first_rows(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:

@@ -117,7 +117,12 @@ def whole_seconds(seconds_by_attempt: list[float], attempt: Column) -> Column:
 
 
 def _fetch_endpoint(
-    requests: DataFrame, endpoint: str, service: FilmService, logged: DataFrame | None, run: FetchRun, policy: RetryPolicy
+    requests: DataFrame,
+    endpoint: str,
+    service: FilmService,
+    logged: DataFrame | None,
+    run: FetchRun,
+    policy: RetryPolicy,
 ) -> DataFrame:
     spark = requests.sparkSession
     path = f"{run.folder}/{endpoint}"

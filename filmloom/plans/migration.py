@@ -36,7 +36,12 @@ def migrate_archives(
 
 
 def _migrate(
-    spark: SparkSession, archive: str, folder: str, layout: Mapping[str, str], output_dir: str, aliases: Mapping[str, str]
+    spark: SparkSession,
+    archive: str,
+    folder: str,
+    layout: Mapping[str, str],
+    output_dir: str,
+    aliases: Mapping[str, str],
 ) -> DataFrame:
     records = materialize(read_records(spark, folder))
     headers = records.where("record_no = 0").select(
@@ -52,10 +57,11 @@ def _migrate(
 
     filled = F.array(*(F.when(F.isnotnull(quoted(column)), name) for name, column in columns.items()))
     stored = written.select("file_path", F.explode(F.array_compact(filled)).alias("name"))
+    stored = stored.groupBy("file_path", "name").agg(F.count("*").alias("stored_count"))
     return (
         headers.select("file_path", F.inline(F.arrays_zip("as_written", "header")).alias("source_column", "name"))
         .join(_cell_counts(cells, layout), ["file_path", "name"], "left")
-        .join(stored.groupBy("file_path", "name").agg(F.count("*").alias("stored_count")), ["file_path", "name"], "left")
+        .join(stored, ["file_path", "name"], "left")
         .fillna(0, _COUNTS)
         .select(
             F.lit(archive).alias("archive"),

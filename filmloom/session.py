@@ -30,9 +30,10 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change some settings of the session for the actions in a `with` block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    # A value that is already in force is left to whoever set it, which may be another thread.
+    before = {key: held for key, value in values.items() if (held := spark.conf.get(key)) != value}
+    for key in before:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:

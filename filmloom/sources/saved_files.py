@@ -63,7 +63,11 @@ def aliased_header(aliases: Mapping[str, str] | None) -> Column:
     if not aliases:
         return F.col("header")
     ours = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair))
-    return F.transform("header", lambda name: F.when(~F.array_contains("header", ours[name]), ours[name]).otherwise(name))
+
+    def renamed(name: Column) -> Column:
+        return F.when(~F.array_contains("header", ours[name]), ours[name]).otherwise(name)
+
+    return F.transform("header", renamed)
 
 
 def file_id() -> Column:

@@ -156,7 +156,8 @@ def test_work_lists_and_quarantined_payloads(run):
 
 def test_quarantined_rows_and_company_links(run):
     cell = "[{'id': 3, 'name': 'Co'}, {'id': 4}]"
-    raw = rows("row_id fetched_at id production_companies homepage", (1, DAY, "7.0", cell, "a"), (2, DAY, "7", cell, "b"))
+    columns = "row_id fetched_at id production_companies homepage"
+    raw = rows(columns, (1, DAY, "7.0", cell, "a"), (2, DAY, "7", cell, "b"))
     for query in (cleaning.quarantine_rejected_rows, cleaning.company_directory):
         _, saved = run(query, raw_films=raw)
     quarantined = values_of(saved("quarantined_rows"), "row_id", "reason", "raw.id", "raw.homepage")
@@ -180,7 +181,8 @@ def test_a_chain_of_listings_becomes_one_film(run):
 
 def test_new_fields_reach_both_saved_tables_and_count_as_values(run, tmp_path):
     film = {"id": 1, "title": "T", "status": "Released"}
-    extras = {"Title": "", "a.b`": [1, {"x": None}], "é\n,": 'say "hi"\r\n', "": 1.5, "request_id": "12", "Z": {}, "z": False}
+    extras = {"Title": "", "a.b`": [1, {"x": None}], "é\n,": 'say "hi"\r\n'}
+    extras |= {"": 1.5, "request_id": "12", "Z": {}, "z": False}
     bodies = [film | extras | {"gone": None, "cast": []}, film | extras, film | {"id": 2, "z": "null"}, {}]
     calls = [(n, "details", 1, 200, json.dumps(body)) for n, body in enumerate(bodies)]
     calls += [(n, "credits", 1, 404) for n in range(4)]

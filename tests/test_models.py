@@ -130,7 +130,8 @@ def test_every_one_of_very_many_companies_is_learned(spark):
         for n in range(4500)
     ]
     estimates = box_office.train_revenue_forecast(catalog_of(spark, films)).estimates
-    assert estimates.where("if(revenue_musd > 10, predicted_revenue_musd > 12, predicted_revenue_musd < 8)").count() > 4200
+    learned = "if(revenue_musd > 10, predicted_revenue_musd > 12, predicted_revenue_musd < 8)"
+    assert estimates.where(learned).count() > 4200
 
 
 def test_without_older_films_the_forecast_is_the_budget(spark):

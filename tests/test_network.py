@@ -74,7 +74,7 @@ def test_communities_are_the_planted_circles_despite_a_star_and_guests(spark, as
 def test_settled_circles_gain_nothing_from_further_passes(spark):
     chance = random.Random(3)
     pairs = {(film, film // 2 + chance.randrange(12)) for film in range(120) for _ in range(4)}
-    links = spark.createDataFrame([(*pair, 1 + pair[1] % 3) for pair in pairs], "film_id long, person_id long, vote long")
+    links = spark.createDataFrame([(*pair, 1 + pair[1] % 3) for pair in pairs], ["film_id", "person_id", "vote"])
     with Scratch() as scratch:
         links = scratch.store(links.coalesce(2))
         settled = groups.settle_circles(links, links.selectExpr("film_id", "film_id AS circle").distinct(), scratch)

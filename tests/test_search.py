@@ -82,7 +82,8 @@ def test_related_films_are_scored_on_all_traits_and_are_nearly_always_the_best(s
     weight = {t: math.ceil(math.log(82 / n) * (50 if t[0] == "overview" else 100)) for t, n in counts.items()}
 
     def score(film, other):
-        shared, *own = (sum(map(weight.get, some)) for some in (traits[film] & traits[other], traits[film], traits[other]))
+        mine, theirs = traits[film], traits[other]
+        shared, *own = (sum(map(weight.get, some)) for some in (mine & theirs, mine, theirs))
         return shared and shared / math.sqrt(math.prod(own))
 
     found = values_of(related_films(catalog_of(spark, films)), "id", "place", "related_id", "score")
