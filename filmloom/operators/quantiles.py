@@ -1,28 +1,39 @@
-"""Exact quantiles by a distributed sort. Spark's own `percentile` gathers each group in one task."""
+"""Exact quantiles without a sort. Spark's own `percentile` gathers all of a group's distinct values in one task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.ordering import number_rows
+from filmloom.operators.joins import look_up
+from filmloom.workspace import materialize
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, tie_break: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], accuracy: int = 100_000
 ) -> DataFrame:
     """One row per key that has a value, with a column for each named probability.
 
-    A quantile is the value at position `p * (n - 1)` of the sorted non-null values, interpolated
-    linearly. `tie_break` is unique within a key and lets a much repeated value span several tasks.
-    """
-    values = rows.select(*keys, value, tie_break).where(F.isnotnull(value))
-    numbered = number_rows(values, [value, tie_break], keys, size_as="_values")
-
-    def quantile(probability: float) -> Column:
-        position = probability * (F.col("_values") - 1)
-        below = F.max(F.when(F.col("place") == F.floor(position) + 1, F.col(value)))
-        above = F.max(F.when(F.col("place") == F.ceil(position) + 1, F.col(value)))
-        return below + (above - below) * F.max(position - F.floor(position))
+    A quantile is the value at position `p * (n - 1)` of the sorted non-null values, interpolated linearly.
 
-    return numbered.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    A first scan brackets each quantile with a sketch, whose ranks are off by at most `n / accuracy`. The second
+    moves every value outside the brackets to a bracket's edge. That changes no quantile, and leaves so few distinct
+    values that they can be gathered: a few hundred thousand out of ten billion.
+    """
+    values = rows.select(*keys, F.col(value).alias("_value")).where("_value IS NOT NULL")
+    wanted = sorted(set(quantiles.values()))
+    # A small group needs a wider margin to reach past the next value, so margins of every size are prepared.
+    margins = [2 * 4**step / accuracy for step in range((accuracy.bit_length() + 3) // 2)]
+    shares = [min(max(p + side * margin, 0.0), 1.0) for margin in margins for p in wanted for side in (-1, 1)]
+    step = F.ceil(F.log(4.0, 1 + accuracy / F.count("*"))).cast("int")
+    edges = F.slice(F.percentile_approx("_value", shares, accuracy), 2 * len(wanted) * step + 1, 2 * len(wanted))
+    brackets = materialize(values.groupBy(*keys).agg(edges.alias("_edges")))
+
+    lows, highs = ([F.col("_edges")[2 * place + side] for place in range(len(wanted))] for side in (0, 1))
+    within = (F.when(F.col("_value") >= low, F.least("_value", high)) for low, high in zip(lows, highs))
+    exact = F.percentile(F.greatest(lows[0], *within), wanted)
+    return (
+        look_up(values, brackets, keys, spread_by="_value")
+        .groupBy(*keys)
+        .agg(*(exact[wanted.index(p)].alias(name) for name, p in quantiles.items()))
+    )

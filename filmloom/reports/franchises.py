@@ -16,7 +16,7 @@ COMPARED_MEANS = ("revenue_musd", "budget_musd", "popularity", "vote_average")
 
 def franchise_vs_standalone(catalog: DataFrame) -> DataFrame:
     """Per class of film: the count, four means and the exact median return, rounded to two places."""
-    medians = exact_quantiles(_returns(catalog), ["type"], "roi", "id", {"median": 0.5})
+    medians = exact_quantiles(_returns(catalog), ["type"], "roi", {"median": 0.5})
     both = _class_means(catalog).join(F.broadcast(medians), "type", "left")  # At most two rows.
     median = two_places(F.col("median")).alias("roi_percent")
     return both.select("type", "revenue_musd", median, "budget_musd", "popularity", "vote_average", "movie_count")
@@ -107,7 +107,7 @@ def _class_means(catalog: DataFrame) -> DataFrame:
 
 
 def _returns(catalog: DataFrame) -> DataFrame:
-    return catalog.select("id", film_type().alias("type"), roi_percent().alias("roi")).where(F.isnotnull("roi"))
+    return catalog.select(film_type().alias("type"), roi_percent().alias("roi")).where(F.isnotnull("roi"))
 
 
 def _revenue_against(other: Column) -> Column:

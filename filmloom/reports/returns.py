@@ -29,7 +29,7 @@ def roi_box_plots(catalog: DataFrame, whisker_reach: float = 1.5) -> DataFrame:
     """
     returns = _with_roi(catalog).select("id", F.explode(distinct_names("genres")).alias("genre"), "roi")
     quartiles = {"q1": 0.25, "median_roi": 0.5, "q3": 0.75}
-    boxes = materialize(exact_quantiles(returns, ["genre"], "roi", "id", quartiles))
+    boxes = materialize(exact_quantiles(returns, ["genre"], "roi", quartiles))
     roi, reach = F.col("roi"), whisker_reach * F.expr("q3 - q1")
     is_usual = roi.between(F.col("q1") - reach, F.col("q3") + reach)
     return (

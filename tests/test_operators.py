@@ -50,10 +50,11 @@ def test_look_back(rows):
     assert values_of(found, "id", *running) == values_of(expected, "id", *running)
 
 
-def test_exact_quantiles(rows):
+@pytest.mark.parametrize("accuracy", [3, 40, 100_000])
+def test_exact_quantiles_however_coarse_the_sketch(rows, accuracy):
     wanted = {"lowest": 0.0, "third": 1 / 3, "median": 0.5, "highest": 1.0}
     groups = rows.toPandas().dropna().groupby("key")["value"]
-    found = exact_quantiles(rows, ["key"], "value", "id", wanted).collect()
+    found = exact_quantiles(rows, ["key"], "value", wanted, accuracy).collect()
     assert len(found) == groups.ngroups
     for key, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(groups.get_group(key), list(wanted.values())))
