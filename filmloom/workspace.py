@@ -28,13 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder the caller chose for a job's files, or else an unused one that stays after the run."""
-    return chosen or _unused_path(spark, "output")
+    """The folder the caller chose for a job's files, or else an unused one that stays after the run.
+
+    On a cluster that one lies in the warehouse, since a checkpoint folder may be cleared at any time.
+    """
+    if chosen or is_local(spark):
+        return chosen or _unused_path(shared_folder(spark), "output")
+    return _unused_path(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "output")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create an empty shared folder that is removed when the application ends."""
-    path = _unused_path(spark, "scratch")
+    path = _unused_path(shared_folder(spark), "scratch")
     OwnFolder(spark, path).remove_at_exit()
     return path
 
@@ -65,7 +70,7 @@ class Scratch:
     def store(self, table: DataFrame) -> DataFrame:
         """Compute a step once into Parquet, and free the shuffle files that it took."""
         spark = table.sparkSession
-        path = _unused_path(spark, "scratch")
+        path = _unused_path(shared_folder(spark), "scratch")
         folder = OwnFolder(spark, path)
         folder.remove_at_exit()
         with settings(spark, _FREE_SHUFFLE_FILES):
@@ -99,8 +104,8 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def _unused_path(spark: SparkSession, kind: str) -> str:
-    return f"{shared_folder(spark)}/filmloom-{kind}-{uuid.uuid4().hex}"
+def _unused_path(folder: str, kind: str) -> str:
+    return f"{folder}/filmloom-{kind}-{uuid.uuid4().hex}"
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:
