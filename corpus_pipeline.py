@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.llm.batches import WORD
 from filmloom.llm.decontamination import flag_contamination
-from filmloom.llm.language import identify_languages, train_language_model
+from filmloom.llm.language import LETTER, identify_languages, train_language_model
 from filmloom.llm.mixing import apply_mix
 from filmloom.llm.near_duplicates import near_duplicate_groups
 from filmloom.llm.queries import standard_mix
@@ -24,11 +24,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose likeliest language, learned from the labelled ones, is less likely than not.
 
-    Texts that are null, empty or without a letter go, and so does everything if no document has a label. A missing
-    `lang` is filled with the prediction. Other nulls and repeated rows pass.
+    Texts that are null, empty or without a letter go; if no document has a label, only they do. A missing `lang` is
+    filled with the prediction. Other nulls and repeated rows pass.
     """
     docs = docs.select(*COLUMNS)
-    identified = identify_languages(docs, train_language_model(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    identified = identify_languages(docs, model).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
     return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

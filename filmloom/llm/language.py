@@ -15,8 +15,8 @@ from filmloom.operators.parallelism import use_idle_cores
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 2000
+LETTER = r"\p{L}"
 
-_LETTER = r"\p{L}"
 _EXCERPT_BYTES = 512
 _TRAINING_WINDOW, _TRAINING_WINDOWS_PER_STEP = 48, 96
 _WINDOW, _WINDOWS_AT_ONCE = 128, 1024
@@ -65,7 +65,7 @@ def train_language_model(
     offset = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), offset + 1, _EXCERPT_BYTES)
     sample = (
-        labelled.where(F.col("text").rlike(_LETTER) & (draw / 2.0**64 + 0.5 <= shares[F.col("lang")]))
+        labelled.where(F.col("text").rlike(LETTER) & (draw / 2.0**64 + 0.5 <= shares[F.col("lang")]))
         .select("lang", excerpt.alias("excerpt"))
         .distinct()
         .orderBy(F.xxhash64("excerpt"), "lang")
@@ -99,7 +99,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     text = F.col("text").cast("string")
     # The mark keeps Spark from running the network a second time for a filter on its result.
     predict = predict.asNondeterministic()
-    guessed = use_idle_cores(documents).withColumn(guess, predict(F.when(text.rlike(_LETTER), text)))
+    guessed = use_idle_cores(documents).withColumn(guess, predict(F.when(text.rlike(LETTER), text)))
     return guessed.withColumns({"lang_pred": F.col(guess)["lang"], "score": F.col(guess)["score"]}).drop(guess)
 
 

@@ -44,9 +44,10 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
     assert mixed.count(("s0",)) == 2 * 23 and abs(len(mixed) - 1.5 * 45) <= 0.5
 
 
-def test_later_stages_pass_rows_of_nulls(spark, tmp_path):
+def test_rows_of_nulls_pass_every_stage_unless_they_have_no_language(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", None, None, None), (None, "word", None, None, None)]
     folder = data_dir(tmp_path, benchmark=frame(spark, [(None, None)], ITEMS))
+    assert values_of(corpus_pipeline.keep_known_languages(spark, frame(spark, rows, DOCUMENTS), folder)) == rows[2:]
     for _, stage in corpus_pipeline.STAGES[1:]:
         result = stage(spark, frame(spark, rows, DOCUMENTS), folder)
         assert set(values_of(result, *corpus_pipeline.COLUMNS)) == set(rows)
