@@ -2,8 +2,9 @@
 
 A bucket is never expanded into its pairs. Its documents are compared inside *tiles* of bounded size, which return
 only the links that join something new. First every document meets the lowest one of each of its buckets, which unites
-a group of copies in linear time. Then, wherever a bucket still spans several components, those outside its largest
-component meet all the others, so no pair that shares a band is left undecided.
+a group of copies in linear time. Where a bucket still spans several components, a count of shingles, also linear,
+rules out the documents that have too much of their own, such as those that merely share a passage. Of the rest, those
+outside the largest component meet all the others, so no pair that shares a band is left undecided.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,8 +38,10 @@ _SIGNATURES = pa.schema(
 _TEXTS_AT_ONCE = 1024
 
 # A tile is two blocks, each of about so many documents, or of fewer if they reach so many shingles.
-_BLOCK_DOCUMENTS = 256
+_BLOCK_DOCUMENTS = 128
 _BLOCK_SHINGLES = 2**18
+# The weight of a full block. Weights are whole numbers so that their sums don't depend on row order.
+_BLOCK = 1024
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,7 +66,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
         links = _Linker(texts, distinct, similarity, scratch).links()
         labels = connected_components(scratch.store(links.unionByName(copies.drop("set_digest"))))
-        lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+        lowest = scratch.store(labels.groupBy("component").agg(F.min("node").alias("lowest")))
         members = look_up(labels, lowest, ["component"], spread_by="node").withColumnRenamed("node", "doc_id")
         component = F.coalesce("lowest", "doc_id")
         return materialize(
@@ -83,61 +86,82 @@ class _Linker:
     scratch: Scratch
 
     def links(self) -> DataFrame:
-        share_of_block = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_DOCUMENTS))
-        banded = self.signatures.select(
-            "doc_id", F.ceil(share_of_block * 1024).alias("weight"), F.explode("buckets").alias("bucket")
-        )
+        weight = F.ceil(_BLOCK * F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_DOCUMENTS)))
+        banded = self.signatures.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
         buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
         shared = self.scratch.store(buckets.where("size > 1").drop("size"))
         members = self.scratch.store(look_up(banded, shared, ["bucket"], spread_by="doc_id"))
+        members = members.withColumn("weight", weight)
 
         first_links = self._compare(
             members.selectExpr("pivot AS group", "doc_id", "doc_id AS component", "weight", "doc_id = pivot AS active")
         )
         labels = connected_components(first_links).withColumnRenamed("node", "doc_id")
         labelled = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        return first_links.union(self._compare(_undecided(self.scratch.store(labelled))))
+        undecided = self._undecided(self._within_reach(self._undecided(labelled)))
+        return first_links.union(self._compare(undecided.select("group", "doc_id", "component", "weight", "active")))
+
+    def _undecided(self, members: DataFrame) -> DataFrame:
+        """The members of buckets that span several components. Buckets with the same members are one `group`."""
+        members = self.scratch.store(members.select("bucket", "doc_id", "component", "n_shingles", "weight"))
+        buckets = (
+            members.groupBy("bucket", "component")
+            .agg(
+                F.count("*").alias("size"),
+                F.min("n_shingles").alias("shortest"),
+                F.bit_xor(F.xxhash64("doc_id")).alias("group"),
+            )
+            .groupBy("bucket")
+            .agg(
+                F.count("*").alias("components"),
+                F.max(F.struct("size", "component"))["component"].alias("largest"),
+                F.min("shortest").alias("shortest"),
+                F.bit_xor("group").alias("group"),
+            )
+        )
+        mixed = look_up(members, self.scratch.store(buckets.where("components > 1")), ["bucket"], spread_by="doc_id")
+        return self.scratch.store(mixed.withColumn("active", F.col("component") != F.col("largest")))
+
+    def _within_reach(self, members: DataFrame) -> DataFrame:
+        """Keep the members that could reach the threshold with all the shingles that other components also have."""
+        texts = self._with_texts(members.select("doc_id", "component").distinct())
+        unfold = partial(_shingle_rows, similarity=self.similarity)
+        shingles = self.scratch.store(texts.mapInArrow(unfold, "doc_id bigint, component bigint, shingle bigint"))
+        holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+        shared = self.scratch.store(holders.where("is_shared"))
+        counts = look_up(shingles, shared, ["shingle"], spread_by="doc_id", how="semi").groupBy("doc_id").count()
+        counts = self.scratch.store(counts)
+        self.scratch.release(shingles, shared)
+        least_union = F.col("n_shingles") + F.greatest(F.col("shortest") - F.col("count"), F.lit(0))
+        return members.join(counts, "doc_id").where(100 * F.col("count") >= self.similarity.percent * least_union)
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        texts = BlockedBloom(rows.select("doc_id")).screen(self.texts, "doc_id")
+        return rows.join(texts.distinct(), "doc_id")
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """Compare the `active` members of each `group` with all its members. Only promising ones get their texts."""
         sketches = self.signatures.select("doc_id", "sketch")
-        tiled = _tiles(self.scratch.store(members.distinct())).join(sketches, "doc_id")
+        tiled = _tiles(self.scratch.store(members.distinct()), self.scratch).join(sketches, "doc_id")
         verify = partial(_promising, similarity=self.similarity)
         promising = self.scratch.store(_by_tile(tiled).mapInArrow(verify, tiled.schema))
-        texts = BlockedBloom(promising.select("doc_id")).screen(self.texts, "doc_id").distinct()
         confirm = partial(_confirmed_links, similarity=self.similarity)
-        links = _by_tile(promising.join(texts, "doc_id")).mapInArrow(confirm, "source bigint, target bigint")
+        links = _by_tile(self._with_texts(promising)).mapInArrow(confirm, "source bigint, target bigint")
         return self.scratch.store(links)
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """The buckets that span several components, as one `group` for all buckets with the same members."""
-    buckets = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("group"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("components"),
-            F.max(F.struct("size", "component"))["component"].alias("largest"),
-            F.bit_xor("group").alias("group"),
-        )
-    )
-    mixed = look_up(members, buckets.where("components > 1"), ["bucket"], spread_by="doc_id")
-    return mixed.selectExpr("group", "doc_id", "component", "weight", "component != largest AS active")
-
-
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Deal a group's active and other members into blocks, and make a tile of each active block and any other."""
     blocks = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(F.col("active"), F.col("weight"))) / 1024).alias("active_blocks"),
-        F.ceil(F.sum(F.when(~F.col("active"), F.col("weight"))) / 1024).alias("other_blocks"),
+        F.ceil(F.sum(F.when(F.col("active"), F.col("weight"))) / _BLOCK).alias("active_blocks"),
+        F.ceil(F.sum(F.when(~F.col("active"), F.col("weight"))) / _BLOCK).alias("other_blocks"),
     )
     active, other, draw = F.col("active_blocks"), F.col("other_blocks"), F.xxhash64("doc_id")
     block = F.when(F.col("active"), F.pmod(draw, active)).otherwise(active + F.pmod(draw, other))
     partners = F.sequence(F.lit(0), F.when(F.col("active"), active + other).otherwise(active) - 1)
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        look_up(members, blocks.dropna(), ["group"], spread_by="doc_id")
+        look_up(members, scratch.store(blocks.dropna()), ["group"], spread_by="doc_id")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .where("partner != block")
@@ -160,6 +184,13 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
             yield pa.record_batch([some["doc_id"], sets.lengths, digests, buckets, sketches], schema=_SIGNATURES)
 
 
+def _shingle_rows(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text"):
+        sets = similarity.shingle_sets(chunk["text"])
+        holders = chunk.select(["doc_id", "component"]).take(sets.row_numbers())
+        yield holders.append_column("shingle", pa.array(sets.values.view(np.int64)))
+
+
 def _candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """For each active member, which come first, the members of other components whose sketches are close enough."""
     sketches = unpacked(tile["sketch"].combine_chunks(), np.uint64).values.reshape(len(tile), -1)
