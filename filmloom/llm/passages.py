@@ -100,12 +100,18 @@ def repeated_spans(documents: DataFrame, windows: Windows, compare: Callable[[Da
 
 
 def with_spans(documents: DataFrame, spans: DataFrame, name: str) -> DataFrame:
-    """Give every row its `repeated_spans` as the column `name`, which replaces any other of that name."""
-    doc_id, variant, found = (unused_name(documents, wanted) for wanted in ("_doc_id", "_variant", "_spans"))
-    text = F.col("text").cast("string")
-    same_text = (F.col("doc_id").cast("bigint") == F.col(doc_id)) & (F.hash(text) == F.col(variant))
-    joined = documents.join(spans.toDF(doc_id, variant, found), same_text, "left")
-    return joined.withColumn(name, F.coalesce(found, F.array())).drop(doc_id, variant, found)
+    """Give every row its `repeated_spans` as the column `name`, which replaces any other of that name.
+
+    Most texts have none, and a Bloom filter lets them pass without a shuffle.
+    """
+    working = [unused_name(documents, wanted) for wanted in ("_own_id", "_possible", "_doc_id", "_variant", "_spans")]
+    own_id, possible, doc_id, variant, found = working
+    numbered = documents.withColumn(own_id, F.col("doc_id").cast("bigint"))
+    marked = BlockedBloom(spans.select("doc_id")).mark(numbered, own_id, possible)
+    same_text = (F.col(own_id) == F.col(doc_id)) & (F.hash(F.col("text").cast("string")) == F.col(variant))
+    joined = marked.where(possible).join(spans.toDF(doc_id, variant, found), same_text, "left")
+    rows = joined.unionByName(marked.where(~F.col(possible)), allowMissingColumns=True)
+    return rows.withColumn(name, F.coalesce(found, F.array())).drop(*working)
 
 
 def total_length(spans: str) -> Column:
@@ -220,7 +226,7 @@ def _anchored(texts: Ragged, first: int, length: int, gram: int) -> tuple[np.nda
     A run has more than one hit if its anchor enters it again, in which case it may repeat itself.
     """
     symbols = texts.values[first : first + _WINDOWS_AT_ONCE + length - 1]
-    grams = gram_hashes(scrambled(symbols.astype(np.uint64)), gram)
+    grams = gram_hashes(symbols.astype(np.uint64), gram)
     anchors, covered = grams, 1
     while step := min(covered, length - gram + 1 - covered):
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
