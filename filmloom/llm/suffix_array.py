@@ -4,31 +4,37 @@ The construction is that of Bauer, Cox and Rosone for string collections, with t
 All strings are read from their ends at once. Each step inserts one suffix per string into the collection's
 Burrows-Wheeler transform and its array of longest common prefixes, which are only ever scanned and rewritten in
 order. The cost grows with the square of the strings' length. So texts enter as overlapping pieces of two windows,
-and a symbol is up to four bytes wide, with one string for each alignment of a piece.
+and a symbol is a block of up to ten bytes, with one string for each alignment of a piece.
 """
 
-import math
+import io
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm import passages
 from filmloom.llm.batches import bounds_of, unpacked
 from filmloom.llm.passages import Excerpt, Verdict, Windows
+from filmloom.location import Location
+from filmloom.workspace import scratch_folder
 
-# UTF-8 never uses the two highest byte values, so the bytes can move up to make room for these marks.
-_END, _FILLER = 0, 1
-_SHIFT_BYTES = bytes(min(code + 2, 255) for code in range(256))
+FileOpener = Callable[[], BinaryIO]
+
+_END = 0
+# UTF-8 never uses this byte, so it can fill up a short piece without matching any text.
+_FILLER = b"\xff"
+_MOST_SYMBOL_BYTES = 10
 _PLACE = 2**32 - 1
 
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**17) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**16) -> DataFrame:
     """Cut from each `text` every string of `min_bytes` UTF-8 bytes that also starts earlier.
 
     Earlier means in a document with a lower `doc_id`, or at a lower offset in the same one; overlaps count, no match
@@ -41,7 +47,8 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, shard_byte
     same id are one document, so repeated rows get the same result. An empty table stays empty.
     """
     windows = Windows(min_bytes, np.uint8, unpacked)
-    search = partial(_search_shards, windows=windows, shard_bytes=shard_bytes)
+    open_file = _work_files(documents.sparkSession)
+    search = partial(_search_shards, windows=windows, shard_bytes=shard_bytes, open_file=open_file)
     spans = passages.repeated_spans(
         documents, windows, lambda excerpts: passages.by_home(excerpts).mapInArrow(search, passages.FINDINGS)
     )
@@ -50,7 +57,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, shard_byte
     return marked.withColumn("kept_bytes", _between(F.col("kept_bytes"), F.col("removed_spans")))
 
 
-def index_collection(strings: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def index_collection(strings: np.ndarray, limit: int, open_file: FileOpener) -> tuple[np.ndarray, np.ndarray]:
     """Sort all suffixes of the rows of a matrix of non-zero, unsigned symbols of up to 32 bits.
 
     Returns the rank of the suffix that starts at each cell, and for each rank the number of symbols that it shares
@@ -59,8 +66,7 @@ def index_collection(strings: np.ndarray, limit: int) -> tuple[np.ndarray, np.nd
     count, length = strings.shape
     columns = np.ascontiguousarray(strings.T)
     prefix_type = np.min_scalar_type(limit + 1)
-    # The files are private to the running task, which starts afresh if its executor is lost.
-    with tempfile.TemporaryFile() as transform, tempfile.TemporaryFile() as prefixes:
+    with open_file() as transform, open_file() as prefixes:
         rows = ranks = np.arange(count)
         _rewrite(transform, columns[-1])
         _rewrite(prefixes, np.zeros(count + 1, prefix_type))
@@ -139,6 +145,15 @@ def _ranks(symbols: np.ndarray, count: int, length: int) -> np.ndarray:
     return ranks[:length].T
 
 
+def _work_files(spark: SparkSession) -> FileOpener:
+    """Nameless files in the shared folder, which vanish with their task.
+
+    A store that isn't mounted can't rewrite a file, so there the same bounded streams are held in memory.
+    """
+    folder = urlparse(Location(spark, scratch_folder(spark)).uri)
+    return partial(tempfile.TemporaryFile, dir=unquote(folder.path)) if folder.scheme == "file" else io.BytesIO
+
+
 def _rewrite(file: BinaryIO, values: np.ndarray) -> None:
     file.seek(0)
     file.write(values)
@@ -151,12 +166,14 @@ def _scan(file: BinaryIO, dtype: np.dtype) -> np.ndarray:
     return values
 
 
-def _search_shards(batches: Iterable[pa.RecordBatch], windows: Windows, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    batches: Iterable[pa.RecordBatch], windows: Windows, shard_bytes: int, open_file: FileOpener
+) -> Iterator[pa.RecordBatch]:
     for shard in passages.shards(batches, shard_bytes):
-        yield from passages.findings(_verdicts(shard, windows.length), windows)
+        yield from passages.findings(_verdicts(shard, windows.length, open_file), windows)
 
 
-def _verdicts(shard: list[Excerpt], width: int) -> Iterator[Verdict]:
+def _verdicts(shard: list[Excerpt], width: int, open_file: FileOpener) -> Iterator[Verdict]:
     """Mark each window that isn't the earliest among the suffixes with which it shares its first `width` bytes."""
     length = 2 * width - 1
     numbers: dict[bytes, int] = {}
@@ -166,9 +183,10 @@ def _verdicts(shard: list[Excerpt], width: int) -> Iterator[Verdict]:
         for excerpt, count in zip(shard, counts.tolist())
         for start in range(0, count, width)
     ]
-    filled = b"".join(piece.translate(_SHIFT_BYTES).ljust(length, bytes([_FILLER])) for piece in numbers)
+    filled = b"".join(piece.ljust(length, _FILLER) for piece in numbers)
     is_window = np.arange(width) <= np.array([len(piece) - width for piece in numbers])[:, None]
-    kinds = _window_kinds(np.frombuffer(filled, np.uint8).reshape(-1, length), width)[pieces][is_window[pieces]]
+    kinds = _window_kinds(np.frombuffer(filled, np.uint8).reshape(-1, length), width, open_file)
+    kinds = kinds[pieces][is_window[pieces]]
 
     bounds = bounds_of(counts)
     _, documents = np.unique([excerpt.doc_id for excerpt in shard], return_inverse=True)
@@ -179,11 +197,13 @@ def _verdicts(shard: list[Excerpt], width: int) -> Iterator[Verdict]:
     return map(Verdict, shard, np.split(positions > earliest[kinds], bounds[1:-1]))
 
 
-def _window_kinds(pieces: np.ndarray, width: int) -> np.ndarray:
+def _window_kinds(pieces: np.ndarray, width: int, open_file: FileOpener) -> np.ndarray:
     """Number the `width` windows of every piece so that equal windows, and only those, have the same number."""
-    size = math.gcd(width, 4)
+    size = max(size for size in range(1, _MOST_SYMBOL_BYTES + 1) if width % size == 0)
     alignments = np.stack([pieces[:, shift : shift + 2 * width - size] for shift in range(size)], axis=1)
-    ranks, shared = index_collection(alignments.view(f"u{size}").reshape(len(pieces) * size, -1), width // size)
+    blocks = pa.Array.from_buffers(pa.binary(size), alignments.size // size, [None, pa.py_buffer(alignments)])
+    symbols = blocks.dictionary_encode().indices.to_numpy().astype(np.uint32) + np.uint32(1)
+    ranks, shared = index_collection(symbols.reshape(len(pieces) * size, -1), width // size, open_file)
     kinds = np.cumsum(shared < width // size, dtype=np.int32)[ranks[:, : width // size]]
     return kinds.reshape(len(pieces), size, -1).transpose(0, 2, 1).reshape(len(pieces), width)
 

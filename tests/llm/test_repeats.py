@@ -1,5 +1,6 @@
 """Both ways of removing repeated text, against a search of all windows."""
 
+import io
 import random
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -120,7 +121,7 @@ def test_no_documents_lose_no_bytes(spark):
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(1, 3), min_size=7, max_size=7), min_size=1, max_size=6), st.integers(1, 8))
 def test_the_column_wise_index_is_the_sorted_list_of_suffixes(strings, limit):
-    ranks, shared = index_collection(np.array(strings, np.uint8), limit)
+    ranks, shared = index_collection(np.array(strings, np.uint8), limit, io.BytesIO)
     suffixes = sorted((string[start:], row, start) for row, string in enumerate(strings) for start in range(8))
     assert all(ranks[row, start] == rank for rank, (suffix, row, start) in enumerate(suffixes) if suffix)
     neighbours = zip(suffixes, suffixes[1:])
