@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.workspace import cached
+from filmloom.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,11 @@ def fit(examples: DataFrame, estimator_for: Callable[[int], Estimator]) -> Pipel
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS effect FROM __THIS__")])
     counter = HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=TAG_WEIGHTS)
     assembler = VectorAssembler(inputCols=["figures", "tag_counts"], outputCol="features")
-    with cached(assembler.transform(counter.transform(train)).select("features", "label")) as assembled:
-        return PipelineModel([counter, assembler, estimator_for(films).fit(assembled)])
+    assembled = assembler.transform(counter.transform(train))
+    with Scratch() as scratch:
+        # Every iteration ships the plan of its input, so that is a bare file without a name for each weight.
+        stored = scratch.store(assembled.withMetadata("features", {}).select("features", "label"))
+        return PipelineModel([counter, assembler, estimator_for(films).fit(stored)])
 
 
 def with_effect(model: PipelineModel, examples: DataFrame) -> DataFrame:
