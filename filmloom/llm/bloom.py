@@ -48,8 +48,13 @@ class BlockedBloom:
 
     def screen(self, rows: DataFrame, key: str) -> DataFrame:
         """Keep the rows whose `key` may be among the filter's values."""
+        return self.split(rows, key)[0]
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` may be among the filter's values, and those whose `key` certainly is not."""
         possible = unused_name(rows, "_possible")
-        return self.mark(rows, key, possible).where(possible).drop(possible)
+        marked = self.mark(rows, key, possible)
+        return marked.where(possible).drop(possible), marked.where(~F.col(possible)).drop(possible)
 
     def _block(self, hashed: Column) -> Column:
         return F.pmod(F.xxhash64(hashed), F.lit(self.block_count))

@@ -6,13 +6,16 @@ hashes of their turns, and only the conversations that no longer one continues a
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import look_up
+from filmloom.llm.bloom import BlockedBloom
 from filmloom.operators.ordering import look_back, sort_into_slices
 from filmloom.workspace import Scratch, materialize
 
+TURNS_PER_PART = 1000
+
+_PART = ["conv_id", "part"]
 _TURN = ["conv_id", "turn", "digest"]
 _LANES = ("first_hash", "second_hash")
 _LAST = 2**63 - 1
@@ -28,11 +31,12 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns (`conv_id`, `place` from 0, `role`, `text`) of the conversations that are no prefix of a longer one.
+def maximal_parts(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The conversations that are no prefix of a longer one, as `conv_id`, `part` from 0 and `turns` (`role`, `text`).
 
     Conversations are compared by the roles and texts of their turns in the order of `turn`, through 128-bit hashes.
-    Of equal conversations, that with the lowest id stays. Conversations and texts may have any length.
+    Of equal conversations, that with the lowest id stays. Conversations and texts may have any length; one of more
+    than `turns_per_part` turns gives several rows. Only the texts of those are shuffled more than once.
 
     A null role is `unknown`, a null text is empty, and a null `turn` comes last. Rows without a `conv_id` belong to no
     conversation and are left out. Repeated rows count once; different rows with the same `turn` all stay, in the
@@ -44,42 +48,91 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    turns = turns.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
+    turns = turns.withColumn("digest", _digest(F.col("role"), F.col("text")))
     with Scratch() as scratch:
         sliced = sort_into_slices(scratch.store(turns.select(*_TURN).distinct()), _TURN[1:], ["conv_id"])
         counted = look_back(sliced, ["conv_id"], place=(F.sum, F.lit(1)))
-        placed = scratch.store(counted.fillna({"place": 0}))
+        placed = scratch.store(counted.fillna({"place": 0})).withColumn("part", _part(turns_per_part))
+        kept = materialize(_uncontinued(placed))
+        late_turns = materialize(placed.where("part > 0").select(*_TURN, "part"))
+
+    wanted = BlockedBloom(kept.select("conv_id")).screen(turns, "conv_id")
+    long, short = BlockedBloom(late_turns.select("conv_id")).split(wanted, "conv_id")
+    dealt = long.distinct().join(late_turns, _TURN, "left").unionByName(short, allowMissingColumns=True)
+    gathered = _in_order(F.collect_set(F.struct("turn", "role", "text")))
+    return dealt.fillna({"part": 0}).groupBy(*_PART).agg(gathered.alias("turns")).join(kept, _PART)
 
-        # The hash of a prefix is the XOR of its turns' hashes, each taken together with the turn's place.
-        terms = {lane: F.xxhash64(F.lit(lane), "place", "digest") for lane in _LANES}
-        rolling = look_back(placed, ["conv_id"], **{lane: (F.bit_xor, term) for lane, term in terms.items()})
-        continued = rolling.where("place > 0").select(*_LANES).distinct()
-        whole = placed.groupBy("conv_id").agg(*(F.bit_xor(term).alias(lane) for lane, term in terms.items()))
-        maximal = whole.groupBy(*_LANES).agg(F.min("conv_id").alias("conv_id")).join(continued, list(_LANES), "anti")
-        kept = look_up(placed, maximal.select("conv_id"), ["conv_id"], spread_by="place", how="semi")
-        kept = materialize(kept.select(*_TURN, "place"))
-    return turns.dropDuplicates(_TURN).join(kept, _TURN).select("conv_id", "place", "role", "text")
+
+def maximal_conversations(turns: DataFrame) -> DataFrame:
+    """The `maximal_parts` with one row for each turn: `conv_id`, `place` from 0, `role` and `text`."""
+    rows = maximal_parts(turns).select(*_PART, F.posexplode("turns").alias("step", "turn"))
+    return rows.select("conv_id", (F.col("part") * TURNS_PER_PART + F.col("step")).alias("place"), "turn.*")
 
 
-def render_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1000) -> DataFrame:
-    """Render the turns of `maximal_conversations` as `conv_id`, `part`, `n_turns`, `text` and `trained_spans`.
+def render_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Render `maximal_parts` as `conv_id`, `part`, `n_turns`, `text` and `trained_spans`, without a shuffle.
 
-    A conversation of more than `turns_per_part` turns gives several rows, whose texts follow one another in the order
-    of `part`. `trained_spans` are the character offsets (`start`, `stop`) of what the trained role says, with the
-    closing mark. Texts are not changed, even if they hold the template's marks.
+    The texts of a conversation follow one another in the order of `part`. `trained_spans` are the character offsets
+    (`start`, `stop`) of what the trained role says, with the closing mark. Texts are not changed, even if they hold
+    the template's marks.
     """
-    heading = F.concat(F.lit(template.opening), "role", F.lit(template.after_role))
-    part = Window.partitionBy("conv_id", "part").orderBy("place")
-    pieces = turns.withColumns(
-        {
-            "part": F.floor(F.col("place") / turns_per_part),
-            "piece": F.concat(heading, "text", F.lit(template.closing)),
-            "trained": F.when(F.col("role") == template.trained_role, F.length("text") + len(template.closing)),
-        }
-    ).withColumn("stop", F.sum(F.length("piece")).over(part))
-    span = F.struct((F.col("stop") - F.col("trained")).alias("start"), "stop")
-    return pieces.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.isnotnull("trained"), span))).alias("trained_spans"),
+
+    def piece(turn: Column) -> Column:
+        heading = F.concat(F.lit(template.opening), turn["role"], F.lit(template.after_role))
+        return F.concat(heading, turn["text"], F.lit(template.closing))
+
+    def with_stop(stops: Column, turn: Column) -> Column:
+        return F.array_append(stops, F.zeroifnull(F.try_element_at(stops, F.lit(-1))) + F.length(piece(turn)))
+
+    def span(turn: Column, stop: Column) -> Column:
+        start = stop - F.length(turn["text"]) - len(template.closing)
+        return F.when(turn["role"] == template.trained_role, F.struct(start.alias("start"), stop.alias("stop")))
+
+    stops = F.aggregate("turns", F.array().cast("array<bigint>"), with_stop)
+    return parts.select(
+        *_PART,
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.array_join(F.transform("turns", piece), "").alias("text"),
+        F.array_compact(F.zip_with("turns", stops, span)).alias("trained_spans"),
     )
+
+
+def render_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """`render_parts` for the rows of `maximal_conversations`, which may have been filtered or edited in between."""
+    gathered = F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
+    return render_parts(turns.groupBy("conv_id", _part(turns_per_part).alias("part")).agg(gathered), template)
+
+
+def _uncontinued(placed: DataFrame) -> DataFrame:
+    """The parts of the first of each set of equal conversations, unless their hash is that of a proper prefix."""
+    # The hash of a prefix is the XOR of its turns' hashes, each taken together with the turn's place.
+    terms = {lane: F.xxhash64(F.lit(lane), "place", "digest") for lane in _LANES}
+    rolling = look_back(placed, ["conv_id"], **{lane: (F.bit_xor, term) for lane, term in terms.items()})
+    continued = rolling.where("place > 0").select(*_LANES).distinct()
+    last_part = F.max("part").alias("part")
+    whole = placed.groupBy("conv_id").agg(last_part, *(F.bit_xor(term).alias(lane) for lane, term in terms.items()))
+    firsts = whole.groupBy(*_LANES).agg(last_part, F.min("conv_id").alias("conv_id"))
+    parts = F.explode(F.sequence(F.lit(0), "part")).alias("part")
+    return firsts.join(continued, list(_LANES), "anti").select("conv_id", parts)
+
+
+def _in_order(turns: Column) -> Column:
+    """Sort a list of turns by number and digest, and keep their roles and texts."""
+
+    def keyed(turn: Column) -> Column:
+        digest = _digest(turn["role"], turn["text"])
+        return F.struct(turn["turn"].alias("turn"), digest.alias("digest"), turn.dropFields("turn").alias("said"))
+
+    return F.sort_array(F.transform(turns, keyed))["said"]
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+
+
+def _part(turns_per_part: int) -> Column:
+    if turns_per_part < 1:
+        raise ValueError(f"A part needs at least one turn, not {turns_per_part}")
+    return F.floor(F.col("place") / turns_per_part)

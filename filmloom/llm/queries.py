@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm.batches import WORD
-from filmloom.llm.chats import maximal_conversations, render_chats
+from filmloom.llm.chats import maximal_parts, render_parts
 from filmloom.llm.decontamination import flag_contamination
 from filmloom.llm.language import identify_languages, train_language_model
 from filmloom.llm.mixing import plan_mix, repeating_weights
@@ -54,7 +54,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that no longer one continues, with the spans to train on."""
-    return render_chats(maximal_conversations(read_as_stored(spark, data_dir, "conversations")))
+    return render_parts(maximal_parts(read_as_stored(spark, data_dir, "conversations")))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,16 @@ def data_dir(folder: Path, **tables: DataFrame) -> str:
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute a table, and add up the uncompressed size of all shuffles in its own plan."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())

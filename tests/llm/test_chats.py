@@ -3,8 +3,8 @@
 import random
 
 from filmloom.llm import queries
-from filmloom.llm.chats import maximal_conversations, render_chats
-from tests.llm.corpus import data_dir, frame
+from filmloom.llm.chats import maximal_conversations, maximal_parts, render_chats
+from tests.llm.corpus import data_dir, frame, shuffled_bytes
 from tests.support import values_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -45,3 +45,19 @@ def test_a_long_conversation_is_rendered_in_parts(spark):
 
 def test_no_turns_give_no_chats(spark):
     assert render_chats(maximal_conversations(frame(spark, [], TURNS))).collect() == []
+
+
+def test_parts_are_bounded_and_in_order_even_if_all_turns_tie(spark, as_if_large):
+    rows = [(1, None, "user", str(n)) for n in range(7)] + [(2, n, "user", "a") for n in range(5)]
+    rows += [(3, n, "user", "a") for n in range(6)] + [(4, 0, "user", "b")]
+    turns = frame(spark, rows * 3, TURNS)
+    parts, whole = values_of(maximal_parts(turns, turns_per_part=3)), values_of(maximal_parts(turns))
+    sizes = [(1, 0, 3), (1, 1, 3), (1, 2, 1), (3, 0, 3), (3, 1, 3), (4, 0, 1)]
+    assert [(conv_id, part, len(said)) for conv_id, part, said in parts] == sizes
+    assert [turn for *_, said in parts for turn in said] == [turn for *_, said in whole for turn in said]
+
+
+def test_kept_texts_are_shuffled_once_and_snapshots_not_at_all(spark, tmp_path, as_if_large):
+    rows = [(n, turn, "user", f"{n // 2:05}" * 1000) for n in range(40) for turn in range(3 + n % 2)]
+    result = queries.rendered_chats(spark, data_dir(tmp_path, conversations=frame(spark, rows, TURNS)))
+    assert 1 < shuffled_bytes(result) / (20 * 4 * 5000) < 1.2
