@@ -9,10 +9,9 @@ from filmloom.llm.batches import WORD
 from filmloom.llm.decontamination import flag_contamination
 from filmloom.llm.language import LETTER, identify_languages, train_language_model
 from filmloom.llm.mixing import apply_mix
-from filmloom.llm.near_duplicates import near_duplicate_groups
+from filmloom.llm.near_duplicates import remove_near_duplicates
 from filmloom.llm.queries import standard_mix
 from filmloom.llm.suffix_automaton import remove_repeated_passages
-from filmloom.operators.picking import first_per_key
 from filmloom.sources.tables import read_as_stored
 from filmloom.workspace import Scratch, materialize
 
@@ -41,11 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with the same id are one document, of which one row stays, the same in every run. A row without an id, and
     a text that is null or has no word, is a group of its own.
     """
-    docs = docs.select(*COLUMNS)
-    copies = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    named = docs.where("doc_id IS NOT NULL").withColumn("row_hash", F.xxhash64(*COLUMNS))
-    kept = first_per_key(named, ["doc_id"], ["row_hash"]).join(copies, "doc_id", "anti")
-    return kept.select(*COLUMNS).union(docs.where("doc_id IS NULL"))
+    return remove_near_duplicates(docs.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from filmloom.functions.columns import unused_name
 from filmloom.llm.batches import chunks, groups, unpacked
 from filmloom.llm.bloom import BlockedBloom
 from filmloom.llm.odd_sketches import Similarity, estimated_similarities, minhash_samples, odd_sketches
 from filmloom.operators.components import connected_components
 from filmloom.operators.joins import look_up
 from filmloom.operators.parallelism import use_idle_cores
+from filmloom.operators.picking import first_per_key
 from filmloom.workspace import Scratch, materialize
 
 _SIGNATURES = pa.schema(
@@ -76,6 +78,22 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         )
 
 
+def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep one row, with all its columns, of the lowest id in each of the `near_duplicate_groups`.
+
+    Of several rows with that id, the same one stays in every run. Rows without an id all stay, and a text that is null
+    or has no word is a group of its own. Only rows that may have to go are shuffled. An empty table stays empty.
+    """
+    ids = near_duplicate_groups(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    surplus = materialize(ids.where("NOT kept OR count > 1"))
+    own_id, draw = unused_name(documents, "_own_id"), unused_name(documents, "_draw")
+    numbered = documents.withColumn(own_id, F.col("doc_id").cast("bigint"))
+    suspects, single = BlockedBloom(surplus.select("doc_id")).split(numbered.where(F.isnotnull(own_id)), own_id)
+    firsts = first_per_key(suspects.withColumn(draw, F.xxhash64(F.to_json(F.struct("*")))), [own_id], [draw])
+    kept = firsts.drop(draw).join(surplus.where("NOT kept").select(F.col("doc_id").alias(own_id)), own_id, "anti")
+    return single.unionByName(kept).unionByName(numbered.where(F.isnull(own_id))).drop(own_id)
+
+
 @dataclass(frozen=True)
 class _Linker:
     """Finds links that span the components of the `signatures`, which has one row for each distinct set."""

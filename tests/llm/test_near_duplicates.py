@@ -10,7 +10,9 @@ import pytest
 
 from filmloom.llm import near_duplicates, queries
 from filmloom.llm.odd_sketches import Similarity, estimated_similarities, minhash_samples, odd_sketches
-from tests.llm.corpus import ODD_TEXTS, data_dir, edited, frame, prose, words
+from filmloom.workspace import materialize
+from tests.llm.corpus import ODD_TEXTS, data_dir, edited, frame, prose, shuffled_bytes, words
+from tests.support import values_of
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -74,3 +76,14 @@ def test_the_bands_hardly_ever_miss_a_pair_at_the_threshold(percent):
     assert (1 - (percent / 100) ** similarity.band_rows) ** similarity.band_count <= 1e-6
     samples = minhash_samples(similarity.shingle_sets(pa.array(["a"])))
     assert similarity.bands(samples).shape == (1, similarity.band_count)
+
+
+def test_removal_keeps_one_whole_row_of_each_group_and_leaves_other_texts_in_place(spark, as_if_large):
+    chance = random.Random(21)
+    single = [(n, prose(chance, 2000)) for n in range(10, 30)]
+    kept = [(None, "a b"), (None, "a b"), (1, "a b"), (3, None), (4, ""), (5, ""), *single]
+    documents = materialize(frame(spark, [*kept, (1, "a b"), (2, "A  B"), (3, None)], clashing=True))
+    result = near_duplicates.remove_near_duplicates(documents)
+    assert result.columns == documents.columns
+    assert values_of(result, "doc_id", "text", "kept", "`a.b`") == [(*row, "mine", "mine") for row in kept]
+    assert shuffled_bytes(result) < len(single[0][1])
