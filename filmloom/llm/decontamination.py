@@ -81,7 +81,10 @@ def flag_contamination(
         verdicts = materialize(held.groupBy("document").agg(best.withField("n_items", F.count("*")).alias("verdict")))
 
     key, verdict = unused_name(documents, "_document"), unused_name(documents, "_verdict")
-    joined = documents.withColumn(key, identity).join(verdicts.toDF(key, verdict), key, "left")
+    # Few documents have a verdict, and the others keep their texts where they are.
+    suspects, clean = BlockedBloom(verdicts.select("document.doc_id")).split(documents, "doc_id")
+    judged = suspects.withColumn(key, identity).join(verdicts.toDF(key, verdict), key, "left")
+    joined = judged.unionByName(clean, allowMissingColumns=True)
     details = {name: F.col(verdict)[name] for name in _VERDICT}
     return joined.withColumns({"contaminated": F.isnotnull(verdict), **details}).drop(key, verdict)
 

@@ -4,7 +4,8 @@ import random
 
 from filmloom.llm import queries
 from filmloom.llm.decontamination import flag_contamination
-from tests.llm.corpus import ODD_TEXTS, data_dir, frame, prose
+from filmloom.workspace import materialize
+from tests.llm.corpus import ODD_TEXTS, data_dir, frame, prose, shuffled_bytes
 from tests.support import values_of
 
 ITEMS = "item_id bigint, text string"
@@ -60,3 +61,8 @@ def test_exactly_the_sample_documents_with_a_benchmark_passage_are_flagged(spark
 def test_an_empty_benchmark_flags_nothing(spark, tmp_path):
     folder = data_dir(tmp_path, documents=frame(spark, [(1, ORIGINAL)]), benchmark=frame(spark, [], ITEMS))
     assert values_of(queries.benchmark_leaks(spark, folder), "doc_id", "contaminated") == [(1, False)]
+
+
+def test_clean_texts_are_not_shuffled(spark, as_if_large):
+    documents = materialize(frame(spark, [(0, ORIGINAL), *((n, "word " * 2000) for n in range(1, 40))]))
+    assert 0 < shuffled_bytes(flag_contamination(documents, frame(spark, [(1, ORIGINAL)], ITEMS))) < 10_000
