@@ -86,8 +86,8 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     Rows with the same id, source and text are one document, which gets the copies planned for all of them.
     """
     key, copies = unused_name(documents, "_key"), unused_name(documents, "_copies")
-    planned = plan.groupBy(F.struct("doc_id", "source", "variant").alias(key)).agg(F.sum("copies").alias(copies))
-    own_key = F.struct("doc_id", "source", F.hash(F.coalesce("text", F.lit(""))).alias("variant"))
+    planned = plan.groupBy(_document_key(F.col("variant")).alias(key)).agg(F.sum("copies").alias(copies))
+    own_key = _document_key(F.hash(F.coalesce("text", F.lit(""))))
     chosen = documents.withColumn(key, own_key).dropDuplicates([key]).join(planned.where(F.col(copies) > 0), key)
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
@@ -97,6 +97,11 @@ def _key(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
+def _document_key(variant: Column) -> Column:
+    """Id, source and text as one string. Unlike a struct, it lets a join reuse the shuffle of a grouping."""
+    return F.concat_ws(":", variant, _key(F.col("doc_id")), _key(F.col("source")))
+
+
 def _targets(sources: DataFrame, scale: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until no further source reaches its limit."""
     limit = F.col("source_size") * float(max_copies)

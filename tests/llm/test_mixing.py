@@ -5,7 +5,8 @@ import pytest
 
 from filmloom.llm import queries
 from filmloom.llm.mixing import apply_mix, plan_mix
-from tests.llm.corpus import ODD_TEXTS, data_dir, frame, words
+from filmloom.workspace import materialize
+from tests.llm.corpus import ODD_TEXTS, data_dir, frame, shuffled_bytes, words
 from tests.support import treated_as_large, values_of
 
 DOCUMENTS = "doc_id bigint, text string, source string, lang string"
@@ -64,3 +65,9 @@ def test_targets_hold_where_the_languages_cannot_and_copies_take_effect(spark):
     assert values_of(plan, "doc_id", "copies") == [(1, 2), (2, 2), (2, 2), (3, 0), (4, 0)]
     copies = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (2, 4)]
     assert values_of(apply_mix(documents, plan), "doc_id", "copy", "_key") == [(*copy, "mine") for copy in copies]
+
+
+def test_applying_a_mix_shuffles_the_texts_once(spark, as_if_large):
+    documents = materialize(frame(spark, [(n, "word " * 2000, "a", "x") for n in range(40)], DOCUMENTS))
+    mixed = apply_mix(documents, plan_mix(documents, frame(spark, [("a", 1.0)], WEIGHTS), scale=2))
+    assert 1 < shuffled_bytes(mixed) / (40 * 10_000) < 1.1
