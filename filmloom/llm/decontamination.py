@@ -75,7 +75,8 @@ def flag_contamination(
         possible = BlockedBloom(items.select("key"), bits_per_key=32).screen(windows, "key")
         values = F.slice("words", F.col("start") + 1, window).alias("values")
         possible = scratch.store(possible.select("document", "key", F.col("start").alias("place"), values))
-        matches = _covered(look_up(possible, items, ["key"], spread_by="document"), min_consistency)
+        needed = F.greatest(F.least(F.lit(min_tokens), F.floor(min_coverage * F.col("length"))), F.lit(1))
+        matches = _covered(_hits(possible, items, needed, scratch), min_consistency)
         held = matches.where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
         best = F.min_by(F.struct(*_VERDICT[:-1]), F.struct(-F.col("coverage"), "item"))
         verdicts = materialize(held.groupBy("document").agg(best.withField("n_items", F.count("*")).alias("verdict")))
@@ -138,6 +139,36 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     )
 
 
+def _hits(windows: DataFrame, items: DataFrame, needed: Column, scratch: Scratch) -> DataFrame:
+    """Pair the documents' windows with the equal ones of each item of which they may cover the `needed` tokens.
+
+    A stock phrase, such as "which of the following is an example of", would pair all its documents with all its
+    items. So stock windows are only looked up for the pairs that some other window has brought together.
+    """
+    shared = items.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    if shared.isEmpty():
+        return look_up(windows, items, ["key"], spread_by="document")
+    stock = scratch.store(_stock_windows(look_up(items, shared, ["key"], spread_by="item"), needed))
+    telling = items.join(stock, ["item", "key"], "anti")
+    hits = scratch.store(look_up(windows, telling, ["key"], spread_by="document"))
+    wanted = look_up(hits.select("document", "item").distinct(), stock, ["item"], spread_by="document")
+    return hits.unionByName(wanted.join(windows, ["document", "key"]))
+
+
+def _stock_windows(shared: DataFrame, needed: Column) -> DataFrame:
+    """Each item's windows with the most `holders`, as far as they together cover fewer than the `needed` tokens."""
+    token = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("token")
+    most_held = F.sort_array(F.collect_list("holders"), asc=False)
+    bars = (
+        shared.select("item", "length", "holders", token)
+        .groupBy("item", "length", "token")
+        .agg(F.max("holders").alias("holders"))
+        .groupBy("item", "length")
+        .agg(F.zeroifnull(F.try_element_at(most_held, needed.cast("int"))).alias("bar"))
+    )
+    return shared.join(bars, ["item", "length"]).where("holders > bar").drop("holders", "bar")
+
+
 def _covered(hits: DataFrame, min_consistency: float) -> DataFrame:
     """Per document and item, how much of the item its consistent alignments cover."""
     pairings = F.transform(

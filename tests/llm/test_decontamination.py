@@ -2,7 +2,7 @@
 
 import random
 
-from filmloom.llm import queries
+from filmloom.llm import decontamination, queries
 from filmloom.llm.decontamination import flag_contamination
 from filmloom.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, data_dir, frame, prose, shuffled_bytes
@@ -49,6 +49,26 @@ def test_items_are_found_with_other_slot_values_but_not_with_inconsistent_ones(s
     assert found[0] == found[1] and found[0][5:] == (2, 1.0)
 
 
+def test_a_stock_phrase_counts_towards_a_match_but_pairs_nobody(spark, as_if_large, monkeypatch):
+    chance = random.Random(13)
+    opening = "which of the following best describes the main idea of"
+    items = [f"{opening} {prose(chance, 12)}" for _ in range(50)]
+    texts = [" ".join(item.split()[:length]) for item, length in zip(items, (13, 12, 22))]
+    texts += [f"{opening} {prose(chance, 12, 'de')}" for _ in range(50)]
+    covered, pairings = decontamination._covered, []
+
+    def counting(hits, min_consistency):
+        pairings.append(hits.count())
+        return covered(hits, min_consistency)
+
+    monkeypatch.setattr(decontamination, "_covered", counting)
+    benchmark = frame(spark, [(n or None, item) for n, item in enumerate([*items, items[2]])], ITEMS)
+    result = flag_contamination(frame(spark, [(n or None, text) for n, text in enumerate(texts)]), benchmark)
+    found = values_of(result.where("contaminated"), "doc_id", "item_id", "matched_tokens", "n_items")
+    assert found == [(None, None, 13, 1), (2, 2, 22, 2)]
+    assert pairings[0] < 100
+
+
 def test_exactly_the_sample_documents_with_a_benchmark_passage_are_flagged(spark, data_root):
     folder = str(data_root / "sf0.01")
     items = [row.text.upper() for row in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
