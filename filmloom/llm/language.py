@@ -17,7 +17,6 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 2000
 LETTER = r"\p{L}"
 
-_EXCERPT_BYTES = 512
 _TRAINING_WINDOW, _TRAINING_WINDOWS_PER_STEP = 48, 96
 _WINDOW, _WINDOWS_AT_ONCE = 128, 1024
 _PROBABILITIES_AT_ONCE = 4 * 2**20
@@ -45,14 +44,20 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, sample_rows: int = 20_000, hidden: int = 8, steps: int = 300, seed: int = 0
+    documents: DataFrame,
+    sample_rows: int = 20_000,
+    hidden: int = 8,
+    steps: int = 300,
+    seed: int = 0,
+    excerpt_bytes: int = 512,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of at most `sample_rows` rows, about as many for each language.
 
-    Each sampled row gives an excerpt from a place picked by its hash, so the model doesn't depend on the order of
-    the rows or on any other column. Rows without a language or a letter are left out, and repeated texts count
-    once. With no usable row the model knows no language. `hidden` is the size of each direction's state; raise it
-    and `steps` for more than a dozen languages. More than `MOST_LANGUAGES` labels are an error.
+    Each sampled row gives at most `excerpt_bytes`, so these two parameters bound the memory that training takes. The
+    excerpt's place is picked by the text's hash, so the model doesn't depend on the order of the rows or on any other
+    column. Rows without a language or a letter are left out, and repeated texts count once. With no usable row the
+    model knows no language. `hidden` is the size of each direction's state; raise it and `steps` for more than a
+    dozen languages. More than `MOST_LANGUAGES` labels are an error.
     """
     labelled = documents.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang IS NOT NULL")
     counts = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
@@ -62,8 +67,8 @@ def train_language_model(
         return LanguageModel()
     shares = F.create_map(*(F.lit(item) for lang, rows in counts for item in (lang, sample_rows / len(counts) / rows)))
     draw = F.xxhash64(F.lit(seed), "text")
-    offset = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))).cast("int")
-    excerpt = F.substring(F.col("text").cast("binary"), offset + 1, _EXCERPT_BYTES)
+    offset = F.pmod(draw, F.greatest(F.octet_length("text") - excerpt_bytes + 1, F.lit(1))).cast("int")
+    excerpt = F.substring(F.col("text").cast("binary"), offset + 1, excerpt_bytes)
     sample = (
         labelled.where(F.col("text").rlike(LETTER) & (draw / 2.0**64 + 0.5 <= shares[F.col("lang")]))
         .select("lang", excerpt.alias("excerpt"))
