@@ -1,6 +1,6 @@
 """Live tables with one row per film, request or alert. A batch writes only the rows that it changes."""
 
-from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from filmloom.cleaning.nested import flatten_nested
 from filmloom.functions.documents import credit_columns, parse_credits, parse_details
 from filmloom.ingest.policy import CREDITS, DEFAULT_POLICY, DETAILS, ENDPOINTS, FOUND, RetryPolicy, verdict
 from filmloom.operators.picking import last_per_key
-from filmloom.search.criteria import Search
-from filmloom.search.saved import match_searches
+from filmloom.search.saved import SEARCHES_PER_SCAN, match_searches, search_batches
 from filmloom.sources.versioned import VersionedTable
 from filmloom.streaming.live_table import LiveTable
+from filmloom.workspace import Scratch, cached
 
 
 class ExtractedFilms(LiveTable):
@@ -110,25 +110,39 @@ class LatestFigures(LiveTable):
 
 
 class SearchAlerts(LiveTable):
-    """One alert per stored search and matching film that isn't in the catalogue, from its earliest match."""
+    """One alert per stored search and matching film that isn't in the catalogue, from its earliest match.
+
+    One stream serves any number of searches. It decodes a batch of films once, and holds `per_scan` searches at a time.
+    """
 
     keys = ("search_id", "id")
 
-    def __init__(self, spark: SparkSession, folder: str, searches: Mapping[int, Search], catalog: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        saved_searches: DataFrame,
+        catalog: DataFrame,
+        per_scan: int = SEARCHES_PER_SCAN,
+    ):
         super().__init__(spark, folder)
-        self.searches = searches
+        self.saved_searches = saved_searches
         self.catalog = catalog
+        self.per_scan = per_scan
 
     def changes(self, stream: DataFrame) -> DataFrame:
         usable = convert_values(stream).where(rules.is_usable())
         searched = ["genres", "cast_names", "director", "vote_average"]
-        films = flatten_nested(usable.select("id", "title", "fetched_at", "row_id", *searched))
-        matches = match_searches(films, self.searches)
-        return matches.selectExpr(*self.keys, "title", "fetched_at AS first_matched_at", "row_id")
+        return flatten_nested(usable.selectExpr("id", "title", "fetched_at AS first_matched_at", "row_id", *searched))
 
     def store(self, changes: DataFrame, version: int) -> None:
-        earliest = self.new_firsts(changes, ["first_matched_at", "row_id"], version)
-        self.table.upsert(earliest.join(self.catalog.select("id"), "id", "anti").select(*changes.columns), version)
+        order = ["first_matched_at", "row_id"]
+        columns = [*self.keys, "title", *order]
+        with Scratch() as scratch, cached(changes) as films:
+            batches = search_batches(self.saved_searches, self.per_scan)
+            matches = (scratch.store(match_searches(films, batch).select(*columns)) for batch in batches)
+            earliest = self.new_firsts(reduce(DataFrame.union, matches), order, version)
+            self.table.upsert(earliest.join(self.catalog.select("id"), "id", "anti").select(*columns), version)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("row_id")

@@ -3,12 +3,9 @@
 Calling one again with the same `output_dir` resumes it.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom import schemas
-from filmloom.search.saved import search_batches
 from filmloom.sources.tables import read_catalog, read_table
 from filmloom.streaming.feeds import replay_table
 from filmloom.streaming.films import CleanCatalog, ExtractedFilms, LatestFigures, SearchAlerts
@@ -64,13 +61,9 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_search_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record one alert when a newly fetched film, not yet in the catalogue, matches a stored search."""
-    catalog, folder = read_catalog(spark, data_dir), output_folder(spark, output_dir)
-    # Each batch of searches has a stream of its own. Unless there are very many searches, that is one.
-    alerts = (
-        _replay(SearchAlerts(spark, f"{folder}/search_alerts/{number}", batch, catalog), data_dir, "raw_films")
-        for number, batch in enumerate(search_batches(read_table(spark, data_dir, "saved_searches")))
-    )
-    return reduce(DataFrame.union, alerts)
+    folder = f"{output_folder(spark, output_dir)}/search_alerts"
+    alerts = SearchAlerts(spark, folder, read_table(spark, data_dir, "saved_searches"), read_catalog(spark, data_dir))
+    return _replay(alerts, data_dir, "raw_films")
 
 
 def _replay(target: LiveTable, data_dir: str, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from filmloom.streaming.films import CleanCatalog, ExtractedFilms, LatestFigures
 from filmloom.streaming.monitoring import FailureBursts, FetchHealth
 from filmloom.streaming.reports import DailyMostPopular, YearlyBoxOffice
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, table, values_of, write_data_dir
+from tests.support import arrow_table, assert_matches_sql, catalog_of, table, values_of, write_data_dir
 
 NOON = datetime(2025, 3, 1, 12)
 
@@ -48,6 +48,17 @@ def test_a_late_lower_row_takes_over_and_can_remove_the_film(feed):
     assert after(raw_row(2)) == [(2,)]
 
 
+def test_one_stream_serves_more_searches_than_fit_one_scan(spark, feed):
+    searches = [{"search_id": n, "cast_pattern": pattern} for n, pattern in enumerate(["ada", "(", "bo", "cy", "ada"])]
+    stored = {"saved_searches": table(spark, "saved_searches", searches), "catalog": catalog_of(spark, [{"id": 9}])}
+
+    def after(*rows):
+        return values_of(feed(SearchAlerts, "raw_films", rows, per_scan=2, **stored), "search_id", "id", "title")
+
+    assert after(raw_row(5, cast_names="Ada"), raw_row(6, id="9", cast_names="Cy")) == [(0, 1, "T"), (4, 1, "T")]
+    assert after(raw_row(7, title="U", cast_names="Ada|Bo")) == [(0, 1, "T"), (2, 1, "U"), (4, 1, "T")]
+
+
 def test_credits_may_come_first_and_a_late_404_withdraws_the_film(feed):
     def after(endpoint, attempt, status, **document):
         call = {"request_id": 1, "endpoint": endpoint, "attempt": attempt, "sent_at": NOON, "status_code": status}
