@@ -3,6 +3,7 @@
 Both sides are cut into tokens, and a token's *template* is a typed placeholder if it is such a slot, or else the token
 in lower case. Windows of templates are hash-joined, as are windows of plain tokens, since a copy in other letter case
 hides its names. A match counts if its slots are filled consistently: one value in the item, one in the document.
+Every token is hashed to 64 bits once, so that windows and slot values are made of numbers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from filmloom.operators.joins import look_up
 from filmloom.operators.parallelism import use_idle_cores
 from filmloom.workspace import Scratch, materialize
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# The placeholders, which stand where a word's hash would.
+NUMBER, NAME, UNIT = 1, 2, 3
 
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
@@ -91,21 +93,26 @@ def flag_contamination(
 
 
 def _tokenised(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its `words` in lower case and their `templates`."""
+    """Replace `text` by the hashes of its `words` in lower case, and their `templates`."""
     # Exploding a list of one keeps Spark from copying the costly pattern into every later use of the tokens.
     return (
         texts.withColumn("tokens", F.explode(F.array(F.regexp_extract_all("text", F.lit(_TOKEN), 0))))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
         .withColumn("templates", F.zip_with("tokens", "words", _template))
         .drop("text")
     )
 
 
 def _template(token: Column, word: Column) -> Column:
+    def is_among(listed: list[str]) -> Column:
+        return word.isin([F.xxhash64(F.lit(entry)) for entry in listed])
+
+    starts_with_digit = (token >= "0") & (token < chr(ord("9") + 1))
+    has_capital = F.xxhash64(token) != word
     return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-        .when(word.isin(UNITS), UNIT)
-        .when((token != word) & token.rlike(_CAPITALISED) & ~word.isin(SENTENCE_OPENERS), NAME)
+        F.when(starts_with_digit | is_among(NUMBER_WORDS), NUMBER)
+        .when(is_among(UNITS), UNIT)
+        .when(has_capital & token.rlike(_CAPITALISED) & ~is_among(SENTENCE_OPENERS), NAME)
         .otherwise(word)
     )
 
