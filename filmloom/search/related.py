@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import distinct_names, words
-from filmloom.operators.joins import look_up
+from filmloom.operators.joins import look_up, pair_up
 from filmloom.operators.ordering import number_rows
 from filmloom.operators.parallelism import use_idle_cores
 from filmloom.operators.picking import top_per_key
@@ -31,8 +31,10 @@ TRAIT_KINDS = (
 
 # A trait is one number, so that lists of them intersect fast: a hash, then its kind, then its weight in hundredths.
 _WEIGHT_BITS, _KIND_BITS = 12, 2
+# These decide how tight the bounds of the search are, and so how long it takes. No result depends on them.
 _SAMPLES_PER_KEY = 3
 _REACH = 2
+_TRAITS_AHEAD = 48
 
 
 def related_films(catalog: DataFrame, length: int = 5, orderings: int = 32) -> DataFrame:
@@ -42,32 +44,77 @@ def related_films(catalog: DataFrame, length: int = 5, orderings: int = 32) -> D
     catalogue: the rarer, the more. The score is the weight of all traits that two films share, over the geometric mean
     of their own weights. The more popular film wins among equals.
 
-    Scores are exact, and the search is by weighted MinHash: films are sorted in several `orderings`, each by a few
-    traits drawn from all of theirs in proportion to weight, and neighbours are compared. The closer two films, the
-    surer they meet; among faint likenesses one may stand in for another. The work is linear however common a trait is.
+    The lists are those that comparing all pairs would give. Neighbours in several weighted MinHash `orderings` make a
+    first list, whose last place sets a bar. Films are then joined on their traits, and a pair is left out only if it
+    can't reach that bar. The work grows with the square of a trait's films as far as they have no closer partners.
     """
     with Scratch() as scratch:
         films = scratch.store(_profiles(catalog, orderings, scratch))
-        described = films.select("id", F.struct("id", "popularity", "traits", "weight").alias("film"))
-        pairs = (
-            _neighbours(films, length, orderings)
-            .join(described.toDF("first", "a"), "first")
-            .join(described.toDF("second", "b"), "second")
-            .withColumn("common", F.array_intersect("a.traits", "b.traits"))
-        )
-        weight = F.aggregate("common", F.lit(0).cast("bigint"), lambda total, trait: total + _weight(trait))
-        score = F.coalesce(F.try_divide(weight, F.sqrt(F.col("a.weight") * F.col("b.weight"))), F.lit(0.0))
+        guesses = _neighbours(films, length, orderings).union(_most_popular(films, length))
+        first_lists = scratch.store(_best(guesses, films, length))
+        contenders = _contenders(films, first_lists.where(F.col("place") == length), length, scratch)
+        ranked = _best(contenders.union(first_lists.select("id", "related_id")), films, length)
         kinds = F.transform("common", _kind)
         shared = (F.when(F.array_contains(kinds, number), kind.name) for number, kind in enumerate(TRAIT_KINDS))
-        both_ways = F.expr("array((a.id, b.id AS related_id, b.popularity), (b.id, a.id AS related_id, a.popularity))")
-        scored = pairs.withColumns({"score": score, "shared": F.concat_ws(" and ", *shared)})
-        order = [F.desc("score"), F.desc_nulls_last("popularity"), "related_id"]
-        ranked = top_per_key(scored.select(F.inline(both_ways), "score", "shared"), ["id"], order, length)
-        return materialize(ranked.select("id", "place", "related_id", "score", "shared"))
+        described = ranked.withColumn("shared", F.concat_ws(" and ", *shared))
+        return materialize(described.select("id", "place", "related_id", "score", "shared"))
+
+
+def _best(pairs: DataFrame, films: DataFrame, length: int) -> DataFrame:
+    """Each film's best `length` among the pairs, with their `score` and the traits that they have in `common`."""
+    described = films.select("id", F.struct("popularity", "traits", "weight").alias("film"))
+    scored = (
+        pairs.where("id != related_id")
+        .distinct()
+        .join(described.toDF("id", "a"), "id")
+        .join(described.toDF("related_id", "b"), "related_id")
+        .withColumn("common", F.array_intersect("a.traits", "b.traits"))
+        .select("id", "related_id", "b.popularity", "common", _score(_total_weight(F.col("common"))).alias("score"))
+    )
+    return top_per_key(scored, ["id"], [F.desc("score"), F.desc_nulls_last("popularity"), "related_id"], length)
+
+
+def _contenders(films: DataFrame, last_places: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """All pairs with a shared trait in which the related film may rank as high as the film's last place so far.
+
+    At the rarest trait that two films share, all that they share lies in the `rest` of both, which bounds their score.
+    """
+    # Of films with the very same traits, only the most popular can be on a list, of which one may be the film itself.
+    eligible = top_per_key(films, ["traits"], [F.desc_nulls_last("popularity"), "id"], length + 1)
+    partners = _by_trait(eligible)
+    bars = last_places.select("id", _rank(F.col("score"), "popularity", "related_id").alias("bar"))
+    # No partner does better than one that consists of the film's rest. The margin is for rounding.
+    promising = F.sqrt(F.col("rest") / F.col("weight")) >= F.col("bar.score") - 1e-9
+    probes = scratch.store(_by_trait(films).join(bars, "id").where(promising))
+    pairs = pair_up(
+        probes.select("trait", "id", F.struct(*probes.columns).alias("a")),
+        partners.select("trait", F.struct(*partners.columns).alias("b")).hint("merge"),
+        ["trait"],
+        spread_by="id",
+    )
+
+    def reaches_bar(shared_weight: Column) -> Column:
+        return _rank(_score(shared_weight), "b.popularity", "b.id") >= F.col("a.bar")
+
+    rough = F.least("a.rest", "b.rest")
+    close = _total_weight(F.array_intersect("a.ahead", "b.ahead")) + F.greatest("a.beyond", "b.beyond")
+    return pairs.where(reaches_bar(rough) & reaches_bar(close)).select("id", F.col("b.id").alias("related_id"))
+
+
+def _by_trait(films: DataFrame) -> DataFrame:
+    """A row per film and `trait`: the weight of the `rest` from there on, the traits `ahead`, the weight `beyond`."""
+    rarer = Window.partitionBy("id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        films.select("id", "popularity", "weight", "traits", F.posexplode("traits").alias("position", "trait"))
+        .withColumn("ahead", F.slice("traits", F.col("position") + 1, _TRAITS_AHEAD))
+        .withColumn("rest", F.col("weight") - F.zeroifnull(F.sum(_weight(F.col("trait"))).over(rarer)))
+        .withColumn("beyond", F.col("rest") - _total_weight(F.col("ahead")))
+        .drop("traits", "position")
+    )
 
 
 def _profiles(catalog: DataFrame, orderings: int, scratch: Scratch) -> DataFrame:
-    """Each film's `traits`, their total `weight`, and one of them drawn for each ordering as its `samples`."""
+    """Each film's `traits`, rarest first, their total `weight`, and one drawn for each ordering as its `samples`."""
     lists = F.array(*(kind.traits() for kind in TRAIT_KINDS))
     unweighted = F.shiftleft(F.shiftleft(F.xxhash64("name"), _KIND_BITS) + F.col("kind"), _WEIGHT_BITS)
     traits = scratch.store(
@@ -78,15 +125,16 @@ def _profiles(catalog: DataFrame, orderings: int, scratch: Scratch) -> DataFrame
     )
     rarity = F.ln((catalog.agg(F.count("*")).scalar() + 1) / F.col("count"))
     importance = F.get(F.lit([kind.importance for kind in TRAIT_KINDS]), _kind(F.col("trait")))
-    weights = traits.groupBy("trait").count().select("trait", F.ceil(100 * importance * rarity).alias("weight"))
+    weights = traits.groupBy("trait").count().withColumn("weight", F.ceil(100 * importance * rarity))
 
     # The trait whose exponential clock rings first is drawn in proportion to its weight, alike in every film.
     clocks = (f"-ln((pmod(xxhash64(trait, {n}), 1L << 52) + 1) / pow(2, 52)) / weight" for n in range(orderings))
+    by_rarity = F.struct("count", (F.col("trait") + F.col("weight")).alias("trait"))
     profiles = (
         look_up(traits, scratch.store(weights), ["trait"], spread_by="id")
         .groupBy("id")
         .agg(
-            F.collect_set(F.col("trait") + F.col("weight")).alias("traits"),
+            F.sort_array(F.collect_set(by_rarity))["trait"].alias("traits"),
             F.sum("weight").cast("double").alias("weight"),
             F.array(*(F.expr(f"min_by(trait, {clock})") for clock in clocks)).alias("samples"),
         )
@@ -95,20 +143,34 @@ def _profiles(catalog: DataFrame, orderings: int, scratch: Scratch) -> DataFrame
 
 
 def _neighbours(films: DataFrame, length: int, orderings: int) -> DataFrame:
-    """The pairs that are close in any ordering. The first ordering alone gives every film `length` partners."""
+    """The pairs that are close in any ordering, both ways round."""
     draws = (F.get("samples", (F.col("ordering") + step) % orderings) for step in range(_SAMPLES_PER_KEY))
     keyed = films.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
     keyed = keyed.select("id", "ordering", F.array(*draws, F.xxhash64("id", "ordering")).alias("key"))
     placed = number_rows(keyed, ["ordering", "key", "id"])
     reach = F.when(F.col("ordering") == 0, max(length, _REACH)).otherwise(_REACH)
     ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
-    return (
-        placed.select(F.col("id").alias("other"), ahead.alias("place"))
-        .join(placed, "place")
-        .where("id != other")
-        .select(F.least("id", "other").alias("first"), F.greatest("id", "other").alias("second"))
-        .distinct()
-    )
+    both_ways = F.inline(F.expr("array((id, other AS related_id), (other AS id, id AS related_id))"))
+    return placed.select(F.col("id").alias("other"), ahead.alias("place")).join(placed, "place").select(both_ways)
+
+
+def _most_popular(films: DataFrame, length: int) -> DataFrame:
+    """Pair every film with the most popular ones, which fill the places that no shared trait does."""
+    leaders = films.orderBy(F.desc_nulls_last("popularity"), "id").limit(length + 1).agg(F.collect_list("id"))
+    return films.withColumn("leaders", leaders.scalar()).select("id", F.explode("leaders").alias("related_id"))
+
+
+def _score(shared_weight: Column) -> Column:
+    return F.coalesce(F.try_divide(shared_weight, F.sqrt(F.col("a.weight") * F.col("b.weight"))), F.lit(0.0))
+
+
+def _rank(score: Column, popularity: str, film_id: str) -> Column:
+    """A value that is greater for the related film that comes earlier on a list."""
+    return F.struct(score.alias("score"), F.col(popularity).alias("popularity"), F.bitwise_not(film_id).alias("id"))
+
+
+def _total_weight(traits: Column) -> Column:
+    return F.aggregate(traits, F.lit(0).cast("bigint"), lambda total, trait: total + _weight(trait))
 
 
 def _weight(trait: Column) -> Column:

@@ -93,6 +93,28 @@ def test_related_films_are_scored_on_all_traits_and_are_nearly_always_the_best(s
     assert sum(found_score >= fifth_best[film] - 1e-9 for film, *_, found_score in found) >= 0.95 * len(found)
 
 
+@pytest.mark.parametrize("orderings", [32, 1])
+def test_related_films_are_those_of_comparing_all_pairs(spark, as_if_large, orderings):
+    chance = random.Random(5)
+    vocabulary = [f"word{n}" for n in range(300)]
+    stories = [set(chance.sample(vocabulary, chance.choice([0, 2, 8, 12, 12, 70]))) for _ in range(400)]
+    stories += [{"twin"}] * 20 + [{"tie", f"own{n}"} for n in range(20)] + [{"couple"}] * 2 + [{"alone"}]
+    traits = dict(enumerate(stories, 1))
+    popularity = {film: chance.choice([None, 1.0, 2.0, 3.0]) for film in traits}
+    counts = Counter(word for story in stories for word in story)
+    weight = {word: math.ceil(50 * math.log((len(stories) + 1) / n)) for word, n in counts.items()}
+    total = {film: sum(map(weight.get, own)) for film, own in traits.items()}
+
+    def rank(film, other):
+        shared = sum(map(weight.get, traits[film] & traits[other]))
+        return shared and -shared / math.sqrt(total[film] * total[other]), -(popularity[other] or 0), other
+
+    lists = {film: sorted(rank(film, other) for other in traits if other != film)[:5] for film in traits}
+    expected = [(film, place, other) for film in traits for place, (*_, other) in enumerate(lists[film], 1)]
+    films = catalog_of(spark, [{"overview": " ".join(traits[n]), "popularity": popularity[n]} for n in traits])
+    assert values_of(related_films(films, orderings=orderings), "id", "place", "related_id") == expected
+
+
 def test_films_with_nearly_the_same_long_overview_and_team_find_each_other(spark):
     common = {"director": "Abe|Bo|Cy", "genres": "Drama|War|Crime|Music"}
     story = " ".join(f"story{n}" for n in range(40))
