@@ -62,6 +62,9 @@ def flag_contamination(
     `min_coverage` of them. `n_items` counts such items; `item_id`, `matched_tokens`, `coverage` and `reparameterised`
     describe the best covered, with ties going to the lower id. They are null for a clean document.
 
+    Every window counts, however many slots it has. But an alignment needs one word that is no slot, or one window
+    copied unchanged: otherwise any row of numbers would be a copy of any other.
+
     Items shorter than a window must match whole, and those under `shortest_item` tokens prove nothing and are
     skipped. Null and empty texts are clean, and texts may have any length. A null id is an id like any other, and
     repeated rows get the same verdict. All rows and other columns are kept; those named like a new column are
@@ -128,7 +131,7 @@ def _window_hash(view: str, width: int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """Every window of every item by its `key`, with the `slots` in it. Mostly slots make no telling template."""
+    """Every window of every item by its `key`, with the `slots` in it. A template of only slots is `bare`."""
     items = _tokenised(benchmark.select(F.struct("item_id", F.hash("text")).alias("item"), "text").distinct())
     items = items.withColumn("length", F.size("words")).where(F.col("length") >= shortest_item)
     items = items.withColumn("width", F.least("length", F.lit(window)))
@@ -136,12 +139,13 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     steps = F.sequence(F.lit(0), F.col("width") - 1)
     slot_steps = F.filter(steps, lambda step: F.get("templates", start + step).isin(NUMBER, NAME, UNIT))
     values = F.transform(slot_steps, lambda step: F.get("words", start + step))
-    template = F.when(2 * F.size("slots") <= F.col("width") + 2, _window_hash("templates", window))
-    keys = F.array_distinct(F.array_compact(F.array(_window_hash("words", window), template)))
+    verbatim = _window_hash("words", window)
+    keys = F.array_distinct(F.array(verbatim, _window_hash("templates", window)))
     return (
         _at_every_start(items, F.col("width"))
         .withColumn("slots", F.arrays_zip(slot_steps.alias("step"), values.alias("value")))
         .withColumn("key", F.explode(keys))
+        .withColumn("bare", (F.size("slots") == F.col("width")) & (F.col("key") != verbatim))
         .drop("words", "templates")
     )
 
@@ -149,13 +153,31 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
 def _hits(windows: DataFrame, items: DataFrame, needed: Column, scratch: Scratch) -> DataFrame:
     """Pair the documents' windows with the equal ones of each item of which they may cover the `needed` tokens.
 
+    A bare window fits any row of numbers or names, so it is only looked up where an alignment of others expects it.
+    """
+    bare = items.where("bare")
+    hits = _anchors(windows, items.where("NOT bare"), bare, needed, scratch)
+    if bare.isEmpty():
+        return hits
+    hits = scratch.store(hits)
+    alignments = hits.select("document", "item", (F.col("place") - F.col("start")).alias("shift")).distinct()
+    wanted = look_up(alignments, bare, ["item"], spread_by="document")
+    wanted = wanted.withColumn("place", F.col("start") + F.col("shift")).drop("shift")
+    return hits.unionByName(wanted.join(windows, ["document", "key", "place"]))
+
+
+def _anchors(windows: DataFrame, items: DataFrame, bare: DataFrame, needed: Column, scratch: Scratch) -> DataFrame:
+    """The hits of the windows that can start an alignment, where they and the `bare` ones may cover enough tokens.
+
     A stock phrase, such as "which of the following is an example of", would pair all its documents with all its
     items. So stock windows are only looked up for the pairs that some other window has brought together.
     """
     shared = items.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     if shared.isEmpty():
         return look_up(windows, items, ["key"], spread_by="document")
-    stock = scratch.store(_stock_windows(look_up(items, shared, ["key"], spread_by="item"), needed))
+    # Bare windows bring no pair together either, so they rank as the most held and leave less room for stock ones.
+    common = look_up(items, shared, ["key"], spread_by="item").unionByName(bare.withColumn("holders", F.lit(2**63 - 1)))
+    stock = scratch.store(_stock_windows(common, needed).where("NOT bare"))
     telling = items.join(stock, ["item", "key"], "anti")
     hits = scratch.store(look_up(windows, telling, ["key"], spread_by="document"))
     wanted = look_up(hits.select("document", "item").distinct(), stock, ["item"], spread_by="document")

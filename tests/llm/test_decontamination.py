@@ -49,6 +49,32 @@ def test_items_are_found_with_other_slot_values_but_not_with_inconsistent_ones(s
     assert found[0] == found[1] and found[0][5:] == (2, 1.0)
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark, as_if_large):
+    items = [
+        (1, "Tom gave Ada $5 and Bob $7. How much did Tom spend?"),
+        (2, "Convert 3 hours 20 minutes to minutes."),
+        (3, f"add {NUMBERS}"),
+        (4, "1 2 3 4 5 6 7 8 9 10 11 12 are the marks of a class"),
+        (5, "21 22 23 24 25 26 27 are all odd or even"),
+        (6, "Tom 5 km, Ada 7 km and Bob 9 km, Eve 3 km are the results that we have so far"),
+    ]
+    others = " ".join(map(str, range(50, 70)))
+    cases = [
+        ("Joe gave Eve $2 and Max $3. How much did Joe spend?", 1, 14),
+        ("Joe gave Joe $2 and Joe $2. How much did Eve spend?", None, None),
+        ("now try this: Convert 5 days 10 hours to hours.", 2, 7),
+        (f"add {others}", 3, 21),
+        (others, None, None),
+        (f"add 1 2 3 4 5 6 7 but not {others}", 3, 19),
+        (f"{others} then add 1 2 3 4 5 6 7", None, None),
+        (f"{others} are", 4, 13),
+        ("Joe 1 m, Max 2 m and Cy 4 m, Di 6 m", 6, 13),
+    ]
+    documents = frame(spark, [(n, text) for n, (text, *_) in enumerate(cases)])
+    found = values_of(flag_contamination(documents, frame(spark, items, ITEMS)), "doc_id", "item_id", "matched_tokens")
+    assert found == [(n, *verdict) for n, (_, *verdict) in enumerate(cases)]
+
+
 def test_a_stock_phrase_counts_towards_a_match_but_pairs_nobody(spark, as_if_large, monkeypatch):
     chance = random.Random(13)
     opening = "which of the following best describes the main idea of"
