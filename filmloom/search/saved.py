@@ -1,13 +1,13 @@
 """Running a table of stored searches together.
 
-Searches are code rather than data: each becomes a predicate whose patterns are compiled once, and one scan
-of the films evaluates a whole batch of them. Nothing is joined, and only matches are shuffled.
+The searches stay a table. A pattern offers no key to join on, so every film is tested against every search: a task
+takes one part of the films and one bounded block of the searches, and only matches are shuffled.
 """
 
 import logging
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,7 +17,7 @@ from filmloom.functions.columns import quoted
 from filmloom.operators.ordering import number_rows
 from filmloom.operators.parallelism import use_idle_cores
 from filmloom.search.criteria import DEFAULT_SORT, PATTERN_FLAGS, Search
-from filmloom.workspace import materialize
+from filmloom.workspace import Scratch, cached
 
 log = logging.getLogger(__name__)
 
@@ -25,30 +25,57 @@ SEARCHES_PER_SCAN = 500
 
 
 def run_saved_searches(catalog: DataFrame, saved_searches: DataFrame, per_scan: int = SEARCHES_PER_SCAN) -> DataFrame:
-    """The results of all stored searches; see `run_searches`. The films are scanned once for each batch."""
-    results = (run_searches(catalog, batch) for batch in search_batches(saved_searches, per_scan))
-    return reduce(DataFrame.union, results)
+    """Every stored search's matches with their `place` in that search's own order. The catalogue is read once.
 
+    All results go through one distributed sort. It has a sort column for each type and direction in use,
+    and a search fills only the one that it needs.
+    """
+    types = dict(catalog.dtypes)
+    sort_by, is_ascending = F.coalesce("sort_by", F.lit(DEFAULT_SORT)), F.col("sort_ascending").eqNullSafe(True)
+    # At most two rows for each column of the catalogue.
+    in_use = saved_searches.where(sort_by.isin(*types)).select(sort_by, is_ascending).distinct().collect()
+    columns: dict[tuple[str, bool], list[str]] = defaultdict(list)
+    for name, ascending in sorted(in_use):
+        columns[types[name], ascending].append(name)
+
+    sort_values: list[Column] = []
+    order: list[Column] = []
+    for index, ((_, ascending), names) in enumerate(columns.items()):
+        choices = (F.when((sort_by == name) & (is_ascending == ascending), F.col(quoted(name))) for name in names)
+        sort_values.append(F.coalesce(*choices).alias(f"sort_{index}"))
+        order.append((F.asc_nulls_last if ascending else F.desc_nulls_last)(f"sort_{index}"))
 
-def search_batches(saved_searches: DataFrame, size: int = SEARCHES_PER_SCAN) -> Iterator[dict[int, Search]]:
-    """The stored searches by id, fetched at most `size` at a time. There is always at least one batch.
+    needed = {"id", "title", "genres", "cast_names", "director", "vote_average", *(name for name, _ in in_use)}
+    with Scratch() as scratch, cached(use_idle_cores(catalog.select(*map(quoted, sorted(needed))))) as films:
+        found = match_saved_searches(films, saved_searches, scratch, per_scan)
+        # Sorting reads its input twice, first for a sample, and the patterns are too costly to run again.
+        found = scratch.store(found.select("search_id", "id", "title", *sort_values))
+        return number_rows(found, [*order, "id"], keys=["search_id"]).select("search_id", "id", "place", "title")
+
+
+def match_saved_searches(
+    films: DataFrame, saved_searches: DataFrame, scratch: Scratch, per_scan: int = SEARCHES_PER_SCAN
+) -> DataFrame:
+    """Pair each film with every stored search that it matches. A task holds about `per_scan` searches.
 
     A search with an invalid pattern is logged and left out.
     """
-    remaining = saved_searches
-    while True:
-        rows = remaining.orderBy("search_id").take(size + 1)
-        batch = {}
-        for row in rows[:size]:
-            search = _search_of(row)
-            if problem := _pattern_problem(saved_searches.sparkSession, search):
-                log.warning("Saved search %s is skipped: %s", row.search_id, problem)
-            else:
-                batch[row.search_id] = search
-        yield batch
-        if len(rows) <= size:
-            return
-        remaining = saved_searches.where(F.col("search_id") >= rows[size].search_id)
+
+    def occurs(column: str, pattern: Column) -> Column:
+        return pattern.isNull() | (pattern == "") | F.rlike(column, _flagged(pattern))
+
+    searches = scratch.store(saved_searches.withColumn("is_valid", _has_valid_patterns()))
+    _report(searches.where("NOT is_valid"), per_scan)
+    valid = searches.where("is_valid").drop("is_valid")
+    blocks = valid.repartition(max(1, math.ceil(valid.count() / per_scan)))
+    # The cast is the longest text, so it is only looked at when everything else matches.
+    meets = (
+        (F.isnull("min_rating") | (F.col("vote_average") >= F.col("min_rating")))
+        & (F.isnull("genre_patterns") | F.forall("genre_patterns", lambda pattern: occurs("genres", pattern)))
+        & occurs("director", F.col("director_pattern"))
+        & occurs("cast_names", F.col("cast_pattern"))
+    )
+    return films.join(blocks.hint("shuffle_replicate_nl"), meets)
 
 
 def match_searches(films: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
@@ -57,44 +84,35 @@ def match_searches(films: DataFrame, searches: Mapping[int, Search]) -> DataFram
     return use_idle_cores(films).withColumn("search_id", F.explode(F.array_compact(hits.cast("array<bigint>"))))
 
 
-def run_searches(catalog: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
-    """Every search's matches with their `place` in that search's own order.
+def _flagged(pattern: Column) -> Column:
+    return F.concat(F.lit(PATTERN_FLAGS), pattern)
 
-    All results go through one distributed sort. It has a sort column for each type and direction in use,
-    and a search fills only the one that it needs.
-    """
-    types = dict(catalog.dtypes)
-    users: dict[tuple[str, bool], dict[str, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for search_id, search in searches.items():
-        if search.sort_by in types:
-            users[types[search.sort_by], search.ascending][search.sort_by].append(search_id)
 
-    sort_values: list[Column] = []
-    order: list[Column] = []
-    for index, ((_, ascending), columns) in enumerate(users.items()):
-        choices = (F.when(F.col("search_id").isin(ids), F.col(quoted(name))) for name, ids in columns.items())
-        sort_values.append(F.coalesce(*choices).alias(f"sort_{index}"))
-        order.append((F.asc_nulls_last if ascending else F.desc_nulls_last)(f"sort_{index}"))
+def _has_valid_patterns() -> Column:
+    """Whether the JVM compiles all patterns of a search, since one that it rejects would fail the whole job."""
 
-    found = match_searches(catalog, searches).select("search_id", "id", "title", *sort_values)
-    # Sorting reads its input twice, first for a sample, and the patterns are too costly to run again.
-    placed = number_rows(materialize(found), [*order, "id"], keys=["search_id"])
-    return placed.select("search_id", "id", "place", "title")
+    def compiles(pattern: Column) -> Column:
+        return F.isnotnull(F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), _flagged(pattern)))
 
+    patterns = F.concat(F.coalesce("genre_patterns", F.array()), F.array("director_pattern", "cast_pattern"))
+    return F.forall(F.array_compact(patterns), compiles)
 
-def _search_of(row: Row) -> Search:
-    return Search(
-        genres=tuple(row.genre_patterns or ()),
-        cast=row.cast_pattern,
-        director=row.director_pattern,
-        min_rating=row.min_rating,
-        sort_by=DEFAULT_SORT if row.sort_by is None else row.sort_by,
-        ascending=bool(row.sort_ascending),
-    )
+
+def _report(invalid: DataFrame, size: int) -> None:
+    """Log what is wrong with each of the searches, fetching at most `size` at a time."""
+    remaining = invalid
+    while True:
+        rows = remaining.orderBy("search_id").take(size + 1)
+        for row in rows[:size]:
+            log.warning("Saved search %s is skipped: %s", row.search_id, _pattern_problem(invalid.sparkSession, row))
+        if len(rows) <= size:
+            return
+        remaining = invalid.where(F.col("search_id") >= rows[size].search_id)
 
 
-def _pattern_problem(spark: SparkSession, search: Search) -> str | None:
-    """Have the JVM compile the patterns, since one that it rejects would fail the whole job."""
+def _pattern_problem(spark: SparkSession, row: Row) -> str | None:
+    """Why the JVM rejects a pattern of a stored search."""
+    search = Search(genres=tuple(row.genre_patterns or ()), cast=row.cast_pattern, director=row.director_pattern)
     compile_pattern = spark._jvm.java.util.regex.Pattern.compile
     for column, pattern in search.patterns():
         try:

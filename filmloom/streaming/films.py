@@ -1,7 +1,5 @@
 """Live tables with one row per film, request or alert. A batch writes only the rows that it changes."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from filmloom.cleaning.nested import flatten_nested
 from filmloom.functions.documents import credit_columns, parse_credits, parse_details
 from filmloom.ingest.policy import CREDITS, DEFAULT_POLICY, DETAILS, ENDPOINTS, FOUND, RetryPolicy, verdict
 from filmloom.operators.picking import last_per_key
-from filmloom.search.saved import SEARCHES_PER_SCAN, match_searches, search_batches
+from filmloom.search.saved import SEARCHES_PER_SCAN, match_saved_searches
 from filmloom.sources.versioned import VersionedTable
 from filmloom.streaming.live_table import LiveTable
 from filmloom.workspace import Scratch, cached
@@ -112,7 +110,7 @@ class LatestFigures(LiveTable):
 class SearchAlerts(LiveTable):
     """One alert per stored search and matching film that isn't in the catalogue, from its earliest match.
 
-    One stream serves any number of searches. It decodes a batch of films once, and holds `per_scan` searches at a time.
+    One stream serves any number of searches. It decodes a batch of films once; a task holds about `per_scan` searches.
     """
 
     keys = ("search_id", "id")
@@ -139,9 +137,8 @@ class SearchAlerts(LiveTable):
         order = ["first_matched_at", "row_id"]
         columns = [*self.keys, "title", *order]
         with Scratch() as scratch, cached(changes) as films:
-            batches = search_batches(self.saved_searches, self.per_scan)
-            matches = (scratch.store(match_searches(films, batch).select(*columns)) for batch in batches)
-            earliest = self.new_firsts(reduce(DataFrame.union, matches), order, version)
+            matches = match_saved_searches(films, self.saved_searches, scratch, self.per_scan)
+            earliest = self.new_firsts(scratch.store(matches.select(*columns)), order, version)
             self.table.upsert(earliest.join(self.catalog.select("id"), "id", "anti").select(*columns), version)
 
     def read(self) -> DataFrame:

@@ -51,6 +51,22 @@ def test_invalid_patterns_are_reported_and_many_searches_take_several_scans(spar
     assert [record.args[0] for record in caplog.records] == [2, 4] and "'(action'" in caplog.text
 
 
+def test_valid_stored_searches_stay_on_the_executors(spark, catalog, monkeypatch):
+    patterns = ["action", "drama"] * 30 + ["["]
+    stored = table(spark, "saved_searches", [{"search_id": n, "genre_patterns": [p]} for n, p in enumerate(patterns)])
+    collect, fetched = type(stored).collect, []
+
+    def recording(rows):
+        collected = collect(rows)
+        fetched.extend(row.search_id for row in collected if "genre_patterns" in rows.columns)
+        return collected
+
+    monkeypatch.setattr(type(stored), "collect", recording)
+    found = values_of(saved.run_saved_searches(catalog, stored, per_scan=25), "search_id", "place", "id")
+    assert found == [(n, place, film) for n in range(60) for place, film in enumerate([2] if n % 2 else [3, 1], 1)]
+    assert fetched == [60]
+
+
 def test_the_full_cast_is_searched_for_plain_text(spark, catalog):
     members = [{"name": "JxVx Holt"}, None, {"name": "j.v. holt (jr)", "role_name": "Cook"}]
     credits = table(spark, "film_credits", [{"film_id": 2, "cast_members": members}])
