@@ -1,16 +1,19 @@
 """A short list of related films for every film."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import distinct_names, words
-from filmloom.operators.joins import look_up, pair_up
-from filmloom.operators.ordering import number_rows
 from filmloom.operators.parallelism import use_idle_cores
-from filmloom.operators.picking import top_per_key
+from filmloom.search.trait_index import KIND_BITS, WEIGHT_BITS, Block, Comparison, Lists, index_films, pack, unpack
 from filmloom.workspace import Scratch, materialize
 
 
@@ -29,12 +32,10 @@ TRAIT_KINDS = (
     TraitKind("keyword", lambda: F.array_distinct(words("overview")), importance=0.5),
 )
 
-# A trait is one number, so that lists of them intersect fast: a hash, then its kind, then its weight in hundredths.
-_WEIGHT_BITS, _KIND_BITS = 12, 2
-# These decide how tight the bounds of the search are, and so how long it takes. No result depends on them.
-_SAMPLES_PER_KEY = 3
-_REACH = 2
-_TRAITS_AHEAD = 48
+# These bound the memory of a task and the disk of a pass. No result depends on them.
+_FILMS_PER_BLOCK = 90_000
+_TEXT_BYTES_PER_BLOCK = 32 * 2**20
+_BLOCKS_PER_PASS = 4
 
 
 def related_films(catalog: DataFrame, length: int = 5, orderings: int = 32) -> DataFrame:
@@ -44,138 +45,114 @@ def related_films(catalog: DataFrame, length: int = 5, orderings: int = 32) -> D
     catalogue: the rarer, the more. The score is the weight of all traits that two films share, over the geometric mean
     of their own weights. The more popular film wins among equals.
 
-    The lists are those that comparing all pairs would give. Neighbours in several weighted MinHash `orderings` make a
-    first list, whose last place sets a bar. Films are then joined on their traits, and a pair is left out only if it
-    can't reach that bar. The work grows with the square of a trait's films as far as they have no closer partners.
+    The lists are those that comparing all pairs would give. Films are dealt into blocks of bounded size, and every
+    block meets all blocks twice, a few in each pass. Likely partners make a first list, if need be with neighbours in
+    several weighted MinHash `orderings`. Its last place sets a bar, and a pair is left out only if it can't reach that.
+    Pairs never leave their task, so disk use is in proportion to the catalogue. The time grows with its square.
     """
+    if length < 0:
+        raise ValueError(f"The length of a ranking can't be negative: {length}")
+    count = _block_count(catalog)
     with Scratch() as scratch:
-        films = scratch.store(_profiles(catalog, orderings, scratch))
-        guesses = _neighbours(films, length, orderings).union(_most_popular(films, length))
-        first_lists = scratch.store(_best(guesses, films, length))
-        contenders = _contenders(films, first_lists.where(F.col("place") == length), length, scratch)
-        ranked = _best(contenders.union(first_lists.select("id", "related_id")), films, length)
-        kinds = F.transform("common", _kind)
-        shared = (F.when(F.array_contains(kinds, number), kind.name) for number, kind in enumerate(TRAIT_KINDS))
-        described = ranked.withColumn("shared", F.concat_ws(" and ", *shared))
-        return materialize(described.select("id", "place", "related_id", "score", "shared"))
-
-
-def _best(pairs: DataFrame, films: DataFrame, length: int) -> DataFrame:
-    """Each film's best `length` among the pairs, with their `score` and the traits that they have in `common`."""
-    described = films.select("id", F.struct("popularity", "traits", "weight").alias("film"))
-    scored = (
-        pairs.where("id != related_id")
-        .distinct()
-        .join(described.toDF("id", "a"), "id")
-        .join(described.toDF("related_id", "b"), "related_id")
-        .withColumn("common", F.array_intersect("a.traits", "b.traits"))
-        .select("id", "related_id", "b.popularity", "common", _score(_total_weight(F.col("common"))).alias("score"))
-    )
-    return top_per_key(scored, ["id"], [F.desc("score"), F.desc_nulls_last("popularity"), "related_id"], length)
-
-
-def _contenders(films: DataFrame, last_places: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """All pairs with a shared trait in which the related film may rank as high as the film's last place so far.
-
-    At the rarest trait that two films share, all that they share lies in the `rest` of both, which bounds their score.
-    """
-    # Of films with the very same traits, only the most popular can be on a list, of which one may be the film itself.
-    eligible = top_per_key(films, ["traits"], [F.desc_nulls_last("popularity"), "id"], length + 1)
-    partners = _by_trait(eligible)
-    bars = last_places.select("id", _rank(F.col("score"), "popularity", "related_id").alias("bar"))
-    # No partner does better than one that consists of the film's rest. The margin is for rounding.
-    promising = F.sqrt(F.col("rest") / F.col("weight")) >= F.col("bar.score") - 1e-9
-    probes = scratch.store(_by_trait(films).join(bars, "id").where(promising))
-    pairs = pair_up(
-        probes.select("trait", "id", F.struct(*probes.columns).alias("a")),
-        partners.select("trait", F.struct(*partners.columns).alias("b")).hint("merge"),
-        ["trait"],
-        spread_by="id",
-    )
-
-    def reaches_bar(shared_weight: Column) -> Column:
-        return _rank(_score(shared_weight), "b.popularity", "b.id") >= F.col("a.bar")
-
-    rough = F.least("a.rest", "b.rest")
-    close = _total_weight(F.array_intersect("a.ahead", "b.ahead")) + F.greatest("a.beyond", "b.beyond")
-    return pairs.where(reaches_bar(rough) & reaches_bar(close)).select("id", F.col("b.id").alias("related_id"))
-
-
-def _by_trait(films: DataFrame) -> DataFrame:
-    """A row per film and `trait`: the weight of the `rest` from there on, the traits `ahead`, the weight `beyond`."""
-    rarer = Window.partitionBy("id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        films.select("id", "popularity", "weight", "traits", F.posexplode("traits").alias("position", "trait"))
-        .withColumn("ahead", F.slice("traits", F.col("position") + 1, _TRAITS_AHEAD))
-        .withColumn("rest", F.col("weight") - F.zeroifnull(F.sum(_weight(F.col("trait"))).over(rarer)))
-        .withColumn("beyond", F.col("rest") - _total_weight(F.col("ahead")))
-        .drop("traits", "position")
-    )
+        unweighted = scratch.store(_indexed(catalog, count))
+        blocks = scratch.store(_weighted(unweighted, catalog, count))
+        scratch.release(unweighted)
+        lists = blocks.limit(0)
+        searches = (partial(Comparison.meet_likely, orderings=orderings), Comparison.meet_others) if length else ()
+        for search, shifts in product(searches, batched(range(count), _BLOCKS_PER_PASS)):
+            earlier, lists = lists, scratch.store(_improved(lists, blocks, count, shifts, length, search))
+            scratch.release(earlier)
+        scratch.release(blocks)
+        ids = {name: F.col(name).cast(catalog.select("id").schema[0].dataType) for name in ("id", "related_id")}
+        return materialize(_places(lists).withColumns(ids))
+
+
+def _block_count(catalog: DataFrame) -> int:
+    """Enough blocks for each to fit a task, and for a small catalogue a few more, to use idle cores."""
+    text = F.concat_ws("", "director", "cast_names", "genres", "overview")
+    films, size = catalog.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text)))).first()
+    busy_cores = min(catalog.sparkSession.sparkContext.defaultParallelism, math.sqrt(films / 1000))
+    return math.ceil(max(1, busy_cores, films / _FILMS_PER_BLOCK, size / _TEXT_BYTES_PER_BLOCK))
+
+
+def _indexed(catalog: DataFrame, count: int) -> DataFrame:
+    """A row per `block`: its `packed` index, its distinct `traits` and the number of `uses` of each."""
+
+    def of_kind(number: int, kind: TraitKind) -> Column:
+        return F.transform(
+            kind.traits(), lambda name: F.shiftleft(F.shiftleft(F.xxhash64(name), KIND_BITS) + number, WEIGHT_BITS)
+        )
 
+    def index(key, films):
+        block, uses = index_films(films)
+        vocabulary = {"traits": [block.traits], "uses": [uses]}
+        return pa.table({"block": pa.array(key), "packed": [pack(block)], **vocabulary})
 
-def _profiles(catalog: DataFrame, orderings: int, scratch: Scratch) -> DataFrame:
-    """Each film's `traits`, rarest first, their total `weight`, and one drawn for each ordering as its `samples`."""
-    lists = F.array(*(kind.traits() for kind in TRAIT_KINDS))
-    unweighted = F.shiftleft(F.shiftleft(F.xxhash64("name"), _KIND_BITS) + F.col("kind"), _WEIGHT_BITS)
-    traits = scratch.store(
-        use_idle_cores(catalog)
-        .select("id", F.posexplode(lists).alias("kind", "names"))
-        .withColumn("name", F.explode("names"))
-        .select("id", unweighted.alias("trait"))
+    films = use_idle_cores(catalog).select(
+        F.pmod(F.xxhash64("id"), count).cast("int").alias("block"),
+        F.col("id").cast("bigint"),
+        F.coalesce("popularity", F.lit(-math.inf)).alias("popularity"),
+        F.concat(*(of_kind(number, kind) for number, kind in enumerate(TRAIT_KINDS))).alias("traits"),
     )
-    rarity = F.ln((catalog.agg(F.count("*")).scalar() + 1) / F.col("count"))
-    importance = F.get(F.lit([kind.importance for kind in TRAIT_KINDS]), _kind(F.col("trait")))
-    weights = traits.groupBy("trait").count().withColumn("weight", F.ceil(100 * importance * rarity))
-
-    # The trait whose exponential clock rings first is drawn in proportion to its weight, alike in every film.
-    clocks = (f"-ln((pmod(xxhash64(trait, {n}), 1L << 52) + 1) / pow(2, 52)) / weight" for n in range(orderings))
-    by_rarity = F.struct("count", (F.col("trait") + F.col("weight")).alias("trait"))
-    profiles = (
-        look_up(traits, scratch.store(weights), ["trait"], spread_by="id")
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_set(by_rarity))["trait"].alias("traits"),
-            F.sum("weight").cast("double").alias("weight"),
-            F.array(*(F.expr(f"min_by(trait, {clock})") for clock in clocks)).alias("samples"),
-        )
+    layout = "block int, packed binary, traits array<bigint>, uses array<bigint>"
+    return _by_block(films, count).applyInArrow(index, layout)
+
+
+def _weighted(blocks: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
+    """The blocks with the weights of the whole catalogue. However common a trait is, it has one row per block."""
+
+    def weigh(row, weighted):
+        block = unpack(Block, row["packed"][0])._replace(traits=np.sort(weighted["trait"].to_numpy()))
+        return pa.table({"block": row["block"], "packed": [pack(block)]})
+
+    uses = blocks.select("block", F.inline(F.arrays_zip("traits", "uses")).alias("trait", "uses"))
+    rarity = F.ln((catalog.agg(F.count("*")).scalar() + 1) / F.sum("uses").over(Window.partitionBy("trait")))
+    number = F.shiftright("trait", WEIGHT_BITS).bitwiseAND(2**KIND_BITS - 1).cast("int")
+    importance = F.get(F.lit([kind.importance for kind in TRAIT_KINDS]), number)
+    traits = uses.select("block", (F.col("trait") + F.ceil(100 * importance * rarity)).alias("trait"))
+    indexes = blocks.select(F.col("block").alias("block"), "packed")
+    return _by_block(indexes, count).cogroup(_by_block(traits, count)).applyInArrow(weigh, "block int, packed binary")
+
+
+def _improved(
+    lists: DataFrame, blocks: DataFrame, count: int, shifts: Sequence[int], length: int, search: Callable
+) -> DataFrame:
+    """The lists of each block after a `search` of the blocks that lie `shifts` before it."""
+
+    def improve(rows):
+        def parts(role):
+            return [packed for name, packed in zip(rows["role"].to_pylist(), rows["packed"]) if name == role]
+
+        own = unpack(Block, *parts("own"))
+        best = unpack(Lists, *parts("lists")) if parts("lists") else Lists.empty(own.ids, length)
+        for other in parts("other"):
+            search(Comparison(own, unpack(Block, other), best, length))
+        return pa.table({"block": rows["block"][:1], "packed": [pack(best)]})
+
+    others = blocks.withColumn("block", F.explode(F.array(*((F.col("block") + shift) % count for shift in shifts))))
+    rows = (
+        lists.withColumn("role", F.lit("lists"))
+        .unionByName(blocks.withColumn("role", F.lit("own")))
+        .unionByName(others.withColumn("role", F.lit("other")))
     )
-    return catalog.select("id", "popularity").join(profiles, "id", "left")
-
-
-def _neighbours(films: DataFrame, length: int, orderings: int) -> DataFrame:
-    """The pairs that are close in any ordering, both ways round."""
-    draws = (F.get("samples", (F.col("ordering") + step) % orderings) for step in range(_SAMPLES_PER_KEY))
-    keyed = films.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
-    keyed = keyed.select("id", "ordering", F.array(*draws, F.xxhash64("id", "ordering")).alias("key"))
-    placed = number_rows(keyed, ["ordering", "key", "id"])
-    reach = F.when(F.col("ordering") == 0, max(length, _REACH)).otherwise(_REACH)
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
-    both_ways = F.inline(F.expr("array((id, other AS related_id), (other AS id, id AS related_id))"))
-    return placed.select(F.col("id").alias("other"), ahead.alias("place")).join(placed, "place").select(both_ways)
-
-
-def _most_popular(films: DataFrame, length: int) -> DataFrame:
-    """Pair every film with the most popular ones, which fill the places that no shared trait does."""
-    leaders = films.orderBy(F.desc_nulls_last("popularity"), "id").limit(length + 1).agg(F.collect_list("id"))
-    return films.withColumn("leaders", leaders.scalar()).select("id", F.explode("leaders").alias("related_id"))
-
-
-def _score(shared_weight: Column) -> Column:
-    return F.coalesce(F.try_divide(shared_weight, F.sqrt(F.col("a.weight") * F.col("b.weight"))), F.lit(0.0))
-
-
-def _rank(score: Column, popularity: str, film_id: str) -> Column:
-    """A value that is greater for the related film that comes earlier on a list."""
-    return F.struct(score.alias("score"), F.col(popularity).alias("popularity"), F.bitwise_not(film_id).alias("id"))
+    return _by_block(rows, count).applyInArrow(improve, lists.schema)
 
 
-def _total_weight(traits: Column) -> Column:
-    return F.aggregate(traits, F.lit(0).cast("bigint"), lambda total, trait: total + _weight(trait))
+def _places(lists: DataFrame) -> DataFrame:
+    """A row for every filled place of the packed lists."""
 
+    def unfold(batches):
+        for best in (unpack(Lists, packed) for batch in batches for packed in batch["packed"]):
+            if len(filled := np.flatnonzero(best.score >= 0)):
+                films, places = np.divmod(filled, len(best.score) // len(best.ids))
+                found = {name: getattr(best, name)[filled] for name in ("related_id", "score", "kinds")}
+                yield pa.record_batch({"id": best.ids[films], "place": places.astype(np.int32) + 1, **found})
 
-def _weight(trait: Column) -> Column:
-    return trait.bitwiseAND(2**_WEIGHT_BITS - 1)
+    rows = lists.mapInArrow(unfold, "id bigint, place int, related_id bigint, score double, kinds tinyint")
+    shared = (F.when(F.getbit("kinds", F.lit(number)) == 1, kind.name) for number, kind in enumerate(TRAIT_KINDS))
+    return rows.withColumn("shared", F.concat_ws(" and ", *shared)).drop("kinds")
 
 
-def _kind(trait: Column) -> Column:
-    return F.shiftright(trait, _WEIGHT_BITS).bitwiseAND(2**_KIND_BITS - 1).cast("int")
+def _by_block(rows: DataFrame, count: int) -> GroupedData:
+    """One task for each block, which hashing so few keys would not give."""
+    return rows.repartitionById(count, "block").groupBy("block")

@@ -5,14 +5,16 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
-from filmloom.search import saved
+from filmloom.search import related, saved
 from filmloom.search.criteria import Search, search_films
 from filmloom.search.full_cast import search_full_cast
 from filmloom.search.related import related_films
 from filmloom.search.similar import similar_by_people
 from filmloom.sources.tables import read_catalog
+from filmloom.workspace import Scratch
 from tests.support import catalog_of, table, values_of
 
 
@@ -131,6 +133,64 @@ def test_related_films_are_those_of_comparing_all_pairs(spark, as_if_large, orde
     assert values_of(related_films(films, orderings=orderings), "id", "place", "related_id") == expected
 
 
+def skewed_stories(count: int) -> list[set[int]]:
+    """Sets of word numbers, in which a few words are very common and most are rare."""
+    chance, odds = random.Random(6), [1 / n for n in range(1, 601)]
+    return [set(chance.choices(range(600), odds, k=chance.choice([0, 2, 15, 25, 25, 90]))) for _ in range(count)]
+
+
+def overview_of(story: set[int]) -> str:
+    return " ".join(f"word{n}" for n in story)
+
+
+def test_related_films_store_little_more_than_the_catalogue(spark, monkeypatch, tmp_path):
+    overviews = [overview_of(story) for story in skewed_stories(2000)]
+    store, sizes = Scratch.store, []
+    monkeypatch.setattr("filmloom.workspace.shared_folder", lambda _: str(tmp_path))
+
+    def store_and_measure(scratch, rows):
+        stored = store(scratch, rows)
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", store_and_measure)
+    assert related_films(catalog_of(spark, [{"overview": text} for text in overviews])).count() == 5 * len(overviews)
+    assert 0 < max(sizes) < 2 * sum(map(len, overviews))
+
+
+@pytest.mark.parametrize(("films_per_block", "length"), [(1500, 5), (600, 2)])
+def test_related_films_are_exact_however_they_are_dealt_into_blocks(spark, monkeypatch, films_per_block, length):
+    stories = skewed_stories(2900) + [{1, 7, 300}] * 100
+    popularity = [float(n % 7) for n in range(len(stories))]
+    holds = np.array([[word in story for word in range(600)] for story in stories], float)
+    shared = holds * np.ceil(50 * np.log((len(stories) + 1) / holds.sum(axis=0))) @ holds.T
+    scores = shared / np.sqrt(np.maximum(np.outer(shared.diagonal(), shared.diagonal()), 1))
+    np.fill_diagonal(scores, -1)
+    expected = [
+        (film - 1000, place, other - 1000, row[other])
+        for film, row in enumerate(scores)
+        for place, other in enumerate(np.lexsort((np.negative(popularity), -row))[:length], 1)
+    ]
+    films = [{"id": n - 1000, "overview": overview_of(s), "popularity": popularity[n]} for n, s in enumerate(stories)]
+    monkeypatch.setattr(related, "_FILMS_PER_BLOCK", films_per_block)
+    assert values_of(related_films(catalog_of(spark, films), length), "id", "place", "related_id", "score") == expected
+
+
+def test_related_films_of_a_tiny_catalogue_with_repeated_and_missing_ids(spark):
+    films = catalog_of(spark, [{"id": film, "genres": "Drama"} for film in (1, 1, 2, None)] + [{"id": 3}])
+    assert values_of(related_films(films)) == [
+        (1, 1, 2, 1.0, "genre"),
+        (1, 2, 3, 0.0, ""),
+        (2, 1, 1, 1.0, "genre"),
+        (2, 2, 3, 0.0, ""),
+        (3, 1, 1, 0.0, ""),
+        (3, 2, 2, 0.0, ""),
+    ]
+    assert related_films(films, length=0).count() == 0
+    assert related_films(films.where("id IS NULL")).count() == 0
+    assert values_of(related_films(catalog_of(spark, [{}, {}]))) == [(1, 1, 2, 0.0, ""), (2, 1, 1, 0.0, "")]
+
+
 def test_films_with_nearly_the_same_long_overview_and_team_find_each_other(spark):
     common = {"director": "Abe|Bo|Cy", "genres": "Drama|War|Crime|Music"}
     story = " ".join(f"story{n}" for n in range(40))
